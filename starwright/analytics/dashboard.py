@@ -87,7 +87,7 @@ def publish_dashboard(warehouse: Warehouse, as_of: date, location: str) -> Snaps
     }
     with publish(warehouse.spark, location) as publication:
         publication.replace_tables(panels, JSON_RECORDS)
-    return publication.after
+    return publication.current
 
 
 def panel_rows(dashboard: Snapshot) -> DataFrame:

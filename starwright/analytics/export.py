@@ -14,12 +14,12 @@ def export_order_lines(warehouse: Warehouse, location: str) -> Snapshot:
     """Replace the export with one JSON object per line: amounts as numbers, ISO dates, and nulls kept."""
     with publish(warehouse.spark, location) as publication:
         publication.replace_table(ORDER_LINES, order_details(warehouse), JSON_RECORDS)
-    return publication.after
+    return publication.current
 
 
 def read_export(export: Snapshot, name: str = ORDER_LINES) -> DataFrame:
     """Exported records in their declared schema, each with the ``key_count`` that it has in the file."""
-    texts = export.spark.read.text(export.folders(name))
+    texts = export.spark.read.text(export.paths(name))
     record = F.from_json("value", export.schema(name), JSON_RECORDS.options)
     parsed = texts.select(record.alias("record"), F.size(F.json_object_keys("value")).alias("key_count"))
     return parsed.select("record.*", "key_count")

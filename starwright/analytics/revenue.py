@@ -128,7 +128,7 @@ def store_customer_sketches(warehouse: Warehouse, as_of: date, location: str, st
     )
     with publish(warehouse.spark, location) as publication:
         publication.replace_table(CUSTOMER_SKETCHES, sketches)
-    return publication.after.read(CUSTOMER_SKETCHES)
+    return publication.current.read(CUSTOMER_SKETCHES)
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from starwright.operators.reshape import union_all
 from starwright.operators.sizing import reusable
 from starwright.warehouse.views import Warehouse
 
+DEFAULT_MEMBER_RESULTS = 50
 MAX_MEMBER_RESULTS = 200
+DEFAULT_LINE_RESULTS = 100
 MAX_LINE_RESULTS = 500
 
 
@@ -31,7 +33,7 @@ def filter_options(warehouse: Warehouse) -> DataFrame:
 
 
 def search_customers(
-    warehouse: Warehouse, text: str | None = None, country: str | None = None, limit: int = 50
+    warehouse: Warehouse, text: str | None = None, country: str | None = None, limit: int = DEFAULT_MEMBER_RESULTS
 ) -> DataFrame:
     """Customers by name or email and exact country, with their line count and spend, biggest spenders first."""
     _check_limit(limit, MAX_MEMBER_RESULTS)
@@ -44,7 +46,7 @@ def search_customers(
 
 
 def search_products(
-    warehouse: Warehouse, text: str | None = None, category: str | None = None, limit: int = 50
+    warehouse: Warehouse, text: str | None = None, category: str | None = None, limit: int = DEFAULT_MEMBER_RESULTS
 ) -> DataFrame:
     """Products by name or SKU and exact category, with their line count, most ordered first."""
     _check_limit(limit, MAX_MEMBER_RESULTS)
@@ -62,7 +64,7 @@ def search_orders(
     text: str | None = None,
     date_from: date | str | None = None,
     date_to: date | str | None = None,
-    limit: int = 100,
+    limit: int = DEFAULT_LINE_RESULTS,
 ) -> DataFrame:
     """Order lines by customer name, product name or SKU and inclusive dates; newest first, undated last.
 

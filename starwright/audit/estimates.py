@@ -7,30 +7,29 @@ from pyspark.sql import functions as F
 
 from starwright.audit.profile import per_table, with_columns_of
 from starwright.functions.values import SCALAR_TYPES, named
-from starwright.operators.reshape import Cells
+from starwright.operators.reshape import Cells, measure
+from starwright.operators.sizing import for_sketching
 from starwright.sources.tables import Tables
 
-DISTINCT_STANDARD_ERROR = 0.01
+# A sketch keeps the 2^14 smallest hashes: exact up to that many values, then a standard error of 0.8%.
+SKETCH_BITS = 14
 FREQUENT_SHARE = 0.01
 
 
 def distinct_counts(tables: Tables) -> DataFrame:
-    """Every scalar column's exact number of values and a HyperLogLog++ estimate of the distinct ones."""
+    """Every scalar column's exact number of values, and an estimate of the distinct ones.
 
-    def estimate(df: DataFrame) -> DataFrame:
-        hashes = df.select(*(F.when(named(c).isNotNull(), F.xxhash64(named(c))).alias(c) for c in df.columns))
-        every_column = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(df.columns)).alias("column_name"))
-        return hashes.unpivot([], None, "column_name", "hash").unionByName(every_column, allowMissingColumns=True)
+    A theta sketch gives the same estimate in whatever order, and in however many parts, it sees the rows.
+    """
 
-    non_null = F.count("hash")
-    return (
-        per_table(with_columns_of(tables, SCALAR_TYPES), estimate)
-        .groupBy("table_name", "column_name")
-        .agg(
-            non_null.alias("non_null"),
-            F.least(F.approx_count_distinct("hash", DISTINCT_STANDARD_ERROR), non_null).alias("approx_distinct"),
-        )
-    )
+    def estimate(column: str) -> dict[str, object]:
+        value = named(column)
+        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        distinct = F.least(F.theta_sketch_estimate(sketch), F.count(value))
+        return {"column_name": column, "non_null": F.count(value), "approx_distinct": distinct}
+
+    scalars = with_columns_of(tables, SCALAR_TYPES)
+    return per_table(scalars, lambda df: measure(for_sketching(df), map(estimate, df.columns)))
 
 
 def frequent_values(tables: Tables, share: float = FREQUENT_SHARE) -> DataFrame:
@@ -44,15 +43,17 @@ def frequent_values(tables: Tables, share: float = FREQUENT_SHARE) -> DataFrame:
 
 def _frequent_values(df: DataFrame, share: float) -> DataFrame:
     numbered = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
-    summary = numbered.freqItems(numbered.columns, support=share / 2).toDF(*numbered.columns)
+    summary = for_sketching(numbered).freqItems(numbered.columns, support=share / 2).toDF(*numbered.columns)
     shortlist = Cells(summary.select(F.inline(F.arrays_zip(*numbered.columns))), numbered.columns)
     cells = Cells(df, df.columns)
 
-    def valued(of: Cells) -> DataFrame:
-        return of.rows.select("position", of.value().alias("value"))
+    def hashed(of: Cells) -> DataFrame:
+        return of.rows.withColumn("hash", F.xxhash64("position", *of.slots))
 
-    candidates = valued(shortlist).distinct().withColumn("candidate", F.col("value"))
-    counts = valued(cells).join(F.broadcast(candidates), ["position", "value"], "left").groupBy("position", "candidate").count()
+    # At most 2 / share candidates per column. Rows are matched on a hash first, which is much the cheaper test.
+    candidates = F.broadcast(hashed(shortlist).distinct().select("hash", F.col("position").alias("of"), cells.value().alias("candidate")).withColumnRenamed("hash", "listed"))
+    is_listed = (F.col("hash") == F.col("listed"))
+    counts = hashed(cells).join(candidates, is_listed, "left").groupBy("position", "listed").count().join(candidates, "listed", "left")
     return (
         counts.withColumn("non_null", F.sum("count").over(Window.partitionBy("position")))
         .where(F.col("candidate").isNotNull() & (F.col("count") / F.col("non_null") >= share))

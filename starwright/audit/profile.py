@@ -59,15 +59,16 @@ def column_values(tables: Tables) -> DataFrame:
 
     def summarize(df: DataFrame) -> DataFrame:
         cells = Cells(df, df.columns)
-        value = cells.value()
+        extremes = (F.struct(*(pick(slot).alias(slot) for slot in cells.slots)) for pick in (F.min, F.max))
+        by_frequency = cells.counted().groupBy("position", "occurrences").agg(F.count("*"), *extremes)
         found = (
-            cells.counted()
+            by_frequency.toDF("position", "occurrences", "values", "least", "greatest")
             .groupBy("position")
             .agg(
-                F.count("*").alias("distinct_count"),
-                F.min(value).alias("least"),
-                F.max(value).alias("greatest"),
-                F.min_by(value, F.struct(-F.col("occurrences"), value)).alias("top"),
+                F.sum("values").alias("distinct_count"),
+                F.min("least").alias("least"),
+                F.max("greatest").alias("greatest"),
+                F.max_by("least", "occurrences").alias("top"),
                 F.max("occurrences").alias("top_count"),
             )
         )

@@ -5,8 +5,10 @@ customer's, all on a logarithmic scale. A member with few lines borrows from the
 line is left out of its own norm so that it cannot hide itself.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,17 +49,14 @@ def score_orders(source: Source, as_of: date) -> DataFrame:
     """
     warehouse = SourceWarehouse(source)
     lines = warehouse.lines().withColumns({f"log_{name}": _log(name) for names in MEASURES.values() for name in names})
-    learned = concurrently(source.spark, [lambda key=key: _learn(lines, key) for key in MEASURES])
-    (product_norms, _), (customer_norms, _) = learned
-    priors = {name: prior for _, by_measure in learned for name, prior in by_measure.items()}
-
-    products = source.products.selectExpr("id AS product_key", "price AS list_price", "true AS known_product")
-    customers = source.customers.selectExpr("id AS customer_key", "true AS known_customer")
     members = {
-        "product_key": product_norms.join(products, "product_key", "left"),
-        "customer_key": customer_norms.join(customers, "customer_key", "left"),
+        "product_key": source.products.selectExpr("id AS product_key", "price AS list_price", "true AS known_product"),
+        "customer_key": source.customers.selectExpr("id AS customer_key", "true AS known_customer"),
     }
-    described = lookup(lines, members, spread_by=["order_id"]).fillna(False, ["known_product", "known_customer"])
+    norms = dict(zip(members, concurrently(source.spark, (partial(_norms, lines, *member) for member in members.items()))))
+    priors = {name: prior for key in norms for name, prior in _priors(norms[key], MEASURES[key]).items()}
+
+    described = lookup(lines, norms, spread_by=["order_id"]).fillna(False, ["known_product", "known_customer"])
     z_scores = {f"{name}_z": _z_score(name, prior) for name, prior in priors.items()}
     scored = described.withColumns(z_scores).select("order_id", *z_scores, flag_names(order_defects(as_of)).alias("defects"))
 
@@ -74,19 +73,25 @@ def _log(measure: str) -> Column:
     return F.floor(F.log(F.col(measure).cast("double")) * _STEPS_PER_E_FOLD)
 
 
-def _learn(lines: DataFrame, key: str) -> tuple[DataFrame, dict[str, _Prior]]:
-    """Each member's count, sum and sum of squares of its measures, and the shop-wide priors that follow."""
-    sums, pooled = [], []
-    for name in MEASURES[key]:
-        value = F.col(f"log_{name}")
-        moments = F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
-        sums.append(moments.alias(f"{name}_norm"))
-        n, total, squares = (F.col(f"{name}_norm")[part].cast("double") for part in ("n", "sum", "squares"))
+def _norms(lines: DataFrame, key: str, members: DataFrame) -> DataFrame:
+    """Per key in use, the count, sum and sum of squares of each of its measures, and the member's own columns."""
+
+    def moments(value: Column) -> Column:
+        return F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
+
+    sums = (moments(F.col(f"log_{name}")).alias(f"{name}_norm") for name in MEASURES[key])
+    return materialize(lines.dropna(subset=key).groupBy(key).agg(*sums).join(members, key, "left"))
+
+
+def _priors(norms: DataFrame, measures: Sequence[str]) -> dict[str, _Prior]:
+    def pooled(norm: Column) -> Column:
+        n, total, squares = (norm[part].cast("double") for part in ("n", "sum", "squares"))
         mean = F.try_divide(F.sum(total), F.sum(n))
         within = F.try_divide(F.sum(squares - F.try_divide(total * total, n)), F.sum(F.greatest(n - 1, F.lit(0))))
-        pooled.append(F.array(mean, within, F.try_divide(F.sum(squares), F.sum(n)) - mean * mean))
-    norms = materialize(lines.dropna(subset=key).groupBy(key).agg(*sums))
-    return norms, {name: _prior(*moments) for name, moments in zip(MEASURES[key], norms.agg(*pooled).first())}
+        return F.array(mean, within, F.try_divide(F.sum(squares), F.sum(n)) - mean * mean)
+
+    figures = norms.agg(*(pooled(F.col(f"{name}_norm")) for name in measures)).first()
+    return {name: _prior(*moments) for name, moments in zip(measures, figures)}
 
 
 def _prior(mean: float | None, within: float | None, overall: float | None) -> _Prior:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.amounts import line_total
 from starwright.functions.dates import EARLIEST_PLAUSIBLE_DAY
 from starwright.functions.text import full_name
-from starwright.operators.ordered import OrderedGroups, last_known, previous
+from starwright.operators.ordered import OrderedGroups, following, last_known, previous
 from starwright.operators.similarity import similar_texts
 from starwright.operators.sizing import reusable
 from starwright.operators.skew import lookup
@@ -17,6 +17,8 @@ from starwright.sources.scratch import materialize
 REPEAT_SECONDS = 60
 MAX_NAME_EDITS = 2
 
+_ALIKE = ("customer_id", "product_id", "quantity", "unit_price")
+
 
 def double_submitted_orders(orders: DataFrame, seconds: int = REPEAT_SECONDS) -> DataFrame:
     """The lines that repeat an alike line within ``seconds``, each with the first line of its burst.
@@ -25,12 +27,15 @@ def double_submitted_orders(orders: DataFrame, seconds: int = REPEAT_SECONDS) ->
     repeats keep coming.
     """
     lines = orders.dropna(subset=["customer_id", "product_id", "ordered_at"])
-    alike = OrderedGroups(lines, ["customer_id", "product_id", "quantity", "unit_price"], ["ordered_at", "id"])
-    gap = F.col("ordered_at") - F.col("previous_at")
-    opens_burst = F.coalesce(gap > F.lit(seconds).cast("interval second"), F.lit(True))
-    spaced = alike.add(alike.rows, previous_at=previous(F.col("ordered_at")))
-    bursts = alike.add(spaced, original_id=last_known(F.when(opens_burst, F.col("id"))))
-    return bursts.where(~opens_burst).select(F.col("id").alias("order_id"), "original_id", line_total().alias("line_total"))
+    time, limit = F.col("ordered_at"), F.lit(seconds).cast("interval second")
+    alike = OrderedGroups(lines, _ALIKE, ["ordered_at", "id"])
+    spaced = alike.add(alike.rows, previous_at=previous(time), next_at=following(time))
+    marked = spaced.withColumn("repeats", F.coalesce(time - F.col("previous_at") <= limit, F.lit(False)))
+    in_bursts = marked.where(F.col("repeats") | (F.col("next_at") - time <= limit)).select(*lines.columns, "repeats")
+
+    bursts = OrderedGroups(reusable(in_bursts), _ALIKE, ["ordered_at", "id"])
+    traced = bursts.add(bursts.rows, original_id=last_known(F.when(~F.col("repeats"), F.col("id"))))
+    return traced.where("repeats").select(F.col("id").alias("order_id"), "original_id", line_total().alias("line_total"))
 
 
 def near_duplicate_customers(customers: DataFrame, as_of: date, max_edits: int = MAX_NAME_EDITS) -> DataFrame:

@@ -23,7 +23,7 @@ def store_repaired_emails(customers: DataFrame, location: str) -> DataFrame:
     """Replace the stored customers with original and cleaned email, and return them."""
     with publish(customers.sparkSession, location) as publication:
         publication.replace_table(REPAIRED_CUSTOMERS, repair_emails(customers))
-    return publication.after.read(REPAIRED_CUSTOMERS)
+    return publication.current.read(REPAIRED_CUSTOMERS)
 
 
 def _repaired(email: Column) -> Column:

@@ -51,6 +51,6 @@ def merge_customers(warehouse: Warehouse, location: str) -> Snapshot:
         accounts = with_spend(warehouse.customers, warehouse.lines())
         newest = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col("customer_id"))).alias(name) for name in MERGED_DETAILS)
         totals = (F.sum(name).alias(name) for name in ("orders", "total_spent"))
-        people = accounts.join(publication.after.read(ACCOUNT_PEOPLE), "customer_id").groupBy("person_id")
+        people = accounts.join(publication.current.read(ACCOUNT_PEOPLE), "customer_id").groupBy("person_id")
         publication.replace_table(PEOPLE, people.agg(F.count("*").alias("accounts"), *newest, *totals))
-    return publication.after
+    return publication.current

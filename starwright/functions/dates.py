@@ -20,9 +20,9 @@ def date_of_key(key: Column) -> Column:
     return F.when(key != NO_DATE_KEY, F.make_date(F.floor(key / 10000), F.floor(key / 100) % 100, key % 100))
 
 
-def month_of_key(key: Column) -> Column:
-    """The month of a calendar key as the integer YYYYMM; the No Date key stays as it is."""
-    return F.floor(key / 100).cast("int")
+def year_of_key(key: Column) -> Column:
+    """The year of a calendar key; the No Date key stays as it is."""
+    return F.floor(key / 10000).cast("int")
 
 
 def month_start(day: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENTRY_ORDER = ("changed_at", "change_id")
+ENTRY_COLUMNS = (*ENTRY_ORDER, "deleted", "id")
 
 
 def last_entry(columns: Sequence[str], among: Column | None = None) -> Column:

@@ -1,15 +1,14 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into its first neighbour in some order, and the edges follow. A fresh
-hash order removes a constant share of the nodes whatever the graph's shape, so a chain of any
-length takes a logarithmic number of steps, each on a smaller table than the last.
+In each step the nodes get a fresh hash order, every node merges into an early one close by, and the
+edges follow. That removes a constant share of the nodes whatever the graph's shape, so a chain of
+any length takes a logarithmic number of steps, each on a smaller table than the last.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.sizing import reusable
 from starwright.operators.skew import lookup
 from starwright.sources.scratch import Scratch, materialize
 
@@ -19,31 +18,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.materialize(edges.select("a", "b"))
         merges = []
-        for step in count():
-            merges.append(scratch.materialize(_merge_targets(edges, step)))
+        while not merges or not edges.isEmpty():
+            merges.append(scratch.materialize(_merge_targets(edges, step=len(merges))))
             edges = scratch.materialize(_contract(edges, merges[-1]))
-            if edges.isEmpty():
-                break
         labels = merges.pop()
         for earlier in reversed(merges):
-            labels = _follow(earlier, labels)
+            labels = _with_next_target(earlier, labels).select("node", F.coalesce("next", "target").alias("target"))
         labels = materialize(labels)
     components = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, {"target": components}, spread_by=["node"]).select("node", "component", "size")
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's first neighbour, itself included.
+    """Each node's ``target``: the earlier of its first neighbour and that one's first neighbour.
 
-    The opening step goes by the nodes' own order, which settles stars around a smallest node at once.
+    Looking two edges ahead lets a star of any size collapse in one step.
     """
-    rank_a, rank_b = (F.xxhash64(F.lit(step), end) if step else F.col(end) for end in "ab")
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("first"),
-        F.least(rank_a, rank_b).alias("rank"),
-    )
-    return ends.groupBy("node").agg(F.min_by("first", "rank").alias("target"))
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(f"step {step}"), node)
+
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    firsts = reusable(ends.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("target")))
+    earlier = F.when(rank("next") < rank("target"), F.col("next")).otherwise(F.col("target"))
+    return _with_next_target(firsts, firsts).select("node", earlier.alias("target"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -52,7 +50,6 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
 
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Where the nodes of an earlier step end up, given where those of the next one do."""
-    followed = lookup(earlier, {"target": later.toDF("target", "final")}, spread_by=["node"])
-    return followed.select("node", F.coalesce("final", "target").alias("target"))
+def _with_next_target(nodes: DataFrame, onward: DataFrame) -> DataFrame:
+    """Add ``next``: where ``onward`` sends each node's target."""
+    return lookup(nodes, {"target": onward.toDF("target", "next")}, spread_by=["node"])

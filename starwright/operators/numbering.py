@@ -22,6 +22,11 @@ def number_rows(df: DataFrame, key: str, name: str, start: int = 1) -> DataFrame
     return running_total(df, key, F.lit(1), name, initial=start - 1)
 
 
+def last_number(df: DataFrame, name: str) -> int:
+    """The greatest number given so far, or 0 if there are no rows."""
+    return df.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]
+
+
 def running_total(df: DataFrame, key: str, weight: Column, name: str, initial: int = 0) -> DataFrame:
     """Add ``name``: ``initial`` plus the whole-number weights of all rows up to and including this one.
 

@@ -74,21 +74,20 @@ class OrderedGroups:
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        slice_number = self._plan_slices(df.select(*keys, *order))
+        placed = df.withColumn("_place", F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order))
+        slice_number = _plan_slices(placed.select("_place"))
         self._is_sliced = slice_number is not None
-        self.rows = df.withColumn("_slice", slice_number) if self._is_sliced else df
+        self.rows = placed.withColumn("_slice", slice_number).drop("_place") if self._is_sliced else df
+        self._window = Window.partitionBy(*keys, *["_slice"] * self._is_sliced).orderBy(*order)
 
     def add(self, df: DataFrame, **steps: Step) -> DataFrame:
         """Add one column per step to ``rows``, or to a filtered or extended version of them.
 
         Successive calls share one shuffle, as long as the helper column in ``rows`` is kept.
         """
+        own = df.withColumns({name: step.within_slice(self._window) for name, step in steps.items()})
         if not self._is_sliced:
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return df.withColumns({name: step.within_slice(window) for name, step in steps.items()})
-
-        window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        own = df.withColumns({name: step.within_slice(window) for name, step in steps.items()})
+            return own
         # There is one carried row per slice of an oversized group, and the sample bounds those.
         carried = F.broadcast(self._carried(df, steps))
         same_slice = [F.col(name).eqNullSafe(F.col("_of")[name]) for name in [*self._keys, "_slice"]]
@@ -107,27 +106,6 @@ class OrderedGroups:
         inherited = (step.across_slices(F.col(name), window).alias(name) for name, step in steps.items())
         return summaries.select(F.struct(*self._keys, "_slice").alias("_of"), F.struct(*inherited).alias("_carried"))
 
-    def _plan_slices(self, df: DataFrame) -> Column | None:
-        """A row's slice number, which is null in ordinary groups; None if no group is oversized."""
-        sample = slice_sample(df)
-        if sample is None:
-            return None
-        group = F.xxhash64(F.lit(0), *self._keys)
-        place = F.struct(group.alias("_group"), *self._order)
-        places = sample.select(place.alias("place"))
-        rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-        cuts = (
-            places.withColumn("rank", rank)
-            .where(F.col("rank") % SAMPLED_PER_SLICE == 0)
-            .select(F.col("place._group").alias("group"), F.to_json("place", _EXACT_TIMES).alias("json"))
-            .collect()
-        )
-        if not cuts:
-            return None
-        listed = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
-        cut_points = F.sort_array(F.from_json(listed, ArrayType(places.schema["place"].dataType), _EXACT_TIMES))
-        return F.when(group.isin(*{cut.group for cut in cuts}), _count_up_to(cut_points, len(cuts), place))
-
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: the row's position within its group, from 1."""
@@ -135,6 +113,25 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return groups.add(groups.rows, **{name: running_sum(F.lit(1))}).drop("_slice")
 
 
+def _plan_slices(places: DataFrame) -> Column | None:
+    """The slice that a row's ``_place`` falls in, null in ordinary groups; None if no group is oversized."""
+    sample = slice_sample(places)
+    if sample is None:
+        return None
+    place, group = F.col("_place"), F.col("_place._group")
+    cuts = (
+        sample.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(place)))
+        .where(F.col("rank") % SAMPLED_PER_SLICE == 0)
+        .select(group.alias("group"), F.to_json(place, _EXACT_TIMES).alias("json"))
+        .collect()
+    )
+    if not cuts:
+        return None
+    listed = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
+    cut_points = F.sort_array(F.from_json(listed, ArrayType(places.schema["_place"].dataType), _EXACT_TIMES))
+    return F.when(group.isin(*{cut.group for cut in cuts}), _count_up_to(cut_points, len(cuts), place))
+
+
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)
 

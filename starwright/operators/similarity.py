@@ -6,12 +6,18 @@ segment. Where very many do, as with a common first name, they are matched on a
 key instead: texts within k edits become equal once at most k characters are deleted from each.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.sources.scratch import materialize
 
-MAX_TEXTS_PER_SEGMENT = 512
+# Beyond this, listing a text's deletions costs less than comparing it with all that share its segment.
+MAX_TEXTS_PER_SEGMENT = 2048
+
+# The text's pairs of adjacent characters, hashed into 64 bits. An edit removes or adds at most two.
+_BIGRAMS = "aggregate(sequence(1, length(text)), 0L, (seen, at) -> seen | shiftleft(1L, hash(substr(text, at, 2))))"
 
 
 def similar_texts(texts: DataFrame, max_edits: int, max_per_segment: int = MAX_TEXTS_PER_SEGMENT) -> DataFrame:
@@ -19,8 +25,9 @@ def similar_texts(texts: DataFrame, max_edits: int, max_per_segment: int = MAX_T
 
     Returns ``block``, ``text``, a greater ``other_text`` and their Levenshtein ``distance``.
     """
-    segments = _signed(texts, [_segment(0, number, 0, max_edits) for number in range(max_edits + 1)])
-    probes = _signed(texts, _probes(max_edits))
+    texts = materialize(texts.selectExpr("block", "text", "length(text) AS size", f"{_BIGRAMS} AS bigrams"))
+    segments = _segments(texts, [(0, number, 0) for number in range(max_edits + 1)], max_edits)
+    probes = _segments(texts, _places_to_probe(max_edits), max_edits)
     crowded = materialize(segments.groupBy("signature").count().where(F.col("count") > max_per_segment))
     if crowded.isEmpty():
         return _close_pairs(probes, segments, max_edits).distinct()
@@ -28,23 +35,16 @@ def similar_texts(texts: DataFrame, max_edits: int, max_per_segment: int = MAX_T
     def sparse(signed: DataFrame) -> DataFrame:
         return signed.join(crowded, "signature", "left_anti")
 
-    in_crowds = probes.join(crowded, "signature", "left_semi").select("block", "text").distinct()
+    in_crowds = probes.join(crowded, "signature", "left_semi").drop("signature").distinct()
     shortened = _deletions(in_crowds, max_edits)
     pairs = _close_pairs(sparse(probes), sparse(segments), max_edits)
     return pairs.unionByName(_close_pairs(shortened, shortened, max_edits)).distinct()
 
 
-def _segment(shorter_by: int, number: int, shift: int, max_edits: int) -> Column:
-    """The signature that a text ``shorter_by`` characters would have if its segment stood here, shifted."""
-    length = f"(length(text) - {shorter_by})"
-    start, end = (f"({length} * {cut} DIV {max_edits + 1})" for cut in (number, number + 1))
-    return F.expr(f"xxhash64(block, {length}, {number}, substr(text, {start} + {shift + 1}, {end} - {start}))")
-
-
-def _probes(max_edits: int) -> list[Column]:
-    """The signatures to look for. Some intact segment has at most one edit per segment on either side of it."""
+def _places_to_probe(max_edits: int) -> list[tuple[int, int, int]]:
+    """Where a match's segment can lie. Some intact one has at most one edit per segment on either side of it."""
     return [
-        _segment(shorter_by, number, shift, max_edits)
+        (shorter_by, number, shift)
         for shorter_by in range(max_edits + 1)
         for number in range(max_edits + 1)
         for shift in range(-number, number + 1)
@@ -52,8 +52,16 @@ def _probes(max_edits: int) -> list[Column]:
     ]
 
 
-def _signed(texts: DataFrame, signatures: list[Column]) -> DataFrame:
-    return texts.select("block", "text", F.explode(F.array(*signatures)).alias("signature"))
+def _segments(texts: DataFrame, places: Iterable[tuple[int, int, int]], max_edits: int) -> DataFrame:
+    """A row per text and place. Its signature is that of segment ``number`` of a text ``shorter_by`` characters,
+    if that segment stood ``shift`` characters further on in this one.
+    """
+    listed = ", ".join(f"struct{place}" for place in places)
+    length = "(size - shorter_by)"
+    start, end = (f"({length} * {cut} DIV {max_edits + 1})" for cut in ("number", "(number + 1)"))
+    segment = f"substr(text, {start} + shift + 1, {end} - {start})"
+    placed = texts.selectExpr("*", f"inline(array({listed})) AS (shorter_by, number, shift)")
+    return placed.selectExpr(*texts.columns, f"xxhash64(block, {length}, number, {segment}) AS signature")
 
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -62,14 +70,19 @@ def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
     for _ in range(max_edits):
         variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("rest") + 1)))
         variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "cut", F.lit(1)))
-    return variants.select("block", "text", F.xxhash64("block", "rest").alias("signature"))
+    return variants.select(*texts.columns, F.xxhash64("block", "rest").alias("signature"))
 
 
 def _close_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
-    candidates = probes.join(targets.withColumnRenamed("text", "other_text"), ["signature", "block"])
-    is_longer = F.struct(F.length("text"), "text") > F.struct(F.length("other_text"), F.col("other_text").alias("text"))
+    others = targets.withColumnsRenamed({name: f"other_{name}" for name in ("text", "size", "bigrams")})
+    # Spark's size estimates overlook exploded rows, so it must not choose to broadcast them.
+    candidates = probes.join(others.hint("merge"), ["signature", "block"])
+    may_be_close = F.expr(
+        f"greatest(bit_count(bigrams & ~other_bigrams), bit_count(other_bigrams & ~bigrams)) <= {2 * max_edits}"
+        " AND (size > other_size OR text > other_text)"
+    )
     distance = F.levenshtein("text", "other_text", max_edits)
-    return candidates.where(is_longer & (distance > 0)).select(
+    return candidates.where(may_be_close & (distance > 0)).select(
         "block",
         F.least("text", "other_text").alias("text"),
         F.greatest("text", "other_text").alias("other_text"),

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from starwright.sources.scratch import materialize
 
+MAX_SKETCHING_TASKS = 10_000
+
 
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's own estimate puts ``df`` under the session's broadcast threshold. Runs no job."""
@@ -21,6 +23,16 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def for_heavy_work(df: DataFrame) -> DataFrame:
+    """Spread a small table over all cores. Spark would read it in one task, however costly each row is."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of partitions, because one task merges the sketches of them all."""
+    return df.coalesce(MAX_SKETCHING_TASKS)
+
+
 def collect_if_at_most(df: DataFrame, max_rows: int) -> list[Row] | None:
     """All rows of ``df``, or None if there are more than ``max_rows``."""
     rows = df.take(max_rows + 1)

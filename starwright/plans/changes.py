@@ -12,9 +12,12 @@ from starwright.sources.tables import read_source, read_table
 from starwright.streaming import monitors, orders
 from starwright.streaming.feeds import replay_table
 from starwright.warehouse import history, merges
+from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT
 from starwright.warehouse.dimensions import customer_dimension, product_dimension
 from starwright.warehouse.facts import FACT_COLUMNS
+from starwright.warehouse.inspection import load_summary
 from starwright.warehouse.load import load_star
+from starwright.warehouse.star import read_star
 
 
 def append_orders_with_new_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,10 +31,17 @@ def append_orders_with_new_ids(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The stored customer dimension after the customer feed has been merged into it."""
     location = _stored(spark, dim_customer=customer_dimension(read_table(spark, folder, "src_customers")))
-    merges.upsert_customers(read_table(spark, folder, "customer_feed"), location)
+    merges.upsert_dimension(CUSTOMER, read_table(spark, folder, "customer_feed"), location)
     return open_snapshot(spark, location).read("dim_customer")
 
 
+def upsert_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored product dimension after the product feed has been merged into it."""
+    location = _stored(spark, dim_product=product_dimension(read_table(spark, folder, "src_products")))
+    merges.upsert_dimension(PRODUCT, read_table(spark, folder, "product_feed"), location)
+    return open_snapshot(spark, location).read("dim_product")
+
+
 def merge_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact after the order feed's inserts, corrections and deletions."""
     location = _stored_star(spark, folder)
@@ -45,10 +55,18 @@ def rekey_late_customers(spark: SparkSession, folder: str) -> DataFrame:
     merges.rekey_late_customers(read_table(spark, folder, "customer_feed"), location)
     stored = open_snapshot(spark, location)
     moved = stored.read("fact_orders").where("unmatched_customer_id IS NOT NULL AND customer_sk > 0")
-    dated = lookup(moved, {"customer_sk": stored.read("late_customers")}, spread_by=["order_id"])
+    dated = lookup(moved, {"customer_sk": stored.read(merges.LATE_CUSTOMERS)}, spread_by=["order_id"])
     return dated.select("order_id", "customer_id", "customer_sk", "arrived_at")
 
 
+def apply_change_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a stored warehouse up to date with all three feeds in one step, and sum up each of its tables."""
+    location = _stored_star(spark, folder)
+    feeds = (read_table(spark, folder, name) for name in ("customer_feed", "product_feed", "order_feed"))
+    merges.apply_feeds(*feeds, location)
+    return load_summary(read_star(spark, location))
+
+
 def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every version of each product, with the time that it was valid, and read them back."""
     products, feed = (read_table(spark, folder, name) for name in ("src_products", "product_feed"))

@@ -18,18 +18,33 @@ FROM (
 )
 """
 
-MERGED_CUSTOMERS = f"""
-WITH upserts AS (SELECT * FROM customer_feed WHERE NOT deleted),
-members AS (
-    SELECT * FROM src_customers ANTI JOIN upserts USING (id)
-    UNION ALL SELECT * EXCLUDE ({_ENTRY_COLUMNS}) FROM {last_entries("upserts")}
+
+def _merged_dimension(member: str, attributes: str, sentinel: str) -> str:
+    return f"""
+    WITH upserts AS (SELECT * FROM {member}_feed WHERE NOT deleted),
+    members AS (
+        SELECT * FROM src_{member}s ANTI JOIN upserts USING (id)
+        UNION ALL SELECT * EXCLUDE ({_ENTRY_COLUMNS}) FROM {last_entries("upserts")}
+    )
+    SELECT row_number() OVER (ORDER BY id NOT IN (SELECT id FROM src_{member}s), id) AS {member}_sk,
+           id AS {member}_id, {attributes},
+           id IN (SELECT id FROM {last_entries(f"{member}_feed")} WHERE deleted) AS is_deleted
+    FROM members
+    UNION ALL BY NAME SELECT 0 AS {member}_sk, {sentinel}, false AS is_deleted
+    """
+
+
+MERGED_CUSTOMERS = _merged_dimension(
+    "customer",
+    f"first_name, last_name, {FULL_NAME} AS full_name, email, phone, birthdate, signup_date, country",
+    "'Unknown' AS full_name",
+)
+
+MERGED_PRODUCTS = _merged_dimension(
+    "product",
+    "sku, name, category, price AS list_price, stock",
+    "'UNKNOWN' AS sku, 'Unknown Product' AS name, 'Unknown' AS category",
 )
-SELECT row_number() OVER (ORDER BY id NOT IN (SELECT id FROM src_customers), id) AS customer_sk, id AS customer_id,
-       first_name, last_name, {FULL_NAME} AS full_name, email, phone, birthdate, signup_date, country,
-       id IN (SELECT id FROM {last_entries("customer_feed")} WHERE deleted) AS is_deleted
-FROM members
-UNION ALL BY NAME SELECT 0 AS customer_sk, 'Unknown' AS full_name, false AS is_deleted
-"""
 
 MERGED_FACTS = f"""{WITH_LINES}, merged AS {_CURRENT_ORDERS},
 keys AS (

@@ -148,7 +148,7 @@ def publish_quality_report(warehouse: Warehouse, as_of: date, location: str) ->
     """Replace the published ``findings``, ``summary`` and ``by_table``, as JSON records."""
     with publish(warehouse.spark, location) as publication:
         publication.replace_table("findings", warehouse_findings(warehouse, as_of), JSON_RECORDS)
-        findings = publication.after.read("findings")
+        findings = publication.current.read("findings")
         roll_ups = {"summary": summarize(findings), "by_table": summarize_by_table(findings)}
         publication.replace_tables(roll_ups, JSON_RECORDS)
-    return publication.after
+    return publication.current

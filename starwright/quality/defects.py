@@ -54,7 +54,7 @@ def quarantine_orders(source: Source, as_of: date, location: str) -> Snapshot:
     route = F.when(F.col("errors") > 0, QUARANTINED).otherwise(ACCEPTED)
     with publish(source.spark, location) as publication:
         publication.split_into_tables(lines, route, {ACCEPTED: lines.columns, QUARANTINED: lines.columns})
-    return publication.after
+    return publication.current
 
 
 def defect_trend(warehouse: Warehouse, as_of: date) -> DataFrame:

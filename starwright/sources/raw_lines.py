@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starwright.functions.text import matches_whole
+from starwright.operators.sizing import for_heavy_work
 from starwright.operators.skew import lookup
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Snapshot, publish
@@ -31,7 +32,7 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     fields = F.col("_fields")
     texts = {field.name: F.get(fields, index) for index, field in enumerate(schema)}
-    typed = lines.withColumn("_fields", F.split("raw_line", ",")).withColumns(
+    typed = for_heavy_work(lines).withColumn("_fields", F.split("raw_line", ",")).withColumns(
         {field.name: _read_text(texts[field.name], field.dataType) for field in schema}
     )
     unreadable = ((text != "") & F.col(name).isNull() for name, text in texts.items())
@@ -52,12 +53,10 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, widths: Mapping[str
     applies of malformed, bad_value, no_id, too_long and loaded.
     """
     members = F.col("_members")
-    typed = _with_json_members(lines).withColumns(
+    typed = _with_json_members(for_heavy_work(lines)).withColumns(
         {field.name: _read_json(members[field.name], field.dataType) for field in schema}
     )
-    unreadable = (
-        members[name].isNotNull() & ~F.is_variant_null(members[name]) & F.col(name).isNull() for name in schema.names
-    )
+    unreadable = ((members[name]["kind"] != "VOID") & F.col(name).isNull() for name in schema.names)
     too_long = (F.length(name) > width for name, width in widths.items())
     status = (
         F.when(members.isNull(), "malformed")
@@ -93,7 +92,7 @@ def load_lines(parsed: DataFrame, schema: T.StructType, location: str) -> Snapsh
             route=F.when(is_loaded, LOADED).otherwise(QUARANTINE),
             tables={LOADED: ["line_id", *schema.names], QUARANTINE: ["line_id", "file_name", "raw_line", "status"]},
         )
-    return publication.after
+    return publication.current
 
 
 def line_outcomes(snapshot: Snapshot) -> DataFrame:
@@ -104,7 +103,7 @@ def line_outcomes(snapshot: Snapshot) -> DataFrame:
 
 
 def _with_json_members(lines: DataFrame) -> DataFrame:
-    """Add ``_members``, the line's values by key; null unless the line is exactly one JSON object.
+    """Add ``_members``, the ``kind`` and ``text`` of each value by key; null unless the line is exactly one JSON object.
 
     The parser stops after the first value. To see that nothing follows, the line is parsed inside
     an array that ends in the line's own hash, which the line cannot contain.
@@ -113,14 +112,17 @@ def _with_json_members(lines: DataFrame) -> DataFrame:
     wrapped = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(","), seal.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "long") == seal
     members = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", "map<string, variant>"))
-    return lines.withColumn("_wrapped", wrapped).withColumn("_members", members).drop("_wrapped")
+    described = F.transform_values(
+        members, lambda _, value: F.struct(F.schema_of_variant(value).alias("kind"), value.cast("string").alias("text"))
+    )
+    return lines.withColumn("_wrapped", wrapped).withColumn("_members", described).drop("_wrapped")
 
 
 def _read_json(value: Column, data_type: T.DataType) -> Column:
     """A JSON value in the given type; null if it is missing or is of another kind."""
     if isinstance(data_type, T.IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
-    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        return F.when(value["kind"] == "BIGINT", value["text"].try_cast(data_type))
+    text = F.when(value["kind"] == "STRING", value["text"])
     return text if isinstance(data_type, T.StringType) else _read_text(text, data_type)
 
 

@@ -1,9 +1,9 @@
 """Publishing several tables at once, so that readers see all of a run's output or none of it.
 
 Every run writes ordinary Spark output into folders of its own and then adds one marker file
-that lists the folders now in force::
+that lists the paths now in force::
 
-    <location>/fact_orders/run=3-9f2c41d07a/order_month=202410/part-....parquet
+    <location>/fact_orders/run=3-9f2c41d07a/order_year=2024/.../part-....parquet
     <location>/_ready/0000000003.json
 
 A run that stops before its marker changes nothing that readers see. Nothing is overwritten or
@@ -13,12 +13,13 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.operators.concurrency import concurrently
@@ -34,7 +35,7 @@ class Layout:
     """How a table's files are written."""
 
     format: str = "parquet"
-    partition_by: str | None = None
+    partition_by: Sequence[str] = ()
     options: dict[str, str] = field(default_factory=dict)
 
 
@@ -59,22 +60,27 @@ class Snapshot:
     documents: dict[str, str] = field(default_factory=dict)
     notes: dict[str, int | str] = field(default_factory=dict)
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's files, for tools other than this library."""
-        return [f"{self.location}/{folder}" for folder in self._find(self.tables, name)["folders"]]
+    def paths(self, name: str) -> list[str]:
+        """The folders, or single files, that make up a table, for tools other than this library."""
+        return [f"{self.location}/{path}" for path in self._find(self.tables, name)["paths"]]
 
     def schema(self, name: str) -> StructType:
         """The schema that a table was written with."""
         return StructType.fromJson(self._find(self.tables, name)["schema"])
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows."""
-        table = self._find(self.tables, name)
-        layout = Layout(**table["layout"])
+    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
+        """A table's rows, or only those in some of its files as ``files_holding`` names them."""
+        layout = Layout(**self._find(self.tables, name)["layout"])
+        paths = self.paths(name) if files is None else [f"{self.location}/{file}" for file in files]
         reader = self.spark.read.format(layout.format).schema(self.schema(name))
-        if layout.partition_by and table["folders"]:
-            return reader.load(self.folders(name), basePath=f"{self.location}/{name}", **layout.options).drop(_RUN)
-        return reader.load(self.folders(name), **layout.options)
+        if layout.partition_by and paths:
+            return reader.load(paths, basePath=f"{self.location}/{name}", **layout.options).drop(_RUN)
+        return reader.load(paths, **layout.options)
+
+    def files_holding(self, name: str, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The files of a table that hold any of the rows that ``select`` keeps."""
+        rows = select(self.read(name).withColumn("_file", F.col("_metadata.file_path")))
+        return sorted(_relative(name, file) for (file,) in rows.select("_file").distinct().collect())
 
     def read_or(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows with the columns of ``like`` if it has not been written yet."""
@@ -86,7 +92,7 @@ class Snapshot:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced or stopped runs: this snapshot reads nothing in them."""
-        used = [folder for table in self.tables.values() for folder in table["folders"]]
+        used = [path for table in self.tables.values() for path in table["paths"]]
         runs = {tuple(path.split("/")[:2]) for path in [*used, *self.documents.values()]}
         return [
             f"{self.location}/{name}/{run}"
@@ -104,60 +110,60 @@ class Snapshot:
 class Publication:
     """The output of one run. Its methods may be called from several threads, for different tables."""
 
-    def __init__(self, before: Snapshot):
-        self.before = before
-        self.notes = dict(before.notes)
-        self._tables = dict(before.tables)
-        self._documents = dict(before.documents)
-        self._run = f"{_RUN}={before.version + 1}-{uuid.uuid4().hex[:10]}"
+    def __init__(self, start: Snapshot):
+        self._spark, self._location, self._version = start.spark, start.location, start.version + 1
+        self._tables = dict(start.tables)
+        self._documents = dict(start.documents)
+        self.notes = dict(start.notes)
+
+    @property
+    def current(self) -> Snapshot:
+        """The location with all that this run has written so far."""
+        contents = dict(self._tables), dict(self._documents), dict(self.notes)
+        return Snapshot(self._spark, self._location, self._version, *contents)
 
     def replace_table(self, name: str, df: DataFrame, layout: Layout = PARQUET) -> None:
         """Make ``df`` the table's whole content."""
-        self._record(name, df, layout, self._write(name, df, layout))
+        self._record(name, df, layout, [self._write(name, df, layout)])
 
     def replace_tables(self, tables: Mapping[str, DataFrame], layout: Layout = PARQUET) -> None:
         """Replace several tables, writing them side by side."""
-        concurrently(self.before.spark, (partial(self.replace_table, name, df, layout) for name, df in tables.items()))
+        concurrently(self._spark, (partial(self.replace_table, name, df, layout) for name, df in tables.items()))
 
     def append_rows(self, name: str, df: DataFrame, layout: Layout = PARQUET) -> None:
         """Add rows without touching the earlier files, in which any new column reads as null."""
-        self.replace_partitions(name, df, layout, partitions=())
+        earlier = self._tables[name]["paths"] if name in self._tables else []
+        self._record(name, df, layout, [*earlier, self._write(name, df, layout)])
 
-    def replace_partitions(self, name: str, df: DataFrame, layout: Layout, partitions: Collection[int]) -> None:
-        """Put ``df`` in place of the listed partitions and keep the files of all others."""
-        replaced = tuple(f"/{layout.partition_by}={value}" for value in partitions)
-        earlier = self._tables[name]["folders"] if name in self._tables else []
-        kept = [folder for folder in earlier if not folder.endswith(replaced)]
-        self._record(name, df, layout, kept + self._write(name, df, layout))
+    def replace_files(self, name: str, files: Sequence[str], df: DataFrame, layout: Layout = PARQUET) -> None:
+        """Put ``df`` in place of some of a table's files, and keep all the others as they are."""
+        kept = {_relative(name, file) for file in self.current.read(name).inputFiles()}.difference(files)
+        self._record(name, df, layout, [*sorted(kept), self._write(name, df, layout)])
 
     def split_into_tables(self, df: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass. ``route`` names a row's table; ``tables`` gives their columns."""
-        folders = self._write("-".join(tables), df.withColumn(_ROUTE, route), Layout(partition_by=_ROUTE))
+        folder = self._write("-".join(tables), df.withColumn(_ROUTE, route), Layout(partition_by=[_ROUTE]))
+        written = list_names(self._spark, f"{self._location}/{folder}")
         for name, columns in tables.items():
-            own = [folder for folder in folders if folder.endswith(f"/{_ROUTE}={name}")]
+            own = [f"{folder}/{part}" for part in written if part == f"{_ROUTE}={name}"]
             self._record(name, df.select(*columns), PARQUET, own)
 
     def write_document(self, name: str, text: str) -> None:
         """Replace a small text document, such as a report."""
-        self._documents[name] = f"documents/{self._run}/{name}"
-        create_text(self.before.spark, f"{self.before.location}/{self._documents[name]}", text)
+        self._documents[name] = f"{self._new_folder('documents')}/{name}"
+        create_text(self._spark, f"{self._location}/{self._documents[name]}", text)
 
-    @property
-    def after(self) -> Snapshot:
-        """The location as readers will see it once this run is marked ready."""
-        before = self.before
-        return Snapshot(before.spark, before.location, before.version + 1, self._tables, self._documents, self.notes)
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{_RUN}={self._version}-{uuid.uuid4().hex[:10]}"
 
-    def _write(self, name: str, df: DataFrame, layout: Layout) -> list[str]:
-        folder = f"{name}/{self._run}"
-        path = f"{self.before.location}/{folder}"
-        df.write.save(path, layout.format, partitionBy=layout.partition_by, **layout.options)
-        if layout.partition_by is None:
-            return [folder]
-        return [f"{folder}/{partition}" for partition in list_names(self.before.spark, path)]
+    def _write(self, name: str, df: DataFrame, layout: Layout) -> str:
+        folder = self._new_folder(name)
+        writer = df.write.partitionBy(*layout.partition_by) if layout.partition_by else df.write
+        writer.save(f"{self._location}/{folder}", layout.format, **layout.options)
+        return folder
 
-    def _record(self, name: str, df: DataFrame, layout: Layout, folders: list[str]) -> None:
-        self._tables[name] = {"schema": df.schema.jsonValue(), "layout": asdict(layout), "folders": folders}
+    def _record(self, name: str, df: DataFrame, layout: Layout, paths: list[str]) -> None:
+        self._tables[name] = {"schema": df.schema.jsonValue(), "layout": asdict(layout), "paths": paths}
 
 
 def open_snapshot(spark: SparkSession, location: str) -> Snapshot:
@@ -178,10 +184,15 @@ def publish(spark: SparkSession, location: str, fresh: bool = False) -> Iterator
     latest = open_snapshot(spark, location)
     publication = Publication(Snapshot(spark, latest.location, latest.version) if fresh else latest)
     yield publication
-    after = publication.after
+    after = publication.current
     marker = {"version": after.version, "tables": after.tables, "documents": after.documents, "notes": after.notes}
     create_text(spark, f"{after.location}/{_MARKERS}/{after.version:010d}.json", json.dumps(marker, indent=1))
 
 
+def _relative(table: str, file: str) -> str:
+    """A file's path within the location, whichever way Spark spells the location itself."""
+    return f"{table}/{_RUN}={file.rpartition(f'/{_RUN}=')[2]}"
+
+
 def _version_of(run_folder: str) -> int:
     return int(run_folder.removeprefix(f"{_RUN}=").split("-")[0])

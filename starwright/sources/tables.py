@@ -85,9 +85,11 @@ def discover_tables(spark: SparkSession, location: str, names: Sequence[str] | N
 
 
 def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    """The tables and views of a database in Spark's catalog."""
-    listed = spark.catalog.listTables(database)
-    return {table.name: spark.table(f"{database}.`{table.name}`") for table in listed if table.namespace}
+    """The tables of a database in one of Spark's catalogs, which can be a JDBC catalog."""
+    listed = spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect()
+    if not listed:
+        raise FileNotFoundError(f"No tables in {database}")
+    return {row.tableName: spark.table(f"{database}.`{row.tableName}`") for row in listed}
 
 
 def session_of(tables: Tables) -> SparkSession:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starwright.sources.scratch import scratch_location
+from starwright.sources.scratch import Scratch, scratch_location
 from starwright.sources.store import Publication, open_snapshot, publish
 from starwright.sources.tables import EXTRACT_SCHEMAS, read_table, table_path
 
@@ -36,7 +36,7 @@ def publish_batches(
     stream: DataFrame,
     location: str,
     name: str,
-    apply: Callable[[DataFrame, Publication], None],
+    apply: Callable[[Publication, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start a query that applies each batch to the tables at ``location``.
@@ -53,7 +53,7 @@ def publish_batches(
             batch.write.format("noop").mode("append").save()
             return
         with publish(batch.sparkSession, location) as publication:
-            apply(batch, publication)
+            apply(publication, batch)
             publication.notes[progress] = number
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish_once)
@@ -63,5 +63,7 @@ def publish_batches(
 
 def upsert(publication: Publication, table: str, rows: DataFrame, key: str) -> None:
     """Replace a published table's rows that share a key with ``rows``, and add the others."""
-    kept = publication.before.read_or(table, like=rows).join(rows, key, "left_anti")
-    publication.replace_table(table, rows.unionByName(kept).hint("rebalance"))
+    with Scratch(rows.sparkSession) as scratch:
+        rows = scratch.materialize(rows)
+        kept = publication.current.read_or(table, like=rows).join(rows, key, "left_anti")
+        publication.replace_table(table, rows.unionByName(kept).hint("rebalance"))

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from starwright.operators.changes import without_deletions
 from starwright.operators.keys import find_orphans
 from starwright.operators.skew import lookup
-from starwright.sources.scratch import Scratch
 from starwright.sources.store import Publication
 from starwright.streaming.feeds import publish_batches, upsert
 
@@ -44,9 +43,8 @@ def monitor_daily_quality(feed: DataFrame, location: str, interval: str | None =
         .agg(F.count("*").alias("entries"), *(F.count_if(defect).alias(name) for name, defect in defects.items()))
     )
 
-    def apply(changed_days: DataFrame, publication: Publication) -> None:
-        with Scratch(changed_days.sparkSession) as scratch:
-            upsert(publication, DAILY_QUALITY, scratch.materialize(changed_days), "feed_date")
+    def apply(publication: Publication, changed_days: DataFrame) -> None:
+        upsert(publication, DAILY_QUALITY, changed_days, "feed_date")
 
     return publish_batches(days, location, DAILY_QUALITY, apply, interval)
 
@@ -59,17 +57,16 @@ def monitor_duplicate_emails(
     A batch recounts only its own emails, from the source and from the log of the feed's earlier uses.
     """
 
-    def apply(batch: DataFrame, publication: Publication) -> None:
+    def apply(publication: Publication, batch: DataFrame) -> None:
         publication.append_rows(EMAIL_USES, batch.groupBy("email", "id").agg(F.min("changed_at").alias("fed_at")))
-        uses = publication.after.read(EMAIL_USES).unionByName(customers.select("email", "id"), allowMissingColumns=True)
+        uses = publication.current.read(EMAIL_USES).unionByName(customers.select("email", "id"), allowMissingColumns=True)
         alerts = (
             uses.groupBy("email")
             .agg(F.count_distinct("id").alias("holders"), F.min("id").alias("first_id"), F.min("fed_at").alias("first_fed_at"))
             .where(F.col("holders") > 1)
             .join(batch.select("email").distinct(), "email", "left_semi")
         )
-        with Scratch(batch.sparkSession) as scratch:
-            upsert(publication, EMAIL_ALERTS, scratch.materialize(alerts), "email")
+        upsert(publication, EMAIL_ALERTS, alerts, "email")
 
     entries = without_deletions(feed).select("email", "id", "changed_at").dropna(subset="email")
     return publish_batches(entries, location, EMAIL_ALERTS, apply, interval)
@@ -84,15 +81,15 @@ def monitor_orders_before_customer(
     move an arrival earlier, so a finding that it clears never comes back.
     """
 
-    def apply(batch: DataFrame, publication: Publication) -> None:
+    def apply(publication: Publication, batch: DataFrame) -> None:
         is_order = F.col("order_id").isNotNull()
         first_seen = F.min("arrived_at").alias("arrived_at")
         publication.append_rows(CUSTOMER_ARRIVALS, batch.where(~is_order).groupBy("customer_id").agg(first_seen))
-        arrivals = publication.after.read(CUSTOMER_ARRIVALS).groupBy("customer_id").agg(first_seen)
+        arrivals = publication.current.read(CUSTOMER_ARRIVALS).groupBy("customer_id").agg(first_seen)
 
         entries = batch.where(is_order).select(*orders.columns)
         suspects = find_orphans(entries, "customer_id", customers, "id", row_key="change_id")
-        earlier = publication.before.read_or(EARLY_ORDERS, like=suspects).select(*orders.columns)
+        earlier = publication.current.read_or(EARLY_ORDERS, like=suspects).select(*orders.columns)
         timed = lookup(suspects.unionByName(earlier), {"customer_id": arrivals}, spread_by=["change_id"])
         arrived_at = F.col("arrived_at")
         status = F.when(arrived_at.isNull(), "orphan").when(arrived_at > F.col("changed_at"), "resolved")

@@ -13,7 +13,7 @@ from starwright.schemas import AMOUNT
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Publication, open_snapshot, publish
 from starwright.streaming.feeds import publish_batches
-from starwright.warehouse.merges import append_facts
+from starwright.warehouse.fact_updates import append_facts
 
 MONTHLY_REVENUE = "monthly_revenue"
 APPLIED_ENTRIES = "applied_order_entries"
@@ -37,14 +37,14 @@ def track_monthly_revenue(
         with publish(orders.sparkSession, location) as publication:
             publication.replace_table(MONTHLY_REVENUE, _per_month(_counted(starting, "sale", 1)))
 
-    def apply(batch: DataFrame, publication: Publication) -> None:
+    def apply(publication: Publication, batch: DataFrame) -> None:
         arrived = batch.select("id", *ENTRY_ORDER, F.when(~F.col("deleted"), _sale(start, end)).alias("sale"))
-        applied = publication.before.read_or(APPLIED_ENTRIES, like=arrived)
+        applied = publication.current.read_or(APPLIED_ENTRIES, like=arrived)
         known = applied.unionByName(starting, allowMissingColumns=True)
         with Scratch(batch.sparkSession) as scratch:
             moves = scratch.materialize(_moves(known, arrived))
             changes = _counted(moves, "sale", 1).unionByName(_counted(moves, "earlier_sale", -1))
-            months = _per_month(publication.before.read(MONTHLY_REVENUE).unionByName(changes))
+            months = _per_month(publication.current.read(MONTHLY_REVENUE).unionByName(changes))
             publication.replace_table(MONTHLY_REVENUE, months)
             publication.append_rows(APPLIED_ENTRIES, moves.select(*arrived.columns))
 

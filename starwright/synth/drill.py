@@ -35,7 +35,7 @@ def plant_defects(orders: DataFrame, customers: DataFrame, as_of: date, seed: in
     ledger = lines.dropna(how="all", subset=list(plan)).select("id", *(F.col(name).isNotNull().alias(name) for name in plan))
     with publish(orders.sparkSession, location) as publication:
         publication.replace_tables({DIRTY_ORDERS: conform(lines, schemas.ORDERS), PLANTED: ledger})
-    return publication.after
+    return publication.current
 
 
 def drill_results(orders: DataFrame, customers: DataFrame, as_of: date, planted: Snapshot) -> DataFrame:

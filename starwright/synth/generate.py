@@ -138,7 +138,7 @@ def generate_source(
     }
     with publish(spark, location, fresh=True) as publication:
         publication.replace_tables(parents)
-        orders = generate_orders(*map(publication.after.read, parents), ORDERS_PER_CUSTOMER * rows, seed, as_of)
+        orders = generate_orders(*map(publication.current.read, parents), ORDERS_PER_CUSTOMER * rows, seed, as_of)
         publication.replace_table("orders", conform(orders, schemas.ORDERS))
     return read_source(spark, location)
 

@@ -73,9 +73,9 @@ def customer_members(customers: DataFrame, strip_names: bool = True, extra: Sequ
     )
 
 
-def product_members(products: DataFrame) -> DataFrame:
-    """Source products with the dimension's columns, but no surrogate key yet."""
-    return products.selectExpr("id AS product_id", "sku", "name", "category", "price AS list_price", "stock")
+def product_members(products: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Source products with the dimension's columns and any ``extra`` ones, but no surrogate key yet."""
+    return products.selectExpr("id AS product_id", "sku", "name", "category", "price AS list_price", "stock", *extra)
 
 
 def customer_dimension(customers: DataFrame, strip_names: bool = True) -> DataFrame:

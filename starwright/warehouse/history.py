@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.amounts import prices_differ
-from starwright.operators.changes import ENTRY_ORDER, last_entries, without_deletions
+from starwright.operators.changes import ENTRY_COLUMNS, ENTRY_ORDER, last_entries, without_deletions
 from starwright.operators.ordered import OrderedGroups, following, last_known, previous, running_sum
 from starwright.operators.sizing import reusable
 from starwright.sources.store import publish
@@ -50,7 +50,7 @@ def store_product_history(products: DataFrame, feed: DataFrame, location: str) -
     """Replace the stored history with that of the source and its whole feed, and return it."""
     with publish(products.sparkSession, location) as publication:
         publication.replace_table(HISTORY_TABLE, product_history(products, feed))
-    return publication.after.read(HISTORY_TABLE)
+    return publication.current.read(HISTORY_TABLE)
 
 
 def with_price_at_order_time(orders: DataFrame, products: DataFrame, feed: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def with_price_at_order_time(orders: DataFrame, products: DataFrame, feed: DataF
 
 def mismatches_at_order_time(products: DataFrame, product_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
     """The fed order lines, as they finally stand, whose unit price departs from the list price of their time."""
-    latest = last_entries(order_feed.select("id", *ENTRY_ORDER, "deleted", "product_id", "ordered_at", "unit_price"))
+    latest = last_entries(order_feed.select(*ENTRY_COLUMNS, "product_id", "ordered_at", "unit_price"))
     orders = without_deletions(latest).select("id", "product_id", "ordered_at", "unit_price")
     priced = with_price_at_order_time(orders, products, product_feed).withColumnRenamed("id", "order_id")
     unit_price, list_price = F.col("unit_price"), F.col("list_price")
@@ -92,6 +92,6 @@ def mismatches_at_order_time(products: DataFrame, product_feed: DataFrame, order
 
 def _product_events(products: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each feed entry once, and the source rows as entries without a time, which sort first."""
-    entries = feed.select("id", *ENTRY_ORDER, "deleted", *columns).distinct()
+    entries = feed.select(*ENTRY_COLUMNS, *columns).distinct()
     initial = products.select("id", F.lit(False).alias("deleted"), *columns)
     return entries.unionByName(initial, allowMissingColumns=True).withColumnRenamed("id", "product_id")

@@ -1,24 +1,23 @@
 """Applying change feeds to stored tables without a full reload.
 
-Each job publishes its tables at once, so a stop leaves the old state, and can be run again with
-the same feed without changing anything. Surrogate keys never change and are never reused.
+Each job publishes its tables at once, so a stop leaves the old state, and running it again with the
+same feed changes nothing. A later run overrules an earlier one, so pass the whole log since the last
+full load, or periods of it in the order of ``changed_at``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright import schemas
-from starwright.operators.changes import ENTRY_ORDER, first_entries, last_entries, last_entry, without_deletions
-from starwright.operators.numbering import number_rows
+from starwright.operators.changes import ENTRY_ORDER, first_entries, without_deletions
+from starwright.operators.numbering import last_number
 from starwright.operators.ordered import with_position
-from starwright.operators.skew import lookup
 from starwright.sources.scratch import Scratch
-from starwright.sources.store import Publication, Snapshot, publish
-from starwright.warehouse.dimensions import UNKNOWN_KEY, customer_members, widened_calendar, with_surrogate_key
-from starwright.warehouse.facts import order_facts, resolve_lines
-from starwright.warehouse.star import FACT_LAYOUT, ORDER_MONTH, arrange_facts
+from starwright.sources.store import publish
+from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT, Dimension, add_new_members, upsert_members
+from starwright.warehouse.fact_updates import merge_facts, rekey_facts
 
-LAST_ORDER_KEY = "last_order_sk"
+LATE_CUSTOMERS = "late_customers"
 
 
 def append_orders(feed: DataFrame, location: str) -> None:
@@ -28,137 +27,38 @@ def append_orders(feed: DataFrame, location: str) -> None:
     which is how a batch that is sent again is recognised.
     """
     with Scratch(feed.sparkSession) as scratch, publish(feed.sparkSession, location) as publication:
-        stored = publication.before.read("orders")
+        stored = publication.current.read("orders")
         known_as = F.coalesce("feed_id", "id") if "feed_id" in stored.columns else F.col("id")
         entries = first_entries(without_deletions(feed)).withColumnRenamed("id", "feed_id")
         batch = scratch.materialize(entries.join(stored.select(known_as.alias("feed_id")), "feed_id", "left_anti"))
-        numbered = with_position(batch, [], ENTRY_ORDER, "id").withColumn("id", F.col("id") + _greatest(stored, "id"))
+        serial_id = F.col("position") + last_number(stored, "id")
+        numbered = with_position(batch, [], ENTRY_ORDER, "position").withColumn("id", serial_id)
         publication.append_rows("orders", numbered.select(*schemas.ORDERS.names, "feed_id"))
 
 
-def upsert_customers(feed: DataFrame, location: str) -> None:
-    """Overwrite the stored ``dim_customer``'s attributes with the feed's latest, and add new customers.
-
-    Facts keep pointing at a deleted customer, so the member stays and is marked ``is_deleted``.
-    """
-    with Scratch(feed.sparkSession) as scratch, publish(feed.sparkSession, location) as publication:
-        stored = _with_deletion_mark(publication.before.read("dim_customer"))
-        changes = scratch.materialize(_customer_changes(feed))
-        changed = stored.join(changes.select("customer_id", F.struct("*").alias("fed")), "customer_id", "left")
-        fed, has_details = F.col("fed"), F.col("fed.arrived_at").isNotNull()
-        attributes = [name for name in stored.columns if name not in ("customer_sk", "customer_id", "is_deleted")]
-        updates = {name: F.when(has_details, fed[name]).otherwise(F.col(name)) for name in attributes}
-        updates["is_deleted"] = F.coalesce(fed["is_deleted"], F.col("is_deleted"))
-        added = _new_customers(changes, stored, scratch)
-        merged = changed.withColumns(updates).select(*stored.columns).unionByName(added.select(*stored.columns))
-        publication.replace_table("dim_customer", merged)
+def upsert_dimension(dimension: Dimension, feed: DataFrame, location: str) -> None:
+    """Merge a feed into its stored dimension, overwriting attributes and keeping every surrogate key."""
+    with publish(feed.sparkSession, location) as publication:
+        upsert_members(publication, dimension, feed)
 
 
 def rekey_late_customers(feed: DataFrame, location: str) -> None:
-    """Add the feed's new customers to ``dim_customer`` and move their facts off the Unknown member.
-
-    Only the months that hold such facts are rewritten. The table ``late_customers`` records who
-    arrived when.
-    """
-    with Scratch(feed.sparkSession) as scratch, publish(feed.sparkSession, location) as publication:
-        stored = publication.before.read("dim_customer")
-        late = scratch.materialize(_new_customers(_customer_changes(feed), stored, scratch))
-        publication.append_rows("dim_customer", late.select(*stored.columns))
-        publication.append_rows("late_customers", late.select("customer_id", "customer_sk", "arrived_at"))
-
-        facts = publication.before.read("fact_orders")
-        members = publication.after.read("dim_customer")
-        keys = members.selectExpr("customer_id AS unmatched_customer_id", "customer_sk AS found_sk")
-        waiting = facts.where(F.col("customer_sk") == UNKNOWN_KEY).select("unmatched_customer_id", ORDER_MONTH)
-        found = scratch.materialize(waiting.distinct().join(keys, "unmatched_customer_id"))
-        months = _months(found)
-        rekeyed = lookup(
-            facts.where(F.col(ORDER_MONTH).isin(months)),
-            {"unmatched_customer_id": found.drop(ORDER_MONTH).distinct()},
-            spread_by=["order_id"],
-        ).withColumn("customer_sk", F.coalesce("found_sk", "customer_sk"))
-        publication.replace_partitions("fact_orders", arrange_facts(rekeyed.select(*facts.columns)), FACT_LAYOUT, months)
+    """Add the feed's new customers to the dimension and to ``late_customers``, and give their facts their keys."""
+    with publish(feed.sparkSession, location) as publication:
+        add_new_members(publication, CUSTOMER, feed, log=LATE_CUSTOMERS)
+        rekey_facts(publication)
 
 
 def merge_orders(feed: DataFrame, location: str) -> None:
-    """Apply each order id's last feed entry to the stored ``fact_orders``.
-
-    Only the months that lose a row are rewritten; the others keep their files and gain new ones.
-    """
-    with Scratch(feed.sparkSession) as scratch, publish(feed.sparkSession, location) as publication:
-        before = publication.before
-        facts = before.read("fact_orders")
-        placed = facts.select(F.col("order_id").alias("id"), "order_sk", ORDER_MONTH)
-        placed = placed.join(feed.select("id").distinct(), "id", "left_semi")
-        decided = scratch.materialize(last_entries(feed).join(placed, "id", "left"))
-
-        last_key = _last_order_key(before)
-        is_stored = F.col("order_sk").isNotNull()
-        surviving = without_deletions(decided)
-        added = number_rows(surviving.where(~is_stored), "id", "order_sk", last_key + 1)
-        lines = surviving.where(is_stored).unionByName(added)
-        written = scratch.materialize(resolve_lines(lines, before.read("dim_customer"), before.read("dim_product")))
-
-        outdated = decided.where(is_stored)
-        months = _months(outdated)
-        kept = facts.where(F.col(ORDER_MONTH).isin(months)).join(outdated.select("order_sk"), "order_sk", "left_anti")
-        merged = arrange_facts(kept.drop(ORDER_MONTH).unionByName(written))
-        publication.replace_partitions("fact_orders", merged, FACT_LAYOUT, months)
-        publication.notes[LAST_ORDER_KEY] = max(last_key, _greatest(written, "order_sk"))
-        _cover_dates(publication, surviving)
-
-
-def append_facts(orders: DataFrame, publication: Publication) -> None:
-    """Add new source lines to a location's ``fact_orders``, under the next surrogate keys."""
-    before = publication.before
-    last_key = _last_order_key(before)
-    facts = order_facts(orders, before.read("dim_customer"), before.read("dim_product"), last_key + 1)
-    with Scratch(orders.sparkSession) as scratch:
-        facts = scratch.materialize(facts)
-        publication.append_rows("fact_orders", arrange_facts(facts), FACT_LAYOUT)
-        publication.notes[LAST_ORDER_KEY] = last_key + facts.count()
-    _cover_dates(publication, orders)
-
-
-def _last_order_key(snapshot: Snapshot) -> int:
-    """The greatest key ever given, which the fact itself forgets if that line is deleted."""
-    if LAST_ORDER_KEY in snapshot.notes:
-        return snapshot.notes[LAST_ORDER_KEY]
-    return _greatest(snapshot.read("fact_orders"), "order_sk") if "fact_orders" in snapshot.tables else 0
-
-
-def _cover_dates(publication: Publication, orders: DataFrame) -> None:
-    """Widen the location's calendar, if it has one, so that the orders' date keys stay valid."""
-    if "dim_date" in publication.before.tables:
-        publication.replace_table("dim_date", widened_calendar(publication.before.read("dim_date"), orders))
-
-
-def _customer_changes(feed: DataFrame) -> DataFrame:
-    """Per id: its latest attributes, ``is_deleted``, and ``arrived_at``, which is null if it has only deletions."""
-    is_upsert = ~F.col("deleted")
-    changes = feed.groupBy("id").agg(
-        last_entry(schemas.CUSTOMERS.names[1:], among=is_upsert).alias("details"),
-        last_entry(["deleted"])["deleted"].alias("is_deleted"),
-        F.min(F.when(is_upsert, F.col("changed_at"))).alias("arrived_at"),
-    )
-    return customer_members(changes.select("*", "details.*"), extra=["is_deleted", "arrived_at"])
-
-
-def _new_customers(changes: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
-    """The changed customers that the dimension lacks, with the next keys."""
-    new = changes.where(F.col("arrived_at").isNotNull()).join(stored, "customer_id", "left_anti")
-    first_key = _greatest(stored, "customer_sk") + 1
-    return with_surrogate_key(scratch.materialize(new), "customer_id", "customer_sk", first_key)
-
-
-def _with_deletion_mark(dimension: DataFrame) -> DataFrame:
-    return dimension if "is_deleted" in dimension.columns else dimension.withColumn("is_deleted", F.lit(False))
-
-
-def _greatest(df: DataFrame, key: str) -> int:
-    return df.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-
-
-def _months(facts: DataFrame) -> list[int]:
-    """The partitions that the rows lie in; the calendar bounds their number."""
-    return [row[ORDER_MONTH] for row in facts.select(ORDER_MONTH).distinct().collect()]
+    """Apply new, corrected and deleted order lines to the stored fact."""
+    with publish(feed.sparkSession, location) as publication:
+        merge_facts(publication, feed)
+
+
+def apply_feeds(customer_feed: DataFrame, product_feed: DataFrame, order_feed: DataFrame, location: str) -> None:
+    """Bring a whole warehouse up to date in one step. Dimensions go first, so that new lines find new members."""
+    with publish(order_feed.sparkSession, location) as publication:
+        upsert_members(publication, CUSTOMER, customer_feed)
+        upsert_members(publication, PRODUCT, product_feed)
+        rekey_facts(publication)
+        merge_facts(publication, order_feed)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.amounts import line_total
-from starwright.functions.dates import NO_DATE_KEY, date_key, date_of_key, month_of_key
+from starwright.functions.dates import NO_DATE_KEY, date_key, date_of_key, year_of_key
 from starwright.operators.numbering import number_rows
 from starwright.operators.skew import lookup
 from starwright.sources.tables import Source, read_source
@@ -25,7 +25,7 @@ from starwright.warehouse.dimensions import (
     customer_members,
     product_members,
 )
-from starwright.warehouse.star import ORDER_MONTH, Star, read_star
+from starwright.warehouse.star import ORDER_YEAR, Star, read_star
 
 
 class Warehouse(ABC):
@@ -115,7 +115,7 @@ class SourceWarehouse(Warehouse):
 
 
 class StoredWarehouse(Warehouse):
-    """A loaded star. Date bounds skip the fact's other months without opening their files."""
+    """A loaded star. Date bounds skip the fact's other years, and the other days within the files that remain."""
 
     def __init__(self, star: Star):
         self._star = star
@@ -134,10 +134,10 @@ class StoredWarehouse(Warehouse):
         facts = self._star.fact_orders
         if start is not None or end is not None:
             first = F.lit(0) if start is None else date_key(F.lit(start))
-            facts = facts.where((F.col("date_sk") >= first) & (F.col(ORDER_MONTH) >= month_of_key(first)))
+            facts = facts.where((F.col("date_sk") >= first) & (F.col(ORDER_YEAR) >= year_of_key(first)))
         if end is not None:
             last = date_key(F.lit(end))
-            facts = facts.where((F.col("date_sk") <= last) & (F.col(ORDER_MONTH) <= month_of_key(last)))
+            facts = facts.where((F.col("date_sk") <= last) & (F.col(ORDER_YEAR) <= year_of_key(last)))
         renamed = facts.withColumnsRenamed({"customer_sk": "customer_key", "product_sk": "product_key"})
         return renamed.withColumn("order_date", date_of_key(F.col("date_sk")))
 

@@ -77,6 +77,7 @@ JOBS_AND_SQL = {
     audit.approx_frequent_values: audit_sql.FREQUENT_VALUES,
     changes.append_orders_with_new_ids: changes_sql.APPENDED_ORDERS,
     changes.upsert_dim_customer: changes_sql.MERGED_CUSTOMERS,
+    changes.upsert_dim_product: changes_sql.MERGED_PRODUCTS,
     changes.merge_fact_orders: changes_sql.MERGED_FACTS,
     changes.rekey_late_customers: changes_sql.REKEYED_FACTS,
     changes.dim_product_history: changes_sql.PRODUCT_HISTORY,
