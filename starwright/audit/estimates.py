@@ -42,21 +42,16 @@ def frequent_values(tables: Tables, share: float = FREQUENT_SHARE) -> DataFrame:
 
 
 def _frequent_values(df: DataFrame, share: float) -> DataFrame:
-    numbered = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
-    summary = for_sketching(numbered).freqItems(numbered.columns, support=share / 2).toDF(*numbered.columns)
-    shortlist = Cells(summary.select(F.inline(F.arrays_zip(*numbered.columns))), numbered.columns)
-    cells = Cells(df, df.columns)
-
-    def hashed(of: Cells) -> DataFrame:
-        return of.rows.withColumn("hash", F.xxhash64("position", *of.slots))
-
-    # At most 2 / share candidates per column. Rows are matched on a hash first, which is much the cheaper test.
-    candidates = F.broadcast(hashed(shortlist).distinct().select("hash", F.col("position").alias("of"), cells.value().alias("candidate")).withColumnRenamed("hash", "listed"))
-    is_listed = (F.col("hash") == F.col("listed"))
-    counts = hashed(cells).join(candidates, is_listed, "left").groupBy("position", "listed").count().join(candidates, "listed", "left")
+    cells = Cells(df)
+    fingerprint = F.xxhash64("position", *cells.slots)
+    listed = _candidates(df, share).rows.select(fingerprint.alias("listed"), cells.value().alias("candidate"))
+    listed = F.broadcast(listed.distinct())
+    # The values that are not listed stay as one group per column, so that its total is exact.
+    counts = cells.rows.join(listed, fingerprint == F.col("listed"), "left").groupBy("position", "listed").count()
     return (
         counts.withColumn("non_null", F.sum("count").over(Window.partitionBy("position")))
-        .where(F.col("candidate").isNotNull() & (F.col("count") / F.col("non_null") >= share))
+        .where(F.col("count") / F.col("non_null") >= share)
+        .join(listed, "listed")
         .select(
             cells.column_name().alias("column_name"),
             cells.text(F.col("candidate")).alias("value"),
@@ -64,3 +59,10 @@ def _frequent_values(df: DataFrame, share: float) -> DataFrame:
             "non_null",
         )
     )
+
+
+def _candidates(df: DataFrame, share: float) -> Cells:
+    """At most ``2 / share`` values per column, among them all that fill that share of it."""
+    plain_names = [f"c{position}" for position in range(len(df.columns))]
+    summary = for_sketching(df.toDF(*plain_names)).freqItems(plain_names, support=share / 2).toDF(*plain_names)
+    return Cells(summary.select(F.inline(F.arrays_zip(*plain_names))))

@@ -43,10 +43,9 @@ def completeness(tables: Tables) -> DataFrame:
     """Every column's number and percentage of nulls."""
 
     def count_nulls(df: DataFrame) -> DataFrame:
-        rows = F.count("*")
-        return measure(
-            df, ({"column_name": name, "row_count": rows, "null_count": rows - F.count(named(name))} for name in df.columns)
-        )
+        nulls = {name: F.count_if(named(name).isNull()) for name in df.columns}
+        rows = ({"column_name": name, "row_count": F.count("*"), "null_count": count} for name, count in nulls.items())
+        return measure(df, rows)
 
     return per_table(tables, count_nulls).withColumn("null_pct", F.try_divide(100.0 * F.col("null_count"), "row_count"))
 
@@ -58,7 +57,7 @@ def column_values(tables: Tables) -> DataFrame:
     """
 
     def summarize(df: DataFrame) -> DataFrame:
-        cells = Cells(df, df.columns)
+        cells = Cells(df)
         extremes = (F.struct(*(pick(slot).alias(slot) for slot in cells.slots)) for pick in (F.min, F.max))
         by_frequency = cells.counted().groupBy("position", "occurrences").agg(F.count("*"), *extremes)
         found = (
@@ -95,5 +94,5 @@ def text_shapes(tables: Tables) -> DataFrame:
         .agg(F.count("*").alias("occurrences"), F.min("value").alias("example"))
     )
     sizes = texts.groupBy(*column).agg(F.count("value").alias("non_null"))
-    share = F.col("occurrences") / F.col("non_null")
-    return shapes.join(F.broadcast(sizes), column).select(*column, "shape", "occurrences", share.alias("share"), "example")
+    share = (F.col("occurrences") / F.col("non_null")).alias("share")
+    return shapes.join(F.broadcast(sizes), column).select(*column, "shape", "occurrences", share, "example")

@@ -73,7 +73,8 @@ def suggest_rules(tables: Tables, as_of: date) -> DataFrame:
 def describe_rule() -> Column:
     """A suggested rule's parameter as text, for people to read; null if its kind needs none."""
     parent = F.concat("parent_table", F.lit("."), "parent_column")
-    return F.coalesce(F.col("bound").cast("string"), F.to_json("allowed"), "pattern", F.col("day").cast("string"), parent)
+    bound, day = (F.col(name).cast("string") for name in ("bound", "day"))
+    return F.coalesce(bound, F.to_json("allowed"), "pattern", day, parent)
 
 
 def _key_rules(tables: Tables) -> list[Rule]:
@@ -107,13 +108,15 @@ def _relationship_rules(tables: Tables) -> list[Rule]:
 
 
 def _list_rules(tables: Tables) -> list[Rule]:
-    """A text column that a short list of values nearly fills should hold nothing else."""
+    """A text column that a short list of values nearly fills should hold only those, in their usual spelling."""
     common = frequent_values(with_columns_of(tables, T.StringType), LISTED_VALUE_SHARE).where("approx_count > 1")
-    return [
-        Rule(*column, "one_of", allowed=tuple(sorted(row.value for row in rows if row.value.strip())))
-        for column, rows in _by_column(common.collect()).items()
-        if len(rows) <= MAX_LISTED_VALUES
-    ]
+    rules = []
+    for column, rows in _by_column(common.collect()).items():
+        rarest_first = sorted(rows, key=lambda row: (row.approx_count, row.value))
+        spellings = {row.value.strip().casefold(): row.value for row in rarest_first if row.value.strip()}
+        if len(spellings) <= MAX_LISTED_VALUES:
+            rules.append(Rule(*column, "one_of", allowed=tuple(sorted(spellings.values()))))
+    return rules
 
 
 def _pattern_rules(tables: Tables) -> list[Rule]:
@@ -139,7 +142,7 @@ def _bound_rules(table: str, df: DataFrame, keys: set[tuple[str, str]], as_of: d
         *(F.unix_date(named(column).cast("date")).alias(column) for column in days),
     )
     rules = []
-    for column, (low, high) in exact_quantiles(sizes, sizes.columns, TYPICAL_RANGE).items():
+    for column, (low, high) in exact_quantiles(sizes, TYPICAL_RANGE).items():
         if column in numbers:
             rules += [Rule(table, column, "min", Decimal(0)), Rule(table, column, "max", _round_up(2 * abs(high)))]
         elif column in texts:

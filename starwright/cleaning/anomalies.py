@@ -43,7 +43,7 @@ class _Prior:
 
 
 def score_orders(source: Source, as_of: date) -> DataFrame:
-    """Every line's ``score``, the z-scores that make it up, the ``reason`` that weighs most, and ``is_anomaly``.
+    """Every line's z-scores, the largest of them as its ``score`` and ``reason``, and ``is_anomaly``.
 
     ``defects`` lists the fixed checks that the line fails, so anomalies without any are new finds.
     """
@@ -53,19 +53,19 @@ def score_orders(source: Source, as_of: date) -> DataFrame:
         "product_key": source.products.selectExpr("id AS product_key", "price AS list_price", "true AS known_product"),
         "customer_key": source.customers.selectExpr("id AS customer_key", "true AS known_customer"),
     }
-    norms = dict(zip(members, concurrently(source.spark, (partial(_norms, lines, *member) for member in members.items()))))
+    learning = (partial(_norms, lines, key, table) for key, table in members.items())
+    norms = dict(zip(members, concurrently(source.spark, learning)))
     priors = {name: prior for key in norms for name, prior in _priors(norms[key], MEASURES[key]).items()}
 
     described = lookup(lines, norms, spread_by=["order_id"]).fillna(False, ["known_product", "known_customer"])
     z_scores = {f"{name}_z": _z_score(name, prior) for name, prior in priors.items()}
-    scored = described.withColumns(z_scores).select("order_id", *z_scores, flag_names(order_defects(as_of)).alias("defects"))
+    scored = described.withColumns({**z_scores, "defects": flag_names(order_defects(as_of))})
 
     sizes = {name: F.coalesce(F.abs(f"{name}_z"), F.lit(0.0)) for name in priors}
     score = F.greatest(*sizes.values())
     reason = F.coalesce(*(F.when((size == score) & (score > 0), name) for name, size in sizes.items()))
-    return scored.select(
-        "order_id", score.alias("score"), (score > ANOMALY_SCORE).alias("is_anomaly"), reason.alias("reason"), *z_scores, "defects"
-    )
+    verdict = {"score": score, "is_anomaly": score > ANOMALY_SCORE, "reason": reason}
+    return scored.withColumns(verdict).select("order_id", *verdict, *z_scores, "defects")
 
 
 def _log(measure: str) -> Column:

@@ -1,4 +1,8 @@
-"""Proposing a category for every product, by naive Bayes on the words of its name and its price band."""
+"""Proposing a category for every product from the words of its name and its price band.
+
+The model is complement naive Bayes (Rennie, Shih, Teevan and Karger, ICML 2003). It learns from one
+pass of exact counts, so it is reproducible, and it does not favour the large categories.
+"""
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -8,14 +12,14 @@ from pyspark.sql import functions as F
 
 from starwright.cleaning.holdout import TEST, TRAIN, role
 from starwright.functions.text import empty_as_null, strip
-from starwright.operators.sizing import collect_if_at_most, local_table
+from starwright.operators.sizing import collect_if_at_most, for_heavy_work, local_table
 
 # Every task gets the model, which has one weight per label and hashed feature. More labels get
 # fewer features, so that it never exceeds 32 MB.
 MAX_WEIGHTS = 2**22
 MAX_FEATURES = 2**16
 MIN_FEATURES = 2**8
-SMOOTHING = 0.05
+SMOOTHING = 0.1
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
@@ -24,8 +28,11 @@ def predict_categories(products: DataFrame) -> DataFrame:
     Products without a label have the role fill. With nothing to learn from, predictions are null.
     """
     label = empty_as_null(F.lower(strip(F.col("category"))))
-    rows = products.select(
-        F.col("id").alias("product_id"), label.alias("label"), role(F.col("id"), label, "fill").alias("role"), _terms().alias("terms")
+    rows = for_heavy_work(products).select(
+        F.col("id").alias("product_id"),
+        label.alias("label"),
+        role(F.col("id"), label, "fill").alias("role"),
+        _terms().alias("terms"),
     )
     train = rows.where(F.col("role") == TRAIN)
     labels = collect_if_at_most(train.select("label").distinct(), MAX_WEIGHTS // MIN_FEATURES)
@@ -38,8 +45,10 @@ def predict_categories(products: DataFrame) -> DataFrame:
     classes = F.broadcast(local_table(products.sparkSession, numbered, "label string, class double"))
     hashing = HashingTF(inputCol="terms", outputCol="features", binary=True)
     hashing.setNumFeatures(min(MAX_FEATURES, MAX_WEIGHTS // len(labels)))
-    model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(hashing.transform(train.join(classes, "label")))
-    scored = model.transform(hashing.transform(rows)).join(classes.toDF("predicted", "prediction"), "prediction", "left")
+    learner = NaiveBayes(labelCol="class", modelType="complement", smoothing=SMOOTHING)
+    model = learner.fit(hashing.transform(train.join(classes, "label")))
+    names = classes.toDF("predicted", "prediction")
+    scored = model.transform(hashing.transform(rows)).join(names, "prediction", "left")
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return scored.select("product_id", "label", "role", "predicted", confidence.alias("confidence"))
 

@@ -10,14 +10,15 @@ from starwright.functions.dates import EARLIEST_PLAUSIBLE_DAY
 from starwright.functions.text import full_name
 from starwright.operators.ordered import OrderedGroups, following, last_known, previous
 from starwright.operators.similarity import similar_texts
-from starwright.operators.sizing import reusable
-from starwright.operators.skew import lookup
+from starwright.operators.sizing import for_heavy_work, reusable
+from starwright.operators.skew import lookup, salted_join
 from starwright.sources.scratch import materialize
 
 REPEAT_SECONDS = 60
 MAX_NAME_EDITS = 2
 
 _ALIKE = ("customer_id", "product_id", "quantity", "unit_price")
+_HOLDERS_PER_TASK = 500
 
 
 def double_submitted_orders(orders: DataFrame, seconds: int = REPEAT_SECONDS) -> DataFrame:
@@ -35,7 +36,8 @@ def double_submitted_orders(orders: DataFrame, seconds: int = REPEAT_SECONDS) ->
 
     bursts = OrderedGroups(reusable(in_bursts), _ALIKE, ["ordered_at", "id"])
     traced = bursts.add(bursts.rows, original_id=last_known(F.when(~F.col("repeats"), F.col("id"))))
-    return traced.where("repeats").select(F.col("id").alias("order_id"), "original_id", line_total().alias("line_total"))
+    repeats = traced.where("repeats").withColumnRenamed("id", "order_id")
+    return repeats.select("order_id", "original_id", line_total().alias("line_total"))
 
 
 def near_duplicate_customers(customers: DataFrame, as_of: date, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
@@ -57,7 +59,9 @@ def near_duplicate_customers(customers: DataFrame, as_of: date, max_edits: int =
     owners = keyed(accounts, "text", "id")
     sought = lookup(owners, {"name": keyed(matches, "text", "block", "other_text", "distance")}, spread_by=["id"])
     seekers = materialize(keyed(sought.dropna(subset="distance"), "other_text", "id", "distance"))
-    pairs = lookup(seekers, {"name": owners.withColumnRenamed("id", "other_id")}, spread_by=["id"])
+    # The pairs grow with the square of a name's holders, so even a rare name can need several tasks.
+    salts = keyed(names, "text", "count").withColumn("count", F.ceil(F.col("count") / _HOLDERS_PER_TASK))
+    pairs = salted_join(for_heavy_work(seekers), owners.toDF("name", "other_id"), salts, spread_by=["id"])
     return pairs.where((F.col("distance") > 0) | (F.col("id") < F.col("other_id"))).select(
         F.least("id", "other_id").alias("left_id"),
         F.greatest("id", "other_id").alias("right_id"),

@@ -15,8 +15,13 @@ def repair_emails(customers: DataFrame) -> DataFrame:
     cleaned = customers.withColumn(
         "clean_email", F.when(is_email(email), F.lower(email)).otherwise(email_identity(_repaired(email)))
     )
-    status = F.when(email.isNull(), "missing").when(clean.isNull(), "unrepairable").when(clean == F.lower(email), "valid")
-    return cleaned.withColumn("status", status.otherwise("repaired"))
+    status = (
+        F.when(email.isNull(), "missing")
+        .when(clean.isNull(), "unrepairable")
+        .when(clean == F.lower(email), "valid")
+        .otherwise("repaired")
+    )
+    return cleaned.withColumn("status", status)
 
 
 def store_repaired_emails(customers: DataFrame, location: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.analytics.totals import with_spend
@@ -49,8 +49,13 @@ def merge_customers(warehouse: Warehouse, location: str) -> Snapshot:
     with publish(warehouse.spark, location) as publication:
         publication.replace_table(ACCOUNT_PEOPLE, clusters.selectExpr("customer_id", "cluster_id AS person_id"))
         accounts = with_spend(warehouse.customers, warehouse.lines())
-        newest = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col("customer_id"))).alias(name) for name in MERGED_DETAILS)
+        newest = (_newest(detail) for detail in MERGED_DETAILS)
         totals = (F.sum(name).alias(name) for name in ("orders", "total_spent"))
         people = accounts.join(publication.current.read(ACCOUNT_PEOPLE), "customer_id").groupBy("person_id")
         publication.replace_table(PEOPLE, people.agg(F.count("*").alias("accounts"), *newest, *totals))
     return publication.current
+
+
+def _newest(detail: str) -> Column:
+    """Aggregate: the detail's value in the account with the greatest id that has one."""
+    return F.max_by(detail, F.when(F.col(detail).isNotNull(), F.col("customer_id"))).alias(detail)

@@ -59,7 +59,8 @@ def _grade_pairs(reviews: DataFrame, customers: DataFrame, as_of: date) -> DataF
     accounts = {f"{side}_id": customers.select("id", details).toDF(f"{side}_id", side) for side in ("left", "right")}
     pairs = lookup(reviews, accounts, spread_by=["review_id"]).dropna(subset=["left", "right"])
     pairs = pairs.withColumns({side: _comparable(F.col(side), as_of) for side in ("left", "right")})
-    grades = (_grade(F.col("left")[name], F.col("right")[name], edits).alias(name) for name, edits in CLOSE_EDITS.items())
+    left, right = F.col("left"), F.col("right")
+    grades = (_grade(left[detail], right[detail], edits).alias(detail) for detail, edits in CLOSE_EDITS.items())
     pair_role = role(F.col("review_id"), F.col("same_person"), "unreviewed")
     return pairs.select("review_id", "same_person", pair_role.alias("role"), *grades)
 
@@ -71,12 +72,13 @@ def _comparable(account: Column, as_of: date) -> Column:
         return empty_as_null(F.lower(strip(text)))
 
     birthdate = account["birthdate"]
+    is_plausible = (birthdate > EARLIEST_PLAUSIBLE_DAY) & (birthdate <= as_of)
     return F.struct(
         plain(account["first_name"]).alias("first_name"),
         plain(account["last_name"]).alias("last_name"),
         plain(F.regexp_extract(account["email"], "^(.*?)(?:@|-at-)", 1)).alias("mailbox"),
         phone_identity(account["phone"]).alias("phone"),
-        F.when((birthdate > EARLIEST_PLAUSIBLE_DAY) & (birthdate <= as_of), birthdate.cast("string")).alias("birthdate"),
+        F.when(is_plausible, birthdate.cast("string")).alias("birthdate"),
         plain(account["country"]).alias("country"),
     )
 

@@ -75,15 +75,15 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = list(order)
         placed = df.withColumn("_place", F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order))
-        slice_number = _plan_slices(placed.select("_place"))
-        self._is_sliced = slice_number is not None
-        self.rows = placed.withColumn("_slice", slice_number).drop("_place") if self._is_sliced else df
-        self._window = Window.partitionBy(*keys, *["_slice"] * self._is_sliced).orderBy(*order)
+        helpers = _plan_slices(placed.select("_place"))
+        self._is_sliced = bool(helpers)
+        self.rows = placed.withColumns(helpers).drop("_place")
+        self._window = Window.partitionBy([*keys, "_slice"] if helpers else self._keys).orderBy(*order)
 
     def add(self, df: DataFrame, **steps: Step) -> DataFrame:
         """Add one column per step to ``rows``, or to a filtered or extended version of them.
 
-        Successive calls share one shuffle, as long as the helper column in ``rows`` is kept.
+        Successive calls share one shuffle, as long as the helper columns in ``rows`` are kept.
         """
         own = df.withColumns({name: step.within_slice(self._window) for name, step in steps.items()})
         if not self._is_sliced:
@@ -98,7 +98,7 @@ class OrderedGroups:
         """What each slice inherits from the other slices of its group."""
         position = F.struct(*self._order)
         summaries = (
-            sliced.where(F.col("_slice").isNotNull())
+            sliced.where("_oversized")
             .groupBy(*self._keys, "_slice")
             .agg(*(step.slice_summary(position).alias(name) for name, step in steps.items()))
         )
@@ -110,14 +110,14 @@ class OrderedGroups:
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: the row's position within its group, from 1."""
     groups = OrderedGroups(df, keys, order)
-    return groups.add(groups.rows, **{name: running_sum(F.lit(1))}).drop("_slice")
+    return groups.add(groups.rows, **{name: running_sum(F.lit(1))}).drop("_oversized", "_slice")
 
 
-def _plan_slices(places: DataFrame) -> Column | None:
-    """The slice that a row's ``_place`` falls in, null in ordinary groups; None if no group is oversized."""
+def _plan_slices(places: DataFrame) -> dict[str, Column]:
+    """Whether a ``_place`` is in an ``_oversized`` group, and if so its ``_slice``; no columns if no group is."""
     sample = slice_sample(places)
     if sample is None:
-        return None
+        return {}
     place, group = F.col("_place"), F.col("_place._group")
     cuts = (
         sample.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(place)))
@@ -126,10 +126,11 @@ def _plan_slices(places: DataFrame) -> Column | None:
         .collect()
     )
     if not cuts:
-        return None
+        return {}
     listed = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
     cut_points = F.sort_array(F.from_json(listed, ArrayType(places.schema["_place"].dataType), _EXACT_TIMES))
-    return F.when(group.isin(*{cut.group for cut in cuts}), _count_up_to(cut_points, len(cuts), place))
+    oversized = group.isin(*{cut.group for cut in cuts})
+    return {"_oversized": oversized, "_slice": F.when(oversized, _count_up_to(cut_points, len(cuts), place))}
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:

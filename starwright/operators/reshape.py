@@ -1,12 +1,12 @@
 """Turning columns into rows, so that many measures or many columns share one pass over a table."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.values import as_text, named
+from starwright.functions.values import as_text
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -37,41 +37,35 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 class Cells:
-    """The non-null values of several columns of any types, one row each.
+    """The values of a table's columns, whatever their types, one row each. Null and NaN are left out.
 
-    ``rows`` has the column's ``position`` in the given list and one slot per type, of which the
-    value fills one. Values so keep their own equality and order, and only the few that reach a
-    report need to become text.
+    ``rows`` has the column's ``position`` and one slot per type, of which the value fills one.
+    Values so keep their own equality and order, and only the few that reach a report become text.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str]):
-        self.columns = list(columns)
-        types = [df.schema[column].dataType for column in columns]
+    def __init__(self, df: DataFrame):
+        self._columns = df.columns
+        types = [field.dataType for field in df.schema]
         self.slots = {f"slot_{number}": data_type for number, data_type in enumerate(dict.fromkeys(types))}
-        numbered = df.select(*(named(column) for column in columns)).toDF(*(f"c{n}" for n in range(len(types))))
-        filled = {
-            slot: "CASE position "
-            + " ".join(f"WHEN {n} THEN c{n}" for n, data_type in enumerate(types) if data_type == slot_type)
-            + f" END AS {slot}"
-            for slot, slot_type in self.slots.items()
-        }
+
+        def fill(slot: str) -> str:
+            cases = (f"WHEN {n} THEN c{n}" for n, data_type in enumerate(types) if data_type == self.slots[slot])
+            return f"CASE position {' '.join(cases)} END AS {slot}"
+
         self.rows = (
-            numbered.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(types) - 1))))
-            .selectExpr("position", *filled.values())
-            .where(" OR ".join(f"{slot} IS NOT NULL" for slot in self.slots))
+            df.toDF(*(f"c{n}" for n in range(len(types))))
+            .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(types) - 1))))
+            .selectExpr("position", *map(fill, self.slots))
+            .dropna(how="all", subset=list(self.slots))
         )
 
     def counted(self) -> DataFrame:
         """One row per column and value, with its number of ``occurrences``."""
         return self.rows.groupBy("position", *self.slots).agg(F.count("*").alias("occurrences"))
 
-    def is_from(self, column: str) -> Column:
-        """Whether a row belongs to the given column."""
-        return F.col("position") == self.columns.index(column)
-
     def column_name(self) -> Column:
         """The name of a row's column."""
-        return F.lit(self.columns)[F.col("position")]
+        return F.lit(self._columns)[F.col("position")]
 
     def value(self) -> Column:
         """A row's slots as one struct, which sorts as the column does."""

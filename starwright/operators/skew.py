@@ -5,13 +5,13 @@ Samples only decide how work is divided. They never affect a result.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.sizing import is_small
 
 MIN_SLICE_ROWS_SETTING = "spark.starwright.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 1_000
 MAX_SLICES = 16_384
 SLICES_PER_PARTITION = 8
 SAMPLED_PER_SLICE = 16
@@ -44,27 +44,32 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence
     large = [key for key, table in tables.items() if not is_small(table)]
     sample = slice_sample(rows.select(*large)) if large else None
     for key, table in tables.items():
-        hot_keys = _hot_keys(sample, key) if sample is not None and key in large else None
-        rows = rows.join(table, key, "left") if hot_keys is None else _salted_join(rows, table, key, hot_keys, spread_by)
+        if sample is not None and key in large:
+            salts = sample.groupBy(key).agg(F.ceil(F.count("*") / SAMPLED_PER_SLICE))
+            rows = salted_join(rows, table, salts, spread_by)
+        else:
+            rows = rows.join(table, key, "left")
     return rows
 
 
-def _hot_keys(sample: DataFrame, key: str) -> DataFrame | None:
-    """The keys that fill more than a slice, so about ``MAX_SLICES`` at most, with their number of salts.
+def salted_join(rows: DataFrame, table: DataFrame, salts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """A left join on the first column of ``salts``, whose second says over how many tasks to spread each key.
 
-    The list is fixed here because both sides of the join must see the same one.
+    The hottest keys are fetched now, which bounds their list and lets both sides see the same one.
+    Any others are joined as they are.
     """
-    counts = sample.groupBy(F.col(key).alias("_hot_key")).agg(F.ceil(F.count("*") / SAMPLED_PER_SLICE).alias("_salts"))
-    hot = counts.where(F.col("_salts") > 1).toArrow()
-    return sample.sparkSession.createDataFrame(hot, counts.schema) if hot.num_rows else None
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    def with_salt(df, salt):
-        marked = df.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    key = salts.columns[0]
+    hottest = salts.toDF("_hot_key", "_salts").where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SLICES)
+    fetched = hottest.toArrow()
+    if not fetched.num_rows:
+        return rows.join(table, key, "left")
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(fetched, hottest.schema))
+
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+        marked = df.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    count = F.coalesce("_salts", F.lit(1))
+    spread = with_salt(rows, F.pmod(F.xxhash64(*spread_by), count))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(repeated, [key, "_salt"], "left").drop("_salt")

@@ -71,18 +71,19 @@ def find_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def check_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Step 4: negative amounts and impossible dates per column."""
     tables, specs = read_source(spark, folder).tables(), shop_spec(AS_OF).tables
-    return labelled_union("table_name", {name: validity.check_ranges(df, specs[name].ranges) for name, df in tables.items()})
+    counts = {name: validity.check_ranges(df, specs[name].ranges) for name, df in tables.items()}
+    return labelled_union("table_name", counts)
 
 
 def find_outliers_by_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Step 4: the amounts outside their column's exact quartile fences."""
-    found = _per_amounts(spark, folder, lambda df, names: outliers.find_outliers(df, outliers.quartile_fences(df, names)))
+    found = _per_amounts(spark, folder, outliers.find_outliers)
     return _cast(found, value=_VALUE, lower_fence=_FENCE, upper_fence=_FENCE)
 
 
 def find_outliers_by_zscore(spark: SparkSession, folder: str) -> DataFrame:
     """Step 4: the amounts more than three standard deviations from their column's mean."""
-    found = _per_amounts(spark, folder, lambda df, names: outliers.find_outliers(df, outliers.z_score_limits(df, names)))
+    found = _per_amounts(spark, folder, partial(outliers.find_outliers, method=outliers.z_score_limits))
     return _cast(found, value=_VALUE)
 
 
@@ -95,7 +96,8 @@ def find_malformed_emails(spark: SparkSession, folder: str) -> DataFrame:
 def find_bad_phone_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Step 5: the customers whose phone has too few or too many digits."""
     customers, phone = read_table(spark, folder, "src_customers"), F.col("phone")
-    return customers.where(validity.is_bad_phone(phone)).select("id", phone, validity.digit_count(phone).alias("digit_count"))
+    bad = customers.where(validity.is_bad_phone(phone))
+    return bad.select("id", phone, validity.digit_count(phone).alias("digit_count"))
 
 
 def find_odd_skus(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,12 +108,12 @@ def find_odd_skus(spark: SparkSession, folder: str) -> DataFrame:
 def find_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Step 6: every key of an order line that points at no customer or product."""
     tables = read_source(spark, folder).tables()
-    return union_all(
-        find_orphans(tables[link.table], link.column, tables[link.parent_table], link.parent_column).select(
-            F.col("id").alias("order_id"), F.lit(link.column).alias("column_name"), F.col(link.column).alias("missing_id")
-        )
-        for link in (ORDER_CUSTOMER, ORDER_PRODUCT)
-    )
+
+    def broken(link: Relationship) -> DataFrame:
+        orphans = find_orphans(tables[link.table], link.column, tables[link.parent_table], link.parent_column)
+        return orphans.select("id", F.lit(link.column), link.column).toDF("order_id", "column_name", "missing_id")
+
+    return union_all(map(broken, [ORDER_CUSTOMER, ORDER_PRODUCT]))
 
 
 def find_price_mismatches(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +162,9 @@ def _shop(spark: SparkSession, folder: str) -> Tables:
     return discover_tables(spark, folder, SHOP_TABLES)
 
 
-def _per_amounts(spark: SparkSession, folder: str, report: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+def _per_amounts(
+    spark: SparkSession, folder: str, report: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
     reports = (partial(report, read_table(spark, folder, table), columns) for table, columns in SHOP_AMOUNTS.items())
     return labelled_union("table_name", dict(zip(SHOP_AMOUNTS, concurrently(spark, reports))))
 

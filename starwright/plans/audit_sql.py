@@ -3,7 +3,7 @@
 from starwright.plans.shared_sql import AS_OF, IS_EMAIL, IS_SKU, PHONE_DIGITS, SOURCE_COLUMNS, union_of
 
 _COLUMNS = [(table, column) for table, columns in SOURCE_COLUMNS.items() for column in columns]
-_AMOUNTS = [("src_products", "price"), ("src_products", "stock"), ("src_orders", "quantity"), ("src_orders", "unit_price")]
+_AMOUNTS = [(table, column) for table, column in _COLUMNS if column in ("price", "stock", "quantity", "unit_price")]
 
 
 def _labels(table: str, column: str) -> str:
@@ -21,7 +21,7 @@ _TYPED_COLUMNS = union_of(
         FROM (DESCRIBE {table})"""
     for table in SOURCE_COLUMNS
 )
-_ROW_COUNTS = union_of(f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in SOURCE_COLUMNS)
+_ROW_COUNTS = union_of(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCE_COLUMNS)
 
 COLUMN_LISTING = f"SELECT * FROM ({_TYPED_COLUMNS}) JOIN ({_ROW_COUNTS}) USING (table_name)"
 

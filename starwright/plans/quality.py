@@ -1,9 +1,8 @@
 """The warehouse checks, user rules and defect reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starwright.operators.reshape import union_all
+from starwright.operators.reshape import labelled_union
 from starwright.plans.settings import AS_OF, SEED
 from starwright.quality import checks, defects
 from starwright.quality.drift import price_drift
@@ -66,10 +65,8 @@ def run_user_rules(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store the accepted and the quarantined lines, and tell where each line went and why."""
     stored = defects.quarantine_orders(read_source(spark, folder), AS_OF, scratch_location(spark))
-    return union_all(
-        stored.read(name).selectExpr("id AS order_id", "defects", "errors", "warnings").withColumn("disposition", F.lit(name))
-        for name in (defects.ACCEPTED, defects.QUARANTINED)
-    )
+    lines = labelled_union("disposition", {name: stored.read(name) for name in (defects.ACCEPTED, defects.QUARANTINED)})
+    return lines.selectExpr("id AS order_id", "defects", "errors", "warnings", "disposition")
 
 
 def order_defect_trend(spark: SparkSession, folder: str) -> DataFrame:

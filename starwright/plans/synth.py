@@ -54,7 +54,8 @@ def inject_nulls(spark: SparkSession, folder: str) -> DataFrame:
 def inject_bad_emails(spark: SparkSession, folder: str) -> DataFrame:
     """The customers' emails beside a copy with 4% broken, and how each was broken."""
     emails = read_table(spark, folder, "src_customers").select("id", "email")
-    return inject.inject_bad_emails(emails, "email", defects.MALFORMED_EMAIL_RATE, SEED, into="dirty_email", label="defect")
+    rate = defects.MALFORMED_EMAIL_RATE
+    return inject.inject_bad_emails(emails, "email", rate, SEED, into="dirty_email", label="defect")
 
 
 def inject_duplicate_skus(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +67,9 @@ def inject_duplicate_skus(spark: SparkSession, folder: str) -> DataFrame:
 def inject_numeric_defects(spark: SparkSession, folder: str) -> DataFrame:
     """The lines' quantities and prices beside copies with zero, negative, extreme and rescaled values."""
     lines = read_table(spark, folder, "src_orders").select("id", "quantity", "unit_price")
-    lines = inject.inject(lines, "quantity", defects.QUANTITY_DEFECTS, SEED, into="dirty_quantity", label="quantity_defect")
-    return inject.inject(lines, "unit_price", defects.UNIT_PRICE_DEFECTS, SEED, into="dirty_price", label="price_defect")
+    quantities, prices = defects.QUANTITY_DEFECTS, defects.UNIT_PRICE_DEFECTS
+    lines = inject.inject(lines, "quantity", quantities, SEED, into="dirty_quantity", label="quantity_defect")
+    return inject.inject(lines, "unit_price", prices, SEED, into="dirty_price", label="price_defect")
 
 
 def inject_date_defects(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +93,9 @@ def inject_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The lines' customer ids beside a copy in which 4% of the valid ones point at nobody."""
     lines = read_table(spark, folder, "src_orders").select("id", "customer_id")
     ids = read_table(spark, folder, "src_customers").select("id")
-    dirty = inject.inject_orphans(lines, "customer_id", ids, defects.ORPHAN_RATE, SEED, into="dirty_customer_id", label="injected")
+    dirty = inject.inject_orphans(
+        lines, "customer_id", ids, defects.ORPHAN_RATE, SEED, into="dirty_customer_id", label="injected"
+    )
     return dirty.withColumn("injected", F.col("injected").isNotNull())
 
 

@@ -1,5 +1,6 @@
 """The eight defects of an order line, and the reports built on them."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,7 @@ from starwright.functions.amounts import prices_differ
 from starwright.functions.dates import NO_DATE_LABEL, month_label, month_start
 from starwright.functions.draws import Draw
 from starwright.functions.flags import ERROR, WARNING, Flag, flag_counts, flag_names
-from starwright.operators.reshape import records
+from starwright.operators.reshape import measure, records
 from starwright.sources.store import Snapshot, publish
 from starwright.sources.tables import Source
 from starwright.warehouse.views import SourceWarehouse, Warehouse
@@ -82,7 +83,7 @@ def revenue_by_defect_set(warehouse: Warehouse, as_of: date) -> DataFrame:
     defects = order_defects(as_of)
     combination = sum(flag.raised.cast("int") * (1 << bit) for bit, flag in enumerate(defects))
     sales = sales_by(checkable_lines(warehouse), combination.alias("combination"))
-    present = [Flag(flag.name, flag.severity, F.getbit("combination", F.lit(bit)) == 1) for bit, flag in enumerate(defects)]
+    present = [replace(flag, condition=F.getbit("combination", F.lit(bit)) == 1) for bit, flag in enumerate(defects)]
     total = F.sum("revenue").over(Window.partitionBy())
     return sales.select(
         F.when(F.col("combination") == 0, "clean").otherwise(flag_names(present)).alias("defects"),
@@ -96,12 +97,12 @@ def sampled_defect_rates(warehouse: Warehouse, as_of: date, fraction: float, see
     """Each defect's rate, with its 95% margin, in a reproducible sample. Only sampled lines are joined."""
     lines = warehouse.lines()
     sample = checkable_lines(warehouse, lines.where(Draw(seed, F.col("order_id"))["audit sample"].chance(fraction)))
-    counts = records(
+    counts = (
         {"defect": flag.name, "sampled_rows": F.count("*"), "sampled_affected": F.count_if(flag.condition)}
         for flag in order_defects(as_of)
     )
     rate = F.try_divide("sampled_affected", "sampled_rows")
-    return sample.agg(counts.alias("counts")).select(F.inline("counts")).select(
+    return measure(sample, counts).select(
         "defect",
         lines.agg(F.count("*")).scalar().alias("total_rows"),
         "sampled_rows",

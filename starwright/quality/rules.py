@@ -36,6 +36,8 @@ from starwright.sources.tables import Tables
 # Rules become expressions of one query plan, which limits how many a single run can take.
 MAX_RULES = 10_000
 
+_KEY_TYPES = (T.NumericType, T.StringType)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -125,8 +127,9 @@ def _offending_values(tables: Tables, rule: Rule) -> DataFrame | None:
     table, data_type = tables[rule.table_name], _column_type(tables, rule.table_name, rule.column_name)
     if rule.kind == "unique" and isinstance(data_type, SCALAR_TYPES):
         return find_duplicates(table, [rule.column_name]).select(F.lit(1).alias("affected"))
-    types = data_type, _column_type(tables, rule.parent_table, rule.parent_column)
-    if rule.kind == "refers_to" and any(all(isinstance(t, kind) for t in types) for kind in (T.NumericType, T.StringType)):
+    parent_type = _column_type(tables, rule.parent_table, rule.parent_column)
+    can_join = any(isinstance(data_type, kind) and isinstance(parent_type, kind) for kind in _KEY_TYPES)
+    if rule.kind == "refers_to" and can_join:
         orphans = count_orphans(table, rule.column_name, tables[rule.parent_table], rule.parent_column)
         return orphans.withColumnRenamed("rows", "affected")
     return None

@@ -85,10 +85,10 @@ def load_lines(parsed: DataFrame, schema: T.StructType, location: str) -> Snapsh
         )
         marked = lookup(lines, {"id": repeated.drop("lines")}, spread_by=["line_id"])
         is_repeat = is_loaded & (F.col("line_id") > F.col("first_line"))
+        judged = marked.withColumn("status", F.when(is_repeat, "repeated_id").otherwise(F.col("status")))
+        rejected_text = F.when(~is_loaded, F.col("raw_line")).alias("raw_line")
         publication.split_into_tables(
-            marked.select(
-                "line_id", "file_name", "raw_line", F.when(is_repeat, "repeated_id").otherwise(F.col("status")).alias("status"), *schema.names
-            ).withColumn("raw_line", F.when(~is_loaded, F.col("raw_line"))),
+            judged.select("line_id", "file_name", rejected_text, "status", *schema.names),
             route=F.when(is_loaded, LOADED).otherwise(QUARANTINE),
             tables={LOADED: ["line_id", *schema.names], QUARANTINE: ["line_id", "file_name", "raw_line", "status"]},
         )
@@ -103,7 +103,7 @@ def line_outcomes(snapshot: Snapshot) -> DataFrame:
 
 
 def _with_json_members(lines: DataFrame) -> DataFrame:
-    """Add ``_members``, the ``kind`` and ``text`` of each value by key; null unless the line is exactly one JSON object.
+    """Add ``_members``, the ``kind`` and ``text`` of each value by key; null unless the line is one JSON object.
 
     The parser stops after the first value. To see that nothing follows, the line is parsed inside
     an array that ends in the line's own hash, which the line cannot contain.

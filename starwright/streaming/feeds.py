@@ -1,7 +1,8 @@
 """Reading folders as streams, and publishing each batch exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +14,14 @@ from starwright.sources.tables import EXTRACT_SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -58,7 +63,8 @@ def publish_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{location}/_streams/{name}")
+    with _state_on_disk(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{location}/_streams/{name}")
 
 
 def upsert(publication: Publication, table: str, rows: DataFrame, key: str) -> None:
@@ -66,4 +72,17 @@ def upsert(publication: Publication, table: str, rows: DataFrame, key: str) -> N
     with Scratch(rows.sparkSession) as scratch:
         rows = scratch.materialize(rows)
         kept = publication.current.read_or(table, like=rows).join(rows, key, "left_anti")
-        publication.replace_table(table, rows.unionByName(kept).hint("rebalance"))
+        publication.replace_table(table, rows.unionByName(kept).repartition(key))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in RocksDB rather than on the heap, unless the session says otherwise."""
+    is_unset = spark.conf.get(_STATE_PROVIDER, None) is None
+    if is_unset:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_STATE_PROVIDER)

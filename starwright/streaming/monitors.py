@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starwright.operators.changes import without_deletions
 from starwright.operators.keys import find_orphans
 from starwright.operators.skew import lookup
+from starwright.sources.scratch import Scratch
 from starwright.sources.store import Publication
 from starwright.streaming.feeds import publish_batches, upsert
 
@@ -24,7 +25,7 @@ CUSTOMER_ARRIVALS = "customer_arrivals"
 def monitor_daily_quality(feed: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_quality``: per day of the order feed, its entries and their defects, redeliveries ignored.
 
-    Every change id stays in the state store, so a long feed should run on Spark's RocksDB provider.
+    Every change id stays in the state store, which ``publish_batches`` keeps on disk.
     """
     feed_date = F.col("changed_at").cast("date")
     defects = {
@@ -56,17 +57,21 @@ def monitor_duplicate_emails(
 
     A batch recounts only its own emails, from the source and from the log of the feed's earlier uses.
     """
+    in_source = customers.select("email", "id").dropna()
+    holders = (
+        F.count_distinct("id").alias("holders"),
+        F.min("id").alias("first_id"),
+        F.min("fed_at").alias("first_fed_at"),
+    )
 
     def apply(publication: Publication, batch: DataFrame) -> None:
-        publication.append_rows(EMAIL_USES, batch.groupBy("email", "id").agg(F.min("changed_at").alias("fed_at")))
-        uses = publication.current.read(EMAIL_USES).unionByName(customers.select("email", "id"), allowMissingColumns=True)
-        alerts = (
-            uses.groupBy("email")
-            .agg(F.count_distinct("id").alias("holders"), F.min("id").alias("first_id"), F.min("fed_at").alias("first_fed_at"))
-            .where(F.col("holders") > 1)
-            .join(batch.select("email").distinct(), "email", "left_semi")
-        )
-        upsert(publication, EMAIL_ALERTS, alerts, "email")
+        with Scratch(batch.sparkSession) as scratch:
+            fed = scratch.materialize(batch.groupBy("email", "id").agg(F.min("changed_at").alias("fed_at")))
+            publication.append_rows(EMAIL_USES, fed)
+            uses = publication.current.read(EMAIL_USES).unionByName(in_source, allowMissingColumns=True)
+            marked = lookup(uses, {"email": fed.groupBy("email").count()}, spread_by=["id"])
+            counted = marked.dropna(subset="count").groupBy("email").agg(*holders)
+            upsert(publication, EMAIL_ALERTS, counted.where(F.col("holders") > 1), "email")
 
     entries = without_deletions(feed).select("email", "id", "changed_at").dropna(subset="email")
     return publish_batches(entries, location, EMAIL_ALERTS, apply, interval)

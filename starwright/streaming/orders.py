@@ -66,14 +66,15 @@ def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
     touched = known.join(arrived.select("id").distinct(), "id", "left_semi")
     entries = touched.withColumn("is_known", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
     entry = [*ENTRY_ORDER, "sale"]
-    lines = entries.groupBy("id").agg(last_entry(entry).alias("now"), last_entry(entry, F.col("is_known")).alias("earlier"))
+    now, earlier = last_entry(entry), last_entry(entry, among=F.col("is_known"))
+    lines = entries.groupBy("id").agg(now.alias("now"), earlier.alias("earlier"))
     moved = lines.where(~F.col("now.change_id").eqNullSafe(F.col("earlier.change_id")))
     return moved.select("id", "now.*", F.col("earlier.sale").alias("earlier_sale"))
 
 
 def _counted(lines: DataFrame, sale: str, sign: int) -> DataFrame:
     sales = lines.where(F.col(sale).isNotNull()).select(f"{sale}.*")
-    return sales.select("year", "month_number", F.lit(sign).alias("order_count"), (F.col("amount") * sign).alias("revenue"))
+    return sales.selectExpr("year", "month_number", f"{sign} AS order_count", f"{sign} * amount AS revenue")
 
 
 def _per_month(counts: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def price_between(name: str, rate: float, low: str, high: str) -> Defect:
 
 def scaled(name: str, rate: float, low: str, high: str) -> Defect:
     """A price is multiplied by a factor from the inclusive range, to the nearest cent."""
-    return Defect(name, rate, lambda price, draw: (price * draw.decimal(Decimal(low), Decimal(high), 6)).cast(SCALED_PRICE))
+    factors = Decimal(low), Decimal(high)
+    return Defect(name, rate, lambda price, draw: (price * draw.decimal(*factors, places=6)).cast(SCALED_PRICE))
 
 
 def day_between(name: str, rate: float, first: date, last: date) -> Defect:

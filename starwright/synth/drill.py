@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright import schemas
+from starwright.functions.draws import Draw
 from starwright.operators.reshape import measure
 from starwright.operators.skew import lookup
 from starwright.sources.store import Snapshot, publish
@@ -24,7 +25,7 @@ def plant_defects(orders: DataFrame, customers: DataFrame, as_of: date, seed: in
     """
     plan = {
         "zero_quantity": ("quantity", constant("zero", 0.05, 0)),
-        "negative_price": ("unit_price", Defect("negative", 0.05, lambda price, _: F.when(price > 0, -price).otherwise(-1))),
+        "negative_price": ("unit_price", Defect("negative", 0.05, _below_zero)),
         "orphan_customer": ("customer_id", orphaned(0.04, customers.select("id"))),
         "no_product": ("product_id", missing(0.04)),
         "future_date": ("ordered_at", near_future(0.04, as_of)),
@@ -32,7 +33,8 @@ def plant_defects(orders: DataFrame, customers: DataFrame, as_of: date, seed: in
     lines, checks = _checkable(orders, customers), _checks(as_of)
     for name, (column, defect) in plan.items():
         lines = inject(lines, column, [defect], seed, eligible=~checks[name], label=name)
-    ledger = lines.dropna(how="all", subset=list(plan)).select("id", *(F.col(name).isNotNull().alias(name) for name in plan))
+    changed = lines.dropna(how="all", subset=list(plan))
+    ledger = changed.select("id", *(F.col(name).isNotNull().alias(name) for name in plan))
     with publish(orders.sparkSession, location) as publication:
         publication.replace_tables({DIRTY_ORDERS: conform(lines, schemas.ORDERS), PLANTED: ledger})
     return publication.current
@@ -61,6 +63,10 @@ def drill_results(orders: DataFrame, customers: DataFrame, as_of: date, planted:
     )
 
 
+def _below_zero(price: Column, _: Draw) -> Column:
+    return F.when(price > 0, -price).otherwise(-1)
+
+
 def _checkable(orders: DataFrame, customers: DataFrame) -> DataFrame:
     known = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("is_known"))
     return lookup(orders, {"customer_id": known}, spread_by=["id"])

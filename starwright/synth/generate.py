@@ -53,7 +53,8 @@ def generate_customers(spark: SparkSession, rows: int, seed: int, as_of: date) -
         return of["first_name"].choice(vocabulary.FIRST_NAMES), of["last_name"].choice(vocabulary.LAST_NAMES)
 
     def email(of: Draw) -> Column:
-        return F.concat(F.lower(F.concat_ws(".", *names(of), of.key)), F.lit("@"), of["email"].choice(vocabulary.EMAIL_DOMAINS))
+        mailbox = F.lower(F.concat_ws(".", *names(of), of.key))
+        return F.concat(mailbox, F.lit("@"), of["email"].choice(vocabulary.EMAIL_DOMAINS))
 
     first_name, last_name = names(draw)
     youngest, oldest = (_years_before(as_of, age) for age in AGES)
@@ -113,7 +114,10 @@ def generate_orders(customers: DataFrame, products: DataFrame, rows: int, seed:
             lambda: orphaned(defects.ORPHAN_RATE, customers.select("id")),
         ],
     )
-    picks = {"buyer": draw["buyer"].integer(1, max(buyer_count, 1)), "good": draw["good"].integer(1, max(goods_count, 1))}
+    picks = {
+        "buyer": draw["buyer"].integer(1, max(buyer_count, 1)),
+        "good": draw["good"].integer(1, max(goods_count, 1)),
+    }
     lines = _ids(spark, rows).withColumns(picks).join(buyers, "buyer", "left").join(goods, "good", "left")
     price = F.when(F.col("price") != 0, F.col("price")).otherwise(draw["unit_price"].decimal(*FALLBACK_PRICES))
     future = defects.near_future(defects.FUTURE_ORDER_RATE, as_of)
@@ -182,12 +186,13 @@ def _with_key_column(
     Whether a row is clean, and its value, follow from its id. So a duplicate tries smaller ids until
     one is clean and computes that row's value, with no join. Without a clean one it keeps its own.
     """
-    kinds = [defects.missing(defects.NULL_RATES[column]), Defect("duplicate", duplicate_rate, lambda copy, _: copy), *others]
+    duplicate = Defect("duplicate", duplicate_rate, lambda copy, _: copy)
+    kinds = [defects.missing(defects.NULL_RATES[column]), duplicate, *others]
     fate, row = draw[column]["defect"], F.col("id")
     tries = (fate[f"donor {number}"].integer(1, F.greatest(row - 1, F.lit(1))) for number in range(_DONOR_TRIES))
     dirty_rate = sum(kind.rate for kind in kinds)
     donor = F.coalesce(*(F.when(~fate.for_key(other).chance(dirty_rate), other) for other in tries), row)
-    owned = ids.withColumn("owner", F.when(chosen_defect(kinds, fate) == "duplicate", donor).otherwise(row))
+    owned = ids.withColumn("owner", F.when(chosen_defect(kinds, fate) == duplicate.name, donor).otherwise(row))
     valued = owned.withColumn(column, clean(draw.for_key(F.col("owner"))))
     return valued.select("id", spoiled(F.col(column), kinds, fate).alias(column))
 

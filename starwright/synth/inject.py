@@ -67,9 +67,8 @@ def inject_orphans(
 ) -> DataFrame:
     """Point keys that match the one-column ``parent_ids`` at ids that do not. The options are those of ``inject``."""
     marked = lookup(df, {column: parent_ids.toDF(column).withColumn("_matched", F.lit(True))}, spread_by=[key])
-    defects = [orphaned(rate, parent_ids)]
-    dirty = inject(marked.select(*df.columns, "_matched"), column, defects, seed, key=key, eligible=F.col("_matched"), **options)
-    return dirty.drop("_matched")
+    rows, defects = marked.select(*df.columns, "_matched"), [orphaned(rate, parent_ids)]
+    return inject(rows, column, defects, seed, key=key, eligible=F.col("_matched"), **options).drop("_matched")
 
 
 def inject_duplicates(
@@ -86,11 +85,12 @@ def inject_duplicates(
     is_donor = value.isNotNull() & ~overwritten
 
     counted = reusable(running_total(df, key, is_donor.cast("long"), "_donors"))
-    donors = counted.where(is_donor).select(F.col("_donors").alias("_pick"), value.alias("_copy"), F.col(key).alias("_donor"))
+    donors = counted.where(is_donor).select("_donors", value, key).toDF("_pick", "_copy", "_donor")
     takers = counted.where(overwritten).withColumn("_pick", draw["donor"].integer(1, F.col("_donors")))
     copies = lookup(takers, {"_pick": donors}, spread_by=[key]).select(*df.columns, "_copy", "_donor")
     rows = df.where(~overwritten).unionByName(copies, allowMissingColumns=True)
-    return rows.withColumns({into or column: F.coalesce("_copy", value), "donor_id": F.col("_donor")}).drop("_copy", "_donor")
+    dirty = rows.withColumns({into or column: F.coalesce("_copy", value), "donor_id": F.col("_donor")})
+    return dirty.drop("_copy", "_donor")
 
 
 def orphaned(rate: float, parent_ids: DataFrame) -> Defect:

@@ -8,7 +8,7 @@ def _joined(starts: str, ends: str) -> list[str]:
 
 
 FIRST_NAMES = _joined("Al Bren Cor Dar El Fin Gal Hal Is Jor Kel Lor Mar Nor Or Ros Sel Tam", "a en ia is o ric wyn")
-LAST_NAMES = _joined("Ash Birch Cald Dun Ever Fair Green Holl King Lang Mill North Oak Red West", "brook by ford ley ton well")
+LAST_NAMES = _joined("Ash Birch Cald Dun Ever Fair Green King Lang Mill Oak Red West", "brook by ford ley ton well")
 
 # Domains reserved for documentation, so no generated address reaches anybody.
 EMAIL_DOMAINS = ("example.com", "example.net", "example.org")

@@ -151,4 +151,5 @@ def _members(dimension: DataFrame, surrogate_key: str, key: str) -> DataFrame:
 
 def _fallbacks(known: str, unknown: Mapping[str, str]) -> dict[str, Column]:
     unmatched = F.col(known).isNull()
-    return {known: ~unmatched} | {name: F.when(unmatched, text).otherwise(F.col(name)) for name, text in unknown.items()}
+    labels = {name: F.when(unmatched, text).otherwise(F.col(name)) for name, text in unknown.items()}
+    return {known: ~unmatched, **labels}

@@ -14,7 +14,7 @@ from starwright.sources.tables import EXTRACT_SCHEMAS
 NAN, INFINITY = float("nan"), float("inf")
 
 NAMES = [None, "", " ", "\t", "\xa0Vela　", "vel\n", "Ada", "ADA", "Adda", "Zoë", "Zoe", "Ян", "A", "🌿x", "N" * 60]
-EMAILS = [None, "", "a@b.c", "a@b.test\n", " a@b.test", "a@@b.test", "a-at-b.test", "a-at--at-b.test", "a @ b.test", "a@"]
+EMAILS = [None, "", "a@b.c", "a@b.zz\n", " a@b.zz", "a@@b.zz", "a-at-b.zz", "a-at--at-b.zz", "a @ b.zz", "a@"]
 PHONES = [None, "", "1234567", "12345678", "1234-5678", "000000000", "９９９９９９９９９", "1" * 15, "1" * 16, "call me"]
 BIRTHDATES = [None, date(1899, 12, 31), date(1900, 1, 1), date(1990, 5, 1), date(2025, 6, 30), date(2025, 7, 1)]
 COUNTRIES = [None, "", "XA", "XA", "xa", " XA", "Île", "Ａ", "🌿"]
@@ -38,6 +38,7 @@ TIMES = [
     datetime(2025, 9, 30, 23, 59, 59),
     datetime(2033, 1, 1),
 ]
+VERDICTS = [None, True, False]
 FEED_START = datetime(2025, 7, 1)
 
 CSV_LINES = [
@@ -156,14 +157,15 @@ def write_odd_extract(folder, seed):
         return skewed([None, *customer_ids]), pick([*product_ids, None, None]), *amounts, pick([*TIMES, recent, recent])
 
     def feed(keys, count, rows):
-        entries = [
-            (change_id, FEED_START + timedelta(hours=skewed(range(40))), chance.random() < 0.2, skewed(keys), *pick(rows)())
-            for change_id in chance.sample(range(10 * count), count)
-        ]
+        entries = []
+        for change_id in chance.sample(range(10 * count), count):
+            changed_at = FEED_START + timedelta(hours=skewed(range(40)))
+            entries.append((change_id, changed_at, chance.random() < 0.2, skewed(keys), *pick(rows)()))
         return chance.sample(entries + entries[: count // 5], count + count // 5)
 
     def lines(texts):
-        return [(line_id, "export.txt", text) for line_id, text in zip(chance.sample(order_ids, len(order_ids)), texts * 3)]
+        line_ids = chance.sample(order_ids, len(order_ids))
+        return [(line_id, "export.txt", text) for line_id, text in zip(line_ids, texts * 3)]
 
     tables = {
         "src_customers": [(key, *customer()) for key in customer_ids[:200]],
@@ -174,7 +176,7 @@ def write_odd_extract(folder, seed):
         "order_feed": feed(order_ids[1000:], 900, [order]),
         "order_csv": lines(CSV_LINES),
         "customer_json": lines(JSON_LINES),
-        "match_reviews": [(n, skewed(customer_ids), pick(customer_ids), pick([None, True, False])) for n in range(-9, 90)],
+        "match_reviews": [(n, skewed(customer_ids), pick(customer_ids), pick(VERDICTS)) for n in range(-9, 90)],
         "check_rules": [(rule_id, *rule, pick([None, "ERROR"])) for rule_id, rule in zip(order_ids, _rules())],
     }
     for name, rows in tables.items():

@@ -81,10 +81,11 @@ def test_a_relational_database_can_be_audited_through_a_catalog(spark):
     catalog = "spark.sql.catalog.remote"
     with embedded_database(spark, {"products": small_source(spark).products}) as database:
         connector = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-        with settings(spark, {catalog: connector, f"{catalog}.url": database.url, f"{catalog}.pushDownAggregate": "false"}):
+        with settings(spark, {catalog: connector, f"{catalog}.url": database.url}):
             tables = catalog_tables(spark, "remote.APP")
             failing = audit(tables, infer_spec(tables, AS_OF)).where("affected > 0 AND step > 2")
-            assert rows_of(failing, "column_name", "check_name") == [("PRICE", "range"), ("SKU", "format"), ("STOCK", "range")]
+            expected = [("PRICE", "range"), ("SKU", "format"), ("STOCK", "range")]
+            assert rows_of(failing, "column_name", "check_name") == expected
 
 
 def test_tables_are_discovered_in_a_folder(spark, extracts, tmp_path):
@@ -96,8 +97,8 @@ def test_tables_are_discovered_in_a_folder(spark, extracts, tmp_path):
 def test_a_value_exactly_three_deviations_out_is_no_outlier(spark):
     values = [Decimal("0.07"), Decimal("0.13"), *[Decimal("0.10")] * 17]
     df = local_table(spark, [(n, value, 5) for n, value in enumerate(values)], "id long, value decimal(10,2), flat int")
-    assert outliers.find_outliers(df, outliers.z_score_limits(df, ["value", "flat"])).isEmpty()
-    assert column_of(outliers.find_outliers(df, outliers.quartile_fences(df, ["value", "flat"])), "id") == [0, 1]
+    assert outliers.find_outliers(df, ["value", "flat"], outliers.z_score_limits).isEmpty()
+    assert column_of(outliers.find_outliers(df, ["value", "flat"]), "id") == [0, 1]
 
 
 def test_a_relative_tolerance_forgives_small_shares(spark):
@@ -109,7 +110,8 @@ def test_distinct_estimates_are_close(spark, extract):
     rows = audit_plans.approx_distinct_profile(spark, extract).collect()
     assert len(rows) == 21
     for table, column, non_null, estimate in rows:
-        [(values, distinct)] = duck(extract).sql(f"SELECT count({column}), count(DISTINCT {column}) FROM {table}").fetchall()
+        exact = f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"
+        [(values, distinct)] = duck(extract).sql(exact).fetchall()
         assert (non_null, estimate) == (values, pytest.approx(distinct, rel=0.05, abs=2))
         assert min(non_null, 1) <= estimate <= non_null
 
@@ -129,7 +131,8 @@ def test_estimated_quartiles_have_the_right_ranks_and_exact_counts(spark, extrac
     rows = audit_plans.approx_outlier_fences(spark, extract).collect()
     assert len(rows) == 4
     for table, column, non_null, q1, median, q3, below, above in rows:
-        values = [value for (value,) in duck(extract).sql(f"SELECT {column} FROM {table}").fetchall() if value is not None]
+        cells = duck(extract).sql(f"SELECT {column} FROM {table}").fetchall()
+        values = [value for (value,) in cells if value is not None]
         assert non_null == len(values)
         if not values:
             assert (q1, median, q3, below, above) == (None, None, None, 0, 0)
@@ -163,7 +166,8 @@ def test_rules_on_patterns_days_and_parents(spark):
         (7, "src_orders", "quantity", "not_after", None, AS_OF, None, None),
     ]
     columns = "rule_id long, table_name string, column_name string, kind string, pattern string, day date"
-    results = run_rules(local_table(spark, rules, f"{columns}, parent_table string, parent_column string"), small_source(spark).tables())
+    listed = local_table(spark, rules, f"{columns}, parent_table string, parent_column string")
+    results = run_rules(listed, small_source(spark).tables())
     assert rows_of(results, "rule_id", "affected") == list(enumerate([1, None, 1, 1, 1, None, None], 1))
 
 

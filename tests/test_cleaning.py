@@ -9,13 +9,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.cleaning import anomalies, categories, emails, matching
+from starwright.cleaning import anomalies, categories, duplicates, emails, matching
 from starwright.functions.text import EMAIL_PATTERN
 from starwright.plans import cleaning
 from starwright.sources.tables import read_source, read_table
 from tests.brute_force import components
 from tests.small_shop import AS_OF, customer, small_source
-from tests.support import ordered, rows_of
+from tests.support import ordered, plan_of, rows_of
 
 
 def clusters(customers, same_birthdate):
@@ -55,6 +55,14 @@ def test_merged_customers(spark, extract):
     assert rows_of(cleaning.merge_duplicate_customers(spark, extract)) == ordered(expected)
 
 
+def test_very_many_namesakes_are_paired_by_several_tasks(spark, as_if_large):
+    last_name = "if(id < 1200, 'Ng', 'Ngo') AS last_name"
+    accounts = spark.range(1203).selectExpr("id", "'Ada' AS first_name", last_name, "DATE '1990-01-01' AS birthdate")
+    pairs = duplicates.near_duplicate_customers(accounts, AS_OF)
+    assert rows_of(pairs.groupBy("distance").count()) == [(0, 1200 * 1199 // 2 + 3), (1, 3 * 1200)]
+    assert "_salt" in plan_of(pairs)
+
+
 def test_clipped_price_ranges_hold_no_more_outliers(spark, extract):
     prices = defaultdict(list)
     for row in read_table(spark, extract, "src_products").where("price > 0").collect():
@@ -125,8 +133,8 @@ def test_scores_ignore_the_order_of_a_pair_and_held_out_verdicts(spark, shop):
 
 
 def test_every_line_gets_a_finite_anomaly_score(spark, extract):
-    scores = cleaning.score_order_anomalies(spark, extract)
-    assert rows_of(scores.where("score BETWEEN 0 AND 1e6"), "order_id") == rows_of(read_source(spark, extract).orders, "id")
+    scores = cleaning.score_order_anomalies(spark, extract).where("score BETWEEN 0 AND 1e6")
+    assert rows_of(scores, "order_id") == rows_of(read_source(spark, extract).orders, "id")
 
 
 def test_a_line_is_odd_for_its_product_though_ordinary_for_the_shop(spark):

@@ -19,6 +19,7 @@ from starwright.operators.quantiles import exact_quantiles
 from starwright.operators.similarity import similar_texts
 from starwright.operators.sizing import collect_if_at_most, local_table
 from starwright.operators.skew import lookup
+from starwright.sources.scratch import materialize
 from tests.brute_force import components, edit_distance
 from tests.support import ordered, plan_of, rows_of, settings
 
@@ -65,7 +66,8 @@ def test_ordered_groups_match_a_plain_scan_when_sliced(spark, as_if_large):
         (chance.choice([None, "hot", f"cold {chance.randrange(200)}"]), chance.choice([None, 0, 0, n]), n, mark)
         for n, mark in enumerate(chance.choices([None, 1, 2], weights=[200, 1, 1], k=3000))
     ]
-    groups = OrderedGroups(local_table(spark, rows, "key string, time long, id long, mark long"), ["key"], ["time", "id"])
+    df = local_table(spark, rows, "key string, time long, id long, mark long")
+    groups = OrderedGroups(materialize(df), ["key"], ["time", "id"])
     steps = {"before": previous(F.col("id")), "after": following(F.col("id")), "known": last_known(F.col("mark"))}
     result = groups.add(groups.add(groups.rows, **steps), total=running_sum(F.col("id")))
 
@@ -86,9 +88,10 @@ def test_position_within_one_large_group_needs_no_single_task(spark, as_if_large
 
 def test_quantiles_interpolate_exactly(spark, as_if_large):
     chance = random.Random(4)
-    rows = [(chance.choice([5, chance.randrange(-900, 900)]), Decimal(n * n) / 100, None if n else 7, None) for n in range(1002)]
+    wholes = [chance.choice([5, chance.randrange(-900, 900)]) for _ in range(1002)]
+    rows = [(whole, Decimal(n * n) / 100, None if n else 7, None) for n, whole in enumerate(wholes)]
     df = local_table(spark, rows, "whole int, cents decimal(10,2), single int, nothing int")
-    found = exact_quantiles(df, df.columns, [Decimal("0.25"), Decimal("0.5"), Decimal("0.75")])
+    found = exact_quantiles(df, [Decimal("0.25"), Decimal("0.5"), Decimal("0.75")])
     expected = {
         name: statistics.quantiles([Decimal(row[index]) for row in rows], method="inclusive")
         for index, name in enumerate(["whole", "cents"])
@@ -101,7 +104,8 @@ def test_components_of_chains_stars_and_tangles(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     chance = random.Random(5)
-    edges = [(n, n + 1) for n in range(300)] + [(1500, n) for n in range(1000, 1500)] + [(-1, -1), (-(2**63), 2**63 - 1)]
+    edges = [(n, n + 1) for n in range(300)] + [(1500, n) for n in range(1000, 1500)]
+    edges += [(-1, -1), (-(2**63), 2**63 - 1)]
     edges += [(chance.randrange(2000, 2400), chance.randrange(2000, 2400)) for _ in range(250)]
     assert rows_of(connected_components(local_table(spark, edges * 2, "a long, b long"))) == components(edges)
 

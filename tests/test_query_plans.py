@@ -36,7 +36,8 @@ def test_the_busiest_customer_is_salted_once_the_dimension_is_too_large_to_broad
 
 def test_filters_and_projections_reach_the_files(spark, shop):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        months, customers = (plan_of(job(spark, shop)) for job in (analytics.orders_over_time, analytics.search_customers))
+        months = plan_of(analytics.orders_over_time(spark, shop))
+        customers = plan_of(analytics.search_customers(spark, shop))
     assert "GreaterThanOrEqual(ordered_at,2022-01-01T00:00)" in months
     assert "ReadSchema: struct<quantity:int,unit_price:decimal(10,2),ordered_at:timestamp_ntz>" in months
     assert "EqualTo(country,XA)" in customers

@@ -79,6 +79,19 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, shop, location):
     assert sum(sizes) == spark.read.parquet(f"{shop}/order_feed.parquet").count()
 
 
+def test_a_stream_with_an_interval_keeps_taking_deliveries(spark, order_inbox, location):
+    unlimited = read_feed(spark, order_inbox.folder, schemas.ORDER_FEED)
+    query = monitors.monitor_daily_quality(unlimited, location, interval="100 milliseconds")
+    try:
+        for day in (1, 2):
+            order_inbox.deliver((day, line(day)))
+            query.processAllAvailable()
+            assert open_snapshot(spark, location).read(monitors.DAILY_QUALITY).count() == day
+        assert "rocksdb" in query.lastProgress.json
+    finally:
+        query.stop()
+
+
 def test_the_fact_load_continues_a_loaded_warehouse(spark, tmp_path, location, run_with_a_stop):
     load_star(small_source(spark), location)
     inbox = Inbox(spark, tmp_path / "lines", schemas.ORDERS)
@@ -94,7 +107,8 @@ def test_the_fact_load_continues_a_loaded_warehouse(spark, tmp_path, location, r
 
 def test_monthly_revenue_follows_corrections_and_ignores_stale_ones(spark, order_inbox, location, run_with_a_stop):
     def start():
-        return orders.track_monthly_revenue(small_source(spark).orders, order_inbox.stream(), location, date(2025, 9, 30))
+        lines = small_source(spark).orders
+        return orders.track_monthly_revenue(lines, order_inbox.stream(), location, date(2025, 9, 30))
 
     moved = (5, line(103, ordered_at=datetime(2025, 8, 1)))
     order_inbox.deliver(moved, (6, 104))
@@ -123,7 +137,7 @@ def test_an_email_stays_used_after_its_holder_changes_it(spark, customer_inbox,
     assert alerts == [("x@example.com", 2, 7, datetime(2025, 7, 2))]
 
 
-def test_orphans_are_resolved_or_cleared_as_customers_arrive(spark, customer_inbox, order_inbox, location, run_with_a_stop):
+def test_arrivals_resolve_or_clear_orphans(spark, customer_inbox, order_inbox, location, run_with_a_stop):
     def start():
         streams = customer_inbox.stream(), order_inbox.stream()
         return monitors.monitor_orders_before_customer(small_source(spark).customers, *streams, location)

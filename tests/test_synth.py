@@ -12,7 +12,7 @@ from starwright.operators.reshape import row_counts
 from starwright.operators.sizing import local_table
 from starwright.plans import synth
 from starwright.sources.store import open_snapshot
-from starwright.sources.tables import read_table
+from starwright.sources.tables import read_source, read_table
 from starwright.synth import generate, inject
 from starwright.synth.vocabulary import CATEGORIES
 from tests.small_shop import AS_OF, small_source
@@ -35,7 +35,8 @@ def assert_bands(values, clean, null=0.0, **bands):
     def kind(value):
         if value is None:
             return "null"
-        return next((name for name, (_, low, high) in {None: (0, *clean), **bands}.items() if low <= value <= high), "stray")
+        spans = {None: (0, *clean), **bands}
+        return next((name for name, (_, low, high) in spans.items() if low <= value <= high), "stray")
 
     rates = {name: rate for name, (rate, _, _) in bands.items()}
     assert_rates(map(kind, values), **rates, **({"null": null} if null else {}))
@@ -70,7 +71,8 @@ def test_generated_customers(spark):
 
 
 def test_generated_products(spark):
-    ids, skus, names, categories, prices, stocks, created = zip(*rows_of(generate.generate_products(spark, ROWS, 42, AS_OF)))
+    products = generate.generate_products(spark, ROWS, 42, AS_OF)
+    ids, skus, names, categories, prices, stocks, created = zip(*rows_of(products))
     copies = {key: int(sku[4:]) for key, sku in zip(ids, skus) if sku not in (None, f"SKU-{key:04d}")}
     assert all(donor < key and skus[donor - 1] == skus[key - 1] for key, donor in copies.items())
     for count in (len(copies), skus.count(None), names.count(None)):
@@ -145,7 +147,7 @@ def test_seeding_follows_the_size_of_the_extract(spark, extract):
 
 
 def test_generators_follow_the_size_and_schema_of_the_extract(spark, extract):
-    customers, products, orders = (read_table(spark, extract, f"src_{name}") for name in ("customers", "products", "orders"))
+    customers, products, orders = vars(read_source(spark, extract)).values()
     for made, like in ((synth.generate_customers, customers), (synth.generate_products, products)):
         assert (made(spark, extract).dtypes, len(made(spark, extract).collect())) == (like.dtypes, like.count())
     lines = synth.generate_orders(spark, extract)
@@ -204,7 +206,8 @@ def test_rows_without_a_possible_donor_are_spared(spark):
 def test_donors_are_drawn_evenly_from_all_earlier_rows(spark):
     rows = spark.range(1, ROWS).selectExpr("id", "string(id) AS sku")
     copies = inject.inject_duplicates(rows, "sku", 0.2, seed=1).dropna().collect()
-    assert_rates((f"quarter {4 * row.donor_id // row.id}" for row in copies), **{f"quarter {n}": 0.25 for n in range(4)})
+    quarters = (f"quarter {4 * row.donor_id // row.id}" for row in copies)
+    assert_rates(quarters, **{f"quarter {n}": 0.25 for n in range(4)})
 
 
 def test_injected_numbers(spark, extract):
@@ -221,7 +224,8 @@ def test_injected_numbers(spark, extract):
         else:
             assert row.dirty_price == row.unit_price
     assert all(row.dirty_quantity is None for row in rows if row.quantity is None)
-    assert_rates((row.quantity_defect for row in rows if row.quantity is not None), zero=0.05, negative=0.05, extreme=0.02)
+    counted = [row for row in rows if row.quantity is not None]
+    assert_rates((row.quantity_defect for row in counted), zero=0.05, negative=0.05, extreme=0.02)
     assert_rates((row.price_defect for row in rows if row.unit_price is not None), negated=0.05, inflated=0.05)
 
 
@@ -275,10 +279,12 @@ def test_impossible_rates_are_refused(spark, rate):
 
 
 def test_the_checks_find_every_planted_defect(spark, extract):
-    rates = {"zero_quantity": 0.05, "negative_price": 0.05, "orphan_customer": 0.04, "no_product": 0.04, "future_date": 0.04}
+    rates = dict.fromkeys(["zero_quantity", "negative_price"], 0.05)
+    rates |= dict.fromkeys(["orphan_customer", "no_product", "future_date"], 0.04)
     results = synth.audit_finds_injected_defects(spark, extract).collect()
     lines = read_table(spark, extract, "src_orders").count()
     assert [row.defect for row in results] == list(rates)
     for row in results:
-        assert (row.missed, row.found_after, row.eligible) == (0, row.found_before + row.injected, lines - row.found_before)
+        assert (row.missed, row.found_after) == (0, row.found_before + row.injected)
+        assert row.found_before + row.eligible == lines
         assert_about(row.injected, rates[row.defect] * row.eligible)

@@ -144,7 +144,8 @@ def test_merges_rewrite_only_the_files_that_they_change(spark, loaded):
     def replaced_by(merge, changes):
         before = set(read_star(spark, loaded).fact_orders.inputFiles())
         merge(changes, loaded)
-        return {tuple(file.split("/")[-3:-1]) for file in before - set(read_star(spark, loaded).fact_orders.inputFiles())}
+        after = set(read_star(spark, loaded).fact_orders.inputFiles())
+        return {tuple(file.split("/")[-3:-1]) for file in before - after}
 
     late_customer = feed(spark, schemas.CUSTOMER_FEED, (1, customer(99999)))
     assert replaced_by(merges.rekey_late_customers, late_customer) == {("order_year=2025", "awaits_customer=true")}
