@@ -51,7 +51,7 @@ def near_duplicate_customers(customers: DataFrame, as_of: date, max_edits: int =
     names = materialize(accounts.groupBy("block", "text").count())
 
     namesakes = names.where(F.col("count") > 1).selectExpr("block", "text", "text AS other_text", "0 AS distance")
-    matches = similar_texts(names.drop("count"), max_edits).unionByName(namesakes)
+    matches = materialize(similar_texts(names.drop("count"), max_edits).unionByName(namesakes))
 
     def keyed(df: DataFrame, text: str, *columns: str) -> DataFrame:
         return df.select(F.struct("block", F.col(text).alias("text")).alias("name"), *columns)

@@ -1,8 +1,9 @@
 """Dense numbering and running totals in the order of a unique integer key, without a global sort.
 
-Keys that share all but their last 16 bits form a block, so no block holds more than 65,536 rows
+Keys that share all but their last 12 bits form a block, so no block holds more than 4,096 rows
 however the keys are spread. A row's total is that of all earlier blocks plus a window within its
-own. Nothing is sampled, so a retried task gives the same numbers.
+own, and the blocks are totalled in the same way. Nothing is sampled, so a retried task gives the
+same numbers.
 """
 
 from itertools import accumulate
@@ -10,11 +11,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.sizing import collect_if_at_most
-from starwright.sources.scratch import materialize
+from starwright.operators.sizing import collect_if_at_most, reusable
 
-BLOCK_BITS = 16
-MAX_LITERAL_BLOCKS = 1024
+BLOCK_BITS = 12
+MAX_LITERAL_BLOCKS = 256
 
 
 def number_rows(df: DataFrame, key: str, name: str, start: int = 1) -> DataFrame:
@@ -33,16 +33,17 @@ def running_total(df: DataFrame, key: str, weight: Column, name: str, initial: i
     The blocks are counted right away, so ``df`` must give the same rows when it is read again.
     """
     rows = df.withColumn("_block", F.shiftright(F.col(key).cast("long"), BLOCK_BITS))
-    blocks = rows.groupBy(F.col("_block").alias("block")).agg(F.sum(weight).alias("weight"))
+    blocks = reusable(rows.groupBy(F.col("_block").alias("block")).agg(F.sum(weight).alias("weight")))
+    so_far = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn(name, F.sum(weight).over(so_far))
+
     few_blocks = collect_if_at_most(blocks, MAX_LITERAL_BLOCKS)
     if few_blocks is None:
-        totals = running_total(materialize(blocks), "block", F.col("weight"), "total")
-        offsets = totals.select(F.col("block").alias("_block"), (F.col("total") - F.col("weight")).alias("_offset"))
-        rows, offset = rows.join(offsets, "_block", "left"), F.col("_offset")
+        totals = running_total(blocks, "block", F.col("weight"), "total")
+        rows = rows.join(totals.selectExpr("block AS _block", "total - weight AS _offset"), "_block", "left")
     else:
-        offset = _literal_offsets(few_blocks)[F.col("_block")]
-    so_far = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn(name, offset + F.sum(weight).over(so_far) + initial).drop("_block", "_offset")
+        rows = rows.withColumn("_offset", _literal_offsets(few_blocks)[F.col("_block")])
+    return rows.withColumn(name, initial + F.col("_offset") + F.col(name)).drop("_block", "_offset")
 
 
 def _literal_offsets(blocks: list[Row]) -> Column:

@@ -99,8 +99,8 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed order feed's entries and defects per day."""
-    location = scratch_location(spark)
-    query = monitors.monitor_daily_quality(replay_table(spark, folder, "order_feed"), location)
+    location, feed = scratch_location(spark), replay_table(spark, folder, "order_feed")
+    query = monitors.monitor_daily_quality(feed, location, state_partitions=spark.sparkContext.defaultParallelism)
     return _when_caught_up(spark, query, location, monitors.DAILY_QUALITY)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,9 +50,9 @@ class Source:
         return {"src_customers": self.customers, "src_products": self.products, "src_orders": self.orders}
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the declared columns, in their order and with their types."""
-    return df.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+def conform(df: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
+    """The declared columns, in their order and with their types, and then any ``extra`` ones."""
+    return df.select(*(F.col(field.name).cast(field.dataType) for field in schema), *extra)
 
 
 def table_path(folder: str, name: str) -> str:

@@ -14,6 +14,7 @@ from starwright.sources.tables import EXTRACT_SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -63,8 +64,7 @@ def publish_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{location}/_streams/{name}")
+    return writer.start(checkpointLocation=f"{location}/_streams/{name}")
 
 
 def upsert(publication: Publication, table: str, rows: DataFrame, key: str) -> None:
@@ -76,13 +76,21 @@ def upsert(publication: Publication, table: str, rows: DataFrame, key: str) -> N
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started here keep their state in RocksDB rather than on the heap, unless the session says otherwise."""
-    is_unset = spark.conf.get(_STATE_PROVIDER, None) is None
-    if is_unset:
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Queries first started here keep their state in RocksDB, not on the heap, unless the session names a store.
+
+    Each partition of the state is committed in every batch, and their number is fixed for good. By
+    default it is the session's number of shuffle partitions.
+    """
+    before = {key: spark.conf.get(key, None) for key in (_STATE_PROVIDER, _PARTITIONS)}
+    spark.conf.set(_STATE_PROVIDER, before[_STATE_PROVIDER] or _ROCKSDB)
+    if partitions:
+        spark.conf.set(_PARTITIONS, partitions)
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(_STATE_PROVIDER)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

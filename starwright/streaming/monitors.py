@@ -13,7 +13,7 @@ from starwright.operators.keys import find_orphans
 from starwright.operators.skew import lookup
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Publication
-from starwright.streaming.feeds import publish_batches, upsert
+from starwright.streaming.feeds import publish_batches, state_on_disk, upsert
 
 DAILY_QUALITY = "daily_quality"
 EMAIL_ALERTS = "email_alerts"
@@ -22,10 +22,12 @@ EARLY_ORDERS = "orders_before_customer"
 CUSTOMER_ARRIVALS = "customer_arrivals"
 
 
-def monitor_daily_quality(feed: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def monitor_daily_quality(
+    feed: DataFrame, location: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``daily_quality``: per day of the order feed, its entries and their defects, redeliveries ignored.
 
-    Every change id stays in the state store, which ``publish_batches`` keeps on disk.
+    Every change id stays in the state store, because a copy can come at any time.
     """
     feed_date = F.col("changed_at").cast("date")
     defects = {
@@ -47,7 +49,8 @@ def monitor_daily_quality(feed: DataFrame, location: str, interval: str | None =
     def apply(publication: Publication, changed_days: DataFrame) -> None:
         upsert(publication, DAILY_QUALITY, changed_days, "feed_date")
 
-    return publish_batches(days, location, DAILY_QUALITY, apply, interval)
+    with state_on_disk(feed.sparkSession, state_partitions):
+        return publish_batches(days, location, DAILY_QUALITY, apply, interval)
 
 
 def monitor_duplicate_emails(

@@ -15,11 +15,10 @@ from starwright.synth.defects import Defect, constant, missing, near_future
 from starwright.synth.inject import inject, orphaned
 
 DIRTY_ORDERS = "dirty_orders"
-PLANTED = "planted_defects"
 
 
 def plant_defects(orders: DataFrame, customers: DataFrame, as_of: date, seed: int, location: str) -> Snapshot:
-    """Publish a dirty copy of the lines, and a ledger of the ids that were changed with one flag per defect.
+    """Publish a dirty copy of the lines. Its extra column ``planted`` records which defects each line got.
 
     Each defect is planted independently, and only in lines that do not have it yet.
     """
@@ -33,20 +32,19 @@ def plant_defects(orders: DataFrame, customers: DataFrame, as_of: date, seed: in
     lines, checks = _checkable(orders, customers), _checks(as_of)
     for name, (column, defect) in plan.items():
         lines = inject(lines, column, [defect], seed, eligible=~checks[name], label=name)
-    changed = lines.dropna(how="all", subset=list(plan))
-    ledger = changed.select("id", *(F.col(name).isNotNull().alias(name) for name in plan))
+    planted = F.struct(*(F.col(name).isNotNull().alias(name) for name in plan))
     with publish(orders.sparkSession, location) as publication:
-        publication.replace_tables({DIRTY_ORDERS: conform(lines, schemas.ORDERS), PLANTED: ledger})
+        publication.replace_table(DIRTY_ORDERS, conform(lines, schemas.ORDERS, planted.alias("planted")))
     return publication.current
 
 
-def drill_results(orders: DataFrame, customers: DataFrame, as_of: date, planted: Snapshot) -> DataFrame:
+def drill_results(orders: DataFrame, customers: DataFrame, as_of: date, drill: Snapshot) -> DataFrame:
     """Per defect, what the checks find in the original and in the stored copy, and the planted rows they miss."""
     checks = _checks(as_of)
     found = F.struct(*(check.alias(name) for name, check in checks.items()))
     before = _checkable(orders, customers).select(found.alias("before"))
-    after = _checkable(planted.read(DIRTY_ORDERS), customers).select("id", found.alias("after"))
-    both = after.join(planted.read(PLANTED), "id", "left").unionByName(before, allowMissingColumns=True)
+    after = _checkable(drill.read(DIRTY_ORDERS), customers).select("planted", found.alias("after"))
+    both = after.unionByName(before, allowMissingColumns=True)
     return measure(
         both,
         (
@@ -54,9 +52,9 @@ def drill_results(orders: DataFrame, customers: DataFrame, as_of: date, planted:
                 "defect": name,
                 "found_before": F.count_if(f"before.{name}"),
                 "eligible": F.count_if(~F.col(f"before.{name}")),
-                "injected": F.count_if(name),
+                "injected": F.count_if(f"planted.{name}"),
                 "found_after": F.count_if(f"after.{name}"),
-                "missed": F.count_if(F.col(name) & ~F.col(f"after.{name}")),
+                "missed": F.count_if(F.col(f"planted.{name}") & ~F.col(f"after.{name}")),
             }
             for name in checks
         ),

@@ -30,7 +30,7 @@ FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
     "keys",
     [
         [],
-        [-(2**63), -65537, -65536, -1, 0, 65535, 65536, 2**63 - 1],
+        [-(2**63), -65537, -65536, -4097, -4096, -1, 0, 4095, 4096, 65535, 65536, 2**63 - 1],
         random.Random(1).sample(range(300_000), 2000),
         random.Random(2).sample(range(-(2**61), 2**61), 2 * MAX_LITERAL_BLOCKS),
     ],
