@@ -13,7 +13,10 @@ from starwright.analytics.totals import with_spend
 from starwright.functions.text import any_contains
 from starwright.operators.ordered import with_position
 from starwright.operators.reshape import union_all
-from starwright.operators.sizing import reusable
+from starwright.operators.sizing import local_table, narrowed, reusable
+from starwright.operators.skew import lookup
+from starwright.sources.scratch import materialize
+from starwright.warehouse.dimensions import UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT
 from starwright.warehouse.views import Warehouse
 
 DEFAULT_MEMBER_RESULTS = 50
@@ -39,7 +42,7 @@ def search_customers(
     _check_limit(limit, MAX_MEMBER_RESULTS)
     matches = _matching(warehouse.customers, text, ["full_name", "email"], "country", country)
     order = [F.desc("total_spent"), F.asc("customer_id")]
-    found = with_spend(matches, warehouse.lines()).orderBy(*order).limit(limit)
+    found = with_spend(matches, narrowed(warehouse.lines(), matches, "customer_key")).orderBy(*order).limit(limit)
     keys = warehouse.surrogate_keys(warehouse.customers, "customer_key", "customer_sk")
     shown = "customer_sk customer_id full_name email phone country signup_date orders total_spent".split()
     return keys.join(F.broadcast(found), "customer_key").select(*shown).orderBy(*order).limit(limit)
@@ -51,7 +54,8 @@ def search_products(
     """Products by name or SKU and exact category, with their line count, most ordered first."""
     _check_limit(limit, MAX_MEMBER_RESULTS)
     matches = _matching(warehouse.products, text, ["name", "sku"], "category", category)
-    counts = warehouse.lines().groupBy("product_key").agg(F.count("*").alias("orders"))
+    lines = narrowed(warehouse.lines(), matches, "product_key")
+    counts = lines.groupBy("product_key").agg(F.count("*").alias("orders"))
     order = [F.desc("orders"), F.asc("product_id")]
     found = matches.join(counts, "product_key", "left").fillna({"orders": 0}).orderBy(*order).limit(limit)
     keys = warehouse.surrogate_keys(warehouse.products, "product_key", "product_sk")
@@ -71,15 +75,39 @@ def search_orders(
     Lines of unknown members show the sentinel's labels, so searching for "unknown" finds them.
     """
     _check_limit(limit, MAX_LINE_RESULTS)
-    lines = order_details(warehouse, _as_day(date_from), _as_day(date_to))
-    if text:
-        lines = lines.where(any_contains(text, "customer", "product", "sku"))
-    return lines.orderBy(F.desc_nulls_last("order_date"), "order_id").limit(limit)
+    lines = warehouse.lines(_as_day(date_from), _as_day(date_to))
+    order = [F.desc_nulls_last("order_date"), F.asc("order_id")]
+    found = (_mentioning(warehouse, lines, text) if text else lines).orderBy(*order).limit(limit)
+    return _with_names(warehouse, materialize(found)).orderBy(*order).limit(limit)
 
 
-def order_details(warehouse: Warehouse, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Order lines with the names of their customer and product."""
-    lines = warehouse.describe(warehouse.lines(start, end), ["full_name", "country"], ["name", "sku", "category"])
+def order_details(warehouse: Warehouse) -> DataFrame:
+    """Every order line with the names of its customer and product."""
+    return _with_names(warehouse, warehouse.lines())
+
+
+def _mentioning(warehouse: Warehouse, lines: DataFrame, text: str) -> DataFrame:
+    """The lines whose customer or product matches.
+
+    Only keys are joined, and only those of matching members, which are usually few enough to
+    broadcast. If the unknown member matches, it takes all keys to tell which lines belong to it.
+    """
+    tables, matched = {}, F.lit(False)
+    for key, members, searched, unknown in (
+        ("customer_key", warehouse.customers, ["full_name"], UNKNOWN_CUSTOMER),
+        ("product_key", warehouse.products, ["name", "sku"], UNKNOWN_PRODUCT),
+    ):
+        verdict = F.coalesce(any_contains(text, *searched), F.lit(False)).alias(f"{key}_matches")
+        sentinel = local_table(warehouse.spark, [unknown.values()], members.select(*unknown).schema)
+        [(unknown_matches,)] = sentinel.select(verdict).collect()
+        verdicts = members.select(key, verdict)
+        tables[key] = verdicts if unknown_matches else reusable(verdicts.where(f"{key}_matches"))
+        matched |= F.coalesce(f"{key}_matches", F.lit(unknown_matches))
+    return lookup(lines, tables, spread_by=["order_id"]).where(matched).select(*lines.columns)
+
+
+def _with_names(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    lines = warehouse.describe(lines, customer=["full_name", "country"], product=["name", "sku", "category"])
     return lines.select(
         "order_id",
         F.col("full_name").alias("customer"),
@@ -97,7 +125,7 @@ def order_details(warehouse: Warehouse, start: date | None = None, end: date | N
 def _matching(members: DataFrame, text: str | None, searched: list[str], column: str, value: str | None) -> DataFrame:
     if value:
         members = members.where(F.col(column) == value)
-    return members.where(any_contains(text, *searched)) if text else members
+    return reusable(members.where(any_contains(text, *searched))) if text else members
 
 
 def _check_limit(limit: int, maximum: int) -> None:

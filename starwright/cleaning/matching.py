@@ -89,7 +89,7 @@ def _grade(one: Column, other: Column, close_edits: int) -> Column:
 
 
 def _fit(verdicts: Sequence[Row]) -> tuple[float, list[list[float]]]:
-    """The intercept and, per detail, the weight of each grade, by Newton's method with a ridge penalty."""
+    """The intercept and, per detail, the weight of each grade, by damped Newton steps with a ridge penalty."""
     features = np.zeros((len(verdicts), 1 + len(CLOSE_EDITS) * len(GRADES)))
     features[:, 0] = 1
     for number, detail in enumerate(CLOSE_EDITS):
@@ -103,7 +103,8 @@ def _fit(verdicts: Sequence[Row]) -> tuple[float, list[list[float]]]:
         slope = features.T @ (same - pairs * chance) - RIDGE * weights
         curvature = (features.T * (pairs * chance * (1 - chance))) @ features + RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, slope)
-        weights += step
-        if np.abs(step).max() < _CONVERGED:
+        stride = np.abs(step).max()
+        weights += step / max(stride, 1)
+        if stride < _CONVERGED:
             break
     return float(weights[0]), weights[1:].reshape(len(CLOSE_EDITS), len(GRADES)).tolist()

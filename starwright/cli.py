@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +40,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return arguments.run(SparkSession.getActiveSession() or build_session(), arguments) or 0
-    except (ValueError, FileNotFoundError, NotPublishedError) as error:
+    except (ValueError, FileNotFoundError, NotPublishedError, AnalysisException) as error:
         print(f"starwright: {error}", file=sys.stderr)
         return REFUSED
 
 
 def _generate(spark: SparkSession, arguments: Arguments) -> None:
     source = generate_source(spark, arguments.source, arguments.as_of, arguments.rows, arguments.seed)
-    _print_rows(row_counts(vars(source)))
+    _print_rows(row_counts(source.tables(prefix="")))
 
 
 def _seed(spark: SparkSession, arguments: Arguments) -> None:
     locations = arguments.source, arguments.warehouse
     source, star = seed_warehouse(spark, *locations, arguments.as_of, arguments.rows, arguments.seed)
-    _print_rows(row_counts(vars(source) | star.tables()))
+    _print_rows(row_counts(source.tables(prefix="") | star.tables()))
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:

@@ -23,6 +23,12 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def narrowed(table: DataFrame, to: DataFrame, key: str) -> DataFrame:
+    """``table`` ahead of a join with ``to``. If that has few keys, only rows with one of them go on to a shuffle."""
+    keys = to.select(key)
+    return table.join(keys, key, "left_semi") if is_small(keys) else table
+
+
 def for_heavy_work(df: DataFrame) -> DataFrame:
     """Spread a small table over all cores. Spark would read it in one task, however costly each row is."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df

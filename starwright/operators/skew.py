@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.sizing import is_small
+from starwright.operators.sizing import is_small, narrowed
 
 MIN_SLICE_ROWS_SETTING = "spark.starwright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1_000
@@ -37,19 +37,22 @@ def slice_sample(df: DataFrame) -> DataFrame | None:
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to each table on the column it is listed under, however skewed that column is.
 
-    Spark broadcasts a table that passes its size check. For a larger one, the rows of each hot key
-    (null included) are salted by a hash of the ``spread_by`` columns, which should tell them apart,
-    and only that key's table rows are repeated.
+    Spark broadcasts a table that passes its size check. A larger one is filtered by the rows' keys if
+    those are few. Otherwise the rows of each hot key (null included) are salted by a hash of the
+    ``spread_by`` columns, which should tell them apart, and only that key's table rows are repeated.
     """
     large = [key for key, table in tables.items() if not is_small(table)]
     sample = slice_sample(rows.select(*large)) if large else None
+    joined = rows
     for key, table in tables.items():
-        if sample is not None and key in large:
-            salts = sample.groupBy(key).agg(F.ceil(F.count("*") / SAMPLED_PER_SLICE))
-            rows = salted_join(rows, table, salts, spread_by)
+        if key not in large:
+            joined = joined.join(table, key, "left")
+        elif sample is None:
+            joined = joined.join(narrowed(table, rows, key), key, "left")
         else:
-            rows = rows.join(table, key, "left")
-    return rows
+            salts = sample.groupBy(key).agg(F.ceil(F.count("*") / SAMPLED_PER_SLICE))
+            joined = salted_join(joined, table, salts, spread_by)
+    return joined
 
 
 def salted_join(rows: DataFrame, table: DataFrame, salts: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -16,9 +16,7 @@ from starwright.operators.keys import find_duplicates, find_orphans
 from starwright.operators.reshape import labelled_union, union_all
 from starwright.plans.settings import AS_OF
 from starwright.sources.scratch import scratch_location
-from starwright.sources.tables import Tables, discover_tables, read_source, read_table
-
-SHOP_TABLES = ("src_customers", "src_products", "src_orders")
+from starwright.sources.tables import SOURCE_PREFIX, Tables, discover_tables, read_source, read_table
 
 # A wholesaler's database, which the audit knows nothing about beyond these settings.
 WHOLESALE_TABLES = ("customer", "orders", "lineitem", "part", "events")
@@ -159,7 +157,7 @@ def suggest_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shop(spark: SparkSession, folder: str) -> Tables:
-    return discover_tables(spark, folder, SHOP_TABLES)
+    return discover_tables(spark, folder, [f"{SOURCE_PREFIX}*"])
 
 
 def _per_amounts(

@@ -56,6 +56,29 @@ SELECT order_sk, id AS order_id, coalesce(customer_sk, 0) AS customer_sk, coales
 FROM merged JOIN keys USING (id) LEFT JOIN customers USING (customer_id) LEFT JOIN products USING (product_id)
 """
 
+UPDATED_SUMMARY = f"""
+WITH customers AS ({MERGED_CUSTOMERS}), products AS ({MERGED_PRODUCTS}), lines AS {_CURRENT_ORDERS},
+span AS (
+    SELECT make_date(least(2020, year(min(ordered_at))), 1, 1) AS first_day,
+           make_date(greatest(2031, year(max(ordered_at))), 12, 31) AS last_day
+    FROM (SELECT ordered_at FROM src_orders UNION ALL SELECT ordered_at FROM lines)
+)
+SELECT 'dim_date' AS table_name, last_day - first_day + 2 AS row_count, -1::BIGINT AS min_key,
+       strftime(last_day, '%Y%m%d')::BIGINT AS max_key,
+       (SELECT count(*) FROM lines WHERE ordered_at IS NULL) AS sentinel_facts, NULL::DECIMAL(38, 2) AS total_amount
+FROM span
+UNION ALL
+SELECT 'dim_customer', count(*), 0, max(customer_sk),
+       (SELECT count(*) FROM lines ANTI JOIN customers USING (customer_id)), NULL
+FROM customers
+UNION ALL
+SELECT 'dim_product', count(*), 0, max(product_sk),
+       (SELECT count(*) FROM lines ANTI JOIN products USING (product_id)), NULL
+FROM products
+UNION ALL
+SELECT 'fact_orders', count(*), min(order_sk), max(order_sk), NULL, sum(line_total) FROM ({MERGED_FACTS})
+"""
+
 _ARRIVALS = """(
     SELECT id AS customer_id, min(changed_at) AS arrived_at,
            (SELECT count(*) FROM src_customers) + row_number() OVER (ORDER BY id) AS customer_sk

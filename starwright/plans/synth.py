@@ -32,7 +32,7 @@ def generate_dirty_source(spark: SparkSession, folder: str) -> DataFrame:
     """Store a whole test database with as many customers as the extract, and count its rows and nulls."""
     rows = read_table(spark, folder, "src_customers").count()
     source = generate.generate_source(spark, scratch_location(spark), AS_OF, rows, SEED)
-    return completeness(vars(source)).drop("null_pct")
+    return completeness(source.tables(prefix="")).drop("null_pct")
 
 
 def seed_and_build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def seed_and_build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "src_customers").count()
     source, star = generate.seed_warehouse(spark, scratch_location(spark), scratch_location(spark), AS_OF, rows, SEED)
     dangling = F.when(F.col("table_name") == "fact_orders", dangling_facts(star).agg(F.count("*")).scalar())
-    return row_counts(vars(source) | star.tables()).withColumn("dangling_keys", dangling)
+    return row_counts(source.tables(prefix="") | star.tables()).withColumn("dangling_keys", dangling)
 
 
 def inject_nulls(spark: SparkSession, folder: str) -> DataFrame:

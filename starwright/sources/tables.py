@@ -1,7 +1,8 @@
 """The shop's source tables, read with their declared schemas, and discovery of other databases."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from fnmatch import fnmatchcase
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ Tables = Mapping[str, DataFrame]
 
 _SUFFIX = ".parquet"
 
+SOURCE_PREFIX = "src_"
 SOURCE_SCHEMAS = {"customers": schemas.CUSTOMERS, "products": schemas.PRODUCTS, "orders": schemas.ORDERS}
 
 # The tables of an extract folder, each a Parquet file or folder called NAME.parquet.
@@ -32,22 +34,39 @@ EXTRACT_SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
 class Source:
-    """The shop's operational database. Each ``id`` is unique; nothing else is enforced."""
+    """The shop's operational database. Each ``id`` is unique; nothing else is enforced.
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
+    A table is opened when it is first used, since even listing the files of a large one takes time.
+    """
+
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        self.spark = spark
+        self._table = cache(open_table)
+
+    @classmethod
+    def of(cls, customers: DataFrame, products: DataFrame, orders: DataFrame) -> "Source":
+        """The source that consists of these tables."""
+        return cls(orders.sparkSession, {"customers": customers, "products": products, "orders": orders}.get)
 
     @property
-    def spark(self) -> SparkSession:
-        """The session that the tables belong to."""
-        return self.orders.sparkSession
+    def customers(self) -> DataFrame:
+        """One row per customer account."""
+        return self._table("customers")
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The tables under the names that audits and rules know them by."""
-        return {"src_customers": self.customers, "src_products": self.products, "src_orders": self.orders}
+    @property
+    def products(self) -> DataFrame:
+        """One row per product."""
+        return self._table("products")
+
+    @property
+    def orders(self) -> DataFrame:
+        """One row per order line."""
+        return self._table("orders")
+
+    def tables(self, prefix: str = SOURCE_PREFIX) -> dict[str, DataFrame]:
+        """All three tables, by default under the names that extracts, audits and rules know them by."""
+        return {prefix + name: self._table(name) for name in SOURCE_SCHEMAS}
 
 
 def conform(df: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
@@ -69,18 +88,25 @@ def read_source(spark: SparkSession, location: str) -> Source:
     """The source database in an extract folder, or at a location where one was published."""
     published = open_snapshot(spark, location)
     if published.tables:
-        return Source(**{name: conform(published.read(name), schema) for name, schema in SOURCE_SCHEMAS.items()})
-    return Source(**{name: read_table(spark, location, f"src_{name}") for name in SOURCE_SCHEMAS})
+        return Source(spark, lambda name: conform(published.read(name), SOURCE_SCHEMAS[name]))
+    return Source(spark, lambda name: read_table(spark, location, SOURCE_PREFIX + name))
+
 
+def discover_tables(spark: SparkSession, location: str, patterns: Sequence[str] = ("*",)) -> dict[str, DataFrame]:
+    """The tables of any folder or published location, with their stored schemas.
 
-def discover_tables(spark: SparkSession, location: str, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
-    """The tables of any folder or published location, or just the named ones, with their stored schemas."""
+    ``patterns`` are names or shell wildcards, and each must match some table.
+    """
     published = open_snapshot(spark, location)
+    files = (name.removesuffix(_SUFFIX) for name in list_names(spark, location) if name.endswith(_SUFFIX))
+    present, names = list(published.tables or files), []
+    for pattern in patterns:
+        matches = [name for name in present if fnmatchcase(name, pattern)]
+        if not matches:
+            raise FileNotFoundError(f"No table at {location} matches {pattern}")
+        names += matches
     if published.tables:
-        return {name: published.read(name) for name in names or published.tables}
-    names = names or [name.removesuffix(_SUFFIX) for name in list_names(spark, location) if name.endswith(_SUFFIX)]
-    if not names:
-        raise FileNotFoundError(f"No tables at {location}")
+        return {name: published.read(name) for name in names}
     return {name: spark.read.parquet(table_path(location, name)) for name in names}
 
 

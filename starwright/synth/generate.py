@@ -60,7 +60,7 @@ def generate_customers(spark: SparkSession, rows: int, seed: int, as_of: date) -
     youngest, oldest = (_years_before(as_of, age) for age in AGES)
     malformed = defects.malformed_emails(defects.MALFORMED_EMAIL_RATE)
     with_email = _with_key_column(_ids(spark, rows), draw, "email", email, defects.DUPLICATE_EMAIL_RATE, malformed)
-    return with_email.select(
+    customers = with_email.select(
         "id",
         _dirty(draw, "first_name", first_name),
         _dirty(draw, "last_name", last_name),
@@ -70,6 +70,7 @@ def generate_customers(spark: SparkSession, rows: int, seed: int, as_of: date) -
         _dirty(draw, "signup_date", draw["signup_date"].day(FIRST_SIGNUP, as_of), defects.FAR_FUTURE),
         _dirty(draw, "country", draw["country"].choice(vocabulary.COUNTRIES)),
     )
+    return conform(customers, schemas.CUSTOMERS)
 
 
 def generate_products(spark: SparkSession, rows: int, seed: int, as_of: date) -> DataFrame:

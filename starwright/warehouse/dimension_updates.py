@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.changes import ENTRY_COLUMNS, last_entry
 from starwright.operators.numbering import last_number
+from starwright.operators.sizing import narrowed
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Publication
 from starwright.warehouse.dimensions import customer_members, product_members, with_surrogate_key
@@ -69,6 +70,7 @@ def _changes(dimension: Dimension, feed: DataFrame) -> DataFrame:
 
 
 def _new_members(dimension: Dimension, changes: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
-    new = changes.dropna(subset="arrived_at").join(stored, dimension.natural_key, "left_anti")
+    key = dimension.natural_key
+    new = changes.dropna(subset="arrived_at").join(narrowed(stored, changes, key), key, "left_anti")
     first_key = last_number(stored, dimension.surrogate_key) + 1
-    return with_surrogate_key(scratch.materialize(new), dimension.natural_key, dimension.surrogate_key, first_key)
+    return with_surrogate_key(scratch.materialize(new), key, dimension.surrogate_key, first_key)

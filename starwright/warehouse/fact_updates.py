@@ -1,17 +1,21 @@
 """Changing the stored fact within a publication, rewriting as few of its files as possible."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.changes import last_entries, without_deletions
-from starwright.operators.numbering import last_number, number_rows
+from starwright.operators.numbering import last_number
 from starwright.operators.sizing import is_small
 from starwright.operators.skew import lookup
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Publication, Snapshot
+from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT
 from starwright.warehouse.dimensions import widened_calendar
-from starwright.warehouse.facts import order_facts, resolve_lines
-from starwright.warehouse.star import AWAITS_CUSTOMER, FACT_LAYOUT, FACT_ORDER, arrange_facts, distribute_facts
+from starwright.warehouse.facts import number_lines, order_facts, resolve_lines
+from starwright.warehouse.star import AWAITS_MEMBER, FACT_LAYOUT, FACT_ORDER, arrange_facts, distribute_facts
 
 FACT = "fact_orders"
 LAST_ORDER_KEY = "last_order_sk"
@@ -37,7 +41,7 @@ def merge_facts(publication: Publication, feed: DataFrame) -> None:
     with Scratch(feed.sparkSession) as scratch:
         decided = scratch.materialize(last_entries(feed).join(touched, "id", "left"))
         surviving = without_deletions(decided)
-        added = number_rows(surviving.where(~is_stored), "id", "order_sk", last_key + 1)
+        added = number_lines(surviving.where(~is_stored), last_key + 1)
         lines = surviving.where(is_stored).unionByName(added)
         written = scratch.materialize(resolve_lines(lines, stored.read("dim_customer"), stored.read("dim_product")))
 
@@ -47,17 +51,22 @@ def merge_facts(publication: Publication, feed: DataFrame) -> None:
 
 
 def rekey_facts(publication: Publication) -> None:
-    """Move the lines whose customer is in the dimension by now off the Unknown member."""
+    """Move the lines whose customer or product is in its dimension by now off the Unknown member."""
     stored = publication.current
-    keys = stored.read("dim_customer").selectExpr("customer_id AS unmatched_customer_id", "customer_sk AS found_sk")
+    keys, updates = {}, {}
+    for dimension in (CUSTOMER, PRODUCT):
+        sought, key = f"unmatched_{dimension.natural_key}", dimension.surrogate_key
+        keys[sought] = stored.read(dimension.table).select(dimension.natural_key, key).toDF(sought, f"found_{key}")
+        updates[key] = F.coalesce(f"found_{key}", key)
+    moves = reduce(or_, (update != F.col(key) for key, update in updates.items()))
 
-    def with_found_key(facts: DataFrame) -> DataFrame:
-        return lookup(facts.where(AWAITS_CUSTOMER), {"unmatched_customer_id": keys}, spread_by=["order_id"])
+    def with_found_keys(facts: DataFrame) -> DataFrame:
+        return lookup(facts.where(AWAITS_MEMBER), keys, spread_by=["order_id"])
 
-    files = stored.files_holding(FACT, lambda facts: with_found_key(facts).dropna(subset="found_sk"))
+    files = stored.files_holding(FACT, lambda facts: with_found_keys(facts).where(moves))
     waiting = stored.read(FACT, files)
-    rekeyed = with_found_key(waiting).withColumn("customer_sk", F.coalesce("found_sk", "customer_sk"))
-    publication.replace_files(FACT, files, arrange_facts(rekeyed.select(*waiting.columns)), FACT_LAYOUT)
+    rekeyed = with_found_keys(waiting).withColumns(updates).select(*waiting.columns)
+    publication.replace_files(FACT, files, arrange_facts(rekeyed), FACT_LAYOUT)
 
 
 def _exchange_facts(publication: Publication, outdated: DataFrame, written: DataFrame) -> None:

@@ -12,6 +12,7 @@ from starwright import schemas
 from starwright.operators.changes import ENTRY_ORDER, first_entries, without_deletions
 from starwright.operators.numbering import last_number
 from starwright.operators.ordered import with_position
+from starwright.operators.sizing import narrowed
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import publish
 from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT, Dimension, add_new_members, upsert_members
@@ -30,7 +31,8 @@ def append_orders(feed: DataFrame, location: str) -> None:
         stored = publication.current.read("orders")
         known_as = F.coalesce("feed_id", "id") if "feed_id" in stored.columns else F.col("id")
         entries = first_entries(without_deletions(feed)).withColumnRenamed("id", "feed_id")
-        batch = scratch.materialize(entries.join(stored.select(known_as.alias("feed_id")), "feed_id", "left_anti"))
+        known = narrowed(stored.select(known_as.alias("id")), feed, "id").toDF("feed_id")
+        batch = scratch.materialize(entries.join(known, "feed_id", "left_anti"))
         serial_id = F.col("position") + last_number(stored, "id")
         numbered = with_position(batch, [], ENTRY_ORDER, "position").withColumn("id", serial_id)
         publication.append_rows("orders", numbered.select(*schemas.ORDERS.names, "feed_id"))

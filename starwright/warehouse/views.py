@@ -8,6 +8,7 @@ without first numbering and storing every row.
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,10 @@ class Warehouse(ABC):
     ``product_key``. A line whose key matches no member belongs to the unknown one.
     """
 
+    spark: SparkSession
     customers: DataFrame
     products: DataFrame
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the tables belong to."""
-        return self.customers.sparkSession
-
     @abstractmethod
     def calendar(self) -> DataFrame:
         """The days of the calendar dimension."""
@@ -83,21 +80,28 @@ class SourceWarehouse(Warehouse):
     """What a standard load of the source would hold, without loading it."""
 
     def __init__(self, source: Source):
-        self._orders = source.orders
-        self.customers = customer_members(source.customers).withColumn("customer_key", F.col("customer_id"))
-        self.products = product_members(source.products).withColumn("product_key", F.col("product_id"))
+        self._source = source
+        self.spark = source.spark
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "SourceWarehouse":
         """The view of the source database stored at a location."""
         return cls(read_source(spark, location))
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        return customer_members(self._source.customers).withColumn("customer_key", F.col("customer_id"))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return product_members(self._source.products).withColumn("product_key", F.col("product_id"))
+
     def calendar(self) -> DataFrame:
-        return covering_calendar(self._orders).where(F.col("date_sk") != NO_DATE_KEY)
+        return covering_calendar(self._source.orders).where(F.col("date_sk") != NO_DATE_KEY)
 
     def lines(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """As for any warehouse, and with the source's own columns too."""
-        lines = self._orders.withColumns(
+        lines = self._source.orders.withColumns(
             {
                 "order_id": F.col("id"),
                 "customer_key": F.col("customer_id"),
@@ -119,6 +123,7 @@ class StoredWarehouse(Warehouse):
 
     def __init__(self, star: Star):
         self._star = star
+        self.spark = star.fact_orders.sparkSession
         self.customers = _members(star.dim_customer, "customer_sk", "customer_key")
         self.products = _members(star.dim_product, "product_sk", "product_key")
 

@@ -1,12 +1,15 @@
 """The Spark session, and the extracts that the jobs are tried on."""
 
 import os
+import shutil
 
 import pytest
 
 from starwright.session import build_session
+from starwright.warehouse.load import load_star
 from tests.extracts import write_empty_extract, write_odd_extract
-from tests.support import AS_IF_LARGE, settings
+from tests.small_shop import small_source
+from tests.support import AS_IF_LARGE, EXTRACT_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
@@ -47,11 +50,10 @@ def extracts(shop, tmp_path_factory):
     return {"shop": shop, **folders}
 
 
-@pytest.fixture(params=["shop", "odd", "odd_as_if_large", "empty"])
+@pytest.fixture(params=EXTRACT_SETTINGS)
 def extract(request, spark, extracts):
-    """Each extract in turn. One runs in a zone with daylight saving, one on the code paths for large tables."""
-    special = {"odd": {"spark.sql.session.timeZone": "America/New_York"}, "odd_as_if_large": AS_IF_LARGE}
-    with settings(spark, special.get(request.param, {})):
+    """Each extract in turn, under its settings."""
+    with settings(spark, EXTRACT_SETTINGS[request.param]):
         yield extracts[request.param]
 
 
@@ -65,3 +67,17 @@ def as_if_large(spark):
 def location(tmp_path):
     """A place to publish to."""
     return str(tmp_path / "published")
+
+
+@pytest.fixture(scope="session")
+def small_warehouse(spark, tmp_path_factory):
+    """Where the small shop's warehouse lies. Tests must not change it."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    load_star(small_source(spark), folder)
+    return folder
+
+
+@pytest.fixture
+def loaded(small_warehouse, location):
+    """A copy of the small shop's warehouse for a test to change."""
+    return shutil.copytree(small_warehouse, location)

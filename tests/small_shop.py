@@ -38,7 +38,7 @@ ORDERS = [
 
 def small_source(spark, customers=CUSTOMERS, products=PRODUCTS, orders=ORDERS):
     """The small shop, with any of its tables replaced."""
-    return Source(
+    return Source.of(
         local_table(spark, customers, schemas.CUSTOMERS),
         local_table(spark, products, schemas.PRODUCTS),
         local_table(spark, orders, schemas.ORDERS),

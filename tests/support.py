@@ -13,6 +13,14 @@ from starwright.operators.skew import MIN_SLICE_ROWS_SETTING
 # Makes every table count as large, so that the salting and slicing meant for clusters is what runs.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "20"}
 
+# The extracts that jobs are tried on, each with the session settings that it runs under.
+EXTRACT_SETTINGS = {
+    "shop": {},
+    "odd": {"spark.sql.session.timeZone": "America/New_York"},
+    "odd_as_if_large": AS_IF_LARGE,
+    "empty": {},
+}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -11,17 +11,14 @@ from starwright.plans.analytics_sql import EXACT_ACTIVE_CUSTOMERS
 from starwright.quality import checks, defects
 from starwright.quality.drift import price_drift
 from starwright.warehouse.dimensions import fixed_calendar
-from starwright.warehouse.load import load_star
 from starwright.warehouse.views import SourceWarehouse, StoredWarehouse
 from tests.small_shop import AS_OF, line, small_source
 from tests.support import column_of, duck, rows_of
 
 
 @pytest.fixture(scope="module")
-def stored(spark, tmp_path_factory):
-    location = str(tmp_path_factory.mktemp("warehouse"))
-    load_star(small_source(spark), location)
-    return StoredWarehouse.at(spark, location)
+def stored(spark, small_warehouse):
+    return StoredWarehouse.at(spark, small_warehouse)
 
 
 @pytest.fixture(scope="module", params=["source", "stored"])

@@ -46,5 +46,6 @@ def test_loading_and_merging_an_extract(run, data_dir, tmp_path):
     assert json.loads(merged[-1])["row_count"] > json.loads(loaded[-1])["row_count"]
 
 
-def test_a_missing_warehouse_is_refused_without_a_traceback(run, tmp_path):
+def test_missing_input_is_refused_without_a_traceback(run, tmp_path):
     assert run("orders", tmp_path, exit_code=REFUSED) == []
+    assert run("load", tmp_path, tmp_path / "warehouse", exit_code=REFUSED) == []

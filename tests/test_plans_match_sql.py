@@ -1,5 +1,7 @@
 """Every job that SQL can state returns the same columns, types and rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starwright.plans import (
@@ -18,7 +20,8 @@ from starwright.plans import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_matches_sql
+from starwright.sources.scratch import materialize
+from tests.support import EXTRACT_SETTINGS, assert_matches_sql, settings
 
 JOBS_AND_SQL = {
     warehouse.build_dim_date: warehouse_sql.DIM_DATE,
@@ -80,6 +83,7 @@ JOBS_AND_SQL = {
     changes.upsert_dim_product: changes_sql.MERGED_PRODUCTS,
     changes.merge_fact_orders: changes_sql.MERGED_FACTS,
     changes.rekey_late_customers: changes_sql.REKEYED_FACTS,
+    changes.apply_change_feeds: changes_sql.UPDATED_SUMMARY,
     changes.dim_product_history: changes_sql.PRODUCT_HISTORY,
     changes.price_mismatch_at_order_time: changes_sql.MISMATCHES_AT_ORDER_TIME,
     changes.stream_monthly_revenue: changes_sql.CURRENT_MONTHLY_REVENUE,
@@ -92,6 +96,22 @@ JOBS_AND_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, extracts):
+    """The stored result of each selected job on each extract. Small jobs mostly wait, so several run at once."""
+
+    def run(job, name):
+        session = spark.newSession()
+        with settings(session, EXTRACT_SETTINGS[name]):
+            return materialize(job(session, extracts[name]))
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXTRACT_SETTINGS)
 @pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, extract, job):
-    assert_matches_sql(job(spark, extract), JOBS_AND_SQL[job], extract)
+def test_job_matches_sql(results, extracts, job, name):
+    assert_matches_sql(results[job, name].result(), JOBS_AND_SQL[job], extracts[name])

@@ -13,7 +13,6 @@ from starwright.sources import store
 from starwright.sources.store import open_snapshot
 from starwright.streaming import monitors, orders
 from starwright.streaming.feeds import publish_batches, read_feed, replay_table
-from starwright.warehouse.load import load_star
 from starwright.warehouse.star import read_star
 from tests.small_shop import customer, feed, line, small_source
 from tests.support import assert_matches_sql, rows_of
@@ -92,14 +91,13 @@ def test_a_stream_with_an_interval_keeps_taking_deliveries(spark, order_inbox, l
         query.stop()
 
 
-def test_the_fact_load_continues_a_loaded_warehouse(spark, tmp_path, location, run_with_a_stop):
-    load_star(small_source(spark), location)
+def test_the_fact_load_continues_a_loaded_warehouse(spark, tmp_path, loaded, run_with_a_stop):
     inbox = Inbox(spark, tmp_path / "lines", schemas.ORDERS)
     inbox.deliver_rows(small_source(spark, orders=[line(300), line(200, customer_id=None)]).orders)
     inbox.deliver_rows(small_source(spark, orders=[line(150, ordered_at=datetime(2019, 1, 1))]).orders)
-    run_with_a_stop(lambda: orders.load_facts(inbox.stream(), location))
+    run_with_a_stop(lambda: orders.load_facts(inbox.stream(), loaded))
 
-    star = read_star(spark, location)
+    star = read_star(spark, loaded)
     added = rows_of(star.fact_orders.where("order_id > 109"), "order_sk", "order_id", "customer_sk")
     assert added == [(10, 200, 0), (11, 300, 1), (12, 150, 1)]
     assert star.dim_date.count() == 4384 + 365

@@ -111,7 +111,7 @@ def test_generated_orders(spark):
 
 def test_the_same_seed_gives_the_same_database_however_it_is_split(spark, location, monkeypatch):
     def generated(seed):
-        return [rows_of(table) for table in vars(generate.generate_source(spark, location, AS_OF, 90, seed)).values()]
+        return list(map(rows_of, generate.generate_source(spark, location, AS_OF, 90, seed).tables().values()))
 
     first = generated(1)
     monkeypatch.setattr(generate, "ROWS_PER_TASK", 20)
@@ -122,7 +122,7 @@ def test_the_same_seed_gives_the_same_database_however_it_is_split(spark, locati
 
 def test_the_default_seeding_has_the_documented_sizes(spark, tmp_path):
     source, star = generate.seed_warehouse(spark, f"{tmp_path}/source", f"{tmp_path}/star", AS_OF)
-    sizes = dict(row_counts(vars(source) | star.tables()).collect())
+    sizes = dict(row_counts(source.tables(prefix="") | star.tables()).collect())
     assert list(sizes.values()) == [200, 66, 600, 4384, 201, 67, 600]
 
 
@@ -147,7 +147,7 @@ def test_seeding_follows_the_size_of_the_extract(spark, extract):
 
 
 def test_generators_follow_the_size_and_schema_of_the_extract(spark, extract):
-    customers, products, orders = vars(read_source(spark, extract)).values()
+    customers, products, orders = read_source(spark, extract).tables().values()
     for made, like in ((synth.generate_customers, customers), (synth.generate_products, products)):
         assert (made(spark, extract).dtypes, len(made(spark, extract).collect())) == (like.dtypes, like.count())
     lines = synth.generate_orders(spark, extract)

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.operators.reshape import row_counts
-from starwright.plans.changes import apply_change_feeds
-from starwright.plans.changes_sql import MERGED_CUSTOMERS, MERGED_FACTS, MERGED_PRODUCTS
 from starwright.sources.database import embedded_database, key_ranges
 from starwright.sources.store import open_snapshot, publish
 from starwright.warehouse import load, merges
@@ -23,7 +21,7 @@ from starwright.warehouse.load import LoadRules, load_star, refresh_from_databas
 from starwright.warehouse.star import read_star, write_star
 from starwright.warehouse.views import StoredWarehouse
 from tests.small_shop import ORDERS, customer, feed, line, small_source
-from tests.support import duck, plan_of, rows_of, settings
+from tests.support import plan_of, rows_of, settings
 
 
 def contents(spark, location):
@@ -31,12 +29,6 @@ def contents(spark, location):
     return {name: rows_of(snapshot.read(name)) for name in snapshot.tables}
 
 
-@pytest.fixture
-def loaded(spark, location):
-    load_star(small_source(spark), location)
-    return location
-
-
 def test_the_load_keeps_every_row_and_adds_sentinels(spark, loaded):
     star = read_star(spark, loaded)
     sizes = {"dim_date": 4384, "dim_customer": 6, "dim_product": 6, "fact_orders": 9}
@@ -81,9 +73,9 @@ def test_key_constraints_count_offending_rows(spark, loaded):
         "customer_sk": F.expr("CASE customer_sk WHEN 1 THEN 77 WHEN 2 THEN NULL ELSE customer_sk END"),
     }
     damaged = replace(star, fact_orders=star.fact_orders.withColumns(damage))
-    broken = count_violations(damaged.tables(), KEY_CONSTRAINTS).where("violations > 0")
+    broken = [row[1:] for row in count_violations(damaged.tables(), KEY_CONSTRAINTS) if row.violations]
     expected = [("customer_sk", "foreign_key", 4), ("customer_sk", "not_null", 1), ("order_sk", "primary_key", 3)]
-    assert rows_of(broken, "column_name", "rule", "violations") == expected
+    assert sorted(broken) == expected
     assert (dangling_facts(star).count(), dangling_facts(damaged).count()) == (0, 5)
 
 
@@ -105,7 +97,7 @@ def test_the_calendar_mixes_iso_weeks_with_calendar_years(spark):
 
 
 def test_the_database_loader_has_its_own_name_rules(spark, location):
-    with embedded_database(spark, vars(small_source(spark))) as database:
+    with embedded_database(spark, small_source(spark).tables(prefix="")) as database:
         star = refresh_from_database(spark, database, location)
     names = rows_of(star.dim_customer.where("customer_sk IN (0, 3)"), "first_name", "last_name", "full_name")
     assert names == [(None, None, ""), ("Unknown", "Unknown", "Unknown")]
@@ -148,9 +140,9 @@ def test_merges_rewrite_only_the_files_that_they_change(spark, loaded):
         return {tuple(file.split("/")[-3:-1]) for file in before - after}
 
     late_customer = feed(spark, schemas.CUSTOMER_FEED, (1, customer(99999)))
-    assert replaced_by(merges.rekey_late_customers, late_customer) == {("order_year=2025", "awaits_customer=true")}
+    assert replaced_by(merges.rekey_late_customers, late_customer) == {("order_year=2025", "awaits_member=true")}
     correction = feed(spark, schemas.ORDER_FEED, (1, line(103)))
-    assert replaced_by(merges.merge_orders, correction) == {("order_year=2024", "awaits_customer=false")}
+    assert replaced_by(merges.merge_orders, correction) == {("order_year=2024", "awaits_member=false")}
 
 
 def test_the_key_of_a_deleted_line_is_not_given_again(spark, loaded):
@@ -162,25 +154,17 @@ def test_the_key_of_a_deleted_line_is_not_given_again(spark, loaded):
 def test_applying_all_feeds_keeps_the_star_sound(spark, loaded):
     merges.apply_feeds(
         feed(spark, schemas.CUSTOMER_FEED, (1, customer(99999)), (2, customer(60))),
-        feed(spark, schemas.PRODUCT_FEED, (1, (6, "SKU-0006", "Lamp", None, None, None, None))),
-        feed(spark, schemas.ORDER_FEED, (1, line(110, customer_id=60, product_id=6, ordered_at=datetime(2033, 5, 5)))),
+        feed(spark, schemas.PRODUCT_FEED, (1, (777, "SKU-0777", "Lamp", None, None, None, None))),
+        feed(spark, schemas.ORDER_FEED, (1, line(110, 60, product_id=777, ordered_at=datetime(2033, 5, 5)))),
         loaded,
     )
     star = read_star(spark, loaded)
-    changed = star.fact_orders.where("order_id IN (104, 110)")
-    assert rows_of(changed, "order_id", "customer_sk", "product_sk") == [(104, 7, 1), (110, 6, 6)]
-    assert count_violations(star.tables(), KEY_CONSTRAINTS).where("violations > 0").isEmpty()
+    changed = star.fact_orders.where("order_id IN (104, 108, 110)")
+    assert rows_of(changed, "order_id", "customer_sk", "product_sk") == [(104, 7, 1), (108, 1, 6), (110, 6, 6)]
+    assert not any(row.violations for row in count_violations(star.tables(), KEY_CONSTRAINTS))
     assert open_snapshot(spark, loaded).version == 2
 
 
-def test_applying_all_feeds_agrees_with_the_single_merges(spark, shop):
-    summary = {row.table_name: row for row in apply_change_feeds(spark, shop).collect()}
-    for table, sql in {"dim_customer": MERGED_CUSTOMERS, "dim_product": MERGED_PRODUCTS}.items():
-        assert summary[table].row_count == len(duck(shop).sql(sql).fetchall())
-    totals = duck(shop).sql(f"SELECT count(*), sum(line_total) FROM ({MERGED_FACTS})").fetchall()
-    assert [(summary["fact_orders"].row_count, summary["fact_orders"].total_amount)] == totals
-
-
 def test_appending_tells_feed_ids_from_serial_ids(spark, location):
     with publish(spark, location) as publication:
         publication.replace_table("orders", small_source(spark).orders)
