@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from starwright.analytics.totals import with_spend
 from starwright.functions.flags import ERROR, WARNING, Flag, flag_counts, flag_names
 from starwright.functions.text import empty_as_null, strip
+from starwright.operators.sizing import reusable
+from starwright.operators.skew import lookup
 from starwright.warehouse.views import Warehouse
 
 HIGH_SPEND = 10_000
@@ -33,16 +35,19 @@ def flag_order_lines(warehouse: Warehouse, flag_unmatched: bool = False) -> Data
     UNKNOWN cust marks a customer without a name. Lines that match no customer are shown under the
     name Unknown, so they raise it only with ``flag_unmatched``.
     """
-    nameless = _is_missing(strip(F.col("full_name")))
+    verdicts = warehouse.customers.select("customer_key", _is_missing(strip(F.col("full_name"))).alias("nameless"))
+    if not flag_unmatched:
+        # Only the nameless few matter then, and they can be broadcast long after the dimension cannot.
+        verdicts = reusable(verdicts.where("nameless"))
     flags = [
         Flag("NEG qty", ERROR, F.col("quantity") < 0),
         Flag("ZERO qty", WARNING, F.col("quantity") == 0),
         Flag("NEG price", ERROR, F.col("unit_price") < 0),
-        Flag("UNKNOWN cust", ERROR, nameless | ~F.col("known_customer") if flag_unmatched else nameless),
+        Flag("UNKNOWN cust", ERROR, F.coalesce("nameless", F.lit(flag_unmatched))),
         Flag("NO DATE", WARNING, F.col("order_date").isNull()),
     ]
     labels = {"flags": flag_names(flags), **flag_counts(flags)}
-    lines = warehouse.describe(warehouse.lines(), customer=["full_name"]).withColumns(labels)
+    lines = lookup(warehouse.lines(), {"customer_key": verdicts}, spread_by=["order_id"]).withColumns(labels)
     return lines.select("order_id", *labels, "line_total", value_band(F.col("line_total")).alias("band"))
 
 

@@ -1,5 +1,6 @@
 """Revenue reports beyond the dashboard: reconciliation, subtotals, growth, daily sales and reach."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,31 +50,39 @@ def reconcile_panels(warehouse: Warehouse, as_of: date, start: date = CHART_STAR
 def revenue_cube(warehouse: Warehouse) -> DataFrame:
     """Lines, revenue and exact distinct customers by year, country and category, with every subtotal.
 
-    ``rolled_up`` adds 4, 2 and 1 for a total over years, countries and categories. A customer has
-    one country, so only years and categories need counting per customer; countries then just add up.
+    ``rolled_up`` adds 4, 2 and 1 for a total over years, countries and categories. Marking one row of
+    each customer per year, per category and overall turns the distinct counts into plain sums, so
+    only the finest cells, not the lines, are repeated for the eight subtotals.
     """
     lines = warehouse.describe(positive_lines(warehouse), product=["category"])
     labels = F.year("order_date").cast("short").alias("year"), category_label(F.col("category")).alias("category")
+    per_customer = sales_by(lines, "customer_key", *labels).repartition("customer_key")
+    countries = warehouse.customers.select("customer_key", "customer_id", "country")
+    located = per_customer.join(countries, "customer_key", "left")
+
+    def once_per(*columns: str, order: Sequence[str]) -> Column:
+        is_first = F.row_number().over(Window.partitionBy("customer_key", *columns).orderBy(*order)) == 1
+        return F.when(is_first, F.col("customer_id"))
+
+    marks = {
+        "in_cell": F.col("customer_id"),
+        "in_year": once_per("year", order=["category"]),
+        "overall": once_per(order=["year", "category"]),
+        "in_category": once_per("category", order=["year"]),
+    }
+    axes = ("year", "country", "category")
     totals = F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
-    subsets = [["customer_key", *subset] for subset in (["year", "category"], ["year"], ["category"], [])]
-    per_customer = (
-        sales_by(lines, "customer_key", *labels)
-        .groupingSets(subsets, *subsets[0])
-        .agg((4 * F.grouping("year") + F.grouping("category")).alias("subset"), *totals)
-    )
-    countries = warehouse.customers.select("customer_key", "country", F.lit(True).alias("is_known"))
-    cell = ["subset", "year", "category"]
-    per_country = (
-        per_customer.join(countries, "customer_key", "left")
-        .groupBy(*cell, "country")
-        .agg(*totals, F.count("is_known").alias("customers"))
-    )
-    return (
-        per_country.groupingSets([[*cell, "country"], cell], *cell, "country")
-        .agg(F.grouping("country").alias("all_countries"), *totals, F.sum("customers").alias("customers"))
-        .withColumn("rolled_up", (F.col("subset") + 2 * F.col("all_countries")).cast("int"))
-        .select("rolled_up", "year", "country", "category", "lines", "revenue", "customers")
+    cells = located.withColumns(marks).groupBy(*axes).agg(*totals, *(F.count(mark).alias(mark) for mark in marks))
+
+    all_years, all_categories = F.grouping("year") == 1, F.grouping("category") == 1
+    customers = (
+        F.when(all_years & all_categories, F.sum("overall"))
+        .when(all_years, F.sum("in_category"))
+        .when(all_categories, F.sum("in_year"))
+        .otherwise(F.sum("in_cell"))
     )
+    cube = cells.cube(*axes).agg(F.grouping_id().cast("int").alias("rolled_up"), *totals, customers.alias("customers"))
+    return cube.select("rolled_up", *axes, "lines", "revenue", "customers")
 
 
 def category_growth(warehouse: Warehouse, as_of: date, start: date = CHART_START) -> DataFrame:

@@ -71,6 +71,7 @@ def column_values(tables: Tables) -> DataFrame:
                 F.max("occurrences").alias("top_count"),
             )
         )
+        # One row per column, and none for a column without values.
         positions = df.sparkSession.range(len(df.columns), numPartitions=1).toDF("position")
         return positions.join(F.broadcast(found), "position", "left").select(
             cells.column_name().alias("column_name"),
@@ -93,6 +94,7 @@ def text_shapes(tables: Tables) -> DataFrame:
         .groupBy(*column, shape(F.col("value")).alias("shape"))
         .agg(F.count("*").alias("occurrences"), F.min("value").alias("example"))
     )
+    # One row per column.
     sizes = texts.groupBy(*column).agg(F.count("value").alias("non_null"))
     share = (F.col("occurrences") / F.col("non_null")).alias("share")
     return shapes.join(F.broadcast(sizes), column).select(*column, "shape", "occurrences", share, "example")

@@ -48,20 +48,23 @@ def near_duplicate_customers(customers: DataFrame, as_of: date, max_edits: int =
     name = F.lower(full_name(F.col("first_name"), F.col("last_name")))
     plausible = customers.where(F.col("birthdate").between(EARLIEST_PLAUSIBLE_DAY, as_of))
     accounts = reusable(plausible.select("id", F.col("birthdate").alias("block"), name.alias("text")).dropna())
-    names = materialize(accounts.groupBy("block", "text").count())
+    names = materialize(accounts.groupBy("block", "text").agg(F.count("*").alias("holders")))
+    namesakes = names.where("holders > 1").selectExpr("block", "text", "text AS other_text", "0 AS distance")
+    matches = similar_texts(names.drop("holders"), max_edits).unionByName(namesakes)
+    return _account_pairs(accounts, names, materialize(matches))
 
-    namesakes = names.where(F.col("count") > 1).selectExpr("block", "text", "text AS other_text", "0 AS distance")
-    matches = materialize(similar_texts(names.drop("count"), max_edits).unionByName(namesakes))
 
-    def keyed(df: DataFrame, text: str, *columns: str) -> DataFrame:
-        return df.select(F.struct("block", F.col(text).alias("text")).alias("name"), *columns)
+def _account_pairs(accounts: DataFrame, names: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each match of two names, every pair of an account with the one and an account with the other."""
+    name, other_name = (F.struct("block", F.col(text).alias("text")) for text in ("text", "other_text"))
+    holders = accounts.select(name.alias("name"), "id")
+    partners = matches.select(name.alias("name"), other_name.alias("partner"), "distance")
+    matched = lookup(holders, {"name": partners}, spread_by=["id"]).dropna(subset="distance")
+    seekers = for_heavy_work(materialize(matched.selectExpr("partner AS name", "id", "distance")))
 
-    owners = keyed(accounts, "text", "id")
-    sought = lookup(owners, {"name": keyed(matches, "text", "block", "other_text", "distance")}, spread_by=["id"])
-    seekers = materialize(keyed(sought.dropna(subset="distance"), "other_text", "id", "distance"))
     # The pairs grow with the square of a name's holders, so even a rare name can need several tasks.
-    salts = keyed(names, "text", "count").withColumn("count", F.ceil(F.col("count") / _HOLDERS_PER_TASK))
-    pairs = salted_join(for_heavy_work(seekers), owners.toDF("name", "other_id"), salts, spread_by=["id"])
+    salts = names.select(name.alias("name"), F.ceil(F.col("holders") / _HOLDERS_PER_TASK))
+    pairs = salted_join(seekers, holders.withColumnRenamed("id", "other_id"), salts, spread_by=["id"])
     return pairs.where((F.col("distance") > 0) | (F.col("id") < F.col("other_id"))).select(
         F.least("id", "other_id").alias("left_id"),
         F.greatest("id", "other_id").alias("right_id"),

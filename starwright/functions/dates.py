@@ -10,6 +10,11 @@ NO_DATE_LABEL = "No Date"
 EARLIEST_PLAUSIBLE_DAY = date(1900, 1, 1)
 
 
+def day_literal(day: date) -> Column:
+    """A day that a user gave. Unlike ``lit``, this also takes years before 1000, such as ``date.min``."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def date_key(day: Column) -> Column:
     """The day of a date or timestamp as the integer YYYYMMDD, or the No Date key for null."""
     return F.coalesce(F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day), F.lit(NO_DATE_KEY))

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.skew import lookup
 from starwright.sources.scratch import materialize
 
 # Beyond this, listing a text's deletions costs less than comparing it with all that share its segment.
@@ -32,12 +33,10 @@ def similar_texts(texts: DataFrame, max_edits: int, max_per_segment: int = MAX_T
     if crowded.isEmpty():
         return _close_pairs(probes, segments, max_edits).distinct()
 
-    def sparse(signed: DataFrame) -> DataFrame:
-        return signed.join(crowded, "signature", "left_anti")
-
-    in_crowds = probes.join(crowded, "signature", "left_semi").drop("signature").distinct()
-    shortened = _deletions(in_crowds, max_edits)
-    pairs = _close_pairs(sparse(probes), sparse(segments), max_edits)
+    probes, segments = (lookup(signed, {"signature": crowded}, spread_by=["text"]) for signed in (probes, segments))
+    is_sparse = F.col("count").isNull()
+    pairs = _close_pairs(probes.where(is_sparse), segments.where(is_sparse), max_edits)
+    shortened = _deletions(probes.where(~is_sparse).select(*texts.columns).distinct(), max_edits)
     return pairs.unionByName(_close_pairs(shortened, shortened, max_edits)).distinct()
 
 

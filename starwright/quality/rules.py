@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starwright.functions.dates import day_literal
 from starwright.functions.flags import pass_or_fail
 from starwright.functions.text import matches_whole
 from starwright.functions.values import SCALAR_TYPES, TEMPORAL_TYPES, named, usable
@@ -116,9 +117,9 @@ def _row_test(table: DataFrame, rule: Rule) -> Column | None:
         case "matches", T.StringType() if rule.pattern is not None and _is_pattern(table, rule.pattern):
             return ~matches_whole(value, rule.pattern)
         case "not_before", _ if isinstance(data_type, TEMPORAL_TYPES) and rule.day is not None:
-            return value.cast("date") < rule.day
+            return value.cast("date") < day_literal(rule.day)
         case "not_after", _ if isinstance(data_type, TEMPORAL_TYPES) and rule.day is not None:
-            return value.cast("date") > rule.day
+            return value.cast("date") > day_literal(rule.day)
     return None
 
 

@@ -72,6 +72,7 @@ def rekey_facts(publication: Publication) -> None:
 def _exchange_facts(publication: Publication, outdated: DataFrame, written: DataFrame) -> None:
     """Take the ``outdated`` rows out of the files of their days, and put the ``written`` ones in."""
     stored = publication.current
+    # The calendar bounds the number of days.
     days = F.broadcast(outdated.select("date_sk").distinct())
     files = stored.files_holding(FACT, lambda facts: facts.join(days, "date_sk", "left_semi"))
     kept = stored.read(FACT, files).join(outdated, "order_sk", "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.amounts import line_total
-from starwright.functions.dates import NO_DATE_KEY, date_key, date_of_key, year_of_key
+from starwright.functions.dates import NO_DATE_KEY, date_key, date_of_key, day_literal, year_of_key
 from starwright.operators.numbering import number_rows
 from starwright.operators.skew import lookup
 from starwright.sources.tables import Source, read_source
@@ -111,8 +111,8 @@ class SourceWarehouse(Warehouse):
             }
         )
         if start is not None:
-            lines = lines.where(F.col("order_date") >= start)
-        return lines if end is None else lines.where(F.col("order_date") <= end)
+            lines = lines.where(F.col("order_date") >= day_literal(start))
+        return lines if end is None else lines.where(F.col("order_date") <= day_literal(end))
 
     def surrogate_keys(self, members: DataFrame, key: str, surrogate_key: str) -> DataFrame:
         return number_rows(members.select(key), key, surrogate_key)
@@ -138,10 +138,10 @@ class StoredWarehouse(Warehouse):
     def lines(self, start: date | None = None, end: date | None = None) -> DataFrame:
         facts = self._star.fact_orders
         if start is not None or end is not None:
-            first = F.lit(0) if start is None else date_key(F.lit(start))
+            first = F.lit(0) if start is None else date_key(day_literal(start))
             facts = facts.where((F.col("date_sk") >= first) & (F.col(ORDER_YEAR) >= year_of_key(first)))
         if end is not None:
-            last = date_key(F.lit(end))
+            last = date_key(day_literal(end))
             facts = facts.where((F.col("date_sk") <= last) & (F.col(ORDER_YEAR) <= year_of_key(last)))
         renamed = facts.withColumnsRenamed({"customer_sk": "customer_key", "product_sk": "product_key"})
         return renamed.withColumn("order_date", date_of_key(F.col("date_sk")))

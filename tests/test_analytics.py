@@ -63,6 +63,7 @@ def test_order_search_finds_unknown_members_and_drops_undated_lines_at_any_bound
     assert column_of(search.search_orders(warehouse, "unknown"), "order_id") == [104, 108, 105]
     assert column_of(search.search_orders(warehouse, date_to="2022-01-01"), "order_id") == [101, 107]
     assert column_of(search.search_orders(warehouse, date_from=AS_OF), "order_id") == [106, 104]
+    assert search.search_orders(warehouse, date_from=date.min, date_to=date.max).count() == 8
     assert search.search_orders(warehouse, limit=0).isEmpty()
 
 
