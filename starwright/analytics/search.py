@@ -43,9 +43,9 @@ def search_customers(
     matches = _matching(warehouse.customers, text, ["full_name", "email"], "country", country)
     order = [F.desc("total_spent"), F.asc("customer_id")]
     found = with_spend(matches, narrowed(warehouse.lines(), matches, "customer_key")).orderBy(*order).limit(limit)
-    keys = warehouse.surrogate_keys(warehouse.customers, "customer_key", "customer_sk")
+    keyed = warehouse.with_surrogate_key(found, warehouse.customers, "customer_key", "customer_sk")
     shown = "customer_sk customer_id full_name email phone country signup_date orders total_spent".split()
-    return keys.join(F.broadcast(found), "customer_key").select(*shown).orderBy(*order).limit(limit)
+    return keyed.select(*shown).orderBy(*order).limit(limit)
 
 
 def search_products(
@@ -58,9 +58,9 @@ def search_products(
     counts = lines.groupBy("product_key").agg(F.count("*").alias("orders"))
     order = [F.desc("orders"), F.asc("product_id")]
     found = matches.join(counts, "product_key", "left").fillna({"orders": 0}).orderBy(*order).limit(limit)
-    keys = warehouse.surrogate_keys(warehouse.products, "product_key", "product_sk")
+    keyed = warehouse.with_surrogate_key(found, warehouse.products, "product_key", "product_sk")
     shown = "product_sk product_id sku name category list_price stock orders".split()
-    return keys.join(F.broadcast(found), "product_key").select(*shown).orderBy(*order).limit(limit)
+    return keyed.select(*shown).orderBy(*order).limit(limit)
 
 
 def search_orders(

@@ -1,6 +1,7 @@
 """The jobs that a scheduler or a person runs from the command line."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -17,11 +18,13 @@ from starwright.audit.run import MARKDOWN_REPORT, publish_audit
 from starwright.audit.spec import infer_spec, shop_spec
 from starwright.functions.flags import ERROR
 from starwright.operators.reshape import row_counts
+from starwright.plans.listing import all_jobs
 from starwright.quality.checks import publish_quality_report
 from starwright.session import build_session
-from starwright.sources.database import Database
+from starwright.sources.database import Database, fetch_source
 from starwright.sources.files import read_text
-from starwright.sources.store import JSON_RECORDS, NotPublishedError, Snapshot, open_snapshot
+from starwright.sources.scratch import Scratch
+from starwright.sources.store import JSON_RECORDS, NotPublishedError, Snapshot, open_snapshot, publish
 from starwright.sources.tables import catalog_tables, discover_tables, read_source, read_table
 from starwright.synth.generate import DEFAULT_CUSTOMERS, DEFAULT_SEED, generate_source, seed_warehouse
 from starwright.warehouse import merges
@@ -32,12 +35,16 @@ from starwright.warehouse.views import StoredWarehouse
 FAILED_CHECKS = 1
 REFUSED = 2
 
+JDBC = "jdbc:"
+
 Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("starwright").setLevel(logging.INFO)
     try:
         return arguments.run(SparkSession.getActiveSession() or build_session(), arguments) or 0
     except (ValueError, FileNotFoundError, NotPublishedError, AnalysisException) as error:
@@ -57,7 +64,7 @@ def _seed(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
-    if arguments.source.startswith("jdbc:"):
+    if arguments.source.startswith(JDBC):
         star = refresh_from_database(spark, Database(arguments.source), arguments.warehouse)
     else:
         star = refresh_warehouse(spark, arguments.source, arguments.warehouse)
@@ -87,11 +94,14 @@ def _check(spark: SparkSession, arguments: Arguments) -> int:
 
 
 def _audit(spark: SparkSession, arguments: Arguments) -> None:
-    if arguments.shop:
-        tables, spec = read_source(spark, arguments.database).tables(), shop_spec(arguments.as_of)
+    database = arguments.database
+    if database.startswith(JDBC):
+        tables = fetch_source(Database(database), Scratch(spark)).tables()
+    elif arguments.shop:
+        tables = read_source(spark, database).tables()
     else:
-        tables = (catalog_tables if arguments.catalog else discover_tables)(spark, arguments.database)
-        spec = infer_spec(tables, arguments.as_of, arguments.key)
+        tables = (catalog_tables if arguments.catalog else discover_tables)(spark, database)
+    spec = shop_spec(arguments.as_of) if arguments.shop else infer_spec(tables, arguments.as_of, arguments.key)
     report = publish_audit(tables, spec, arguments.output, arguments.html)
     print(read_text(spark, report.document_path(MARKDOWN_REPORT)))
     _print_paths(report)
@@ -112,6 +122,12 @@ def _orders(spark: SparkSession, arguments: Arguments) -> None:
     _print_rows(search.search_orders(warehouse, arguments.text, arguments.since, arguments.until, arguments.limit))
 
 
+def _job(spark: SparkSession, arguments: Arguments) -> None:
+    with publish(spark, arguments.output) as publication:
+        publication.replace_table(arguments.job.__name__, arguments.job(spark, arguments.extract))
+    _print_paths(publication.current)
+
+
 def _paths(spark: SparkSession, arguments: Arguments) -> None:
     snapshot = open_snapshot(spark, arguments.location)
     if arguments.unused:
@@ -171,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--html", action="store_true", help="write an HTML report as well")
     sub.add_argument("--catalog", action="store_true", help="the database is one in Spark's catalog, not a folder")
     checks = sub.add_mutually_exclusive_group()
-    checks.add_argument("--shop", action="store_true", help="use the checks written for the shop's source folder")
+    checks.add_argument("--shop", action="store_true", help="use the checks written for the shop's source tables")
     checks.add_argument("--key", type=_relationship, action="append", default=[], metavar="TABLE.COLUMN=PARENT.COLUMN")
 
     for name, run, filters, limit in (
@@ -185,6 +201,13 @@ def _parser() -> argparse.ArgumentParser:
         for option in filters:
             sub.add_argument(option)
 
+    jobs = command("job", _job, "publish the result of a ready-made job").add_subparsers(required=True, metavar="JOB")
+    for name, job in all_jobs().items():
+        sub = jobs.add_parser(name, help=(job.__doc__ or "").replace("%", "%%"))
+        sub.set_defaults(job=job)
+        sub.add_argument("extract")
+        sub.add_argument("output")
+
     sub = command("paths", _paths, "list where a location's current tables lie", "location")
     sub.add_argument("--unused", action="store_true", help="list the folders that are no longer needed instead")
     return parser

@@ -11,10 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keeps skewed shuffle blocks visible to adaptive execution beyond 2,000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Loads, streams and iterative jobs run more distinct stages than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Spark renders the plan again after every adaptive stage, and the default format is slow.
-    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site costs several JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

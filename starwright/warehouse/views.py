@@ -53,8 +53,8 @@ class Warehouse(ABC):
         """
 
     @abstractmethod
-    def surrogate_keys(self, members: DataFrame, key: str, surrogate_key: str) -> DataFrame:
-        """The key and the surrogate key of all ``customers`` or all ``products``."""
+    def with_surrogate_key(self, page: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+        """Add ``name``, the surrogate key, to a limited ``page`` of the ``customers`` or of the ``products``."""
 
     def describe(
         self, lines: DataFrame, customer: Sequence[str] | None = None, product: Sequence[str] | None = None
@@ -114,8 +114,8 @@ class SourceWarehouse(Warehouse):
             lines = lines.where(F.col("order_date") >= day_literal(start))
         return lines if end is None else lines.where(F.col("order_date") <= day_literal(end))
 
-    def surrogate_keys(self, members: DataFrame, key: str, surrogate_key: str) -> DataFrame:
-        return number_rows(members.select(key), key, surrogate_key)
+    def with_surrogate_key(self, page: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+        return number_rows(members.select(key), key, name).join(F.broadcast(page), key)
 
 
 class StoredWarehouse(Warehouse):
@@ -146,8 +146,8 @@ class StoredWarehouse(Warehouse):
         renamed = facts.withColumnsRenamed({"customer_sk": "customer_key", "product_sk": "product_key"})
         return renamed.withColumn("order_date", date_of_key(F.col("date_sk")))
 
-    def surrogate_keys(self, members: DataFrame, key: str, surrogate_key: str) -> DataFrame:
-        return members.select(key, F.col(key).alias(surrogate_key))
+    def with_surrogate_key(self, page: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+        return page.withColumn(name, F.col(key))
 
 
 def _members(dimension: DataFrame, surrogate_key: str, key: str) -> DataFrame:

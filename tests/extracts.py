@@ -13,6 +13,7 @@ from starwright.sources.tables import EXTRACT_SCHEMAS
 
 NAN, INFINITY = float("nan"), float("inf")
 
+# Made-up personal and product details, most of them broken on purpose.
 NAMES = [None, "", " ", "\t", "\xa0Vela　", "vel\n", "Ada", "ADA", "Adda", "Zoë", "Zoe", "Ян", "A", "🌿x", "N" * 60]
 EMAILS = [None, "", "a@b.c", "a@b.zz\n", " a@b.zz", "a@@b.zz", "a-at-b.zz", "a-at--at-b.zz", "a @ b.zz", "a@"]
 PHONES = [None, "", "1234567", "12345678", "1234-5678", "000000000", "９９９９９９９９９", "1" * 15, "1" * 16, "call me"]
@@ -41,6 +42,7 @@ TIMES = [
 VERDICTS = [None, True, False]
 FEED_START = datetime(2025, 7, 1)
 
+# Made-up export lines, most of them corrupted on purpose.
 CSV_LINES = [
     None,
     "",

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from starwright.cli import FAILED_CHECKS, REFUSED, main
+from starwright.sources.database import embedded_database
+from tests.small_shop import small_source
 
 TODAY = "--as-of=2025-06-30"
 
@@ -46,6 +48,21 @@ def test_loading_and_merging_an_extract(run, data_dir, tmp_path):
     assert json.loads(merged[-1])["row_count"] > json.loads(loaded[-1])["row_count"]
 
 
+def test_loading_and_auditing_over_jdbc(spark, run, tmp_path):
+    with embedded_database(spark, small_source(spark).tables(prefix="")) as database:
+        assert '{"table_name":"fact_orders","row_count":9}' in run("load", database.url, tmp_path / "warehouse")
+        report = run("audit", database.url, tmp_path / "audit", "--shop", TODAY)
+    assert "| src_orders | unit_price | mismatch | ERROR | 2 | 22.22% |" in report
+
+
+def test_ready_made_jobs_are_listed_and_published(spark, run, shop, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "--help"])
+    assert "The ten customers who spent most." in capsys.readouterr().out
+    [published] = run("job", "top_customers", shop, tmp_path)
+    assert spark.read.parquet(published.removeprefix("top_customers\t")).count() == 10
+
+
 def test_missing_input_is_refused_without_a_traceback(run, tmp_path):
     assert run("orders", tmp_path, exit_code=REFUSED) == []
     assert run("load", tmp_path, tmp_path / "warehouse", exit_code=REFUSED) == []

@@ -114,6 +114,7 @@ def test_components_of_chains_stars_and_tangles(spark, request, large):
 def test_similar_texts_finds_every_close_pair(spark, max_edits, max_per_segment):
     chance = random.Random(6)
     texts = {"".join(letters) for size in range(4) for letters in product("a🌿", repeat=size)}
+    # A made-up name with random typos.
     for _ in range(140):
         letters = list("maría 🌿lopez")
         for _ in range(chance.randrange(4)):
