@@ -131,7 +131,7 @@ def _job(spark: SparkSession, arguments: Arguments) -> None:
 def _paths(spark: SparkSession, arguments: Arguments) -> None:
     snapshot = open_snapshot(spark, arguments.location)
     if arguments.unused:
-        sys.stdout.writelines(f"{folder}\n" for folder in snapshot.unused_folders())
+        sys.stdout.writelines(f"{path}\n" for path in snapshot.unused_paths())
     else:
         _print_paths(snapshot)
 
@@ -209,5 +209,5 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("output")
 
     sub = command("paths", _paths, "list where a location's current tables lie", "location")
-    sub.add_argument("--unused", action="store_true", help="list the folders that are no longer needed instead")
+    sub.add_argument("--unused", action="store_true", help="list the paths that are no longer needed instead")
     return parser

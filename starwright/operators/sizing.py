@@ -1,4 +1,4 @@
-"""Size checks, and the only ways in which small results leave and re-enter the cluster."""
+"""Size checks, and the choices of plan that depend on them."""
 
 from collections.abc import Iterable, Sequence
 

@@ -17,7 +17,7 @@ from starwright.warehouse.dimensions import customer_dimension, product_dimensio
 from starwright.warehouse.facts import FACT_COLUMNS
 from starwright.warehouse.inspection import load_summary
 from starwright.warehouse.load import load_star
-from starwright.warehouse.star import read_star
+from starwright.warehouse.star import LATE_CUSTOMERS, read_star
 
 
 def append_orders_with_new_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def rekey_late_customers(spark: SparkSession, folder: str) -> DataFrame:
     merges.rekey_late_customers(read_table(spark, folder, "customer_feed"), location)
     stored = open_snapshot(spark, location)
     moved = stored.read("fact_orders").where("unmatched_customer_id IS NOT NULL AND customer_sk > 0")
-    dated = lookup(moved, {"customer_sk": stored.read(merges.LATE_CUSTOMERS)}, spread_by=["order_id"])
+    dated = lookup(moved, {"customer_sk": stored.read(LATE_CUSTOMERS)}, spread_by=["order_id"])
     return dated.select("order_id", "customer_id", "customer_sk", "arrived_at")
 
 

@@ -32,9 +32,8 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     fields = F.col("_fields")
     texts = {field.name: F.get(fields, index) for index, field in enumerate(schema)}
-    typed = for_heavy_work(lines).withColumn("_fields", F.split("raw_line", ",")).withColumns(
-        {field.name: _read_text(texts[field.name], field.dataType) for field in schema}
-    )
+    values = {field.name: _read_text(texts[field.name], field.dataType) for field in schema}
+    typed = for_heavy_work(lines).withColumn("_fields", F.split("raw_line", ",")).withColumns(values)
     unreadable = ((text != "") & F.col(name).isNull() for name, text in texts.items())
     status = (
         F.when(F.col("raw_line") == ",".join(schema.names), "header")

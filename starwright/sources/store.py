@@ -7,16 +7,18 @@ that lists the paths now in force::
     <location>/_ready/0000000003.json
 
 A run that stops before its marker changes nothing that readers see. Nothing is overwritten or
-deleted; ``Snapshot.unused_folders`` tells a retention job what may go. A location takes one
+deleted; ``Snapshot.unused_paths`` tells a retention job what may go. A location takes one
 writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from starwright.sources.files import create_text, list_names, read_text
 
 _MARKERS = "_ready"
 _RUN = "run"
+_RUN_FOLDER = re.compile(rf"{_RUN}=(?P<version>[0-9]+)-[0-9a-f]{{10}}")
 _ROUTE = "routed_to"
 
 
@@ -51,7 +54,10 @@ class NotPublishedError(LookupError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """What a location held when one run finished. Later runs do not change it."""
+    """What a location held when one run finished. Later runs do not change it.
+
+    Besides tables there are text documents, and notes that a job leaves for its next run.
+    """
 
     spark: SparkSession
     location: str
@@ -90,15 +96,24 @@ class Snapshot:
         """Where a text document lies."""
         return f"{self.location}/{self._find(self.documents, name)}"
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced or stopped runs: this snapshot reads nothing in them."""
-        used = [path for table in self.tables.values() for path in table["paths"]]
-        runs = {tuple(path.split("/")[:2]) for path in [*used, *self.documents.values()]}
+    def unused_paths(self) -> list[str]:
+        """The folders and files of replaced or stopped runs that this snapshot does not read."""
+        used = {path for table in self.tables.values() for path in table["paths"]} | set(self.documents.values())
+        partly_used = {str(folder) for path in used for folder in PurePosixPath(path).parents}
+
+        def unused(path: str) -> Iterator[str]:
+            if path in partly_used:
+                for name in list_names(self.spark, f"{self.location}/{path}"):
+                    yield from unused(f"{path}/{name}")
+            elif path not in used:
+                yield f"{self.location}/{path}"
+
         return [
-            f"{self.location}/{name}/{run}"
+            path
             for name in list_names(self.spark, self.location)
             for run in list_names(self.spark, f"{self.location}/{name}")
-            if run.startswith(f"{_RUN}=") and _version_of(run) <= self.version and (name, run) not in runs
+            if (match := _RUN_FOLDER.fullmatch(run)) and int(match["version"]) <= self.version
+            for path in unused(f"{name}/{run}")
         ]
 
     def _find(self, entries: dict, name: str):
@@ -153,6 +168,12 @@ class Publication:
         self._documents[name] = f"{self._new_folder('documents')}/{name}"
         create_text(self._spark, f"{self._location}/{self._documents[name]}", text)
 
+    def withdraw(self, *names: str) -> None:
+        """Stop publishing the tables, documents or notes that this run makes obsolete, if there are any."""
+        for entries in (self._tables, self._documents, self.notes):
+            for name in names:
+                entries.pop(name, None)
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/{_RUN}={self._version}-{uuid.uuid4().hex[:10]}"
 
@@ -176,13 +197,12 @@ def open_snapshot(spark: SparkSession, location: str) -> Snapshot:
 
 
 @contextmanager
-def publish(spark: SparkSession, location: str, fresh: bool = False) -> Iterator[Publication]:
+def publish(spark: SparkSession, location: str) -> Iterator[Publication]:
     """Mark everything written in the ``with`` block as ready, unless the block raises.
 
-    What earlier runs published stays in force beside it, unless this run is a ``fresh`` start.
+    What earlier runs published under other names stays in force beside it.
     """
-    latest = open_snapshot(spark, location)
-    publication = Publication(Snapshot(spark, latest.location, latest.version) if fresh else latest)
+    publication = Publication(open_snapshot(spark, location))
     yield publication
     after = publication.current
     marker = {"version": after.version, "tables": after.tables, "documents": after.documents, "notes": after.notes}
@@ -192,7 +212,3 @@ def publish(spark: SparkSession, location: str, fresh: bool = False) -> Iterator
 def _relative(table: str, file: str) -> str:
     """A file's path within the location, whichever way Spark spells the location itself."""
     return f"{table}/{_RUN}={file.rpartition(f'/{_RUN}=')[2]}"
-
-
-def _version_of(run_folder: str) -> int:
-    return int(run_folder.removeprefix(f"{_RUN}=").split("-")[0])

@@ -1,6 +1,5 @@
 """Reading folders as streams, and publishing each batch exactly once."""
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -26,7 +25,7 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
 
 
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for a backfill.
+    """A stored table as a stream of at least ``batches`` batches, for a backfill.
 
     A batch is a set of whole files, so a table with too few of them is first dealt out into more.
     """
@@ -35,7 +34,7 @@ def replay_table(spark: SparkSession, folder: str, name: str, batches: int = REP
     if files < batches:
         files, path = batches * max(table.rdd.getNumPartitions(), 1), scratch_location(spark)
         table.repartition(files).write.parquet(path)
-    return read_feed(spark, path, EXTRACT_SCHEMAS[name], math.ceil(files / batches))
+    return read_feed(spark, path, EXTRACT_SCHEMAS[name], files // batches)
 
 
 def publish_batches(

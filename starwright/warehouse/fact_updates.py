@@ -15,10 +15,16 @@ from starwright.sources.store import Publication, Snapshot
 from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT
 from starwright.warehouse.dimensions import widened_calendar
 from starwright.warehouse.facts import number_lines, order_facts, resolve_lines
-from starwright.warehouse.star import AWAITS_MEMBER, FACT_LAYOUT, FACT_ORDER, arrange_facts, distribute_facts
+from starwright.warehouse.star import (
+    AWAITS_MEMBER,
+    FACT_LAYOUT,
+    FACT_ORDER,
+    LAST_ORDER_KEY,
+    arrange_facts,
+    distribute_facts,
+)
 
 FACT = "fact_orders"
-LAST_ORDER_KEY = "last_order_sk"
 
 
 def append_facts(publication: Publication, orders: DataFrame) -> None:

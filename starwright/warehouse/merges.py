@@ -17,8 +17,7 @@ from starwright.sources.scratch import Scratch
 from starwright.sources.store import publish
 from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT, Dimension, add_new_members, upsert_members
 from starwright.warehouse.fact_updates import merge_facts, rekey_facts
-
-LATE_CUSTOMERS = "late_customers"
+from starwright.warehouse.star import LATE_CUSTOMERS
 
 
 def append_orders(feed: DataFrame, location: str) -> None:

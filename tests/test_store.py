@@ -24,7 +24,7 @@ def test_a_rerun_replaces_and_an_open_snapshot_stays_readable(spark, location):
 
     latest = open_snapshot(spark, location)
     assert [latest.read("a").count(), latest.read("b").count(), earlier.read("a").count()] == [2, 1, 3]
-    assert latest.unused_folders() == earlier.paths("a")
+    assert latest.unused_paths() == earlier.paths("a")
 
 
 def test_a_stopped_run_publishes_nothing(spark, location):
@@ -36,7 +36,7 @@ def test_a_stopped_run_publishes_nothing(spark, location):
 
     latest = open_snapshot(spark, location)
     assert latest.read("a").count() == 3
-    assert latest.unused_folders() == [], "a run that may still be writing must not be offered for removal"
+    assert latest.unused_paths() == [], "a run that may still be writing must not be offered for removal"
     with pytest.raises(NotPublishedError):
         latest.read("b")
 
@@ -49,14 +49,14 @@ def test_the_slower_of_two_writers_is_refused(spark, location):
     assert open_snapshot(spark, location).read("a").count() == 2
 
 
-def test_a_fresh_start_forgets_earlier_tables_documents_and_notes(spark, location):
+def test_tables_documents_and_notes_can_be_withdrawn(spark, location):
     with publish(spark, location) as publication:
         publication.replace_table("a", spark.range(1))
         publication.write_document("report.md", "Grüße")
         publication.notes["batch"] = 4
     assert read_text(spark, open_snapshot(spark, location).document_path("report.md")) == "Grüße"
-    with publish(spark, location, fresh=True):
-        pass
+    with publish(spark, location) as publication:
+        publication.withdraw("a", "report.md", "batch", "never published")
     latest = open_snapshot(spark, location)
     assert (latest.version, latest.tables, latest.documents, latest.notes) == (2, {}, {}, {})
 
@@ -73,6 +73,7 @@ def test_replacing_files_keeps_the_others(spark, tmp_path):
     after = open_snapshot(spark, location).read("a")
     assert rows_of(after) == [(0, 0), (1, 1), (2, 2), (3, 0), (5, 2)]
     assert len(set(after.inputFiles()) & set(before.read("a").inputFiles())) == 2
+    assert open_snapshot(spark, location).unused_paths() == [f"{before.paths('a')[0]}/part=1"]
 
 
 def test_splitting_gives_an_unused_route_an_empty_table(spark, location):

@@ -120,9 +120,9 @@ def test_the_same_seed_gives_the_same_database_however_it_is_split(spark, locati
     assert all(table != other for table, other in zip(first, generated(2)))
 
 
-def test_the_default_seeding_has_the_documented_sizes(spark, tmp_path):
-    source, star = generate.seed_warehouse(spark, f"{tmp_path}/source", f"{tmp_path}/star", AS_OF)
-    sizes = dict(row_counts(source.tables(prefix="") | star.tables()).collect())
+def test_the_default_seeding_has_its_sizes_and_can_share_one_location(spark, location):
+    _, star = generate.seed_warehouse(spark, location, location, AS_OF)
+    sizes = dict(row_counts(read_source(spark, location).tables() | star.tables()).collect())
     assert list(sizes.values()) == [200, 66, 600, 4384, 201, 67, 600]
 
 

@@ -151,6 +151,13 @@ def test_the_key_of_a_deleted_line_is_not_given_again(spark, loaded):
     assert rows_of(read_star(spark, loaded).fact_orders.where("order_id > 108"), "order_id", "order_sk") == [(110, 10)]
 
 
+def test_a_full_load_restarts_the_keys(spark, loaded):
+    merges.merge_orders(feed(spark, schemas.ORDER_FEED, (1, line(110))), loaded)
+    load_star(small_source(spark, orders=[line(key) for key in range(1, 21)]), loaded)
+    merges.merge_orders(feed(spark, schemas.ORDER_FEED, (2, line(111))), loaded)
+    assert rows_of(read_star(spark, loaded).fact_orders, "order_sk") == list(zip(range(1, 22)))
+
+
 def test_applying_all_feeds_keeps_the_star_sound(spark, loaded):
     merges.apply_feeds(
         feed(spark, schemas.CUSTOMER_FEED, (1, customer(99999)), (2, customer(60))),
