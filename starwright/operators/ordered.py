@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from starwright.operators.sizing import is_small
 from starwright.operators.skew import SAMPLED_PER_SLICE, slice_sample
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -75,7 +76,8 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = list(order)
         placed = df.withColumn("_place", F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order))
-        helpers = _plan_slices(placed.select("_place"))
+        # Without keys the whole table would meet in one task, so it is counted rather than estimated.
+        helpers = {} if keys and is_small(df) else _plan_slices(placed.select("_place"))
         self._is_sliced = bool(helpers)
         self.rows = placed.withColumns(helpers).drop("_place")
         self._window = Window.partitionBy([*keys, "_slice"] if helpers else self._keys).orderBy(*order)

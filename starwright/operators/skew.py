@@ -23,8 +23,6 @@ def slice_sample(df: DataFrame) -> DataFrame | None:
     A slice is the most that a single key should send to one task. Returns None if the whole table
     is no more than that.
     """
-    if is_small(df):
-        return None
     settings = df.sparkSession.conf
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
     rows = df.count()
@@ -42,7 +40,8 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence
     ``spread_by`` columns, which should tell them apart, and only that key's table rows are repeated.
     """
     large = [key for key, table in tables.items() if not is_small(table)]
-    sample = slice_sample(rows.select(*large)) if large else None
+    keys = rows.select(*large)
+    sample = slice_sample(keys) if large and not is_small(keys) else None
     joined = rows
     for key, table in tables.items():
         if key not in large:

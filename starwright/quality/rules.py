@@ -15,7 +15,6 @@ Rules that make no sense for the tables are reported as INVALID and do not stop
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from datetime import date
 from decimal import Decimal
@@ -34,8 +33,9 @@ from starwright.operators.reshape import measure, union_all
 from starwright.operators.sizing import collect_if_at_most, local_table
 from starwright.sources.tables import Tables
 
-# Rules become expressions of one query plan, which limits how many a single run can take.
-MAX_RULES = 10_000
+# Rules become expressions of a query plan, which limits how many one run and one pass can take.
+MAX_RULES = 100_000
+RULES_PER_PASS = 100
 
 _KEY_TYPES = (T.NumericType, T.StringType)
 
@@ -58,29 +58,31 @@ class Rule:
 def run_rules(rules: DataFrame, tables: Tables) -> DataFrame:
     """Add to each rule the number of rows ``affected`` and its ``status``: PASS, FAIL or INVALID.
 
-    A unique rule counts repeated values rather than rows. Null offends only not_null. All rules that
-    look at single rows share one pass over their table.
+    A unique rule counts repeated values rather than rows. Null offends only not_null. Rules that
+    look at single rows share their passes over a table.
     """
-    by_table: dict[str, dict[Rule, list[int]]] = defaultdict(lambda: defaultdict(list))
-    for rule_id, rule in _read_rules(rules):
-        if _column_type(tables, rule.table_name, rule.column_name) is not None:
-            by_table[rule.table_name][rule].append(rule_id)
-
-    counts = [local_table(rules.sparkSession, [], "rule_id long, affected long")]
-    for name, table_rules in by_table.items():
-        on_rows = []
-        for rule, rule_ids in table_rules.items():
-            if (offends := _row_test(tables[name], rule)) is not None:
-                on_rows += _results(rule_ids, F.count_if(offends))
-            elif (offenders := _offending_values(tables, rule)) is not None:
-                counts.append(measure(offenders, _results(rule_ids, F.coalesce(F.sum("affected"), F.lit(0)))))
-        if on_rows:
-            counts.append(measure(tables[name], on_rows))
-    counted = rules.join(F.broadcast(union_all(counts)), "rule_id", "left")
-    return counted.withColumn("status", F.coalesce(pass_or_fail(F.col("affected")), F.lit("INVALID")))
-
-
-def _read_rules(rules: DataFrame) -> list[tuple[int, Rule]]:
+    listed = _read_rules(rules)
+    numbers = {rule: number for number, rule in enumerate(dict.fromkeys(listed.values()))}
+    counts = [local_table(rules.sparkSession, [], "number int, affected long")]
+    on_rows = defaultdict(list)
+    for rule, number in numbers.items():
+        if _column_type(tables, rule.table_name, rule.column_name) is None:
+            continue
+        if (offends := _row_test(tables[rule.table_name], rule)) is not None:
+            on_rows[rule.table_name].append({"number": number, "affected": F.count_if(offends)})
+        elif (offenders := _offending_values(tables, rule)) is not None:
+            counts.append(measure(offenders, [{"number": number, "affected": F.coalesce(F.sum("affected"), F.lit(0))}]))
+    for name, tests in on_rows.items():
+        starts = range(0, len(tests), RULES_PER_PASS)
+        counts += [measure(tables[name], tests[start : start + RULES_PER_PASS]) for start in starts]
+
+    numbered = ((rule_id, numbers[rule]) for rule_id, rule in listed.items())
+    rule_numbers = local_table(rules.sparkSession, numbered, "rule_id long, number int")
+    counted = rules.join(F.broadcast(rule_numbers), "rule_id").join(F.broadcast(union_all(counts)), "number", "left")
+    return counted.drop("number").withColumn("status", F.coalesce(pass_or_fail(F.col("affected")), F.lit("INVALID")))
+
+
+def _read_rules(rules: DataFrame) -> dict[int, Rule]:
     given = [field.name for field in fields(Rule) if field.name in rules.columns]
     rows = collect_if_at_most(rules.select("rule_id", *given), MAX_RULES)
     if rows is None:
@@ -89,17 +91,13 @@ def _read_rules(rules: DataFrame) -> list[tuple[int, Rule]]:
     def hashable(value):
         return tuple(value) if isinstance(value, list) else value
 
-    return [(row.rule_id, Rule(**{name: hashable(row[name]) for name in given})) for row in rows]
+    return {row.rule_id: Rule(**{name: hashable(row[name]) for name in given}) for row in rows}
 
 
 def _column_type(tables: Tables, table: str | None, column: str | None) -> T.DataType | None:
     return tables[table].schema[column].dataType if table in tables and column in tables[table].columns else None
 
 
-def _results(rule_ids: Sequence[int], affected: Column) -> list[dict[str, object]]:
-    return [{"rule_id": rule_id, "affected": affected} for rule_id in rule_ids]
-
-
 def _row_test(table: DataFrame, rule: Rule) -> Column | None:
     """Whether a row breaks the rule; None if this is no valid rule on single rows."""
     value, data_type = usable(table, rule.column_name), table.schema[rule.column_name].dataType

@@ -32,13 +32,14 @@ def track_monthly_revenue(
     A batch takes back what its lines counted before and adds what they count now. Only lines that
     the feed has touched are remembered, so the state does not grow with ``orders``.
     """
-    starting = orders.select("id", _sale(start, end).alias("sale"))
+    is_charted = is_positive_line() & F.col("ordered_at").cast("date").between(start, end)
+    starting = orders.where(is_charted).select("id", _sale().alias("sale"))
     if MONTHLY_REVENUE not in open_snapshot(orders.sparkSession, location).tables:
         with publish(orders.sparkSession, location) as publication:
             publication.replace_table(MONTHLY_REVENUE, _per_month(_counted(starting, "sale", 1)))
 
     def apply(publication: Publication, batch: DataFrame) -> None:
-        arrived = batch.select("id", *ENTRY_ORDER, F.when(~F.col("deleted"), _sale(start, end)).alias("sale"))
+        arrived = batch.select("id", *ENTRY_ORDER, F.when(~F.col("deleted") & is_charted, _sale()).alias("sale"))
         applied = publication.current.read_or(APPLIED_ENTRIES, like=arrived)
         known = applied.unionByName(starting, allowMissingColumns=True)
         with Scratch(batch.sparkSession) as scratch:
@@ -51,11 +52,10 @@ def track_monthly_revenue(
     return publish_batches(feed, location, MONTHLY_REVENUE, apply, interval)
 
 
-def _sale(start: date, end: date) -> Column:
-    """The month and amount that a line adds to the chart; null if it adds nothing."""
-    day = F.col("ordered_at").cast("date")
-    month = F.year(day).cast("short").alias("year"), F.month(day).cast("short").alias("month_number")
-    return F.when(is_positive_line() & day.between(start, end), F.struct(*month, line_total().alias("amount")))
+def _sale() -> Column:
+    """The month and amount that a line adds to the chart."""
+    year, month = (part("ordered_at").cast("short") for part in (F.year, F.month))
+    return F.struct(year.alias("year"), month.alias("month_number"), line_total().alias("amount"))
 
 
 def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:

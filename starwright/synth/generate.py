@@ -120,12 +120,14 @@ def generate_orders(customers: DataFrame, products: DataFrame, rows: int, seed:
         "good": draw["good"].integer(1, max(goods_count, 1)),
     }
     lines = _ids(spark, rows).withColumns(picks).join(buyers, "buyer", "left").join(goods, "good", "left")
-    price = F.when(F.col("price") != 0, F.col("price")).otherwise(draw["unit_price"].decimal(*FALLBACK_PRICES))
+    lines = lines.withColumn("product_id", _dirty(draw, "product_id", F.col("product_id")))
+    has_list_price = F.col("product_id").isNotNull() & (F.col("price") != 0)
+    price = F.when(has_list_price, F.col("price")).otherwise(draw["unit_price"].decimal(*FALLBACK_PRICES))
     future = defects.near_future(defects.FUTURE_ORDER_RATE, as_of)
     return lines.select(
         "id",
         _dirty(draw, "customer_id", F.col("customer_id"), orphan),
-        _dirty(draw, "product_id", F.col("product_id")),
+        "product_id",
         _dirty(draw, "quantity", draw["quantity"].integer(*QUANTITIES).cast("int"), *defects.QUANTITY_DEFECTS),
         _dirty(draw, "unit_price", price.cast(defects.SCALED_PRICE), *defects.UNIT_PRICE_DEFECTS),
         _dirty(draw, "ordered_at", draw["ordered_at"].time(FIRST_ORDER, as_of), future),

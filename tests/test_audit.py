@@ -171,6 +171,13 @@ def test_rules_on_patterns_days_and_parents(spark):
     assert rows_of(results, "rule_id", "affected") == list(enumerate([1, None, 1, 1, 1, None, None], 1))
 
 
+def test_a_long_rule_list_with_repeats(spark):
+    rules = [(n, "t", "id", "max", Decimal(n % 250)) for n in range(5000)]
+    columns = "rule_id long, table_name string, column_name string, kind string, bound decimal"
+    results = run_rules(local_table(spark, rules, columns), {"t": spark.range(250)})
+    assert rows_of(results, "rule_id", "affected") == [(n, 249 - n % 250) for n in range(5000)]
+
+
 def test_suggested_rules_rediscover_the_shop_and_can_be_run(spark, shop):
     tables = read_source(spark, shop).tables()
     suggested = suggest_rules(tables, AS_OF)

@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert file.startswith(shared.removeprefix("file:"))
     assert not Path(file).exists()
     assert lasting.count() == 2
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Scratch(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,6 +1,7 @@
 """Generated and injected defects have their stated rates and ranges, and depend on nothing but the seed."""
 
 import re
+import statistics
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -106,7 +107,9 @@ def test_generated_orders(spark):
 
     assert_bands(prices_of(1), (10, 10), negated=(0.05, -20, -1), inflated=(0.05, 50, 200))
     assert_bands(prices_of(2), (-20, -20), negated=(0.05, 2, 40), inflated=(0.05, -400, -100))
-    assert_bands(prices_of(3, 4), (1, 4000), negated=(0.05, -400, Decimal("-0.1")))
+    for without_price in (3, 4, None):
+        assert_bands(prices_of(without_price), (1, 4000), negated=(0.05, -400, Decimal("-0.1")))
+        assert 80 < statistics.median(prices_of(without_price)) < 120
 
 
 def test_the_same_seed_gives_the_same_database_however_it_is_split(spark, location, monkeypatch):
