@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.flags import flag_names
 from starwright.operators.concurrency import concurrently
+from starwright.operators.reshape import with_computed
 from starwright.operators.skew import lookup
 from starwright.quality.defects import order_defects
 from starwright.sources.scratch import materialize
@@ -59,7 +60,7 @@ def score_orders(source: Source, as_of: date) -> DataFrame:
 
     described = lookup(lines, norms, spread_by=["order_id"]).fillna(False, ["known_product", "known_customer"])
     z_scores = {f"{name}_z": _z_score(name, prior) for name, prior in priors.items()}
-    scored = described.withColumns({**z_scores, "defects": flag_names(order_defects(as_of))})
+    scored = with_computed(described, {**z_scores, "defects": flag_names(order_defects(as_of))})
 
     sizes = {name: F.coalesce(F.abs(f"{name}_z"), F.lit(0.0)) for name in priors}
     score = F.greatest(*sizes.values())

@@ -26,6 +26,14 @@ def records(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.array(*(F.struct(*(F.lit(row.get(name)).alias(name) for name in names)) for row in rows))
 
 
+def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add large expressions as new columns that are computed once.
+
+    After ``withColumns``, a later filter would copy them into each use, until the code no longer compiles.
+    """
+    return df.select("*", F.inline(records([columns])))
+
+
 def measure(df: DataFrame, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """Aggregate ``df`` once into the given rows of literals and aggregates, even if it is empty."""
     return df.agg(records(rows).alias("rows")).select(F.inline("rows"))

@@ -15,6 +15,7 @@ from starwright import schemas
 from starwright.functions.draws import Draw
 from starwright.operators.concurrency import concurrently
 from starwright.operators.numbering import number_rows
+from starwright.operators.reshape import with_computed
 from starwright.sources.store import publish
 from starwright.sources.tables import Source, conform, read_source
 from starwright.synth import defects, vocabulary
@@ -196,7 +197,7 @@ def _with_key_column(
     dirty_rate = sum(kind.rate for kind in kinds)
     donor = F.coalesce(*(F.when(~fate.for_key(other).chance(dirty_rate), other) for other in tries), row)
     owned = ids.withColumn("owner", F.when(chosen_defect(kinds, fate) == duplicate.name, donor).otherwise(row))
-    valued = owned.withColumn(column, clean(draw.for_key(F.col("owner"))))
+    valued = with_computed(owned, {column: clean(draw.for_key(F.col("owner")))})
     return valued.select("id", spoiled(F.col(column), kinds, fate).alias(column))
 
 

@@ -43,5 +43,14 @@ def test_filters_and_projections_reach_the_files(spark, shop):
     assert "EqualTo(country,XA)" in customers
 
 
+@pytest.mark.parametrize(
+    "job", [synth.generate_customers, synth.generate_products, synth.generate_orders, cleaning.score_order_anomalies]
+)
+def test_filters_on_computed_columns_still_compile(spark, shop, job):
+    with settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        result = job(spark, shop)
+        assert result.where(" AND ".join(f"string({name}) != 'x'" for name in result.columns)).count() > 0
+
+
 def test_the_order_checks_share_one_scan(spark, shop):
     assert plan_of(quality.order_quality_checks(spark, shop)).count("src_orders.parquet") == 1
