@@ -1,26 +1,30 @@
 """Repeated and unmatched keys. Keys are counted before any join, so a hot one costs a single row."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starwright.functions.values import named
+from starwright.operators.sizing import is_small
 from starwright.operators.skew import lookup
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """The null-free key values that several rows hold, with their ``occurrences`` and any further aggregates."""
-    complete = df
-    for key in keys:
-        complete = complete.where(named(key).isNotNull())
+    complete = df.where(reduce(and_, (named(key).isNotNull() for key in keys)))
+    if len(keys) == 1:
+        complete = _unless_unique(complete, keys[0])
     counted = complete.groupBy(*map(named, keys)).agg(F.count("*").alias("occurrences"), *details)
     return counted.where(F.col("occurrences") > 1)
 
 
 def rows_per_repeated_key(df: DataFrame, key: str) -> DataFrame:
     """``key`` and ``rows`` of every value that cannot be a primary key's: null, or held more than once."""
-    return _rows_per_key(df, key).where(F.col("key").isNull() | (F.col("rows") > 1))
+    return _rows_per_key(_unless_unique(df, key), key).where(F.col("key").isNull() | (F.col("rows") > 1))
 
 
 def count_orphans(child: DataFrame, foreign_key: str, parent: DataFrame, primary_key: str) -> DataFrame:
@@ -38,5 +42,17 @@ def find_orphans(
     return matched.where(F.col("_found").isNull()).select(*map(named, child.columns))
 
 
+def _unless_unique(df: DataFrame, key: str) -> DataFrame:
+    """No rows if a cheap pass shows that a large table's integer key has no null and no repeat; otherwise all.
+
+    Serial ids lie close together, so as 64-bit sets they shuffle far fewer rows than one by one.
+    """
+    if not isinstance(df.schema[key].dataType, IntegralType) or is_small(df):
+        return df
+    words = df.select(named(key).alias("key")).groupBy(F.shiftright("key", 6))
+    is_sound = F.expr("count(*) <=> bit_count(bit_or(shiftleft(1L, key & 63))) AS is_sound")
+    return df.limit(0) if words.agg(is_sound).where("NOT is_sound").count() == 0 else df
+
+
 def _rows_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(named(key).alias("key")).agg(F.count("*").alias("rows"))

@@ -1,8 +1,8 @@
 """Applying change feeds to stored tables without a full reload.
 
 Each job publishes its tables at once, so a stop leaves the old state, and running it again with the
-same feed changes nothing. A later run overrules an earlier one, so pass the whole log since the last
-full load, or periods of it in the order of ``changed_at``.
+same feed leaves the star as it is. ``apply_feeds`` takes entries in any order. In the jobs for single
+tables a later run overrules an earlier one, so give them the whole feed since the last full load.
 """
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,12 @@ from starwright.operators.changes import ENTRY_ORDER, first_entries, without_del
 from starwright.operators.numbering import last_number
 from starwright.operators.ordered import with_position
 from starwright.operators.sizing import narrowed
+from starwright.operators.skew import lookup
 from starwright.sources.scratch import Scratch
-from starwright.sources.store import publish
+from starwright.sources.store import Publication, publish
 from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT, Dimension, add_new_members, upsert_members
 from starwright.warehouse.fact_updates import merge_facts, rekey_facts
-from starwright.warehouse.star import LATE_CUSTOMERS
+from starwright.warehouse.star import CHANGE_LOGS, LATE_CUSTOMERS
 
 
 def append_orders(feed: DataFrame, location: str) -> None:
@@ -57,9 +58,24 @@ def merge_orders(feed: DataFrame, location: str) -> None:
 
 
 def apply_feeds(customer_feed: DataFrame, product_feed: DataFrame, order_feed: DataFrame, location: str) -> None:
-    """Bring a whole warehouse up to date in one step. Dimensions go first, so that new lines find new members."""
-    with publish(order_feed.sparkSession, location) as publication:
-        upsert_members(publication, CUSTOMER, customer_feed)
-        upsert_members(publication, PRODUCT, product_feed)
+    """Bring a whole warehouse up to date in one step, with whatever entries have arrived since the last.
+
+    Dimensions go first, so that new lines find new members.
+    """
+    spark = order_feed.sparkSession
+    with Scratch(spark) as scratch, publish(spark, location) as publication:
+        feeds = zip(CHANGE_LOGS, (customer_feed, product_feed, order_feed))
+        completing = (partial(_with_earlier_entries, publication, log, feed, scratch) for log, feed in feeds)
+        customers, products, orders = concurrently(spark, completing)
+        upsert = partial(upsert_members, publication)
+        concurrently(spark, [partial(upsert, CUSTOMER, customers), partial(upsert, PRODUCT, products)])
         rekey_facts(publication)
-        merge_facts(publication, order_feed)
+        merge_facts(publication, orders)
+
+
+def _with_earlier_entries(publication: Publication, log: str, feed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Log the feed, and add what earlier runs logged for its ids, so that a late entry cannot undo a newer one."""
+    earlier = publication.current.read_or(log, like=feed)
+    publication.append_rows(log, feed)
+    touched = lookup(earlier, {"id": feed.groupBy("id").count()}, spread_by=["change_id"]).dropna(subset="count")
+    return scratch.materialize(feed.unionByName(touched.drop("count")))

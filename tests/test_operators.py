@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starwright.operators.clipping import CELLS_PER_E_FOLD, sigma_clip
 from starwright.operators.components import connected_components
 from starwright.operators.concurrency import concurrently
+from starwright.operators.keys import find_duplicates, rows_per_repeated_key
 from starwright.operators.numbering import MAX_LITERAL_BLOCKS, number_rows, running_total
 from starwright.operators.ordered import OrderedGroups, following, last_known, previous, running_sum, with_position
 from starwright.operators.quantiles import exact_quantiles
@@ -50,6 +51,16 @@ def test_numbering_refuses_null_keys(spark):
         number_rows(local_table(spark, [(1,), (None,)], "key long"), "key", "number")
 
 
+@pytest.mark.parametrize("extra", [[], [-1], [63, 63], [2**63 - 1], [None]])
+def test_repeats_are_found_among_serial_keys(spark, as_if_large, extra):
+    keys = [*range(-130, 130), -(2**63), 2**63 - 1, *extra]
+    df = local_table(spark, zip(keys), "key long")
+    repeated = [(key, rows) for key, rows in Counter(keys).items() if rows > 1]
+    assert rows_of(find_duplicates(df, ["key"])) == repeated
+    assert rows_of(rows_per_repeated_key(df, "key")) == ([(None, 1)] if None in extra else repeated)
+    assert ("Exchange" in plan_of(find_duplicates(df, ["key"]))) == bool(repeated)
+
+
 def test_lookup_spreads_hot_and_null_keys_without_changing_the_join(spark, as_if_large):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(9000).withColumn("key", key)

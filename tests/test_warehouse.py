@@ -172,6 +172,18 @@ def test_applying_all_feeds_keeps_the_star_sound(spark, loaded):
     assert open_snapshot(spark, loaded).version == 2
 
 
+def test_entries_that_arrive_in_a_later_run_do_not_undo_newer_ones(spark, loaded):
+    def apply(customers, orders):
+        feeds = zip((schemas.CUSTOMER_FEED, schemas.PRODUCT_FEED, schemas.ORDER_FEED), (customers, [], orders))
+        merges.apply_feeds(*(feed(spark, schema, *changes) for schema, changes in feeds), loaded)
+
+    apply([(9, customer(10, last_name="Newer"))], [(8, line(101, quantity=8)), (9, 102)])
+    apply([(1, customer(10, last_name="Older"))], [(1, line(101)), (2, line(102)), (3, line(103, quantity=3))])
+    star = read_star(spark, loaded)
+    assert rows_of(star.dim_customer.where("customer_id = 10"), "full_name") == [("Newer",)]
+    assert rows_of(star.fact_orders.where("order_id <= 103"), "order_sk", "quantity") == [(1, 8), (3, 3)]
+
+
 def test_appending_tells_feed_ids_from_serial_ids(spark, location):
     with publish(spark, location) as publication:
         publication.replace_table("orders", small_source(spark).orders)
