@@ -116,7 +116,8 @@ def find_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_price_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Step 7: the order lines whose unit price is more than 1.00 from the product's list price."""
-    found = find_mismatches(read_source(spark, folder).tables(), ORDER_PRICE)
+    tables = {name: read_table(spark, folder, name) for name in ("src_orders", "src_products")}
+    found = find_mismatches(tables, ORDER_PRICE)
     return found.selectExpr("id AS order_id", "product_id", "unit_price", "expected AS list_price", "difference")
 
 

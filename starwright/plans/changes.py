@@ -14,6 +14,7 @@ from starwright.streaming.feeds import replay_table
 from starwright.warehouse import history, merges
 from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT
 from starwright.warehouse.dimensions import customer_dimension, product_dimension
+from starwright.warehouse.fact_updates import append_facts
 from starwright.warehouse.facts import FACT_COLUMNS
 from starwright.warehouse.inspection import load_summary
 from starwright.warehouse.load import load_star
@@ -51,7 +52,9 @@ def merge_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def rekey_late_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The stored facts that leave the Unknown customer because their customer arrives in the feed."""
-    location = _stored_star(spark, folder)
+    location = _stored(spark, dim_customer=customer_dimension(read_table(spark, folder, "src_customers")))
+    with publish(spark, location) as publication:
+        append_facts(publication, read_table(spark, folder, "src_orders"), [CUSTOMER])
     merges.rekey_late_customers(read_table(spark, folder, "customer_feed"), location)
     stored = open_snapshot(spark, location)
     moved = stored.read("fact_orders").where("unmatched_customer_id IS NOT NULL AND customer_sk > 0")

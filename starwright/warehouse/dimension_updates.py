@@ -26,6 +26,7 @@ class Dimension:
 
 CUSTOMER = Dimension("dim_customer", "customer_id", "customer_sk", customer_members)
 PRODUCT = Dimension("dim_product", "product_id", "product_sk", product_members)
+DIMENSIONS = (CUSTOMER, PRODUCT)
 
 
 def upsert_members(publication: Publication, dimension: Dimension, feed: DataFrame) -> None:

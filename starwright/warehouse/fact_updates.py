@@ -1,5 +1,6 @@
 """Changing the stored fact within a publication, rewriting as few of its files as possible."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,7 +13,7 @@ from starwright.operators.sizing import is_small
 from starwright.operators.skew import lookup
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Publication, Snapshot
-from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT
+from starwright.warehouse.dimension_updates import DIMENSIONS, Dimension
 from starwright.warehouse.dimensions import widened_calendar
 from starwright.warehouse.facts import number_lines, order_facts, resolve_lines
 from starwright.warehouse.star import (
@@ -27,11 +28,11 @@ from starwright.warehouse.star import (
 FACT = "fact_orders"
 
 
-def append_facts(publication: Publication, orders: DataFrame) -> None:
+def append_facts(publication: Publication, orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     """Add new source lines under the next surrogate keys."""
     stored = publication.current
     last_key = _last_order_key(stored)
-    facts = order_facts(orders, stored.read("dim_customer"), stored.read("dim_product"), last_key + 1)
+    facts = order_facts(orders, [stored.read(dimension.table) for dimension in dimensions], last_key + 1)
     publication.append_rows(FACT, arrange_facts(facts), FACT_LAYOUT)
     publication.notes[LAST_ORDER_KEY] = last_key + orders.count()
     _cover_dates(publication, orders)
@@ -49,18 +50,18 @@ def merge_facts(publication: Publication, feed: DataFrame) -> None:
         surviving = without_deletions(decided)
         added = number_lines(surviving.where(~is_stored), last_key + 1)
         lines = surviving.where(is_stored).unionByName(added)
-        written = scratch.materialize(resolve_lines(lines, stored.read("dim_customer"), stored.read("dim_product")))
+        written = scratch.materialize(resolve_lines(lines, [stored.read(dimension.table) for dimension in DIMENSIONS]))
 
         _exchange_facts(publication, decided.where(is_stored).select("order_sk", "date_sk"), written)
         publication.notes[LAST_ORDER_KEY] = max(last_key, last_number(written, "order_sk"))
         _cover_dates(publication, surviving)
 
 
-def rekey_facts(publication: Publication) -> None:
+def rekey_facts(publication: Publication, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     """Move the lines whose customer or product is in its dimension by now off the Unknown member."""
     stored = publication.current
     keys, updates = {}, {}
-    for dimension in (CUSTOMER, PRODUCT):
+    for dimension in dimensions:
         sought, key = f"unmatched_{dimension.natural_key}", dimension.surrogate_key
         keys[sought] = stored.read(dimension.table).select(dimension.natural_key, key).toDF(sought, f"found_{key}")
         updates[key] = F.coalesce(f"found_{key}", key)

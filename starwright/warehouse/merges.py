@@ -51,7 +51,7 @@ def rekey_late_customers(feed: DataFrame, location: str) -> None:
     """Add the feed's new customers to the dimension and to ``late_customers``, and give their facts their keys."""
     with publish(feed.sparkSession, location) as publication:
         add_new_members(publication, CUSTOMER, feed, log=LATE_CUSTOMERS)
-        rekey_facts(publication)
+        rekey_facts(publication, [CUSTOMER])
 
 
 def merge_orders(feed: DataFrame, location: str) -> None:

@@ -63,16 +63,16 @@ class Warehouse(ABC):
 
         A side that is listed, even with no attributes, also adds ``known_customer`` or ``known_product``.
         """
-        tables: dict[str, DataFrame] = {}
-        fallbacks: dict[str, object] = {}
-        for side, members, attributes, unknown in (
-            ("customer", self.customers, customer, UNKNOWN_CUSTOMER),
-            ("product", self.products, product, UNKNOWN_PRODUCT),
-        ):
-            if attributes is not None:
-                known = f"known_{side}"
-                tables[f"{side}_key"] = members.select(f"{side}_key", *attributes, F.lit(True).alias(known))
-                fallbacks |= _fallbacks(known, {name: unknown[name] for name in attributes if name in unknown})
+        sides = []
+        if customer is not None:
+            sides.append(("customer", self.customers, customer, UNKNOWN_CUSTOMER))
+        if product is not None:
+            sides.append(("product", self.products, product, UNKNOWN_PRODUCT))
+        tables, fallbacks = {}, {}
+        for side, members, attributes, unknown in sides:
+            known = f"known_{side}"
+            tables[f"{side}_key"] = members.select(f"{side}_key", *attributes, F.lit(True).alias(known))
+            fallbacks |= _fallbacks(known, {name: unknown[name] for name in attributes if name in unknown})
         return lookup(lines, tables, spread_by=["order_id"]).withColumns(fallbacks)
 
 

@@ -11,6 +11,7 @@ from starwright.plans.changes import stream_fact_load
 from starwright.plans.warehouse_sql import FACT_ORDERS
 from starwright.sources import store
 from starwright.sources.store import open_snapshot
+from starwright.sources.tables import read_table
 from starwright.streaming import monitors, orders
 from starwright.streaming.feeds import publish_batches, read_feed, replay_table
 from starwright.warehouse.star import read_star
@@ -70,12 +71,13 @@ def test_the_streamed_fact_equals_the_built_one(spark, extract):
     assert rows_of(facts, "order_sk") == list(zip(range(1, facts.count() + 1)))
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, shop, location):
-    sizes = []
-    stream = replay_table(spark, shop, "order_feed", batches=4)
+@pytest.mark.parametrize(("files", "batches"), [(1, 4), (8, 4), (5, 5)])
+def test_a_replay_delivers_every_row_in_several_batches(spark, shop, tmp_path, location, files, batches):
+    entries, sizes = read_table(spark, shop, "order_feed"), []
+    entries.repartition(files).write.parquet(f"{tmp_path}/order_feed.parquet")
+    stream = replay_table(spark, str(tmp_path), "order_feed", batches=4)
     publish_batches(stream, location, "sizes", lambda _, batch: sizes.append(batch.count())).awaitTermination()
-    assert len(sizes) == 4
-    assert sum(sizes) == spark.read.parquet(f"{shop}/order_feed.parquet").count()
+    assert (len(sizes), sum(sizes)) == (batches, entries.count())
 
 
 def test_a_stream_with_an_interval_keeps_taking_deliveries(spark, order_inbox, location):
