@@ -29,7 +29,7 @@ def contact_clusters(customers: DataFrame, also_equal: Sequence[str] = ()) -> Da
     contact = F.explode(F.array(email_identity(F.col("email")), phone_identity(F.col("phone"))))
     held = customers.select("customer_id", *also_equal, contact.alias("contact")).dropna()
     held = reusable(held.select(F.col("customer_id").alias("a"), F.struct("contact", *also_equal).alias("link")))
-    shared = find_duplicates(held, ["link"], F.min("a").alias("b"))
+    shared = reusable(find_duplicates(held, ["link"], F.min("a").alias("b")).drop("occurrences"))
     edges = lookup(held, {"link": shared}, spread_by=["a"]).where(F.col("a") != F.col("b"))
     linked = connected_components(edges).withColumnRenamed("node", "customer_id")
     return customers.join(linked, "customer_id", "left").select(

@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             labels = _with_next_target(earlier, labels).select("node", F.coalesce("next", "target").alias("target"))
         labels = materialize(labels)
     components = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, {"target": components}, spread_by=["node"]).select("node", "component", "size")
+    return lookup(labels, {"target": reusable(components)}, spread_by=["node"]).select("node", "component", "size")
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:

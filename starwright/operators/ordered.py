@@ -117,7 +117,7 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
 def _plan_slices(places: DataFrame) -> dict[str, Column]:
     """Whether a ``_place`` is in an ``_oversized`` group, and if so its ``_slice``; no columns if no group is."""
-    sample = slice_sample(places)
+    sample = slice_sample(places, places.count())
     if sample is None:
         return {}
     place, group = F.col("_place"), F.col("_place._group")

@@ -65,11 +65,13 @@ def _segments(texts: DataFrame, places: Iterable[tuple[int, int, int]], max_edit
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
     """A signature for every way to delete up to ``max_edits`` characters; a cut past the end deletes none."""
-    variants = texts.withColumns({"rest": F.col("text"), "cut": F.lit(1)})
+    # Few rows become very many here, so the number of tasks must not follow the size of the input.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = texts.repartition(tasks, "text").withColumns({"rest": F.col("text"), "cut": F.lit(1)})
     for _ in range(max_edits):
         variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("rest") + 1)))
         variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "cut", F.lit(1)))
-    return variants.select(*texts.columns, F.xxhash64("block", "rest").alias("signature"))
+    return variants.select(F.xxhash64("block", "rest").alias("signature"), *texts.columns)
 
 
 def _close_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:

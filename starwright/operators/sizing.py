@@ -4,18 +4,40 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
+from starwright.functions.values import TEMPORAL_TYPES, columns_of_type, named
 from starwright.sources.scratch import materialize
 
 MAX_SKETCHING_TASKS = 10_000
 
+# The session's threshold is low because it is applied to guesses from compressed files. A measured
+# size may be this many times greater, up to the maximum.
+MEASURED_SIZE_ALLOWANCE = 20
+MAX_BROADCAST_BYTES = 200 * 2**20
+_BYTES_PER_ROW = 16
+_BYTES_PER_FIELD = 8
+
 
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's own estimate puts ``df`` under the session's broadcast threshold. Runs no job."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_threshold(df)
+
+
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df``, by exact count of its rows and of their bytes, is safe to send to every executor."""
+    limit = min(MEASURED_SIZE_ALLOWANCE * _broadcast_threshold(df), MAX_BROADCAST_BYTES)
+    if limit < 0:
+        return False
+    rows = df.count()
+    size = rows * (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns))
+    if rows > max_rows or size > limit:
+        return False
+    fixed_width = columns_of_type(df, (NumericType, BooleanType, *TEMPORAL_TYPES))
+    lengths = [F.sum(F.octet_length(named(name).cast("string"))) for name in df.columns if name not in fixed_width]
+    return not lengths or size + sum(length or 0 for length in df.agg(*lengths).first()) <= limit
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -50,3 +72,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _broadcast_threshold(df: DataFrame) -> int:
+    """In bytes; negative if the session allows no broadcasts."""
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,11 +4,12 @@ Samples only decide how work is divided. They never affect a result.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.sizing import is_small, narrowed
+from starwright.operators.sizing import fits_broadcast, is_small, narrowed
 
 MIN_SLICE_ROWS_SETTING = "spark.starwright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1_000
@@ -16,16 +17,18 @@ MAX_SLICES = 16_384
 SLICES_PER_PARTITION = 8
 SAMPLED_PER_SLICE = 16
 
+# Building a large broadcast only pays if it spares the shuffle of several times as many rows.
+MIN_ROWS_PER_BROADCAST_ROW = 3
 
-def slice_sample(df: DataFrame) -> DataFrame | None:
-    """A bounded sample in which ``SAMPLED_PER_SLICE`` rows stand for one slice of the table.
+
+def slice_sample(df: DataFrame, rows: int) -> DataFrame | None:
+    """A bounded sample in which ``SAMPLED_PER_SLICE`` rows stand for one slice of a table of ``rows`` rows.
 
     A slice is the most that a single key should send to one task. Returns None if the whole table
     is no more than that.
     """
     settings = df.sparkSession.conf
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    rows = df.count()
     slice_rows = max(rows / slices, int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
     if rows <= slice_rows:
         return None
@@ -35,19 +38,19 @@ def slice_sample(df: DataFrame) -> DataFrame | None:
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to each table on the column it is listed under, however skewed that column is.
 
-    Spark broadcasts a table that passes its size check. A larger one is filtered by the rows' keys if
-    those are few. Otherwise the rows of each hot key (null included) are salted by a hash of the
-    ``spread_by`` columns, which should tell them apart, and only that key's table rows are repeated.
+    A table is broadcast only if its size passes a check, and filtered by the rows' keys if those are
+    few. Otherwise the rows of each hot key (null included) are salted by a hash of the ``spread_by``
+    columns, which should tell them apart, and only that key's table rows are repeated.
     """
-    large = [key for key, table in tables.items() if not is_small(table)]
-    keys = rows.select(*large)
-    sample = slice_sample(keys) if large and not is_small(keys) else None
-    joined = rows
+    joined, row_count = rows, cache(rows.count)
     for key, table in tables.items():
-        if key not in large:
+        keys = rows.select(key)
+        if is_small(table):
             joined = joined.join(table, key, "left")
-        elif sample is None:
+        elif is_small(keys) or (sample := slice_sample(keys, row_count())) is None:
             joined = joined.join(narrowed(table, rows, key), key, "left")
+        elif fits_broadcast(table, max_rows=row_count() // MIN_ROWS_PER_BROADCAST_ROW):
+            joined = joined.join(F.broadcast(table), key, "left")
         else:
             salts = sample.groupBy(key).agg(F.ceil(F.count("*") / SAMPLED_PER_SLICE))
             joined = salted_join(joined, table, salts, spread_by)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starwright.functions.text import matches_whole
-from starwright.operators.sizing import for_heavy_work
+from starwright.operators.sizing import for_heavy_work, reusable
 from starwright.operators.skew import lookup
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Snapshot, publish
@@ -82,7 +82,7 @@ def load_lines(parsed: DataFrame, schema: T.StructType, location: str) -> Snapsh
             .agg(F.min("line_id").alias("first_line"), F.count("*").alias("lines"))
             .where(F.col("lines") > 1)
         )
-        marked = lookup(lines, {"id": repeated.drop("lines")}, spread_by=["line_id"])
+        marked = lookup(lines, {"id": reusable(repeated.drop("lines"))}, spread_by=["line_id"])
         is_repeat = is_loaded & (F.col("line_id") > F.col("first_line"))
         judged = marked.withColumn("status", F.when(is_repeat, "repeated_id").otherwise(F.col("status")))
         rejected_text = F.when(~is_loaded, F.col("raw_line")).alias("raw_line")

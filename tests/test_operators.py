@@ -71,6 +71,16 @@ def test_lookup_spreads_hot_and_null_keys_without_changing_the_join(spark, as_if
     assert max(Counter(row.task for row in joined).values()) < 9000 / 4
 
 
+@pytest.mark.parametrize(("members", "width", "broadcast"), [(400, 5, True), (400, 100, False), (2000, 0, False)])
+def test_lookup_broadcasts_only_what_it_has_measured_to_fit(spark, members, width, broadcast):
+    rows = spark.range(9000).selectExpr("id", "id % 3 AS key")
+    table = spark.range(members).selectExpr("id AS key", f"rpad(id, {width}, '.') AS text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = lookup(rows, {"key": table}, spread_by=["id"])
+        assert ("_salt" not in plan_of(joined)) == ("SortMergeJoin" not in plan_of(joined)) == broadcast
+        assert joined.dropna().count() == 9000
+
+
 def test_ordered_groups_match_a_plain_scan_when_sliced(spark, as_if_large):
     chance = random.Random(3)
     rows = [
