@@ -22,7 +22,7 @@ from starwright.llm.skip_chain import LABELS, POSSESSIVE, PUNCTUATION, SkipChain
 
 MAX_TRAINING_TEXTS = 5_000
 STARTER_TEXTS = 1_000
-MIN_BELIEF = 0.7
+MIN_BELIEF = 0.8
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
@@ -97,8 +97,8 @@ def _all_spans(model: SkipChainModel, texts: pa.Array) -> list[list[Span]]:
             matches = _PATTERNS[kind].finditer(texts[row].as_py())
             spans[row] += [(kind, *match.span()) for match in matches if match[1] and _is_valid(kind, match[1])]
 
-    tokens = Tokens(texts)
-    beliefs = model.infer(tokens).tokens[1:]
+    tokens = Tokens(texts, model.lexicon)
+    beliefs = model.beliefs(tokens)[1:]
     tagged = np.flatnonzero(beliefs.max(axis=0) >= MIN_BELIEF)
     labels, bounds = np.zeros(beliefs.shape[1], np.int8), tokens.words.bounds
     labels[tagged] = beliefs[:, tagged].argmax(axis=0) + 1

@@ -9,27 +9,28 @@ import re
 
 Span = tuple[str, int, int]
 
-_SYLLABLES = "ba be bri ca cho da del do é fa fen ga gu ha il ka ko la lin lo ma mü na nor pe qui ra ros sa ti ul va zo"
+_SYLLABLES = "ba be bri ca cho da del do é fa fen ga gu ha il ka ko la lin lo ma mü na nor pe ra ros sa ti ul va zo"
 _COMMON_WORDS = """a an and are as at be by for from in is it me my of on or that the this to was we with you
-    der die das den ein und von mit ist nicht zu le la les de du et est un une par pour el los en con por que y es st"""
+    der die das den ein und von mit ist nicht zu le la les de du et est un une par pour el los en con por que y es"""
 
 # Phrases that introduce personal data, in English, German, French and Spanish.
-_INTRODUCTIONS = """Mr. {last}|Mrs. {last}|Ms. {last}|Dr. {last}|Prof. {full}|Mr {full}|Ms. {full}|Dr. {full}|Miss {last}
+_INTRODUCTIONS = """Mr. {last}|Mrs. {last}|Ms. {last}|Dr. {last}|Prof. {full}|Mr {full}|Ms. {full}|Dr. {full}
     |Dear {first},|Dear {full},|Hi {first},|my name is {full}|My name is {first}|Name: {full}|please contact {full}
-    |signed by {full}|written by {full}|Author: {full}|Regards, {full}|Sincerely, {full}|patient {full}|{full} <{email}>
-    |{full} said|{full} was born|Herr {last}|Frau {full}|ich heiße {full}|Monsieur {last}|Madame {full}|Mme {last}
-    |je m'appelle {full}|Señor {last}|Señora {full}|Sra. {last}|me llamo {full}|lives at {street}|Address: {street}
-    |ship to {street}|{street}|Adresse: {rue}|habite {rue}|vive en {calle}|username: {account}|user {account}
-    |login {account}|follow {handle}|{handle}"""
+    |signed by {full}|written by {full}|Author: {full}|Regards, {full}|Sincerely, {full}|patient {full}
+    |{full} <{email}>|{full} was born|Herr {last}|Frau {full}|ich heiße {full}|Monsieur {last}|Madame {full}
+    |Mme {last}|je m'appelle {full}|Señor {last}|Señora {full}|Sra. {last}|me llamo {full}|lives at {street}
+    |Address: {street}|ship to {street}|{street}|Adresse: {rue}|habite {rue}|vive en {calle}|username: {account}
+    |user {account}|login {account}|follow {handle}|{handle}"""
 
 # Later mentions, which say nothing about themselves.
 _MENTIONS = "{last}|{last}|{first}|{full}|{last}'s|{shouted}|{account}"
 
 # Phrases that look alike and are not personal.
-_DECOYS = """{Word}|{Word}|{Word} {Other}|{Word}'s|{WORD}|{WORD}!! {WORD}!!|{Word} {Word} {Word} {Word} {Word}
-    |in {Word}|by {Word}|by {Word} {Other}|is {Word}|is {Word} {Other}|the {Word} {Other}|at {Word}|{number}|{long}
-    |{number} {Word}|{Word} {number}|{Word} {email}|{email}|{word}.{word}|{word}{number}|the name of|contact the|A. {Word}
-    |the street|user {word}|{word} said|dear {word}|{Word}: {Other}|was written|the patient {word}|{Word}### {Other}$$$"""
+_DECOYS = """{Word}|{Word}|{Word}|{Word} {Other}|{Word} {Other}|{Word}'s|{WORD}|{WORD}!|{Word},|{Word}.|in {Word}
+    |by {Word}|by {Word} {Other}|is {Word}|is {Word} {Other}|the {Word} {Other}|at {Word}|{number}|{long}
+    |{number} {Word}|{Word} {number}|{Word} {email}|{email}|{word}.{word}|{word}{number}|the name of|contact the
+    |the street|user {word}|dear {word}|{Word}: {Other}|was written in {word}|the patient {word}|A. {Word}
+    |{Word} #{Other}|{WORD}|{Word}'s|{word}%|{word}/{word}|{WORD}{word}|{word}_{word}"""
 
 _STREET_KINDS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard")
 _SLOT = re.compile(r"{(\w+)}")
@@ -49,7 +50,7 @@ def labelled_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]
 
 def _example(draw: random.Random) -> tuple[str, list[Span]]:
     values = _slot_values(draw)
-    phrases = draw.sample(_choices(_INTRODUCTIONS), draw.randint(0, 3))
+    phrases = draw.sample(_choices(_INTRODUCTIONS), draw.randint(0, 4))
     introduced = set(_SLOT.findall("".join(phrases)))
     mentions = [
         phrase
@@ -57,15 +58,18 @@ def _example(draw: random.Random) -> tuple[str, list[Span]]:
         for slot in _SLOT.findall(phrase)
         if introduced & _REVEALED_BY.get(slot, {slot})
     ]
-    phrases += draw.choices(mentions, k=draw.randint(0, 3) if mentions else 0)
-    phrases += draw.choices(_choices(_DECOYS), k=draw.randint(2, 5))
+    phrases += draw.choices(mentions, k=draw.randint(0, 2) if mentions else 0)
+    for decoy in draw.choices(_choices(_DECOYS), k=draw.randint(2, 5)):
+        phrases.append(" ".join([decoy] * (draw.randint(2, 9) if draw.random() < 0.1 else 1)))
+    phrases += [_filler(draw) for _ in range(draw.randint(1, 3))]
     draw.shuffle(phrases)
 
     text, spans = "", []
     for phrase in phrases:
-        lead = " ".join(_filler(draw) for _ in range(draw.randint(0, 3))).capitalize()
-        tail = " ".join(_filler(draw) for _ in range(draw.randint(0, 2)))
-        sentence = " ".join(filter(None, (lead, phrase, tail))).rstrip(",") + draw.choice((". ", ". ", ".\n"))
+        lead, tail = ([_filler(draw) for _ in range(draw.randint(0, 2))] for _ in range(2))
+        pause = "," if phrase.endswith("}") and draw.random() < 0.15 else ""
+        sentence = " ".join([*lead, phrase + pause, *tail]).rstrip(",")
+        sentence = sentence[0].upper() + sentence[1:] + draw.choice((". ", ". ", ".\n"))
         for place, part in enumerate(_SLOT.split(sentence)):
             if place % 2 and part in _LABEL_OF_SLOT:
                 spans.append((_LABEL_OF_SLOT[part], len(text), len(text) + len(values[part])))

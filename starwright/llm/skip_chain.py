@@ -6,19 +6,22 @@ the strongest evidence. Loopy belief propagation then carries a label from "Dr.
 pages away. That mention hears the others as one voice, so that mere repetition proves nothing.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starwright.llm.batches import changes, ranges
+from starwright.llm.batches import changes
 from starwright.llm.words import WHITE_SPACE, Words
 
 LABELS = ("other", "name", "address", "username")
-OFFSETS = (-3, -2, -1, 0, 1, 2, 3)
+OFFSETS = (-2, -1, 0, 1, 2)
+MIN_LEXICON_TEXTS = 6
+MIN_SKIP_DISTANCE = 4
 MESSAGE_PASSES = 5
+L1_PENALTY = 0.6
 
 PUNCTUATION = "\"'()[]{}<>,.;:!?*«»“”‘’¿¡"
 POSSESSIVE = "['’][sS]$"
@@ -27,8 +30,8 @@ POSSESSIVE = "['’][sS]$"
 _SHAPES = (
     r"\p{Lu}[\p{L}'’-]*\p{Ll}",
     r"\p{Lu}[\p{Lu}'’-]+",
-    r"@\w+",
-    r"[a-z]{2,}(?:[._][a-z]+[0-9]{0,4}|_?[0-9]{1,4})",
+    r"@[\p{L}\w]+",
+    r"\p{Ll}+(?:[._]\p{Ll}{2,}[0-9]{0,4}|_?[0-9]{1,4})",
     r"\p{Ll}+",
     r"\p{Lu}",
     r"[0-9]{1,4}[a-zA-Z]?",
@@ -36,65 +39,68 @@ _SHAPES = (
     r".+@.+",
 )
 _LINKABLE_SHAPES = 4
+_IMPOSSIBLE = -30
+_MAX_AGREEMENT_BONUS = 4
 _ENDINGS = pa.array([".", ",", ":", "!", "?", ">"])
-_FORMS = (len(_SHAPES) + 1) * (len(_ENDINGS) + 1)
+_FORMS = len(_SHAPES) + len(_ENDINGS) + 2
 
 
 class Tokens:
-    """The white-space tokens of a batch of texts. Features are worked out once per distinct token."""
+    """The white-space tokens of a batch of texts. Without a ``lexicon``, their own common words make one.
 
-    def __init__(self, texts: pa.Array):
+    ``features`` has a column per distinct token, with the numbers of its shape, its ending and its word,
+    and a last one for "no token". ``contexts`` names, per offset, the column that each token sees there.
+    """
+
+    def __init__(self, texts: pa.Array, lexicon: pa.Array | None = None):
         self.words = Words.split(texts, WHITE_SPACE, lower=False)
         spelled = self.words.vocabulary
         cores = pc.replace_substring_regex(pc.utf8_trim(spelled, PUNCTUATION), POSSESSIVE, "")
-        self.lowered = pc.utf8_lower(cores)
-        self.shapes, unknown = np.full(len(cores), len(_SHAPES)), np.arange(len(cores))
-        for shape, pattern in enumerate(_SHAPES):
-            matches = pc.match_substring_regex(cores.take(unknown), f"^(?:{pattern})$").to_numpy(zero_copy_only=False)
-            self.shapes[unknown[matches]], unknown = shape, unknown[~matches]
-        endings = pc.index_in(pc.utf8_slice_codeunits(spelled, -1), _ENDINGS).fill_null(len(_ENDINGS)).to_numpy()
-        self.forms = self.shapes * (len(_ENDINGS) + 1) + endings
-
-    def features(self, lexicon: pa.Array) -> np.ndarray:
-        """Two feature numbers per distinct token, for its form and its word, and a last pair for "no token"."""
-        known = pc.index_in(self.lowered, lexicon).fill_null(len(lexicon)).to_numpy()
-        return np.stack([np.append(self.forms, -1), np.append(_FORMS + known, -1)])
-
-    def neighbours(self, offset: int) -> np.ndarray:
-        """For each token the distinct token at an offset from it, or -1 outside its text."""
-        ids, bounds = np.roll(self.words.ids, -offset), self.words.bounds
-        outside = np.minimum(self.words.counts, abs(offset))
-        ids[ranges(bounds[1:] - outside if offset > 0 else bounds[:-1], outside)] = -1
-        return ids
-
-    @cached_property
-    def text_breaks(self) -> np.ndarray:
-        """The tokens that the next token does not follow in the same text."""
-        return np.flatnonzero(self.neighbours(1)[:-1] < 0)
+        self.lowered, self.shapes = pc.utf8_lower(cores), _shapes(cores)
+        self.lexicon = self._common_words() if lexicon is None else lexicon
+        endings, known = _places(pc.utf8_slice_codeunits(spelled, -1), _ENDINGS), _places(self.lowered, self.lexicon)
+        numbers = np.stack([self.shapes, len(_SHAPES) + 1 + endings, _FORMS + known])
+        self.features = np.pad(numbers, ((0, 0), (0, 1)), constant_values=-1)
+
+        text = np.repeat(np.arange(len(texts)), self.words.counts)
+        self.chained = text[:-1] == text[1:]
+        is_new_name = ((self.shapes == 0) & (known == len(self.lexicon)))[self.words.ids]
+        goes_on = is_new_name & (endings == len(_ENDINGS))[self.words.ids]
+        self.contexts = self._contexts(text, self.chained & goes_on[:-1] & is_new_name[1:])
+
+    def _common_words(self) -> pa.Array:
+        coded, positions = self.lowered.dictionary_encode(), np.arange(len(self.words.ids))
+        words, _ = np.unique([coded.indices.to_numpy()[self.words.ids], self.words.text_of(positions)], axis=1)
+        return coded.dictionary.filter(np.bincount(words) >= MIN_LEXICON_TEXTS)
+
+    def _contexts(self, text: np.ndarray, joined: np.ndarray) -> list[np.ndarray]:
+        """Offsets count from the ends of a run of ``joined`` tokens, so that all words of a name see its title."""
+        begins = np.append(True, ~joined)[: len(text)]
+        run, edges = np.cumsum(begins) - 1, np.append(np.flatnonzero(begins), len(text))
+        reach = max(map(abs, OFFSETS))
+        ids, texts = (np.pad(values, reach, constant_values=-1) for values in (self.words.ids, text))
+
+        def seen_at(offset: int) -> np.ndarray:
+            origins = reach + (edges[:-1] if offset < 0 else edges[1:] - 1)
+            return np.where(texts[origins + offset] == texts[origins], ids[origins + offset], -1)[run]
+
+        return [seen_at(offset) if offset else self.words.ids for offset in OFFSETS]
 
     @cached_property
     def mentions(self) -> tuple[np.ndarray, np.ndarray]:
-        """The linkable tokens, and for each a number that it shares with the similar ones in its text."""
+        """The linkable tokens, and for each a number that it shares with the similar ones in its text.
+
+        A token that closely follows a similar one is an echo rather than a new mention, and is left out.
+        """
         linkable = self.shapes < _LINKABLE_SHAPES
         plain = pc.replace_substring_regex(pc.utf8_normalize(self.lowered.filter(linkable), "NFD"), r"\p{M}|@", "")
         keys = np.zeros(len(linkable), np.int64)
         keys[linkable] = plain.dictionary_encode().indices.to_numpy()
         tokens = np.flatnonzero(linkable[self.words.ids])
-        return tokens, self.words.text_of(tokens) * len(keys) + keys[self.words.ids[tokens]]
-
-
-@dataclass(frozen=True)
-class Beliefs:
-    """The outcome of message passing. Arrays have one row per label.
-
-    ``chain`` and ``skip`` hold what the two ends of each such edge believe without the edge's own message.
-    """
-
-    tokens: np.ndarray
-    chain: tuple[np.ndarray, np.ndarray]
-    skip: tuple[np.ndarray, np.ndarray]
-    hubs: np.ndarray
-    spokes: np.ndarray
+        groups = self.words.text_of(tokens) * len(keys) + keys[self.words.ids[tokens]]
+        order = np.argsort(groups, kind="stable")
+        order = order[changes(groups[order]) | (np.diff(tokens[order], prepend=0) >= MIN_SKIP_DISTANCE)]
+        return tokens[order], groups[order]
 
 
 @dataclass(frozen=True)
@@ -107,82 +113,119 @@ class SkipChainModel:
     skip: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = 80, min_word_count: int = 4) -> "SkipChainModel":
-        """Raise the likelihood of one label per token by Adam, with beliefs in place of exact marginals."""
-        tokens = Tokens(texts)
-        counts = pc.value_counts(tokens.lowered.take(tokens.words.ids))
-        lexicon = counts.field("values").filter(pc.greater_equal(counts.field("counts"), min_word_count))
-        shapes = [(len(OFFSETS), len(LABELS), _FORMS + len(lexicon) + 2), *[(len(LABELS), len(LABELS))] * 2]
-        weights, means, squares = ([np.zeros(shape, np.float32) for shape in shapes] for _ in range(3))
-        model = cls(lexicon, *weights)
-        for step in range(1, steps + 1):
-            for weight, mean, square, slope in zip(weights, means, squares, model._gradient(tokens, labels)):
-                slope -= 0.1 * weight
-                mean += 0.2 * (slope - mean)
-                square += 0.05 * (slope**2 - square)
-                rate = 0.3 * (1 - step / (steps + 1))
-                weight += rate * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-3)
-        return model
-
-    def infer(self, tokens: Tokens) -> Beliefs:
-        """Pass sum-product messages along all edges of a batch at once, a fixed number of times."""
-        features = tokens.features(self.lexicon)
+    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = 60) -> "SkipChainModel":
+        """Train piecewise on one label per token.
+
+        The chain's likelihood is raised by Rprop; a token can only take a label that its own features have
+        been seen with. The potential that all skip edges share is then estimated from how often a spoke has its
+        hub's label, against what is typically believed of a spoke.
+        """
+        tokens, truth = Tokens(texts), np.eye(len(LABELS), dtype=np.float32)[:, labels]
+        shapes = [(len(OFFSETS), len(LABELS), _FORMS + len(tokens.lexicon) + 2), (len(LABELS), len(LABELS))]
+        weights, signs = ([np.zeros(shape, np.float32) for shape in shapes] for _ in range(2))
+        strides = [np.full(shape, 0.1) for shape in shapes]
+        model = cls(tokens.lexicon, *weights, skip=np.zeros(shapes[1], np.float32))
+        own = OFFSETS.index(0)
+        model.local[own, 1:][model._feature_sums(tokens, truth)[own, 1:] == 0] = _IMPOSSIBLE
+        for _ in range(steps):
+            for weight, last_sign, stride, slope in zip(weights, signs, strides, model._gradient(tokens, truth)):
+                sign = np.sign(slope - L1_PENALTY * np.sign(weight)) * (weight > _IMPOSSIBLE)
+                turn = sign * last_sign
+                np.clip(stride * np.select([turn > 0, turn < 0], [1.3, 0.5], 1), 0.01, 1, out=stride)
+                last_sign[...] = sign * (turn >= 0)
+                weight += stride * last_sign
+
+        hubs, spokes, _ = _skip_edges(tokens, model._local_scores(tokens))
+        together = truth[:, hubs] @ truth[:, spokes].T + 0.1
+        typical = np.log(model.beliefs(tokens)[:, spokes]).sum(axis=1) / max(len(spokes), 1)
+        bonus = np.minimum(-typical, _MAX_AGREEMENT_BONUS)
+        return replace(model, skip=np.log(together / together.sum(axis=1, keepdims=True)) + bonus)
+
+    def beliefs(self, tokens: Tokens) -> np.ndarray:
+        """The probability of each label (rows) for each token (columns)."""
+        return self._propagate(tokens, self._local_scores(tokens))[0]
+
+    def _local_scores(self, tokens: Tokens) -> np.ndarray:
         scores = np.zeros((len(LABELS), len(tokens.words.ids)), np.float32)
-        for weights, offset in zip(self.local, OFFSETS):
-            scores += weights.take(features, axis=1).sum(axis=1).take(tokens.neighbours(offset), axis=1)
-        local = np.exp(np.maximum(scores - scores.max(axis=0), -30))
-        hubs, spokes, firsts = _skip_edges(*tokens.mentions, evidence=scores[1:].max(axis=0) - scores[0])
-        degrees = np.diff(firsts, append=len(spokes))
-        voice = np.repeat(1 / degrees, degrees).astype(np.float32)
+        for weights, context in zip(self.local, tokens.contexts):
+            scores += weights.take(tokens.features, axis=1).sum(axis=1).take(context, axis=1)
+        return scores
+
+    def _propagate(self, tokens: Tokens, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pass sum-product messages along all edges of a batch at once, a fixed number of times.
+
+        Returns the tokens' beliefs, and what the left and the right end of each chain edge believe without it.
+        """
+        local = np.exp(np.maximum(scores - scores.max(axis=0), _IMPOSSIBLE))
         chain, skip = np.exp(self.chain), np.exp(self.skip)
+        hubs, spokes, firsts = _skip_edges(tokens, scores)
+        degrees, text_ends = np.diff(firsts, append=len(spokes)), np.flatnonzero(~tokens.chained)
+        voice = np.repeat(1 / degrees, degrees).astype(np.float32)
 
         from_left, from_right, from_afar = (np.ones_like(local) for _ in range(3))
         to_hub = np.ones((len(LABELS), len(spokes)), np.float32)
         for _ in range(MESSAGE_PASSES):
             own = local * from_afar
-            chain_ends = (own * from_left)[:, :-1], (own * from_right)[:, 1:]
-            from_left[:, 1:], from_right[:, :-1] = _message(chain.T, chain_ends[0]), _message(chain, chain_ends[1])
-            from_left[:, tokens.text_breaks + 1] = from_right[:, tokens.text_breaks] = 1
+            left_ends, right_ends = (own * from_left)[:, :-1], (own * from_right)[:, 1:]
+            from_left[:, 1:], from_right[:, :-1] = _message(chain.T, left_ends), _message(chain, right_ends)
+            from_left[:, text_ends + 1] = from_right[:, text_ends] = 1
 
             nearby = local * from_left * from_right
-            skip_ends = nearby.take(hubs, axis=1) * from_afar.take(hubs, axis=1) / to_hub, nearby.take(spokes, axis=1)
-            to_hub = _message(skip, skip_ends[1]) ** voice
-            from_afar[:, spokes] = _message(skip.T, skip_ends[0])
+            from_afar[:, spokes] = _message(skip.T, nearby.take(hubs, axis=1) * from_afar.take(hubs, axis=1) / to_hub)
+            to_hub = _message(skip, nearby.take(spokes, axis=1)) ** voice
             from_afar[:, hubs[firsts]] = np.multiply.reduceat(to_hub, firsts, axis=1)
         beliefs = nearby * from_afar
-        return Beliefs(beliefs / beliefs.sum(axis=0), chain_ends, skip_ends, hubs, spokes)
-
-    def _gradient(self, tokens: Tokens, labels: np.ndarray) -> list[np.ndarray]:
-        """How often each feature is seen in the labels, less how often the model expects it."""
-        beliefs, truth = self.infer(tokens), np.eye(len(LABELS), dtype=np.float32)[:, labels]
-        error, features, local = truth - beliefs.tokens, tokens.features(self.lexicon), np.zeros_like(self.local)
-        for slopes, offset in zip(local, OFFSETS):
-            for seen in features[:, tokens.neighbours(offset)] % slopes.shape[1]:
-                slopes += [np.bincount(seen, row, slopes.shape[1]) for row in error]
-        edges = np.flatnonzero(tokens.neighbours(1) >= 0)
-        chain_ends = (end[:, edges] for end in beliefs.chain)
-        return [
-            local,
-            truth[:, edges] @ truth[:, edges + 1].T - _expected_pairs(self.chain, *chain_ends),
-            truth[:, beliefs.hubs] @ truth[:, beliefs.spokes].T - _expected_pairs(self.skip, *beliefs.skip),
-        ]
-
-
-def _skip_edges(tokens: np.ndarray, groups: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, ...]:
+        return beliefs / beliefs.sum(axis=0), left_ends, right_ends
+
+    def _gradient(self, tokens: Tokens, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each local and chain feature is seen in the labels, less how often the model expects it.
+
+        It is enough for the chain to recognise one mention of an entity, so the others count as unlabelled.
+        """
+        scores = self._local_scores(tokens)
+        beliefs, left, right = self._propagate(tokens, scores)
+        _, spokes, _ = _skip_edges(tokens, scores)
+        excused, truth = spokes[truth[0, spokes] == 0], truth.copy()
+        truth[:, excused] = beliefs[:, excused]
+        edges = np.flatnonzero(tokens.chained)
+        potential, left, right = np.exp(self.chain, dtype=np.float64), left[:, edges], right[:, edges]
+        expected = potential * np.einsum("in,jn->ij", left / np.einsum("in,ij,jn->n", left, potential, right), right)
+        seen = np.einsum("in,jn->ij", truth[:, edges], truth[:, edges + 1])
+        return self._feature_sums(tokens, truth - beliefs), seen - expected
+
+    def _feature_sums(self, tokens: Tokens, values: np.ndarray) -> np.ndarray:
+        """Values by label and token, summed over the tokens that have each local feature."""
+        sums = np.zeros_like(self.local)
+        for by_label, context in zip(sums, tokens.contexts):
+            for seen in tokens.features.take(context, axis=1) % sums.shape[2]:
+                by_label += [np.bincount(seen, row, sums.shape[2]) for row in values]
+        return sums
+
+
+def _shapes(cores: pa.Array) -> np.ndarray:
+    shapes, unknown = np.full(len(cores), len(_SHAPES)), np.arange(len(cores))
+    for shape, pattern in enumerate(_SHAPES):
+        matches = pc.match_substring_regex(cores.take(unknown), f"^(?:{pattern})$").to_numpy(zero_copy_only=False)
+        shapes[unknown[matches]], unknown = shape, unknown[~matches]
+    return shapes
+
+
+def _places(values: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Each value's place in a list, or the list's length if it has none."""
+    return pc.index_in(values, listed).fill_null(len(listed)).to_numpy()
+
+
+def _skip_edges(tokens: Tokens, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hub and the spoke of every skip edge, hub by hub, and the first edge of each hub."""
-    order = np.lexsort((-evidence[tokens], groups))
-    tokens, is_hub = tokens[order], changes(groups[order])
-    hubs = tokens[is_hub][np.cumsum(is_hub) - 1][~is_hub]
-    return hubs, tokens[~is_hub], np.flatnonzero(changes(hubs))
+    mentions, groups = tokens.mentions
+    scores = scores.take(mentions, axis=1)
+    order = np.lexsort((scores[0] - scores[1:].max(axis=0), groups))
+    mentions, is_hub = mentions[order], changes(groups[order])
+    hubs = mentions[is_hub][np.cumsum(is_hub) - 1][~is_hub]
+    return hubs, mentions[~is_hub], np.flatnonzero(changes(hubs))
 
 
 def _message(potential: np.ndarray, senders: np.ndarray) -> np.ndarray:
     """What each sender tells its neighbour. Unlike ``@``, ``einsum`` starts no threads beside Spark's tasks."""
     message = np.einsum("ij,jn->in", potential, senders)
     return message / message.sum(axis=0)
-
-
-def _expected_pairs(weights: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The beliefs about pairs of labels, summed over edges."""
-    potential, left, right = np.exp(weights.astype(np.float64)), left.astype(np.float64), right.astype(np.float64)
-    return potential * np.einsum("in,jn->ij", left / np.einsum("in,ij,jn->n", left, potential, right), right)
