@@ -92,12 +92,12 @@ def peak_entropy(run: Column, of: CharacterClass) -> Column:
     def slide(letters: Column) -> Column:
         def step(before: Column, entering: Column) -> Column:
             position, counts = before["position"], before["counts"]
-            leaving = F.get(letters, position - of.window)
+            leaving = F.coalesce(F.get(letters, position - of.window), F.lit(-1))
             gained = mass_of[counts[entering] + 1] - mass_of[counts[entering]]
-            lost = F.coalesce(mass_of[counts[leaving]] - mass_of[counts[leaving] - 1], F.lit(0.0))
+            lost = F.when(leaving >= 0, mass_of[counts[leaving]] - mass_of[counts[leaving] - 1]).otherwise(0.0)
             mass = F.when(entering == leaving, before["mass"]).otherwise(before["mass"] + gained - lost)
             updated = let(
-                F.coalesce(leaving, F.lit(-1)),
+                leaving,
                 lambda out: F.transform(counts, lambda n, i: n + (i == entering).cast("int") - (i == out).cast("int")),
             )
             return state(position + 1, updated, mass, F.least(before["least"], F.when(position + 1 >= of.window, mass)))
