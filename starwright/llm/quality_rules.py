@@ -22,6 +22,7 @@ REPEAT_WINDOW = 3
 MIN_PRIOR_WEIGHT = 5.0
 MAX_PRIOR_WEIGHT = 1_000.0
 
+_HALF_SAY_DOCUMENTS = 50
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 
@@ -102,14 +103,16 @@ def judge_hosts(tested: DataFrame, limits: Thresholds = Thresholds()) -> DataFra
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The mean and the weight (alpha + beta) of the hosts' true failure rates, by the method of moments.
 
-    Each host counts once, so the largest does not set the prior alone. The variance that sampling
-    would cause among hosts with equal rates is taken out first.
+    A host's say grows with its size but levels off, so that neither the noise of small hosts nor the largest
+    one sets the prior. The variance that sampling would cause among hosts with equal rates is taken out.
     """
-    rate = F.col("n_failed") / F.col("n_docs")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs"))).first()
-    if not variance or noise == 1:
+    size = F.col("n_docs")
+    rate, say = F.col("n_failed") / size, size / (size + _HALF_SAY_DOCUMENTS)
+    moments = (F.try_divide(F.sum(say * value), F.sum(say)) for value in (rate, rate * rate, 1 / size))
+    mean, square, noise = hosts.agg(*(F.round(moment, 12) for moment in moments)).first()
+    if mean in (None, 0, 1) or noise == 1:
         return mean or 0.0, MAX_PRIOR_WEIGHT
-    correlation = (variance / (mean * (1 - mean)) - noise) / (1 - noise)
+    correlation = ((square - mean**2) / (mean * (1 - mean)) - noise) / (1 - noise)
     weight = 1 / correlation - 1 if correlation > 0 else MAX_PRIOR_WEIGHT
     return mean, min(max(weight, MIN_PRIOR_WEIGHT), MAX_PRIOR_WEIGHT)
 
