@@ -4,8 +4,13 @@ A written table cuts lineage, survives the loss of any executor and, unlike a ca
 tells the optimizer its true size. Only the uniquely named folders made here are ever removed.
 """
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +18,8 @@ from starwright.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar["Scratch | None"] = ContextVar("scratch_scope", default=None)
+
 
 class Scratch:
     """A new private folder. It lasts until the application ends, or until its ``with`` block does."""
@@ -39,7 +46,7 @@ class Scratch:
         """Compute ``df`` once and return its stored rows."""
         location = self.new_location()
         df.write.parquet(location)
-        return self.spark.read.schema(df.schema).parquet(location)
+        return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 def scratch_location(spark: SparkSession) -> str:
@@ -48,16 +55,27 @@ def scratch_location(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep its rows until the application ends."""
-    return Scratch(df.sparkSession).materialize(df)
+    """Compute ``df`` once and keep its rows until the enclosing ``scratch_scope``, or else the application, ends."""
+    return (_scope.get() or Scratch(df.sparkSession)).materialize(df)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """For a job or a batch that returns no lazy result: all that is materialized within it ends with it."""
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _scope.reset(outer)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session that runs in a single process can do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starwright-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

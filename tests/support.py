@@ -6,6 +6,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from starwright.operators.skew import MIN_SLICE_ROWS_SETTING
@@ -69,6 +70,16 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_rows(folder):
+    """How many rows all Parquet files under a folder hold, whether they are in force or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
+def scratch_folders(spark):
+    """The library's folders in the session's checkpoint folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("starwright-*"))
+
+
 def assert_matches_sql(df, sql, folder):
     """The DataFrame has the columns, types and rows that the SQL gives on the extract."""
     expected = duck(folder).sql(sql)
