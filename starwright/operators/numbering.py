@@ -2,8 +2,8 @@
 
 Keys that share all but their last 12 bits form a block, so no block holds more than 4,096 rows
 however the keys are spread. A row's total is that of all earlier blocks plus a window within its
-own, and the blocks are totalled in the same way. Nothing is sampled, so a retried task gives the
-same numbers.
+own, and the blocks are totalled in the same way. Scattered keys, such as hashes, would make nearly as
+many blocks as rows, so they are cut at fixed, sampled points instead. A retried task gives the same numbers.
 """
 
 from itertools import accumulate
@@ -11,10 +11,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from starwright.operators.ordered import OrderedGroups, running_sum
 from starwright.operators.sizing import collect_if_at_most, reusable
 
 BLOCK_BITS = 12
 MAX_LITERAL_BLOCKS = 256
+MIN_ROWS_PER_BLOCK = 8
+MAX_SPARSE_BLOCKS = 10_000
 
 
 def number_rows(df: DataFrame, key: str, name: str, start: int = 1) -> DataFrame:
@@ -33,11 +36,16 @@ def running_total(df: DataFrame, key: str, weight: Column, name: str, initial: i
     The blocks are counted right away, so ``df`` must give the same rows when it is read again.
     """
     rows = df.withColumn("_block", F.shiftright(F.col(key).cast("long"), BLOCK_BITS))
-    blocks = reusable(rows.groupBy(F.col("_block").alias("block")).agg(F.sum(weight).alias("weight")))
+    sums = F.sum(weight).alias("weight"), F.count("*").alias("rows")
+    blocks = reusable(rows.groupBy(F.col("_block").alias("block")).agg(*sums))
     so_far = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn(name, F.sum(weight).over(so_far))
 
     few_blocks = collect_if_at_most(blocks, MAX_LITERAL_BLOCKS)
+    if few_blocks is None and _are_sparse(blocks):
+        sliced = OrderedGroups(df, [], [key])
+        rows = sliced.add(sliced.rows, **{name: running_sum(weight)})
+        return rows.withColumn(name, initial + F.col(name)).drop("_oversized", "_slice")
     if few_blocks is None:
         totals = running_total(blocks, "block", F.col("weight"), "total")
         rows = rows.join(totals.selectExpr("block AS _block", "total - weight AS _offset"), "_block", "left")
@@ -46,6 +54,11 @@ def running_total(df: DataFrame, key: str, weight: Column, name: str, initial: i
     return rows.withColumn(name, initial + F.col("_offset") + F.col(name)).drop("_block", "_offset")
 
 
+def _are_sparse(blocks: DataFrame) -> bool:
+    count, rows, nulls = blocks.agg(F.count("*"), F.sum("rows"), F.count_if(F.isnull("block"))).first()
+    return not nulls and count > max(MAX_SPARSE_BLOCKS, rows / MIN_ROWS_PER_BLOCK)
+
+
 def _literal_offsets(blocks: list[Row]) -> Column:
     """A map from each block to the weight of all blocks before it."""
     if any(row.block is None for row in blocks):

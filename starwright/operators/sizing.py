@@ -21,9 +21,14 @@ _BYTES_PER_ROW = 16
 _BYTES_PER_FIELD = 8
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of the size of ``df``. Runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's own estimate puts ``df`` under the session's broadcast threshold. Runs no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_threshold(df)
+    return estimated_bytes(df) <= _broadcast_threshold(df)
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
@@ -67,6 +72,11 @@ def collect_if_at_most(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
+def fetched(limited: DataFrame) -> DataFrame:
+    """Compute a result whose size a limit bounds, and hold its rows as a literal table."""
+    return limited.sparkSession.createDataFrame(limited.toArrow(), limited.schema)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few literal rows. Passing them as Arrow keeps Python workers out of the plan."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -4,12 +4,14 @@ Samples only decide how work is divided. They never affect a result.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.sizing import fits_broadcast, is_small, narrowed
+from starwright.operators.reshape import records
+from starwright.operators.sizing import estimated_bytes, fits_broadcast, is_small, narrowed
 
 MIN_SLICE_ROWS_SETTING = "spark.starwright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1_000
@@ -20,6 +22,9 @@ SAMPLED_PER_SLICE = 16
 # Building a large broadcast only pays if it spares the shuffle of several times as many rows.
 MIN_ROWS_PER_BROADCAST_ROW = 3
 
+# Errs on the side of too few rows, and so of a sample that is larger than needed.
+_GUESSED_ROW_BYTES = 128
+
 
 def slice_sample(df: DataFrame, rows: int) -> DataFrame | None:
     """A bounded sample in which ``SAMPLED_PER_SLICE`` rows stand for one slice of a table of ``rows`` rows.
@@ -27,14 +32,42 @@ def slice_sample(df: DataFrame, rows: int) -> DataFrame | None:
     A slice is the most that a single key should send to one task. Returns None if the whole table
     is no more than that.
     """
-    settings = df.sparkSession.conf
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    slice_rows = max(rows / slices, int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
+    slice_rows = _slice_rows(df, rows)
     if rows <= slice_rows:
         return None
     return df.sample(fraction=min(1.0, SAMPLED_PER_SLICE / slice_rows), seed=0)
 
 
+@dataclass(frozen=True)
+class KeyCensus:
+    """About how many ``rows`` a table has, and how many slices the hottest values of some of its columns fill."""
+
+    rows: float
+    slice_rows: float
+    hottest: DataFrame
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str]) -> "KeyCensus":
+        """Sample all the columns in one pass. The table is only counted if Spark's estimate of it was far too high."""
+        values = records([{"_of": None}, *({"_of": key, key: F.col(key)} for key in keys)])
+        enough = SAMPLED_PER_SLICE * _slices(df)
+        for row_count in (lambda: estimated_bytes(df) // _GUESSED_ROW_BYTES, df.count):
+            fraction = min(1.0, 2 * enough / max(row_count(), 1))
+            counts = df.select(*keys).sample(fraction, seed=0).select(F.inline(values)).groupBy("_of", *keys).count()
+            hottest = counts.orderBy(F.desc("count")).limit(len(keys) * _slices(df) + 1).toArrow()
+            sampled = hottest["count"][0].as_py() if hottest.num_rows else 0
+            if fraction == 1 or sampled >= enough:
+                break
+        slice_rows = _slice_rows(df, sampled / fraction)
+        slices = F.ceil(F.col("count") / (fraction * slice_rows))
+        hottest = df.sparkSession.createDataFrame(hottest, counts.schema).withColumn("_slices", slices)
+        return cls(sampled / fraction, slice_rows, hottest)
+
+    def salts(self, key: str) -> DataFrame:
+        """The hottest values of one column, and the number of tasks that each needs."""
+        return self.hottest.where(F.col("_of") == key).select(key, "_slices")
+
+
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to each table on the column it is listed under, however skewed that column is.
 
@@ -42,18 +75,17 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence
     few. Otherwise the rows of each hot key (null included) are salted by a hash of the ``spread_by``
     columns, which should tell them apart, and only that key's table rows are repeated.
     """
-    joined, row_count = rows, cache(rows.count)
+    large = [key for key, table in tables.items() if not is_small(table)]
+    joined, census = rows, cache(partial(KeyCensus.of, rows, large))
     for key, table in tables.items():
-        keys = rows.select(key)
-        if is_small(table):
+        if key not in large:
             joined = joined.join(table, key, "left")
-        elif is_small(keys) or (sample := slice_sample(keys, row_count())) is None:
+        elif is_small(rows.select(key)) or census().rows <= census().slice_rows:
             joined = joined.join(narrowed(table, rows, key), key, "left")
-        elif fits_broadcast(table, max_rows=row_count() // MIN_ROWS_PER_BROADCAST_ROW):
+        elif fits_broadcast(table, max_rows=census().rows // MIN_ROWS_PER_BROADCAST_ROW):
             joined = joined.join(F.broadcast(table), key, "left")
         else:
-            salts = sample.groupBy(key).agg(F.ceil(F.count("*") / SAMPLED_PER_SLICE))
-            joined = salted_join(joined, table, salts, spread_by)
+            joined = salted_join(joined, table, census().salts(key), spread_by)
     return joined
 
 
@@ -78,3 +110,11 @@ def salted_join(rows: DataFrame, table: DataFrame, salts: DataFrame, spread_by:
     spread = with_salt(rows, F.pmod(F.xxhash64(*spread_by), count))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
+def _slices(df: DataFrame) -> int:
+    return min(MAX_SLICES, SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _slice_rows(df: DataFrame, rows: float) -> float:
+    return max(rows / _slices(df), int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
