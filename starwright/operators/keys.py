@@ -1,7 +1,8 @@
-"""Repeated and unmatched keys. Keys are counted before any join, so a hot one costs a single row."""
+"""Repeated, unmatched and wanted keys. Keys are counted before any join, so a hot one costs a single row."""
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starwright.functions.values import named
-from starwright.operators.sizing import is_small
+from starwright.operators.sizing import collect_if_at_most, is_small, reusable
 from starwright.operators.skew import lookup
 
+MAX_KEY_BLOCKS = 4_096
+MAX_KEY_RANGES = 128
+
+_BLOCK_BITS = (10, 22)
+
 
 def find_duplicates(df: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """The null-free key values that several rows hold, with their ``occurrences`` and any further aggregates."""
@@ -42,6 +48,42 @@ def find_orphans(
     return matched.where(F.col("_found").isNull()).select(*map(named, child.columns))
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table whose integer key is in the one column of ``keys``. Both sides may repeat it."""
+    key = keys.columns[0]
+    wanted = reusable(keys.dropna().distinct())
+    nearby = near_keys(table, wanted)
+    if is_small(wanted):
+        return nearby.join(wanted, key, "left_semi").select(*table.columns)
+    marked = lookup(nearby, {key: wanted.withColumn("_wanted", F.lit(True))}, spread_by=table.columns)
+    return marked.where("_wanted").select(*table.columns)
+
+
+def near_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table`` cut to a few ranges that cover the one integer column of ``keys``, unless those lie everywhere.
+
+    Parquet then skips the files and pages outside the ranges, which in a table sorted by the key are most.
+    """
+    key = keys.columns[0]
+    for bits in () if is_small(table) else _BLOCK_BITS:
+        spans = keys.dropna().groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key))
+        if (blocks := collect_if_at_most(spans, MAX_KEY_BLOCKS)) is None:
+            continue
+        if not blocks:
+            return table.limit(0)
+        _, lows, highs = zip(*sorted(blocks))
+        widest_gaps = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])[: MAX_KEY_RANGES - 1]
+        ranges = [(lows[first], highs[end - 1]) for first, end in pairwise([0, *sorted(widest_gaps), len(lows)])]
+        return table.where(_within(key, ranges))
+    return table
+
+
+def _within(key: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """A condition that tests ordered ranges by halving them."""
+    whole, half = f"`{key}` >= {ranges[0][0]}L AND `{key}` <= {ranges[-1][1]}L", len(ranges) // 2
+    return f"{whole} AND ({_within(key, ranges[:half])} OR {_within(key, ranges[half:])})" if half else whole
+
+
 def _unless_unique(df: DataFrame, key: str) -> DataFrame:
     """No rows if a cheap pass shows that a large table's integer key has no null and no repeat; otherwise all.
 

@@ -9,12 +9,15 @@ that lists the paths now in force::
 A run that stops before its marker changes nothing that readers see. Nothing is overwritten or
 deleted; ``Snapshot.unused_paths`` tells a retention job what may go. A location takes one
 writer at a time.
+
+Rows are changed without rewriting their files: the new versions are appended, and the keys of the old
+ones go into a side table that reads leave out. ``compact`` folds these and other appends in.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -31,18 +34,28 @@ _MARKERS = "_ready"
 _RUN = "run"
 _RUN_FOLDER = re.compile(rf"{_RUN}=(?P<version>[0-9]+)-[0-9a-f]{{10}}")
 _ROUTE = "routed_to"
+_REVISION = "_revision"
+_WITHDRAWN = "_withdrawn"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's files are written."""
+    """How a table's files are written. ``defaults`` stand in for columns that older files lack."""
 
     format: str = "parquet"
     partition_by: Sequence[str] = ()
     options: dict[str, str] = field(default_factory=dict)
+    sort_by: Sequence[str] = ()
+    defaults: dict[str, bool | int | str] = field(default_factory=dict)
+
+
+def keyed_by(*columns: str) -> Layout:
+    """Files that each hold a range of the columns, so that a lookup by the first one skips most of the table."""
+    return Layout(options=SMALL_PAGES, sort_by=columns)
 
 
 PARQUET = Layout()
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 JSON_RECORDS = Layout(
     "json", options={"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 )
@@ -67,26 +80,30 @@ class Snapshot:
     notes: dict[str, int | str] = field(default_factory=dict)
 
     def paths(self, name: str) -> list[str]:
-        """The folders, or single files, that make up a table, for tools other than this library."""
+        """The folders that make up a table, for other tools. Until it is compacted they include withdrawn rows."""
         return [f"{self.location}/{path}" for path in self._find(self.tables, name)["paths"]]
 
     def schema(self, name: str) -> StructType:
         """The schema that a table was written with."""
         return StructType.fromJson(self._find(self.tables, name)["schema"])
 
-    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows, or only those in some of its files as ``files_holding`` names them."""
-        layout = Layout(**self._find(self.tables, name)["layout"])
-        paths = self.paths(name) if files is None else [f"{self.location}/{file}" for file in files]
-        reader = self.spark.read.format(layout.format).schema(self.schema(name))
-        if layout.partition_by and paths:
-            return reader.load(paths, basePath=f"{self.location}/{name}", **layout.options).drop(_RUN)
-        return reader.load(paths, **layout.options)
-
-    def files_holding(self, name: str, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files of a table that hold any of the rows that ``select`` keeps."""
-        rows = select(self.read(name).withColumn("_file", F.col("_metadata.file_path")))
-        return sorted(_relative(name, file) for (file,) in rows.select("_file").distinct().collect())
+    def layout(self, name: str) -> Layout:
+        """The layout that a table was written with."""
+        return Layout(**self._find(self.tables, name)["layout"])
+
+    def read(self, name: str) -> DataFrame:
+        """A table's rows."""
+        layout, schema = self.layout(name), self.schema(name)
+        if name + _WITHDRAWN in self.tables:
+            withdrawn = self.read(name + _WITHDRAWN)
+            is_earlier = F.coalesce(_REVISION, F.lit(0)) < F.col("_withdrawn_in")
+            is_outdated = (F.col(withdrawn.columns[0]) == F.col("_key")) & is_earlier
+            rows = self._load(name, layout, schema.add(_REVISION, "integer"))
+            rows = rows.join(withdrawn.toDF("_key", "_withdrawn_in"), is_outdated, "left_anti").drop(_REVISION)
+        else:
+            rows = self._load(name, layout, schema)
+        defaults = {column: value for column, value in layout.defaults.items() if column in schema.names}
+        return rows.fillna(defaults) if defaults else rows
 
     def read_or(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows with the columns of ``like`` if it has not been written yet."""
@@ -97,7 +114,7 @@ class Snapshot:
         return f"{self.location}/{self._find(self.documents, name)}"
 
     def unused_paths(self) -> list[str]:
-        """The folders and files of replaced or stopped runs that this snapshot does not read."""
+        """The folders of replaced or stopped runs that this snapshot does not read."""
         used = {path for table in self.tables.values() for path in table["paths"]} | set(self.documents.values())
         partly_used = {str(folder) for path in used for folder in PurePosixPath(path).parents}
 
@@ -116,6 +133,12 @@ class Snapshot:
             for path in unused(f"{name}/{run}")
         ]
 
+    def _load(self, name: str, layout: Layout, schema: StructType) -> DataFrame:
+        reader, paths = self.spark.read.format(layout.format).schema(schema), self.paths(name)
+        if layout.partition_by and paths:
+            return reader.load(paths, basePath=f"{self.location}/{name}", **layout.options).drop(_RUN)
+        return reader.load(paths, **layout.options)
+
     def _find(self, entries: dict, name: str):
         if name not in entries:
             raise NotPublishedError(f"No finished run has published {name} at {self.location}")
@@ -140,6 +163,7 @@ class Publication:
     def replace_table(self, name: str, df: DataFrame, layout: Layout = PARQUET) -> None:
         """Make ``df`` the table's whole content."""
         self._record(name, df, layout, [self._write(name, df, layout)])
+        self.withdraw(name + _WITHDRAWN)
 
     def replace_tables(self, tables: Mapping[str, DataFrame], layout: Layout = PARQUET) -> None:
         """Replace several tables, writing them side by side."""
@@ -147,13 +171,27 @@ class Publication:
 
     def append_rows(self, name: str, df: DataFrame, layout: Layout = PARQUET) -> None:
         """Add rows without touching the earlier files, in which any new column reads as null."""
-        earlier = self._tables[name]["paths"] if name in self._tables else []
-        self._record(name, df, layout, [*earlier, self._write(name, df, layout)])
-
-    def replace_files(self, name: str, files: Sequence[str], df: DataFrame, layout: Layout = PARQUET) -> None:
-        """Put ``df`` in place of some of a table's files, and keep all the others as they are."""
-        kept = {_relative(name, file) for file in self.current.read(name).inputFiles()}.difference(files)
-        self._record(name, df, layout, [*sorted(kept), self._write(name, df, layout)])
+        revision = len(self._paths(name + _WITHDRAWN))
+        stamped = df.withColumn(_REVISION, F.lit(revision)) if revision else df
+        self._record(name, df, layout, [*self._paths(name), self._write(name, stamped, layout)])
+
+    def revise_rows(self, name: str, outdated: DataFrame, df: DataFrame, layout: Layout = PARQUET) -> None:
+        """Withdraw the rows whose key is in the one column of ``outdated``, and add ``df``. Both are read twice."""
+        if name in self._tables and not outdated.isEmpty():
+            earlier = self._paths(name + _WITHDRAWN)
+            keys = outdated.withColumn(_REVISION, F.lit(len(earlier) + 1))
+            self._record(name + _WITHDRAWN, keys, PARQUET, [*earlier, self._write(name + _WITHDRAWN, keys, PARQUET)])
+        if df.isEmpty():
+            self._record(name, df, layout, self._paths(name))
+        else:
+            self.append_rows(name, df, layout)
+
+    def compact_tables(self) -> None:
+        """Rewrite each table that has been appended to or revised as one folder, in its own layout."""
+        stored = self.current
+        for name in stored.tables:
+            if not name.endswith(_WITHDRAWN) and len(self._paths(name) + self._paths(name + _WITHDRAWN)) > 1:
+                self.replace_table(name, stored.read(name), stored.layout(name))
 
     def split_into_tables(self, df: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass. ``route`` names a row's table; ``tables`` gives their columns."""
@@ -174,11 +212,16 @@ class Publication:
             for name in names:
                 entries.pop(name, None)
 
+    def _paths(self, name: str) -> list[str]:
+        return self._tables[name]["paths"] if name in self._tables else []
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/{_RUN}={self._version}-{uuid.uuid4().hex[:10]}"
 
     def _write(self, name: str, df: DataFrame, layout: Layout) -> str:
         folder = self._new_folder(name)
+        if layout.sort_by:
+            df = df.repartitionByRange(*layout.sort_by).sortWithinPartitions(*layout.sort_by)
         writer = df.write.partitionBy(*layout.partition_by) if layout.partition_by else df.write
         writer.save(f"{self._location}/{folder}", layout.format, **layout.options)
         return folder
@@ -209,6 +252,8 @@ def publish(spark: SparkSession, location: str) -> Iterator[Publication]:
     create_text(spark, f"{after.location}/{_MARKERS}/{after.version:010d}.json", json.dumps(marker, indent=1))
 
 
-def _relative(table: str, file: str) -> str:
-    """A file's path within the location, whichever way Spark spells the location itself."""
-    return f"{table}/{_RUN}={file.rpartition(f'/{_RUN}=')[2]}"
+def compact(spark: SparkSession, location: str) -> Snapshot:
+    """Fold a location's appended and withdrawn rows into its tables. No table's rows change."""
+    with publish(spark, location) as publication:
+        publication.compact_tables()
+    return publication.current

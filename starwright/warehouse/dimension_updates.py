@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.changes import ENTRY_COLUMNS, last_entry
+from starwright.operators.keys import rows_with_keys
 from starwright.operators.numbering import last_number
-from starwright.operators.sizing import narrowed
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import materialize
 from starwright.sources.store import Publication
 from starwright.warehouse.dimensions import customer_members, product_members, with_surrogate_key
+from starwright.warehouse.star import DIMENSION_LAYOUT
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ DIMENSIONS = (CUSTOMER, PRODUCT)
 def upsert_members(publication: Publication, dimension: Dimension, feed: DataFrame) -> None:
     """Overwrite attributes with the feed's latest, and give new ids the next keys.
 
-    Facts keep pointing at a deleted member, so it stays and is marked ``is_deleted``.
+    Facts keep pointing at a deleted member, so it stays and is marked ``is_deleted``. Only the
+    members in the feed are written.
     """
     stored = publication.current.read(dimension.table)
     if "is_deleted" not in stored.columns:
@@ -42,21 +44,21 @@ def upsert_members(publication: Publication, dimension: Dimension, feed: DataFra
     updates = {name: F.when(fed["arrived_at"].isNotNull(), fed[name]).otherwise(F.col(name)) for name in attributes}
     updates["is_deleted"] = F.coalesce(fed["is_deleted"], F.col("is_deleted"))
 
-    with Scratch(feed.sparkSession) as scratch:
-        changes = scratch.materialize(_changes(dimension, feed))
-        updated = stored.join(changes.select(key, F.struct("*").alias("fed")), key, "left").withColumns(updates)
-        added = _new_members(dimension, changes, stored, scratch)
-        merged = updated.select(*stored.columns).unionByName(added.select(*stored.columns))
-        publication.replace_table(dimension.table, merged)
+    changes = materialize(_changes(dimension, feed))
+    touched = materialize(rows_with_keys(stored, changes.select(key)))
+    updated = touched.join(changes.select(key, F.struct("*").alias("fed")), key).withColumns(updates)
+    added = _new_members(dimension, changes, stored, touched)
+    written = materialize(updated.select(*stored.columns).unionByName(added.select(*stored.columns)))
+    publication.revise_rows(dimension.table, touched.select(dimension.surrogate_key), written, DIMENSION_LAYOUT)
 
 
 def add_new_members(publication: Publication, dimension: Dimension, feed: DataFrame, log: str) -> None:
     """Append the feed's new ids and leave all other members alone. The table ``log`` records who arrived when."""
     stored = publication.current.read(dimension.table)
-    with Scratch(feed.sparkSession) as scratch:
-        added = _new_members(dimension, _changes(dimension, feed), stored, scratch)
-        publication.append_rows(dimension.table, added.select(*stored.columns))
-        publication.append_rows(log, added.select(dimension.natural_key, dimension.surrogate_key, "arrived_at"))
+    changes = materialize(_changes(dimension, feed))
+    added = _new_members(dimension, changes, stored, rows_with_keys(stored, changes.select(dimension.natural_key)))
+    publication.append_rows(dimension.table, added.select(*stored.columns), DIMENSION_LAYOUT)
+    publication.append_rows(log, added.select(dimension.natural_key, dimension.surrogate_key, "arrived_at"))
 
 
 def _changes(dimension: Dimension, feed: DataFrame) -> DataFrame:
@@ -70,8 +72,8 @@ def _changes(dimension: Dimension, feed: DataFrame) -> DataFrame:
     return dimension.members(changes.select("*", "details.*"), extra=["is_deleted", "arrived_at"])
 
 
-def _new_members(dimension: Dimension, changes: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
+def _new_members(dimension: Dimension, changes: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
     key = dimension.natural_key
-    new = changes.dropna(subset="arrived_at").join(narrowed(stored, changes, key), key, "left_anti")
+    new = changes.dropna(subset="arrived_at").join(touched, key, "left_anti")
     first_key = last_number(stored, dimension.surrogate_key) + 1
-    return with_surrogate_key(scratch.materialize(new), key, dimension.surrogate_key, first_key)
+    return with_surrogate_key(materialize(new), key, dimension.surrogate_key, first_key)

@@ -1,4 +1,4 @@
-"""Changing the stored fact within a publication, rewriting as few of its files as possible."""
+"""Changing the stored fact within a publication, writing only the lines that change."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,22 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.changes import last_entries, without_deletions
+from starwright.operators.keys import near_keys, rows_with_keys
 from starwright.operators.numbering import last_number
-from starwright.operators.sizing import is_small
 from starwright.operators.skew import lookup
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import materialize
 from starwright.sources.store import Publication, Snapshot
 from starwright.warehouse.dimension_updates import DIMENSIONS, Dimension
 from starwright.warehouse.dimensions import widened_calendar
 from starwright.warehouse.facts import number_lines, order_facts, resolve_lines
-from starwright.warehouse.star import (
-    AWAITS_MEMBER,
-    FACT_LAYOUT,
-    FACT_ORDER,
-    LAST_ORDER_KEY,
-    arrange_facts,
-    distribute_facts,
-)
+from starwright.warehouse.star import AWAITS_MEMBER, FACT_LAYOUT, LAST_ORDER_KEY, arrange_facts
 
 FACT = "fact_orders"
 
@@ -32,7 +25,7 @@ def append_facts(publication: Publication, orders: DataFrame, dimensions: Sequen
     """Add new source lines under the next surrogate keys."""
     stored = publication.current
     last_key = _last_order_key(stored)
-    facts = order_facts(orders, [stored.read(dimension.table) for dimension in dimensions], last_key + 1)
+    facts = order_facts(orders, _members_for(orders, stored, dimensions), last_key + 1)
     publication.append_rows(FACT, arrange_facts(facts), FACT_LAYOUT)
     publication.notes[LAST_ORDER_KEY] = last_key + orders.count()
     _cover_dates(publication, orders)
@@ -42,19 +35,15 @@ def merge_facts(publication: Publication, feed: DataFrame) -> None:
     """Let each order id's last feed entry remove, replace or add its line. A replaced line keeps its key."""
     stored = publication.current
     last_key = _last_order_key(stored)
-    placed = stored.read(FACT).select(F.col("order_id").alias("id"), "order_sk", "date_sk")
-    touched = placed.join(feed.select("id").distinct(), "id", "left_semi")
-    is_stored = F.col("order_sk").isNotNull()
-    with Scratch(feed.sparkSession) as scratch:
-        decided = scratch.materialize(last_entries(feed).join(touched, "id", "left"))
-        surviving = without_deletions(decided)
-        added = number_lines(surviving.where(~is_stored), last_key + 1)
-        lines = surviving.where(is_stored).unionByName(added)
-        written = scratch.materialize(resolve_lines(lines, [stored.read(dimension.table) for dimension in DIMENSIONS]))
+    placed = stored.read(FACT).select(F.col("order_id").alias("id"), "order_sk")
+    decided = materialize(last_entries(feed).join(rows_with_keys(placed, feed.select("id")), "id", "left"))
+    surviving, is_stored = without_deletions(decided), F.col("order_sk").isNotNull()
+    lines = surviving.where(is_stored).unionByName(number_lines(surviving.where(~is_stored), last_key + 1))
+    written = materialize(resolve_lines(lines, _members_for(surviving, stored, DIMENSIONS)))
 
-        _exchange_facts(publication, decided.where(is_stored).select("order_sk", "date_sk"), written)
-        publication.notes[LAST_ORDER_KEY] = max(last_key, last_number(written, "order_sk"))
-        _cover_dates(publication, surviving)
+    publication.revise_rows(FACT, decided.where(is_stored).select("order_sk"), arrange_facts(written), FACT_LAYOUT)
+    publication.notes[LAST_ORDER_KEY] = max(last_key, last_number(written, "order_sk"))
+    _cover_dates(publication, surviving)
 
 
 def rekey_facts(publication: Publication, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
@@ -67,27 +56,15 @@ def rekey_facts(publication: Publication, dimensions: Sequence[Dimension] = DIME
         updates[key] = F.coalesce(f"found_{key}", key)
     moves = reduce(or_, (update != F.col(key) for key, update in updates.items()))
 
-    def with_found_keys(facts: DataFrame) -> DataFrame:
-        return lookup(facts.where(AWAITS_MEMBER), keys, spread_by=["order_id"])
+    waiting = stored.read(FACT).where(AWAITS_MEMBER)
+    found = lookup(waiting, keys, spread_by=["order_id"]).where(moves)
+    rekeyed = materialize(found.withColumns(updates).select(*waiting.columns))
+    publication.revise_rows(FACT, rekeyed.select("order_sk"), arrange_facts(rekeyed), FACT_LAYOUT)
 
-    files = stored.files_holding(FACT, lambda facts: with_found_keys(facts).where(moves))
-    waiting = stored.read(FACT, files)
-    rekeyed = with_found_keys(waiting).withColumns(updates).select(*waiting.columns)
-    publication.replace_files(FACT, files, arrange_facts(rekeyed), FACT_LAYOUT)
 
-
-def _exchange_facts(publication: Publication, outdated: DataFrame, written: DataFrame) -> None:
-    """Take the ``outdated`` rows out of the files of their days, and put the ``written`` ones in."""
-    stored = publication.current
-    # The calendar bounds the number of days.
-    days = F.broadcast(outdated.select("date_sk").distinct())
-    files = stored.files_holding(FACT, lambda facts: facts.join(days, "date_sk", "left_semi"))
-    kept = stored.read(FACT, files).join(outdated, "order_sk", "left_anti")
-    if not is_small(outdated):
-        # The join has shuffled these rows out of their storage order.
-        kept = distribute_facts(kept)
-    merged = distribute_facts(written).unionByName(kept).sortWithinPartitions(*FACT_ORDER)
-    publication.replace_files(FACT, files, merged, FACT_LAYOUT)
+def _members_for(orders: DataFrame, stored: Snapshot, dimensions: Sequence[Dimension]) -> list[DataFrame]:
+    """The parts of the stored dimensions in which the members of these lines can lie."""
+    return [near_keys(stored.read(dimension.table), orders.select(dimension.natural_key)) for dimension in dimensions]
 
 
 def _last_order_key(stored: Snapshot) -> int:
@@ -98,6 +75,10 @@ def _last_order_key(stored: Snapshot) -> int:
 
 
 def _cover_dates(publication: Publication, orders: DataFrame) -> None:
-    """Widen the location's calendar, if it has one, so that the orders' date keys stay valid."""
-    if "dim_date" in publication.current.tables:
-        publication.replace_table("dim_date", widened_calendar(publication.current.read("dim_date"), orders))
+    """Widen the location's calendar, if it has one and the orders' dates lie outside it."""
+    if "dim_date" not in publication.current.tables:
+        return
+    calendar = publication.current.read("dim_date")
+    first, last = (calendar.agg(bound("full_date")).scalar() for bound in (F.min, F.max))
+    if not orders.where(~F.col("ordered_at").cast("date").between(first, last)).isEmpty():
+        publication.replace_table("dim_date", widened_calendar(calendar, orders))

@@ -1,8 +1,8 @@
 """Applying change feeds to stored tables without a full reload.
 
 Each job publishes its tables at once, so a stop leaves the old state, and running it again with the
-same feed leaves the star as it is. ``apply_feeds`` takes entries in any order. In the jobs for single
-tables a later run overrules an earlier one, so give them the whole feed since the last full load.
+same feed leaves the star as it is. Entries may come in any order and over any number of runs. A job
+writes only the rows that its feed changes; ``store.compact`` folds those in from time to time.
 """
 
 from functools import partial
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.operators.changes import ENTRY_ORDER, first_entries, without_deletions
 from starwright.operators.concurrency import concurrently
+from starwright.operators.keys import rows_with_keys
 from starwright.operators.numbering import last_number
 from starwright.operators.ordered import with_position
 from starwright.operators.sizing import narrowed
-from starwright.operators.skew import lookup
-from starwright.sources.scratch import Scratch
-from starwright.sources.store import Publication, publish
+from starwright.sources.scratch import materialize, scratch_scope
+from starwright.sources.store import Publication, keyed_by, publish
 from starwright.warehouse.dimension_updates import CUSTOMER, PRODUCT, Dimension, add_new_members, upsert_members
-from starwright.warehouse.fact_updates import merge_facts, rekey_facts
+from starwright.warehouse.fact_updates import FACT, merge_facts, rekey_facts
 from starwright.warehouse.star import CHANGE_LOGS, LATE_CUSTOMERS
 
 
@@ -30,12 +30,12 @@ def append_orders(feed: DataFrame, location: str) -> None:
     A line is the first entry of its id that is not a deletion. It keeps that id as ``feed_id``,
     which is how a batch that is sent again is recognised.
     """
-    with Scratch(feed.sparkSession) as scratch, publish(feed.sparkSession, location) as publication:
+    with scratch_scope(feed.sparkSession), publish(feed.sparkSession, location) as publication:
         stored = publication.current.read("orders")
         known_as = F.coalesce("feed_id", "id") if "feed_id" in stored.columns else F.col("id")
         entries = first_entries(without_deletions(feed)).withColumnRenamed("id", "feed_id")
         known = narrowed(stored.select(known_as.alias("id")), feed, "id").toDF("feed_id")
-        batch = scratch.materialize(entries.join(known, "feed_id", "left_anti"))
+        batch = materialize(entries.join(known, "feed_id", "left_anti"))
         serial_id = F.col("position") + last_number(stored, "id")
         numbered = with_position(batch, [], ENTRY_ORDER, "position").withColumn("id", serial_id)
         publication.append_rows("orders", numbered.select(*schemas.ORDERS.names, "feed_id"))
@@ -43,21 +43,21 @@ def append_orders(feed: DataFrame, location: str) -> None:
 
 def upsert_dimension(dimension: Dimension, feed: DataFrame, location: str) -> None:
     """Merge a feed into its stored dimension, overwriting attributes and keeping every surrogate key."""
-    with publish(feed.sparkSession, location) as publication:
-        upsert_members(publication, dimension, feed)
+    with scratch_scope(feed.sparkSession), publish(feed.sparkSession, location) as publication:
+        _upsert(publication, dimension, feed)
 
 
 def rekey_late_customers(feed: DataFrame, location: str) -> None:
     """Add the feed's new customers to the dimension and to ``late_customers``, and give their facts their keys."""
-    with publish(feed.sparkSession, location) as publication:
+    with scratch_scope(feed.sparkSession), publish(feed.sparkSession, location) as publication:
         add_new_members(publication, CUSTOMER, feed, log=LATE_CUSTOMERS)
         rekey_facts(publication, [CUSTOMER])
 
 
 def merge_orders(feed: DataFrame, location: str) -> None:
     """Apply new, corrected and deleted order lines to the stored fact."""
-    with publish(feed.sparkSession, location) as publication:
-        merge_facts(publication, feed)
+    with scratch_scope(feed.sparkSession), publish(feed.sparkSession, location) as publication:
+        merge_facts(publication, _with_earlier_entries(publication, FACT, feed))
 
 
 def apply_feeds(customer_feed: DataFrame, product_feed: DataFrame, order_feed: DataFrame, location: str) -> None:
@@ -66,19 +66,30 @@ def apply_feeds(customer_feed: DataFrame, product_feed: DataFrame, order_feed: D
     Dimensions go first, so that new lines find new members.
     """
     spark = order_feed.sparkSession
-    with Scratch(spark) as scratch, publish(spark, location) as publication:
-        feeds = zip(CHANGE_LOGS, (customer_feed, product_feed, order_feed))
-        completing = (partial(_with_earlier_entries, publication, log, feed, scratch) for log, feed in feeds)
-        customers, products, orders = concurrently(spark, completing)
-        upsert = partial(upsert_members, publication)
-        concurrently(spark, [partial(upsert, CUSTOMER, customers), partial(upsert, PRODUCT, products)])
+    with scratch_scope(spark), publish(spark, location) as publication:
+        *_, orders = concurrently(
+            spark,
+            [
+                partial(_upsert, publication, CUSTOMER, customer_feed),
+                partial(_upsert, publication, PRODUCT, product_feed),
+                partial(_with_earlier_entries, publication, FACT, order_feed),
+            ],
+        )
         rekey_facts(publication)
         merge_facts(publication, orders)
 
 
-def _with_earlier_entries(publication: Publication, log: str, feed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Log the feed, and add what earlier runs logged for its ids, so that a late entry cannot undo a newer one."""
-    earlier = publication.current.read_or(log, like=feed)
-    publication.append_rows(log, feed)
-    touched = lookup(earlier, {"id": feed.groupBy("id").count()}, spread_by=["change_id"]).dropna(subset="count")
-    return scratch.materialize(feed.unionByName(touched.drop("count")))
+def _upsert(publication: Publication, dimension: Dimension, feed: DataFrame) -> None:
+    upsert_members(publication, dimension, _with_earlier_entries(publication, dimension.table, feed))
+
+
+def _with_earlier_entries(publication: Publication, table: str, feed: DataFrame) -> DataFrame:
+    """Log the feed's new entries, and add the earlier ones of their ids, so that a late entry cannot undo a newer."""
+    log, layout, arrived = CHANGE_LOGS[table], keyed_by("id", "change_id"), materialize(feed.distinct())
+    if log not in publication.current.tables:
+        publication.append_rows(log, arrived, layout)
+        return arrived
+    earlier = materialize(rows_with_keys(publication.current.read(log), arrived.select("id")))
+    new = materialize(arrived.join(earlier, "change_id", "left_anti"))
+    publication.append_rows(log, new, layout)
+    return materialize(new.unionByName(rows_with_keys(earlier, new.select("id"))))

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from starwright.operators.clipping import CELLS_PER_E_FOLD, sigma_clip
 from starwright.operators.components import connected_components
 from starwright.operators.concurrency import concurrently
-from starwright.operators.keys import find_duplicates, rows_per_repeated_key
-from starwright.operators.numbering import MAX_LITERAL_BLOCKS, number_rows, running_total
+from starwright.operators.keys import find_duplicates, near_keys, rows_per_repeated_key, rows_with_keys
+from starwright.operators.numbering import MAX_LITERAL_BLOCKS, MAX_SPARSE_BLOCKS, number_rows, running_total
 from starwright.operators.ordered import OrderedGroups, following, last_known, previous, running_sum, with_position
 from starwright.operators.quantiles import exact_quantiles
 from starwright.operators.similarity import similar_texts
 from starwright.operators.sizing import collect_if_at_most, local_table
-from starwright.operators.skew import lookup
+from starwright.operators.skew import KeyCensus, lookup
 from starwright.sources.scratch import materialize
+from starwright.sources.store import keyed_by, publish
 from tests.brute_force import components, edit_distance
 from tests.support import ordered, plan_of, rows_of, settings
 
@@ -34,8 +35,9 @@ FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
         [-(2**63), -65537, -65536, -4097, -4096, -1, 0, 4095, 4096, 65535, 65536, 2**63 - 1],
         random.Random(1).sample(range(300_000), 2000),
         random.Random(2).sample(range(-(2**61), 2**61), 2 * MAX_LITERAL_BLOCKS),
+        random.Random(3).sample(range(-(2**61), 2**61), MAX_SPARSE_BLOCKS + 1),
     ],
-    ids=["none", "edges", "dense", "scattered"],
+    ids=["none", "edges", "dense", "scattered", "hashed"],
 )
 def test_numbering_follows_the_key(spark, keys):
     rows = local_table(spark, [(key, key % 3) for key in keys], "key long, weight long").repartition(5)
@@ -81,6 +83,27 @@ def test_lookup_broadcasts_only_what_it_has_measured_to_fit(spark, members, widt
         assert joined.dropna().count() == 9000
 
 
+def test_one_sample_finds_the_hot_values_of_several_columns(spark):
+    rows = spark.range(2_000_000).selectExpr("if(id % 3 = 0, 7, id) AS a", "if(id % 2 = 0, NULL, string(id)) AS b")
+    census = KeyCensus.of(rows, ["a", "b"])
+    assert census.rows == pytest.approx(2_000_000, rel=0.1)
+    hot = [dict(census.salts(key).where("_slices > 1").collect()) for key in "ab"]
+    assert hot == [{7: pytest.approx(64 / 3, rel=0.2)}, {None: pytest.approx(64 / 2, rel=0.2)}]
+
+
+def test_a_few_keys_read_a_small_part_of_a_keyed_table(spark, location, as_if_large):
+    with publish(spark, location) as publication:
+        publication.replace_table("t", spark.range(400_000).selectExpr("id DIV 2 AS key", "id"), keyed_by("key"))
+    table, wanted = publication.current.read("t"), [-(2**63), 5, 5, 90_000, None, *range(199_000, 201_000)]
+    keys = local_table(spark, zip(wanted), "key long")
+    assert rows_of(rows_with_keys(table, keys)) == rows_of(table.join(keys, "key", "left_semi"))
+
+    nearby = near_keys(table, keys)
+    nearby.collect()
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 400_000 / 20
+
+
 def test_ordered_groups_match_a_plain_scan_when_sliced(spark, as_if_large):
     chance = random.Random(3)
     rows = [

@@ -9,11 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.operators.concurrency import concurrently
 from starwright.operators.sizing import local_table
 from starwright.sources.files import read_text
-from starwright.sources.scratch import Scratch
-from starwright.sources.store import JSON_RECORDS, Layout, NotPublishedError, open_snapshot, publish
-from tests.support import rows_of
+from starwright.sources.scratch import Scratch, materialize, scratch_scope
+from starwright.sources.store import JSON_RECORDS, Layout, NotPublishedError, compact, open_snapshot, publish
+from tests.support import rows_of, scratch_folders
 
 
 def test_a_rerun_replaces_and_an_open_snapshot_stays_readable(spark, location):
@@ -62,19 +63,26 @@ def test_tables_documents_and_notes_can_be_withdrawn(spark, location):
     assert (latest.version, latest.tables, latest.documents, latest.notes) == (2, {}, {}, {})
 
 
-def test_replacing_files_keeps_the_others(spark, tmp_path):
+def test_revised_rows_replace_earlier_ones_until_compaction_folds_them_in(spark, tmp_path):
     location, layout = f"file://{tmp_path}/with space/run=7", Layout(partition_by=["part"])
+
+    def rows(*values):
+        return local_table(spark, values, "id long, part int")
+
     with publish(spark, location) as publication:
-        publication.replace_table("a", spark.range(6, numPartitions=1).withColumn("part", F.col("id") % 3), layout)
-    before = open_snapshot(spark, location)
-    files = before.files_holding("a", lambda rows: rows.where("id = 4"))
+        publication.replace_table("a", rows((1, 0), (2, 0), (3, 1)), layout)
+    files = set(open_snapshot(spark, location).read("a").inputFiles())
     with publish(spark, location) as publication:
-        publication.replace_files("a", files, before.read("a", files).where("id != 4"), layout)
+        publication.revise_rows("a", spark.range(1, 3), rows((1, 5)), layout)
+        publication.revise_rows("a", spark.range(1, 2), rows((1, 6)), layout)
+        publication.append_rows("a", rows((2, 7)), layout)
 
-    after = open_snapshot(spark, location).read("a")
-    assert rows_of(after) == [(0, 0), (1, 1), (2, 2), (3, 0), (5, 2)]
-    assert len(set(after.inputFiles()) & set(before.read("a").inputFiles())) == 2
-    assert open_snapshot(spark, location).unused_paths() == [f"{before.paths('a')[0]}/part=1"]
+    revised = open_snapshot(spark, location)
+    assert rows_of(revised.read("a")) == [(1, 6), (2, 7), (3, 1)]
+    assert files <= set(revised.read("a").inputFiles())
+    compacted = compact(spark, location)
+    assert rows_of(compacted.read("a")) == rows_of(revised.read("a"))
+    assert (list(compacted.tables), len(compacted.paths("a")), len(compacted.unused_paths())) == (["a"], 1, 6)
 
 
 def test_splitting_gives_an_unused_route_an_empty_table(spark, location):
@@ -107,7 +115,15 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert lasting.count() == 2
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_scope_takes_what_is_materialized_in_it_along(spark):
+    before = scratch_folders(spark)
+    with scratch_scope(spark):
+        assert concurrently(spark, [lambda: materialize(spark.range(2)).count()]) == [2]
+    assert scratch_folders(spark) == before
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         Scratch(SimpleNamespace(sparkContext=context, conf={}))
