@@ -4,16 +4,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starwright.sources.scratch import Scratch, scratch_location
+from starwright.sources.scratch import scratch_location, scratch_scope
 from starwright.sources.store import Publication, open_snapshot, publish
 from starwright.sources.tables import EXTRACT_SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
+COMPACT_EVERY = 500
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,13 +28,14 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of at least ``batches`` batches, for a backfill.
 
-    A batch is a set of whole files, so a table with too few of them is first dealt out into more.
+    Rows come in order of arrival: by the age of their file, then by their position in it. A batch is a
+    set of whole files, so a table with too few of them is first cut into consecutive stretches.
     """
     table, path = read_table(spark, folder, name), table_path(folder, name)
     files = len(table.inputFiles())
     if files < batches:
         files, path = batches * max(table.rdd.getNumPartitions(), 1), scratch_location(spark)
-        table.repartition(files).write.parquet(path)
+        _write_stretches(table, path, batches, files // batches)
     return read_feed(spark, path, EXTRACT_SCHEMAS[name], files // batches)
 
 
@@ -43,12 +45,14 @@ def publish_batches(
     name: str,
     apply: Callable[[Publication, DataFrame], None],
     interval: str | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start a query that applies each batch to the tables at ``location``.
 
     The batch's number is published together with its tables, so a batch that Spark delivers again
     after a stop is recognised. With an ``interval`` such as "1 minute" the query keeps running;
-    without one it ends when it has caught up.
+    without one it ends when it has caught up. A running query is its location's one writer, so it also
+    compacts the location, once in ``compact_every`` batches.
     """
     progress = f"{name}_batch"
 
@@ -57,8 +61,10 @@ def publish_batches(
             # Stateful operators only save their state for a batch that is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with publish(batch.sparkSession, location) as publication:
+        with scratch_scope(batch.sparkSession), publish(batch.sparkSession, location) as publication:
             apply(publication, batch)
+            if compact_every and (number + 1) % compact_every == 0:
+                publication.compact_tables()
             publication.notes[progress] = number
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish_once)
@@ -66,30 +72,29 @@ def publish_batches(
     return writer.start(checkpointLocation=f"{location}/_streams/{name}")
 
 
-def upsert(publication: Publication, table: str, rows: DataFrame, key: str) -> None:
-    """Replace a published table's rows that share a key with ``rows``, and add the others."""
-    with Scratch(rows.sparkSession) as scratch:
-        rows = scratch.materialize(rows)
-        kept = publication.current.read_or(table, like=rows).join(rows, key, "left_anti")
-        publication.replace_table(table, rows.unionByName(kept).repartition(key))
-
-
 @contextmanager
-def state_on_disk(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries first started here keep their state in RocksDB, not on the heap, unless the session names a store.
 
-    Each partition of the state is committed in every batch, and their number is fixed for good. By
-    default it is the session's number of shuffle partitions.
+    The state has as many partitions as the session has for shuffles, and their number is fixed for good.
     """
-    before = {key: spark.conf.get(key, None) for key in (_STATE_PROVIDER, _PARTITIONS)}
-    spark.conf.set(_STATE_PROVIDER, before[_STATE_PROVIDER] or _ROCKSDB)
-    if partitions:
-        spark.conf.set(_PARTITIONS, partitions)
+    if spark.conf.get(_STATE_PROVIDER, None):
+        yield
+        return
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.conf.unset(_STATE_PROVIDER)
+
+
+def _write_stretches(table: DataFrame, path: str, stretches: int, files_each: int) -> None:
+    """Write equal stretches of a table's few files one after the other, so that their ages keep the order."""
+    file = F.col("_metadata.file_path")
+    sizes = table.groupBy("_metadata.file_modification_time", file).count().collect()
+    first_row, rows = F.lit(0), 0
+    for _, name, size in sorted(sizes):
+        first_row, rows = F.when(file == name, rows).otherwise(first_row), rows + size
+    stretch = F.floor((first_row + F.col("_metadata.row_index")) * stretches / max(rows, 1))
+    for number in range(stretches):
+        table.where(stretch == number).repartition(files_each).write.mode("append").parquet(path)

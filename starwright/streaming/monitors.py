@@ -1,7 +1,8 @@
 """Watching the change feeds for trouble as they arrive.
 
 None of these drops a row for being late, so none has a watermark, and the result does not depend on
-the order of arrival or on where batches end.
+the order of arrival or on where batches end. What they remember is stored by key; a batch looks up its
+own keys and writes only the rows that it changes.
 """
 
 from pyspark.sql import DataFrame
@@ -9,25 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.operators.changes import without_deletions
-from starwright.operators.keys import find_orphans
+from starwright.operators.keys import rows_with_keys
 from starwright.operators.skew import lookup
-from starwright.sources.scratch import Scratch
-from starwright.sources.store import Publication
-from starwright.streaming.feeds import publish_batches, state_on_disk, upsert
+from starwright.sources.scratch import materialize
+from starwright.sources.store import Publication, keyed_by, open_snapshot, publish
+from starwright.streaming.feeds import publish_batches, state_on_disk
 
 DAILY_QUALITY = "daily_quality"
 EMAIL_ALERTS = "email_alerts"
 EMAIL_USES = "email_uses"
+EMAIL_TALLIES = "email_tallies"
 EARLY_ORDERS = "orders_before_customer"
 CUSTOMER_ARRIVALS = "customer_arrivals"
 
 
-def monitor_daily_quality(
-    feed: DataFrame, location: str, interval: str | None = None, state_partitions: int | None = None
-) -> StreamingQuery:
+def monitor_daily_quality(feed: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_quality``: per day of the order feed, its entries and their defects, redeliveries ignored.
 
-    Every change id stays in the state store, because a copy can come at any time.
+    Every change id stays in the state store, because a copy can come at any time. The state is an aggregate,
+    so copies are reduced before the shuffle; an entry is new while only one batch has held it.
     """
     feed_date = F.col("changed_at").cast("date")
     defects = {
@@ -39,18 +40,22 @@ def monitor_daily_quality(
         "no_date": F.col("ordered_at").isNull(),
         "future_date": F.col("ordered_at").cast("date") > feed_date,
     }
-    days = (
+    flags = (defect.alias(name) for name, defect in defects.items())
+    entries = (
         without_deletions(feed)
-        .dropDuplicates(["change_id"])
-        .groupBy(feed_date.alias("feed_date"))
-        .agg(F.count("*").alias("entries"), *(F.count_if(defect).alias(name) for name, defect in defects.items()))
+        .select("change_id", feed_date.alias("feed_date"), *flags, F.current_timestamp().alias("batch_time"))
+        .groupBy("change_id", "feed_date", *defects)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
-    def apply(publication: Publication, changed_days: DataFrame) -> None:
-        upsert(publication, DAILY_QUALITY, changed_days, "feed_date")
+    def apply(publication: Publication, batch: DataFrame) -> None:
+        counts = (F.count_if(name).alias(name) for name in defects)
+        added = batch.where("is_new").groupBy("feed_date").agg(F.count("*").alias("entries"), *counts)
+        days = publication.current.read_or(DAILY_QUALITY, like=added).unionByName(added).groupBy("feed_date")
+        publication.replace_table(DAILY_QUALITY, days.agg(*(F.sum(name).alias(name) for name in ["entries", *defects])))
 
-    with state_on_disk(feed.sparkSession, state_partitions):
-        return publish_batches(days, location, DAILY_QUALITY, apply, interval)
+    with state_on_disk(feed.sparkSession):
+        return publish_batches(entries, location, DAILY_QUALITY, apply, interval)
 
 
 def monitor_duplicate_emails(
@@ -58,23 +63,35 @@ def monitor_duplicate_emails(
 ) -> StreamingQuery:
     """Keep ``email_alerts``: the emails in the customer feed that two or more ids have ever used.
 
-    A batch recounts only its own emails, from the source and from the log of the feed's earlier uses.
+    ``email_uses`` tells whether an id is new to an email, and ``email_tallies`` gets one row per email and
+    batch. However many ids hold an email, counting them again therefore reads only a few rows.
     """
-    in_source = customers.select("email", "id").dropna()
-    holders = (
-        F.count_distinct("id").alias("holders"),
-        F.min("id").alias("first_id"),
-        F.min("fed_at").alias("first_fed_at"),
-    )
+    hashes = {"use_hash": F.xxhash64("email", "id"), "email_hash": F.xxhash64("email")}
+    firsts = F.min("first_id").alias("first_id"), F.min("first_fed_at").alias("first_fed_at")
+
+    def record(publication: Publication, uses: DataFrame) -> None:
+        new = uses.where("is_new").select("use_hash", "email", "id")
+        publication.append_rows(EMAIL_USES, new, keyed_by("use_hash"))
+        emails = uses.withColumnRenamed("id", "first_id").groupBy("email_hash", "email")
+        tallies = emails.agg(F.count_if("is_new").alias("holders"), *firsts)
+        publication.append_rows(EMAIL_TALLIES, tallies, keyed_by("email_hash"))
+
+    if EMAIL_USES not in open_snapshot(customers.sparkSession, location).tables:
+        in_source = customers.selectExpr("email", "id", "CAST(NULL AS timestamp_ntz) AS first_fed_at", "true AS is_new")
+        with publish(customers.sparkSession, location) as publication:
+            record(publication, in_source.dropna(subset="email").withColumns(hashes))
 
     def apply(publication: Publication, batch: DataFrame) -> None:
-        with Scratch(batch.sparkSession) as scratch:
-            fed = scratch.materialize(batch.groupBy("email", "id").agg(F.min("changed_at").alias("fed_at")))
-            publication.append_rows(EMAIL_USES, fed)
-            uses = publication.current.read(EMAIL_USES).unionByName(in_source, allowMissingColumns=True)
-            marked = lookup(uses, {"email": fed.groupBy("email").count()}, spread_by=["id"])
-            counted = marked.dropna(subset="count").groupBy("email").agg(*holders)
-            upsert(publication, EMAIL_ALERTS, counted.where(F.col("holders") > 1), "email")
+        fed = materialize(batch.groupBy("email", "id").agg(F.min("changed_at").alias("first_fed_at")))
+        fed = fed.withColumns(hashes)
+        known = rows_with_keys(publication.current.read(EMAIL_USES), fed.select("use_hash"))
+        marked = fed.join(known.selectExpr("email", "id", "false AS is_new"), ["email", "id"], "left")
+        record(publication, materialize(marked.fillna({"is_new": True})))
+
+        tallies = rows_with_keys(publication.current.read(EMAIL_TALLIES), fed.select("email_hash"))
+        totals = tallies.groupBy("email").agg(F.sum("holders").alias("holders"), *firsts)
+        alerts = materialize(totals.where("holders > 1 AND first_fed_at IS NOT NULL"))
+        publication.revise_rows(EMAIL_ALERTS, alerts.select("email"), alerts)
 
     entries = without_deletions(feed).select("email", "id", "changed_at").dropna(subset="email")
     return publish_batches(entries, location, EMAIL_ALERTS, apply, interval)
@@ -88,23 +105,36 @@ def monitor_orders_before_customer(
     A finding is an orphan until its customer arrives, and then resolved. A late entry can only
     move an arrival earlier, so a finding that it clears never comes back.
     """
+    if CUSTOMER_ARRIVALS not in open_snapshot(customers.sparkSession, location).tables:
+        known = customers.selectExpr("id AS customer_id", "CAST(NULL AS timestamp_ntz) AS arrived_at")
+        with publish(customers.sparkSession, location) as publication:
+            publication.append_rows(CUSTOMER_ARRIVALS, known, keyed_by("customer_id"))
 
     def apply(publication: Publication, batch: DataFrame) -> None:
-        is_order = F.col("order_id").isNotNull()
-        first_seen = F.min("arrived_at").alias("arrived_at")
-        publication.append_rows(CUSTOMER_ARRIVALS, batch.where(~is_order).groupBy("customer_id").agg(first_seen))
-        arrivals = publication.current.read(CUSTOMER_ARRIVALS).groupBy("customer_id").agg(first_seen)
-
-        entries = batch.where(is_order).select(*orders.columns)
-        suspects = find_orphans(entries, "customer_id", customers, "id", row_key="change_id")
-        earlier = publication.current.read_or(EARLY_ORDERS, like=suspects).select(*orders.columns)
-        timed = lookup(suspects.unionByName(earlier), {"customer_id": arrivals}, spread_by=["change_id"])
-        arrived_at = F.col("arrived_at")
-        status = F.when(arrived_at.isNull(), "orphan").when(arrived_at > F.col("changed_at"), "resolved")
-        findings = timed.select(*orders.columns, arrived_at, status.alias("status")).dropna(subset="status")
-        publication.replace_table(EARLY_ORDERS, findings.distinct())
+        batch, is_order = materialize(batch.dropna(subset="customer_id").distinct()), F.col("order_id").isNotNull()
+        signed_up = batch.where(~is_order).groupBy("customer_id").agg(F.min("arrived_at").alias("arrived_at"))
+        publication.append_rows(CUSTOMER_ARRIVALS, signed_up, keyed_by("customer_id"))
+        arrivals = rows_with_keys(publication.current.read(CUSTOMER_ARRIVALS), batch.select("customer_id"))
+
+        stored = publication.current.read_or(EARLY_ORDERS, like=batch.withColumn("status", F.lit("")))
+        before = materialize(rows_with_keys(stored, batch.where(~is_order).select("customer_id")))
+        entries = batch.where(is_order).select(*orders.columns).union(before.select(*orders.columns))
+        after = materialize(_early_entries(entries, arrivals))
+        added = materialize(after.subtract(before))
+        outdated = before.subtract(after).union(added).select("change_id").distinct()
+        publication.revise_rows(EARLY_ORDERS, outdated, added, keyed_by("customer_id", "change_id"))
 
     orders = without_deletions(order_feed).selectExpr("change_id", "id AS order_id", "customer_id", "changed_at")
     signups = without_deletions(customer_feed).selectExpr("id AS customer_id", "changed_at AS arrived_at")
     both = orders.unionByName(signups, allowMissingColumns=True)
     return publish_batches(both, location, EARLY_ORDERS, apply, interval)
+
+
+def _early_entries(entries: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The order entries that precede their customer. A customer of the source has an arrival without a time."""
+    arrived_at = F.col("arrived_at")
+    summary = F.min(arrived_at).alias("arrived_at"), F.bool_or(arrived_at.isNull()).alias("in_source")
+    firsts = materialize(arrivals.groupBy("customer_id").agg(*summary))
+    timed = lookup(entries, {"customer_id": firsts}, spread_by=["change_id"]).where("in_source IS NOT TRUE")
+    status = F.when(arrived_at.isNull(), "orphan").when(arrived_at > F.col("changed_at"), "resolved")
+    return timed.select(*entries.columns, arrived_at, status.alias("status")).dropna(subset="status")

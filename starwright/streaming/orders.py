@@ -8,20 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starwright.analytics.dashboard import CHART_START
 from starwright.functions.amounts import is_positive_line, line_total
-from starwright.operators.changes import ENTRY_ORDER, last_entry
+from starwright.operators.changes import ENTRY_ORDER, last_entries, last_entry
+from starwright.operators.keys import rows_with_keys
 from starwright.schemas import AMOUNT
-from starwright.sources.scratch import Scratch
-from starwright.sources.store import Publication, open_snapshot, publish
+from starwright.sources.scratch import materialize
+from starwright.sources.store import Publication, keyed_by, open_snapshot, publish
 from starwright.streaming.feeds import publish_batches
 from starwright.warehouse.fact_updates import append_facts
 
 MONTHLY_REVENUE = "monthly_revenue"
-APPLIED_ENTRIES = "applied_order_entries"
+LINE_SALES = "line_sales"
 
 
 def load_facts(orders: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream of new order lines to ``fact_orders``, keyed by the dimensions stored beside it."""
-    return publish_batches(orders, location, "fact_load", append_facts, interval)
+    return publish_batches(orders, location, "fact_load", append_facts, interval, compact_every=None)
 
 
 def track_monthly_revenue(
@@ -29,25 +30,25 @@ def track_monthly_revenue(
 ) -> StreamingQuery:
     """Keep ``monthly_revenue`` equal to what ``orders`` would give after the feed's changes so far.
 
-    A batch takes back what its lines counted before and adds what they count now. Only lines that
-    the feed has touched are remembered, so the state does not grow with ``orders``.
+    ``orders`` is read once, to store what each line adds to the chart in the order of its id. A batch
+    looks up only its own lines there, takes back what they counted before and adds what they count now.
     """
     is_charted = is_positive_line() & F.col("ordered_at").cast("date").between(start, end)
-    starting = orders.where(is_charted).select("id", _sale().alias("sale"))
     if MONTHLY_REVENUE not in open_snapshot(orders.sparkSession, location).tables:
+        untimed = (F.lit(None).cast(feed.schema[name].dataType).alias(name) for name in ENTRY_ORDER)
+        starting = orders.where(is_charted).select("id", *untimed, _sale().alias("sale"))
         with publish(orders.sparkSession, location) as publication:
-            publication.replace_table(MONTHLY_REVENUE, _per_month(_counted(starting, "sale", 1)))
+            publication.replace_table(LINE_SALES, starting, keyed_by("id"))
+            months = _per_month(_counted(publication.current.read(LINE_SALES), "sale", 1))
+            publication.replace_table(MONTHLY_REVENUE, months)
 
     def apply(publication: Publication, batch: DataFrame) -> None:
         arrived = batch.select("id", *ENTRY_ORDER, F.when(~F.col("deleted") & is_charted, _sale()).alias("sale"))
-        applied = publication.current.read_or(APPLIED_ENTRIES, like=arrived)
-        known = applied.unionByName(starting, allowMissingColumns=True)
-        with Scratch(batch.sparkSession) as scratch:
-            moves = scratch.materialize(_moves(known, arrived))
-            changes = _counted(moves, "sale", 1).unionByName(_counted(moves, "earlier_sale", -1))
-            months = _per_month(publication.current.read(MONTHLY_REVENUE).unionByName(changes))
-            publication.replace_table(MONTHLY_REVENUE, months)
-            publication.append_rows(APPLIED_ENTRIES, moves.select(*arrived.columns))
+        moves = materialize(_moves(publication.current.read(LINE_SALES), materialize(last_entries(arrived))))
+        changes = _counted(moves, "sale", 1).unionByName(_counted(moves, "earlier_sale", -1))
+        months = _per_month(publication.current.read(MONTHLY_REVENUE).unionByName(changes))
+        publication.replace_table(MONTHLY_REVENUE, months)
+        publication.append_rows(LINE_SALES, moves.select(*arrived.columns), keyed_by("id"))
 
     return publish_batches(feed, location, MONTHLY_REVENUE, apply, interval)
 
@@ -63,7 +64,7 @@ def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
     A source row has no time, so it sorts before all entries.
     """
-    touched = known.join(arrived.select("id").distinct(), "id", "left_semi")
+    touched = rows_with_keys(known, arrived.select("id"))
     entries = touched.withColumn("is_known", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
     entry = [*ENTRY_ORDER, "sale"]
     now, earlier = last_entry(entry), last_entry(entry, among=F.col("is_known"))

@@ -5,18 +5,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.plans.changes import stream_fact_load
 from starwright.plans.warehouse_sql import FACT_ORDERS
 from starwright.sources import store
 from starwright.sources.store import open_snapshot
-from starwright.sources.tables import read_table
+from starwright.sources.tables import read_source, read_table
 from starwright.streaming import monitors, orders
 from starwright.streaming.feeds import publish_batches, read_feed, replay_table
 from starwright.warehouse.star import read_star
 from tests.small_shop import customer, feed, line, small_source
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, column_of, rows_of, scratch_folders, stored_rows
 
 
 class Inbox:
@@ -80,6 +81,50 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, shop, tmp_path, l
     assert (len(sizes), sum(sizes)) == (batches, entries.count())
 
 
+def test_a_replay_keeps_the_order_of_arrival_and_its_log_is_compacted(spark, shop, location):
+    batches = []
+
+    def log(publication, batch):
+        batches.append(column_of(batch, "change_id"))
+        publication.append_rows("log", batch)
+
+    publish_batches(replay_table(spark, shop, "order_feed"), location, "log", log, compact_every=2).awaitTermination()
+    arrival = iter(column_of(read_table(spark, shop, "order_feed"), "change_id"))
+    assert all(sorted(batch) == sorted(next(arrival) for _ in batch) for batch in batches)
+    stored = open_snapshot(spark, location)
+    assert (len(batches), len(stored.paths("log")), stored.read("log").count()) == (3, 2, sum(map(len, batches)))
+
+
+@pytest.mark.parametrize("stream", ["revenue", "emails", "early orders"])
+def test_a_small_later_batch_neither_reads_the_source_nor_rewrites_the_findings(
+    spark, data_dir, customer_inbox, order_inbox, location, as_if_large, stream
+):
+    folder = f"{data_dir}/sf0.001"
+
+    def catch_up(condition):
+        source = read_source(spark, folder)
+        lines, customers = source.orders.where(condition), source.customers.where(condition)
+        signups, entries = customer_inbox.stream(), order_inbox.stream()
+        {
+            "revenue": lambda: orders.track_monthly_revenue(lines, entries, location, date(2025, 9, 30)),
+            "emails": lambda: monitors.monitor_duplicate_emails(customers, signups, location),
+            "early orders": lambda: monitors.monitor_orders_before_customer(customers, signups, entries, location),
+        }[stream]().awaitTermination()
+
+    customer_inbox.deliver_rows(read_table(spark, folder, "customer_feed"))
+    order_inbox.deliver_rows(read_table(spark, folder, "order_feed"))
+    catch_up(F.lit(True))
+    rows_before, scratch_before = stored_rows(location), scratch_folders(spark)
+    months = stored_rows(Path(location, orders.MONTHLY_REVENUE))
+
+    customer_inbox.deliver((1, customer(-7, "x@example.com")), (2, customer(-8, "x@example.com")))
+    order_inbox.deliver((3, line(-1, customer_id=-9)))
+    catch_up(F.raise_error("The source must not be read again").isNull())
+    months = stored_rows(Path(location, orders.MONTHLY_REVENUE)) - months
+    assert 0 < stored_rows(location) - rows_before - months <= 5
+    assert scratch_folders(spark) == scratch_before
+
+
 def test_a_stream_with_an_interval_keeps_taking_deliveries(spark, order_inbox, location):
     unlimited = read_feed(spark, order_inbox.folder, schemas.ORDER_FEED)
     query = monitors.monitor_daily_quality(unlimited, location, interval="100 milliseconds")
@@ -103,6 +148,7 @@ def test_the_fact_load_continues_a_loaded_warehouse(spark, tmp_path, loaded, run
     added = rows_of(star.fact_orders.where("order_id > 109"), "order_sk", "order_id", "customer_sk")
     assert added == [(10, 200, 0), (11, 300, 1), (12, 150, 1)]
     assert star.dim_date.count() == 4384 + 365
+    assert len(list(Path(loaded, "dim_date").glob("run=*"))) == 2, "only the batch that widens the calendar writes it"
 
 
 def test_monthly_revenue_follows_corrections_and_ignores_stale_ones(spark, order_inbox, location, run_with_a_stop):
