@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.analytics.totals import positive_lines, roll_up, sales_by
+from starwright.functions.amounts import revenue
 from starwright.functions.dates import month_start
 from starwright.functions.text import category_label
 from starwright.operators.ordered import with_position
 from starwright.operators.reshape import records, union_all
 from starwright.schemas import AMOUNT
+from starwright.sources.scratch import Scratch
 from starwright.sources.store import JSON_RECORDS, Snapshot, publish
 from starwright.warehouse.views import Warehouse
 
@@ -21,14 +23,20 @@ CHART_START = date(2022, 1, 1)
 LEADERBOARD_SIZE = 10
 
 
-def kpis(warehouse: Warehouse) -> DataFrame:
+def customer_sales(warehouse: Warehouse) -> DataFrame:
+    """Per customer key its ``lines``, its ``positive_lines`` and its ``revenue``, which two panels start from."""
+    counts = F.count("*").alias("lines"), F.count_if(F.col("line_total") > 0).alias("positive_lines")
+    return warehouse.lines().groupBy("customer_key").agg(*counts, revenue().alias("revenue"))
+
+
+def kpis(warehouse: Warehouse, sales: DataFrame | None = None) -> DataFrame:
     """One row: all lines, their revenue, known customers with any line, and products priced above zero.
 
     Revenue is null only if there are no lines at all.
     """
-    known = warehouse.customers.select("customer_key", F.lit(True).alias("is_customer"))
-    per_customer = sales_by(warehouse.lines(), "customer_key").join(known, "customer_key", "left")
-    priced = warehouse.products.where(F.col("list_price") > 0).select(F.lit(True).alias("is_product"))
+    known = warehouse.live_customers.select("customer_key", F.lit(True).alias("is_customer"))
+    per_customer = (sales or customer_sales(warehouse)).join(known, "customer_key", "left")
+    priced = warehouse.live_products.where(F.col("list_price") > 0).select(F.lit(True).alias("is_product"))
     return per_customer.unionByName(priced, allowMissingColumns=True).agg(
         F.coalesce(F.sum("lines"), F.lit(0)).alias("total_orders"),
         F.sum("revenue").alias("total_revenue"),
@@ -62,30 +70,31 @@ def orders_over_time(warehouse: Warehouse, as_of: date, start: date = CHART_STAR
     ).orderBy("year", "month_number")
 
 
-def top_customers(warehouse: Warehouse, size: int = LEADERBOARD_SIZE) -> DataFrame:
+def top_customers(warehouse: Warehouse, size: int = LEADERBOARD_SIZE, sales: DataFrame | None = None) -> DataFrame:
     """The known customers who spent most, ranked from 1. ``orders`` counts their positive lines only."""
     order = [F.desc("revenue"), F.asc("customer_id")]
-    spenders = sales_by(positive_lines(warehouse), "customer_key").join(warehouse.customers, "customer_key")
-    leaders = spenders.orderBy(*order).limit(size)
+    spenders = (sales or customer_sales(warehouse)).where("positive_lines > 0")
+    leaders = spenders.join(warehouse.live_customers, "customer_key").orderBy(*order).limit(size)
     return leaders.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         "customer_id",
         "full_name",
         "country",
-        F.col("lines").alias("orders"),
+        F.col("positive_lines").alias("orders"),
         F.col("revenue").alias("total_spent"),
     )
 
 
 def publish_dashboard(warehouse: Warehouse, as_of: date, location: str) -> Snapshot:
     """Replace the published panels, as JSON records, with those of one warehouse state."""
-    panels = {
-        "kpis": kpis(warehouse),
-        "categories": revenue_by_category(warehouse),
-        "months": orders_over_time(warehouse, as_of),
-        "customers": top_customers(warehouse),
-    }
-    with publish(warehouse.spark, location) as publication:
+    with Scratch(warehouse.spark) as scratch, publish(warehouse.spark, location) as publication:
+        sales = scratch.materialize(customer_sales(warehouse))
+        panels = {
+            "kpis": kpis(warehouse, sales),
+            "categories": revenue_by_category(warehouse),
+            "months": orders_over_time(warehouse, as_of),
+            "customers": top_customers(warehouse, sales=sales),
+        }
         publication.replace_tables(panels, JSON_RECORDS)
     return publication.current
 
@@ -107,14 +116,15 @@ def panel_rows(dashboard: Snapshot) -> DataFrame:
     month = F.format_string("%04d-%02d", "year", "month_number")
     return union_all(
         [
-            _panel("kpis", dashboard.read("kpis").select(F.inline(figures)), "ordinal", "label", "tally", "amount"),
-            _panel("categories", categories, "ordinal", "category", "orders", "revenue"),
-            _panel("months", months, "ordinal", month, "order_count", "revenue"),
-            _panel("customers", dashboard.read("customers"), "rank", "full_name", "orders", "total_spent"),
+            as_panel("kpis", dashboard.read("kpis").select(F.inline(figures)), "ordinal", "label", "tally", "amount"),
+            as_panel("categories", categories, "ordinal", "category", "orders", "revenue"),
+            as_panel("months", months, "ordinal", month, "order_count", "revenue"),
+            as_panel("customers", dashboard.read("customers"), "rank", "full_name", "orders", "total_spent"),
         ]
     )
 
 
-def _panel(name: str, rows: DataFrame, ordinal: str, label: Column | str, tally: str, amount: str) -> DataFrame:
+def as_panel(name: str, rows: DataFrame, ordinal: str, label: Column | str, tally: str, amount: str) -> DataFrame:
+    """Any ranked rows in the columns of ``panel_rows``."""
     columns = F.lit(name), F.col(ordinal).cast("int"), label, tally, F.col(amount).cast(AMOUNT)
     return rows.select(*columns).toDF("panel", "ordinal", "label", "tally", "amount")

@@ -26,7 +26,7 @@ def flag_products(warehouse: Warehouse) -> DataFrame:
         Flag("NULL name", WARNING, _is_missing(F.col("name"))),
     ]
     labels = {"flags": F.coalesce(empty_as_null(flag_names(flags)), F.lit("CLEAN")), **flag_counts(flags)}
-    return warehouse.products.withColumns(labels).select("product_id", *labels)
+    return warehouse.live_products.withColumns(labels).select("product_id", *labels)
 
 
 def flag_order_lines(warehouse: Warehouse, flag_unmatched: bool = False) -> DataFrame:
@@ -53,7 +53,7 @@ def flag_order_lines(warehouse: Warehouse, flag_unmatched: bool = False) -> Data
 
 def customer_spend_tiers(warehouse: Warehouse) -> DataFrame:
     """Every customer's line count, spend and spend tier."""
-    spend = with_spend(warehouse.customers, warehouse.lines())
+    spend = with_spend(warehouse.live_customers, warehouse.lines())
     return spend.select("customer_id", "orders", "total_spent", spend_tier(F.col("total_spent")).alias("tier"))
 
 

@@ -1,7 +1,8 @@
 """Searches for customers, products and order lines.
 
 Filters combine with AND, and a missing or empty one is no filter. Search text matches anywhere,
-ignoring case, and may hold the wildcards ``%`` and ``_``. Ties go to the smaller id.
+ignoring case, and may hold the wildcards ``%`` and ``_``. Ties go to the smaller id. Deleted members
+are not listed, but their lines are, under their names.
 """
 
 from datetime import date
@@ -13,9 +14,9 @@ from starwright.analytics.totals import with_spend
 from starwright.functions.text import any_contains
 from starwright.operators.ordered import with_position
 from starwright.operators.reshape import union_all
-from starwright.operators.sizing import local_table, narrowed, reusable
+from starwright.operators.sizing import fetched, local_table, narrowed, reusable
 from starwright.operators.skew import lookup
-from starwright.sources.scratch import materialize
+from starwright.sources.scratch import scratch_scope
 from starwright.warehouse.dimensions import UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT
 from starwright.warehouse.views import Warehouse
 
@@ -29,7 +30,7 @@ def filter_options(warehouse: Warehouse) -> DataFrame:
     """The distinct countries and categories that searches can filter by, numbered in sorted order."""
     values = union_all(
         members.select(F.lit(column).alias("list_name"), F.col(column).alias("value"))
-        for members, column in ((warehouse.customers, "country"), (warehouse.products, "category"))
+        for members, column in ((warehouse.live_customers, "country"), (warehouse.live_products, "category"))
     )
     numbered = with_position(reusable(values.dropna().distinct()), ["list_name"], ["value"], "ordinal")
     return numbered.withColumn("ordinal", F.col("ordinal").cast("int"))
@@ -40,9 +41,11 @@ def search_customers(
 ) -> DataFrame:
     """Customers by name or email and exact country, with their line count and spend, biggest spenders first."""
     _check_limit(limit, MAX_MEMBER_RESULTS)
-    matches = _matching(warehouse.customers, text, ["full_name", "email"], "country", country)
     order = [F.desc("total_spent"), F.asc("customer_id")]
-    found = with_spend(matches, narrowed(warehouse.lines(), matches, "customer_key")).orderBy(*order).limit(limit)
+    with scratch_scope(warehouse.spark):
+        matches = matching_members(warehouse.live_customers, text, ["full_name", "email"], "country", country)
+        lines = narrowed(warehouse.lines(), matches, "customer_key")
+        found = fetched(with_spend(matches, lines).orderBy(*order).limit(limit))
     keyed = warehouse.with_surrogate_key(found, warehouse.customers, "customer_key", "customer_sk")
     shown = "customer_sk customer_id full_name email phone country signup_date orders total_spent".split()
     return keyed.select(*shown).orderBy(*order).limit(limit)
@@ -53,11 +56,12 @@ def search_products(
 ) -> DataFrame:
     """Products by name or SKU and exact category, with their line count, most ordered first."""
     _check_limit(limit, MAX_MEMBER_RESULTS)
-    matches = _matching(warehouse.products, text, ["name", "sku"], "category", category)
-    lines = narrowed(warehouse.lines(), matches, "product_key")
-    counts = lines.groupBy("product_key").agg(F.count("*").alias("orders"))
     order = [F.desc("orders"), F.asc("product_id")]
-    found = matches.join(counts, "product_key", "left").fillna({"orders": 0}).orderBy(*order).limit(limit)
+    with scratch_scope(warehouse.spark):
+        matches = matching_members(warehouse.live_products, text, ["name", "sku"], "category", category)
+        lines = narrowed(warehouse.lines(), matches, "product_key")
+        counts = lines.groupBy("product_key").agg(F.count("*").alias("orders"))
+        found = fetched(matches.join(counts, "product_key", "left").fillna({"orders": 0}).orderBy(*order).limit(limit))
     keyed = warehouse.with_surrogate_key(found, warehouse.products, "product_key", "product_sk")
     shown = "product_sk product_id sku name category list_price stock orders".split()
     return keyed.select(*shown).orderBy(*order).limit(limit)
@@ -77,8 +81,9 @@ def search_orders(
     _check_limit(limit, MAX_LINE_RESULTS)
     lines = warehouse.lines(_as_day(date_from), _as_day(date_to))
     order = [F.desc_nulls_last("order_date"), F.asc("order_id")]
-    found = (_mentioning(warehouse, lines, text) if text else lines).orderBy(*order).limit(limit)
-    return _with_names(warehouse, materialize(found)).orderBy(*order).limit(limit)
+    with scratch_scope(warehouse.spark):
+        found = fetched((_mentioning(warehouse, lines, text) if text else lines).orderBy(*order).limit(limit))
+    return _with_names(warehouse, found).orderBy(*order).limit(limit)
 
 
 def order_details(warehouse: Warehouse) -> DataFrame:
@@ -86,6 +91,15 @@ def order_details(warehouse: Warehouse) -> DataFrame:
     return _with_names(warehouse, warehouse.lines())
 
 
+def matching_members(
+    members: DataFrame, text: str | None, searched: list[str], column: str, value: str | None
+) -> DataFrame:
+    """The members with the text in one of the ``searched`` columns and exactly the value in ``column``."""
+    if value:
+        members = members.where(F.col(column) == value)
+    return reusable(members.where(any_contains(text, *searched))) if text else members
+
+
 def _mentioning(warehouse: Warehouse, lines: DataFrame, text: str) -> DataFrame:
     """The lines whose customer or product matches.
 
@@ -122,12 +136,6 @@ def _with_names(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     )
 
 
-def _matching(members: DataFrame, text: str | None, searched: list[str], column: str, value: str | None) -> DataFrame:
-    if value:
-        members = members.where(F.col(column) == value)
-    return reusable(members.where(any_contains(text, *searched))) if text else members
-
-
 def _check_limit(limit: int, maximum: int) -> None:
     if not 0 <= limit <= maximum:
         raise ValueError(f"The limit must be from 0 to {maximum}, got {limit}")

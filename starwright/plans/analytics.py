@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.analytics import dashboard, labels, revenue, search
-from starwright.plans.settings import AS_OF
+from starwright.plans.settings import AS_OF, PRODUCT_SEARCH
 from starwright.sources.scratch import scratch_location
 from starwright.warehouse.views import SourceWarehouse
 
@@ -46,7 +46,7 @@ def search_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 most ordered audio products whose name or SKU matches a search with wildcards."""
-    return search.search_products(SourceWarehouse.at(spark, folder), "k%5_", category="Audio", limit=50)
+    return search.search_products(SourceWarehouse.at(spark, folder), *PRODUCT_SEARCH, limit=50)
 
 
 def search_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Applying the change feeds, at once or as streams, to tables that are first stored from the source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starwright.analytics.dashboard import as_panel, panel_rows, publish_dashboard
+from starwright.analytics.search import search_products
+from starwright.operators.reshape import union_all
 from starwright.operators.skew import lookup
-from starwright.plans.settings import FEED_END
+from starwright.plans.settings import FEED_END, PRODUCT_SEARCH
+from starwright.quality.checks import warehouse_findings
 from starwright.sources.scratch import scratch_location
 from starwright.sources.store import open_snapshot, publish
 from starwright.sources.tables import read_source, read_table
@@ -19,6 +23,7 @@ from starwright.warehouse.facts import FACT_COLUMNS
 from starwright.warehouse.inspection import load_summary
 from starwright.warehouse.load import load_star
 from starwright.warehouse.star import LATE_CUSTOMERS, read_star
+from starwright.warehouse.views import StoredWarehouse
 
 
 def append_orders_with_new_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,10 +69,22 @@ def rekey_late_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_change_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a stored warehouse up to date with all three feeds in one step, and sum up each of its tables."""
-    location = _stored_star(spark, folder)
-    feeds = (read_table(spark, folder, name) for name in ("customer_feed", "product_feed", "order_feed"))
-    merges.apply_feeds(*feeds, location)
-    return load_summary(read_star(spark, location))
+    return load_summary(read_star(spark, _merged_star(spark, folder)))
+
+
+def serve_merged_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard, the 24 checks and a product search, from the stored warehouse after all three feeds."""
+    warehouse = StoredWarehouse.at(spark, _merged_star(spark, folder))
+    checks = warehouse_findings(warehouse, FEED_END).withColumn("amount", F.lit(None))
+    place = F.row_number().over(Window.orderBy(F.desc("orders"), "product_id"))
+    found = search_products(warehouse, *PRODUCT_SEARCH).withColumn("ordinal", place)
+    return union_all(
+        [
+            panel_rows(publish_dashboard(warehouse, FEED_END, scratch_location(spark))),
+            as_panel("checks", checks, "ordinal", "check_name", "affected", "amount"),
+            as_panel("product_search", found, "ordinal", "name", "orders", "list_price"),
+        ]
+    )
 
 
 def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +120,7 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed order feed's entries and defects per day."""
     location, feed = scratch_location(spark), replay_table(spark, folder, "order_feed")
-    query = monitors.monitor_daily_quality(feed, location, state_partitions=spark.sparkContext.defaultParallelism)
+    query = monitors.monitor_daily_quality(feed, location)
     return _when_caught_up(spark, query, location, monitors.DAILY_QUALITY)
 
 
@@ -135,6 +152,13 @@ def _stored_star(spark: SparkSession, folder: str) -> str:
     return location
 
 
+def _merged_star(spark: SparkSession, folder: str) -> str:
+    location = _stored_star(spark, folder)
+    feeds = (read_table(spark, folder, name) for name in ("customer_feed", "product_feed", "order_feed"))
+    merges.apply_feeds(*feeds, location)
+    return location
+
+
 def _when_caught_up(spark: SparkSession, query: StreamingQuery, location: str, table: str) -> DataFrame:
     query.awaitTermination()
     return open_snapshot(spark, location).read(table)

@@ -1,6 +1,8 @@
 """The final results of the merge and streaming jobs in DuckDB's SQL."""
 
-from starwright.plans.shared_sql import DATE_KEY, FULL_NAME, LINE_TOTAL, WITH_LINES, last_entries
+from starwright.plans.analytics_sql import DASHBOARD_PANELS
+from starwright.plans.quality_sql import WAREHOUSE_FINDINGS
+from starwright.plans.shared_sql import AS_OF, DATE_KEY, FULL_NAME, LINE_TOTAL, WITH_LINES, last_entries
 
 _ENTRY_COLUMNS = "change_id, changed_at, deleted"
 
@@ -79,6 +81,36 @@ UNION ALL
 SELECT 'fact_orders', count(*), min(order_sk), max(order_sk), NULL, sum(line_total) FROM ({MERGED_FACTS})
 """
 
+# Stands in for WITH_LINES after the feeds. A deleted customer's lines have no key, so they are neither
+# orphans nor the lines of a customer who counts.
+_WITH_MERGED_LINES = f"""
+WITH all_customers AS ({MERGED_CUSTOMERS}), all_products AS ({MERGED_PRODUCTS}),
+customers AS (SELECT * FROM all_customers WHERE customer_sk > 0 AND NOT is_deleted),
+products AS (SELECT * FROM all_products WHERE product_sk > 0 AND NOT is_deleted),
+lines AS (
+    SELECT customer_id, product_id, quantity, unit_price, ordered_at, ordered_at::DATE AS order_date,
+           {LINE_TOTAL} AS line_total, if(c.is_deleted, NULL, coalesce(customer_sk, 0)) AS customer_sk,
+           coalesce(product_sk, 0) AS product_sk, full_name AS customer, country, category, list_price
+    FROM {_CURRENT_ORDERS} LEFT JOIN all_customers c USING (customer_id) LEFT JOIN all_products USING (product_id)
+)"""
+
+
+def _after_feeds(sql: str) -> str:
+    return sql.replace(WITH_LINES, "").replace(AS_OF, "DATE '2025-09-30'")
+
+
+MERGED_PANELS = f"""{_WITH_MERGED_LINES}, found AS (
+    SELECT *, (SELECT count(*) FROM lines WHERE lines.product_id = p.product_id) AS orders
+    FROM products p WHERE category = 'Audio' AND (name ILIKE '%k%5_%' OR sku ILIKE '%k%5_%')
+    ORDER BY orders DESC, product_id LIMIT 50
+)
+{_after_feeds(DASHBOARD_PANELS)}
+UNION ALL SELECT 'checks', ordinal, check_name, affected, NULL FROM ({_after_feeds(WAREHOUSE_FINDINGS)})
+UNION ALL
+SELECT 'product_search', (row_number() OVER (ORDER BY orders DESC, product_id))::INT, name, orders, list_price
+FROM found
+"""
+
 _ARRIVALS = """(
     SELECT id AS customer_id, min(changed_at) AS arrived_at,
            (SELECT count(*) FROM src_customers) + row_number() OVER (ORDER BY id) AS customer_sk

@@ -1,4 +1,4 @@
-"""The dates and the seed that the ready-made jobs run with."""
+"""The parameters that the ready-made jobs run with."""
 
 from datetime import date
 
@@ -7,3 +7,6 @@ AS_OF = date(2025, 6, 30)
 FEED_END = date(2025, 9, 30)
 
 SEED = 42
+
+# The text and the category of the sample product search.
+PRODUCT_SEARCH = ("k%5_", "Audio")

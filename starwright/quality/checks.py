@@ -1,7 +1,7 @@
 """The 24 quality checks on the warehouse, and their roll-ups.
 
-All row checks of a table share one pass over it. Sentinel members never count, and one row can
-count in several checks.
+All row checks of a table share one pass over it. Sentinel and deleted members never count, and one
+row can count in several checks.
 """
 
 from collections.abc import Sequence
@@ -105,8 +105,8 @@ def warehouse_findings(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The findings of all checks, each with its status."""
     findings, ordinal = [], 1
     for table_name, rows, checks in (
-        ("dim_customer", warehouse.customers, customer_checks(as_of)),
-        ("dim_product", warehouse.products, product_checks()),
+        ("dim_customer", warehouse.live_customers, customer_checks(as_of)),
+        ("dim_product", warehouse.live_products, product_checks()),
         ("fact_orders", checkable_lines(warehouse), order_checks(as_of)),
         ("dim_date", warehouse.calendar(), calendar_checks()),
     ):

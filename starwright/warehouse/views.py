@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starwright.functions.amounts import line_total
 from starwright.functions.dates import NO_DATE_KEY, date_key, date_of_key, day_literal, year_of_key
-from starwright.operators.numbering import number_rows
 from starwright.operators.skew import lookup
 from starwright.sources.tables import Source, read_source
 from starwright.warehouse.dimensions import (
@@ -33,13 +32,24 @@ class Warehouse(ABC):
     """One fixed state of the shop's data. No table here includes a sentinel member.
 
     ``customers`` and ``products`` have their dimension's attributes and a ``customer_key`` or
-    ``product_key``. A line whose key matches no member belongs to the unknown one.
+    ``product_key``. A line whose key matches no member belongs to the unknown one. They include deleted
+    members, which old lines still need; whatever counts or lists members takes the live ones.
     """
 
     spark: SparkSession
     customers: DataFrame
     products: DataFrame
 
+    @property
+    def live_customers(self) -> DataFrame:
+        """The customers that no merge has marked as deleted."""
+        return _live(self.customers)
+
+    @property
+    def live_products(self) -> DataFrame:
+        """The products that no merge has marked as deleted."""
+        return _live(self.products)
+
     @abstractmethod
     def calendar(self) -> DataFrame:
         """The days of the calendar dimension."""
@@ -54,7 +64,7 @@ class Warehouse(ABC):
 
     @abstractmethod
     def with_surrogate_key(self, page: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
-        """Add ``name``, the surrogate key, to a limited ``page`` of the ``customers`` or of the ``products``."""
+        """Add ``name``, the surrogate key, to a fetched ``page`` of the ``customers`` or of the ``products``."""
 
     def describe(
         self, lines: DataFrame, customer: Sequence[str] | None = None, product: Sequence[str] | None = None
@@ -115,7 +125,10 @@ class SourceWarehouse(Warehouse):
         return lines if end is None else lines.where(F.col("order_date") <= day_literal(end))
 
     def with_surrogate_key(self, page: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
-        return number_rows(members.select(key), key, name).join(F.broadcast(page), key)
+        """A member's key is the number of ids up to its own, which one aggregate counts for the whole page."""
+        places = ", ".join(f"{own}L, count_if({key} <= {own}L)" for (own,) in page.select(key).collect())
+        keys = members.agg(F.expr(f"map({places})")).scalar()[F.col(key)] if places else F.col(key)
+        return page.withColumn(name, keys)
 
 
 class StoredWarehouse(Warehouse):
@@ -154,6 +167,10 @@ def _members(dimension: DataFrame, surrogate_key: str, key: str) -> DataFrame:
     return dimension.where(F.col(surrogate_key) != UNKNOWN_KEY).withColumnRenamed(surrogate_key, key)
 
 
+def _live(members: DataFrame) -> DataFrame:
+    return members.where("NOT is_deleted") if "is_deleted" in members.columns else members
+
+
 def _fallbacks(known: str, unknown: Mapping[str, str]) -> dict[str, Column]:
     unmatched = F.col(known).isNull()
     labels = {name: F.when(unmatched, text).otherwise(F.col(name)) for name, text in unknown.items()}

@@ -84,6 +84,7 @@ JOBS_AND_SQL = {
     changes.merge_fact_orders: changes_sql.MERGED_FACTS,
     changes.rekey_late_customers: changes_sql.REKEYED_FACTS,
     changes.apply_change_feeds: changes_sql.UPDATED_SUMMARY,
+    changes.serve_merged_warehouse: changes_sql.MERGED_PANELS,
     changes.dim_product_history: changes_sql.PRODUCT_HISTORY,
     changes.price_mismatch_at_order_time: changes_sql.MISMATCHES_AT_ORDER_TIME,
     changes.stream_monthly_revenue: changes_sql.CURRENT_MONTHLY_REVENUE,

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from starwright.analytics.search import matching_members
 from starwright.plans import analytics, audit, cleaning, quality, synth, warehouse
-from tests.support import plan_of, settings
+from starwright.warehouse.views import SourceWarehouse
+from tests.support import plan_of, scratch_folders, settings
 
 ROW_LEVEL_JOBS = [
     warehouse.build_dim_customer,
@@ -37,7 +39,8 @@ def test_the_busiest_customer_is_salted_once_the_dimension_is_too_large_to_broad
 def test_filters_and_projections_reach_the_files(spark, shop):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         months = plan_of(analytics.orders_over_time(spark, shop))
-        customers = plan_of(analytics.search_customers(spark, shop))
+        members = SourceWarehouse.at(spark, shop).customers
+        customers = plan_of(matching_members(members, "vel", ["full_name", "email"], "country", "XA"))
     assert "GreaterThanOrEqual(ordered_at,2022-01-01T00:00)" in months
     assert "ReadSchema: struct<quantity:int,unit_price:decimal(10,2),ordered_at:timestamp_ntz>" in months
     assert "EqualTo(country,XA)" in customers
@@ -52,5 +55,12 @@ def test_filters_on_computed_columns_still_compile(spark, shop, job):
         assert result.where(" AND ".join(f"string({name}) != 'x'" for name in result.columns)).count() > 0
 
 
+@pytest.mark.parametrize("job", [analytics.search_customers, analytics.search_products, analytics.search_orders])
+def test_searches_number_no_dimension_and_leave_no_scratch_table(spark, shop, as_if_large, job):
+    before = scratch_folders(spark)
+    assert "Window" not in plan_of(job(spark, shop))
+    assert scratch_folders(spark) == before
+
+
 def test_the_order_checks_share_one_scan(spark, shop):
     assert plan_of(quality.order_quality_checks(spark, shop)).count("src_orders.parquet") == 1
