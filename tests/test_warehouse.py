@@ -9,19 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright import schemas
+from starwright.analytics import dashboard, search
 from starwright.operators.reshape import row_counts
 from starwright.sources.database import embedded_database, key_ranges
-from starwright.sources.store import open_snapshot, publish
+from starwright.sources.store import compact, open_snapshot, publish
+from starwright.sources.tables import read_source
 from starwright.warehouse import load, merges
 from starwright.warehouse.constraints import KEY_CONSTRAINTS, SIZE_CONSTRAINTS, ConstraintError, count_violations
 from starwright.warehouse.dimension_updates import CUSTOMER
 from starwright.warehouse.dimensions import fixed_calendar
 from starwright.warehouse.inspection import dangling_facts
 from starwright.warehouse.load import LoadRules, load_star, refresh_from_database
+from starwright.warehouse.reconciliation import differences
 from starwright.warehouse.star import read_star, write_star
 from starwright.warehouse.views import StoredWarehouse
-from tests.small_shop import ORDERS, customer, feed, line, small_source
-from tests.support import plan_of, rows_of, settings
+from tests.small_shop import CUSTOMERS, ORDERS, customer, feed, line, small_source
+from tests.support import column_of, plan_of, rows_of, scratch_folders, settings, stored_rows
 
 
 def contents(spark, location):
@@ -132,17 +135,56 @@ def test_merges_change_nothing_when_repeated(spark, loaded):
     assert read_star(spark, loaded).fact_orders.where("order_id = 104").first().customer_sk == 6
 
 
-def test_merges_rewrite_only_the_files_that_they_change(spark, loaded):
-    def replaced_by(merge, changes):
-        before = set(read_star(spark, loaded).fact_orders.inputFiles())
-        merge(changes, loaded)
-        after = set(read_star(spark, loaded).fact_orders.inputFiles())
-        return {tuple(file.split("/")[-3:-1]) for file in before - after}
-
-    late_customer = feed(spark, schemas.CUSTOMER_FEED, (1, customer(99999)))
-    assert replaced_by(merges.rekey_late_customers, late_customer) == {("order_year=2025", "awaits_member=true")}
-    correction = feed(spark, schemas.ORDER_FEED, (1, line(103)))
-    assert replaced_by(merges.merge_orders, correction) == {("order_year=2024", "awaits_member=false")}
+def test_a_merge_writes_about_as_many_rows_as_its_feed_has(spark, shop, location):
+    source = read_source(spark, shop)
+    load_star(source, location)
+    entry = "id AS change_id", "TIMESTAMP_NTZ '2025-07-01' AS changed_at", "false AS deleted"
+    corrections = source.orders.where("pmod(hash(id), 100) = 0").withColumn("quantity", F.lit(-77))
+    changes, rows_before, scratch_before = corrections.count(), stored_rows(location), scratch_folders(spark)
+    for _ in range(2):
+        merges.merge_orders(corrections.selectExpr(*entry, "*"), location)
+
+    assert stored_rows(location) - rows_before == 3 * changes, "the new line, its withdrawn key and its log entry"
+    assert scratch_folders(spark) == scratch_before
+    merged = open_snapshot(spark, location)
+    assert len(merged.paths("fact_orders")) == 2
+    assert merged.read("fact_orders").where("quantity = -77").count() == changes
+    assert rows_of(compact(spark, location).read("fact_orders")) == rows_of(merged.read("fact_orders"))
+
+
+def test_deleted_members_leave_counts_and_lists_but_not_their_lines(spark, loaded):
+    deletions = feed(spark, schemas.CUSTOMER_FEED, (1, 20)), feed(spark, schemas.PRODUCT_FEED, (1, 1))
+    merges.apply_feeds(*deletions, feed(spark, schemas.ORDER_FEED), loaded)
+    warehouse = StoredWarehouse.at(spark, loaded)
+    assert rows_of(dashboard.kpis(warehouse), "total_orders", "active_customers", "total_products") == [(9, 3, 1)]
+    assert search.search_products(warehouse, "kettle").isEmpty() and search.search_customers(warehouse, "lee").isEmpty()
+    assert not {"NZ", "Kitchen"} & set(column_of(search.filter_options(warehouse), "value"))
+    assert column_of(search.search_orders(warehouse, "kettle"), "product") == ["Kettle"] * 4
+    assert column_of(search.search_orders(warehouse, "lee"), "customer") == ["Lee"]
+
+
+def test_single_table_merges_ignore_entries_that_come_too_late(spark, loaded):
+    for day in (9, 1):
+        renamed = feed(spark, schemas.CUSTOMER_FEED, (day, customer(10, last_name=f"Day {day}")))
+        merges.upsert_dimension(CUSTOMER, renamed, loaded)
+        merges.merge_orders(feed(spark, schemas.ORDER_FEED, (day, line(101, quantity=day))), loaded)
+    star = read_star(spark, loaded)
+    assert rows_of(star.dim_customer.where("customer_id = 10"), "full_name") == [("Day 9",)]
+    assert rows_of(star.fact_orders.where("order_id = 101"), "quantity") == [(9,)]
+
+
+def test_reconciliation_lists_missing_extra_and_changed_rows(spark, small_warehouse):
+    star = read_star(spark, small_warehouse)
+    assert differences(small_source(spark), star).isEmpty()
+    same_day = (101, 10, 1, 3, None, datetime(2022, 1, 1, 23))
+    later = small_source(spark, customers=[*CUSTOMERS[:4], customer(99999)], orders=[same_day, *ORDERS[1:]])
+    assert rows_of(differences(later, star)) == [
+        ("dim_customer", 50, "extra", None),
+        ("dim_customer", 99999, "missing", None),
+        ("fact_orders", 101, "changed", "quantity|unit_price"),
+        ("fact_orders", 104, "changed", "customer_id"),
+        ("fact_orders", 107, "changed", "customer_id"),
+    ]
 
 
 def test_the_key_of_a_deleted_line_is_not_given_again(spark, loaded):
