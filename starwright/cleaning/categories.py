@@ -1,31 +1,36 @@
 """Proposing a category for every product from the words of its name and its price band.
 
-The model is complement naive Bayes (Rennie, Shih, Teevan and Karger, ICML 2003). It learns from one
-pass of exact counts, so it is reproducible, and it does not favour the large categories.
+The model is naive Bayes over exact counts, kept as a table and applied by a join, so any number of
+labels and words can be learned. Each label's counts are smoothed towards those of the whole table, so
+that a stray label with a row or two cannot outbid a real category. A product never counts in its own
+favour, which lets the training rows show how often a given lead over the runner-up is right.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.cleaning.holdout import TEST, TRAIN, role
 from starwright.functions.text import empty_as_null, strip
-from starwright.operators.sizing import collect_if_at_most, for_heavy_work, local_table
+from starwright.operators.sizing import for_heavy_work
+from starwright.operators.skew import lookup
+from starwright.sources.scratch import Scratch, materialize
 
-# Every task gets the model, which has one weight per label and hashed feature. More labels get
-# fewer features, so that it never exceeds 32 MB.
-MAX_WEIGHTS = 2**22
-MAX_FEATURES = 2**16
-MIN_FEATURES = 2**8
-SMOOTHING = 0.1
+SMOOTHING_ROWS = 50
+LABELS_PER_TERM = 24
 
+# A term that every product has. Its counts are the sizes of the labels.
+_ANY = ""
+# Logarithms are kept as whole thousandths, so that sums of them are exact in any order.
+_STEPS = 1_000
+_LEAD_BANDS = 12
 
-def predict_categories(products: DataFrame) -> DataFrame:
+
+def predict_categories(products: DataFrame, labels_per_term: int = LABELS_PER_TERM) -> DataFrame:
     """Each product's own ``label``, its ``role``, and the ``predicted`` label with its ``confidence``.
 
-    Products without a label have the role fill. With nothing to learn from, predictions are null.
+    A term speaks for the ``labels_per_term`` labels in which it is most frequent; for the others it is
+    taken to be as frequent as anywhere. Products without a label have the role fill. With nothing to
+    learn from, predictions are null.
     """
     label = empty_as_null(F.lower(strip(F.col("category"))))
     rows = for_heavy_work(products).select(
@@ -34,23 +39,21 @@ def predict_categories(products: DataFrame) -> DataFrame:
         role(F.col("id"), label, "fill").alias("role"),
         _terms().alias("terms"),
     )
-    train = rows.where(F.col("role") == TRAIN)
-    labels = collect_if_at_most(train.select("label").distinct(), MAX_WEIGHTS // MIN_FEATURES)
-    if labels is None:
-        raise ValueError(f"More than {MAX_WEIGHTS // MIN_FEATURES} different categories cannot be learned")
-    if not labels:
-        return rows.drop("terms").selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-
-    numbered = ((row.label, float(number)) for number, row in enumerate(sorted(labels)))
-    classes = F.broadcast(local_table(products.sparkSession, numbered, "label string, class double"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", binary=True)
-    hashing.setNumFeatures(min(MAX_FEATURES, MAX_WEIGHTS // len(labels)))
-    learner = NaiveBayes(labelCol="class", modelType="complement", smoothing=SMOOTHING)
-    model = learner.fit(hashing.transform(train.join(classes, "label")))
-    names = classes.toDF("predicted", "prediction")
-    scored = model.transform(hashing.transform(rows)).join(names, "prediction", "left")
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select("product_id", "label", "role", "predicted", confidence.alias("confidence"))
+    terms = rows.withColumn("term", F.explode("terms")).drop("terms")
+    with Scratch(products.sparkSession) as scratch:
+        counts = scratch.materialize(terms.where(F.col("role") == TRAIN).groupBy("term", "label").count())
+        sizes = counts.where(F.col("term") == _ANY).selectExpr("label", "count AS size")
+        commonest = sizes.orderBy(F.desc("size"), "label").first()
+        if commonest is None:
+            return rows.drop("terms").selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
+        model = scratch.materialize(_term_model(counts, sizes, labels_per_term))
+        ranked = _rank_labels(lookup(terms, {"term": model}, spread_by=["product_id"]))
+        scored = materialize(ranked.fillna({"predicted": commonest.label}))
+        bands = F.broadcast(materialize(_record_by_band(scored, sizes)))
+    hits, tries = (F.coalesce(name, F.lit(0)) for name in ("hits", "tries"))
+    confidence = (hits + F.coalesce(1 / (1 + F.exp(-F.col("lead"))), F.lit(1.0))) / (tries + 1)
+    calibrated = scored.join(bands, "band", "left")
+    return calibrated.select("product_id", "label", "role", "predicted", confidence.alias("confidence"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -60,7 +63,63 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _terms() -> Column:
-    """The words of the name, without model numbers, and a term for each doubling of the price."""
+    """The distinct words of the name, without model numbers, and a term for each doubling of the price."""
     words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
     band = F.concat_ws(":", F.lit("$"), F.floor(F.log2("price")))
-    return F.array_append(words, band)
+    return F.array_union(words, F.array(band, F.lit(_ANY)))
+
+
+def _term_model(counts: DataFrame, sizes: DataFrame, labels_per_term: int) -> DataFrame:
+    """Per term: its ``term_rows``, their ``share`` of all, and its count in each of its labels beside their sizes."""
+    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("count"), "label"))
+    strongest = materialize(counts.withColumn("place", place).where(F.col("place") <= labels_per_term))
+    candidate = F.struct(F.col("label").alias("candidate"), "count", "size", "place")
+    sized = lookup(strongest, {"label": sizes}, spread_by=["term"])
+    listed = sized.groupBy("term").agg(F.collect_list(candidate).alias("candidates"))
+    totals = counts.groupBy("term").agg(F.sum("count").alias("term_rows"))
+    return listed.join(totals, "term").withColumn("share", F.col("term_rows") / sizes.agg(F.sum("size")).first()[0])
+
+
+def _rank_labels(terms: DataFrame) -> DataFrame:
+    """Per product the ``predicted`` label, its ``lead`` in log-odds over the next, and that lead's ``band``."""
+    product = ["product_id", "label", "role"]
+    trains = F.col("role") == TRAIN
+    own = (trains & (F.col("candidate") == F.col("label"))).cast("int")
+    support = _steps(F.log1p((F.col("count") - own) / (SMOOTHING_ROWS * F.col("share"))))
+    is_known_term = (F.col("place") == 1) & (F.col("term_rows") > trains.cast("int"))
+    candidates = (
+        terms.repartition("product_id")
+        .select(*product, "term", "term_rows", "share", F.inline("candidates"))
+        .groupBy(*product, "candidate", (F.col("size") - own).alias("others"))
+        .agg(
+            F.sum(F.when(F.col("term") != _ANY, support).otherwise(0)).alias("support"),
+            F.count_if(is_known_term & (F.col("term") != _ANY)).alias("known"),
+        )
+        .groupBy(*product)
+        .agg(
+            F.collect_list(F.when(F.col("others") > 0, F.struct("candidate", "others", "support"))).alias("candidates"),
+            F.sum("known").alias("known"),
+        )
+    )
+
+    def cost(entry: Column) -> Column:
+        dilution = F.col("known") * _steps(F.log1p(entry["others"] / SMOOTHING_ROWS))
+        total = dilution - _steps(F.log(entry["others"])) - entry["support"]
+        return F.struct(total.alias("cost"), entry["candidate"].alias("label"))
+
+    ranking = F.sort_array(F.transform("candidates", cost))
+    best, second = F.get(ranking, 0), F.get(ranking, 1)
+    lead = (second["cost"] - best["cost"]) / _STEPS
+    ranked = candidates.select(*product, best["label"].alias("predicted"), lead.alias("lead"))
+    return ranked.withColumn("band", F.least(F.floor(2 * F.col("lead")), F.lit(_LEAD_BANDS)))
+
+
+def _record_by_band(scored: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One row per band: the training rows tried and hit. A row that is alone in its label could never be hit."""
+    learnable = lookup(scored.where(F.col("role") == TRAIN), {"label": sizes}, spread_by=["product_id"])
+    hits = F.count_if(F.col("predicted") == F.col("label"))
+    return learnable.where("size > 1").groupBy("band").agg(hits.alias("hits"), F.count("*").alias("tries"))
+
+
+def _steps(logarithm: Column) -> Column:
+    return F.round(logarithm * _STEPS).cast("long")
