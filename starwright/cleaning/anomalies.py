@@ -2,10 +2,11 @@
 
 Quantity and unit price are compared with the product's other lines, and the line total with the
 customer's, all on a logarithmic scale. A member with few lines borrows from the whole shop, and a
-line is left out of its own norm so that it cannot hide itself.
+line is left out of its own norm so that it cannot hide itself. Gross outliers would widen the norms
+and hide lesser ones, so the norms are fitted again without the values that lay far out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,13 +19,15 @@ from starwright.operators.concurrency import concurrently
 from starwright.operators.reshape import with_computed
 from starwright.operators.skew import lookup
 from starwright.quality.defects import order_defects
-from starwright.sources.scratch import materialize
+from starwright.sources.scratch import Scratch, materialize
 from starwright.sources.tables import Source
 from starwright.warehouse.views import SourceWarehouse
 
 # What is compared within each kind of member.
 MEASURES = {"product_key": ("quantity", "unit_price"), "customer_key": ("line_total",)}
 ANOMALY_SCORE = 4.0
+TYPICAL_SCORE = 3.0
+REFITS = 3
 
 # Logarithms are kept as whole steps of 1%, so that sums of them are exact in any order.
 _STEPS_PER_E_FOLD = 100
@@ -32,6 +35,8 @@ _STEPS_PER_E_FOLD = 100
 _PRIOR_LINES = 10
 # No spread is taken to be below 5%, or a fixed price would make every discount infinitely odd.
 _MIN_VARIANCE = 5.0**2
+# Three pieces in place of one is nothing odd, so quantities are shifted before their logarithm is taken.
+_SHIFTS = {"quantity": 10}
 
 
 @dataclass(frozen=True)
@@ -48,17 +53,26 @@ def score_orders(source: Source, as_of: date) -> DataFrame:
 
     ``defects`` lists the fixed checks that the line fails, so anomalies without any are new finds.
     """
-    warehouse = SourceWarehouse(source)
-    lines = warehouse.lines().withColumns({f"log_{name}": _log(name) for names in MEASURES.values() for name in names})
+    measures = [name for names in MEASURES.values() for name in names]
+    lines = SourceWarehouse(source).lines()
+    lines = lines.select(
+        *("order_id", "order_date", "quantity", "unit_price", *MEASURES),
+        *(_log(name).alias(f"log_{name}") for name in measures),
+        *(F.lit(True).alias(f"{name}_is_typical") for name in measures),
+    )
+    with Scratch(source.spark) as scratch:
+        for refit in range(1, REFITS + 1):
+            described, priors = _with_norms(lines, scratch.materialize, members={})
+            marks = {f"{name}_is_typical": F.abs(_z_score(name, priors[name])) <= TYPICAL_SCORE for name in measures}
+            store = materialize if refit == REFITS else scratch.materialize
+            lines = store(described.withColumns(marks).select(*lines.columns))
+
     members = {
         "product_key": source.products.selectExpr("id AS product_key", "price AS list_price", "true AS known_product"),
         "customer_key": source.customers.selectExpr("id AS customer_key", "true AS known_customer"),
     }
-    learning = (partial(_norms, lines, key, table) for key, table in members.items())
-    norms = dict(zip(members, concurrently(source.spark, learning)))
-    priors = {name: prior for key in norms for name, prior in _priors(norms[key], MEASURES[key]).items()}
-
-    described = lookup(lines, norms, spread_by=["order_id"]).fillna(False, ["known_product", "known_customer"])
+    described, priors = _with_norms(lines, materialize, members)
+    described = described.fillna(False, ["known_product", "known_customer"])
     z_scores = {f"{name}_z": _z_score(name, prior) for name, prior in priors.items()}
     scored = with_computed(described, {**z_scores, "defects": flag_names(order_defects(as_of))})
 
@@ -71,17 +85,32 @@ def score_orders(source: Source, as_of: date) -> DataFrame:
 
 def _log(measure: str) -> Column:
     """Null unless the value is positive; the fixed checks cover the rest."""
-    return F.floor(F.log(F.col(measure).cast("double")) * _STEPS_PER_E_FOLD)
+    value = F.col(measure).cast("double")
+    return F.when(value > 0, F.floor(F.log(value + _SHIFTS.get(measure, 0)) * _STEPS_PER_E_FOLD))
+
 
+def _with_norms(
+    lines: DataFrame, store: Callable[[DataFrame], DataFrame], members: Mapping[str, DataFrame]
+) -> tuple[DataFrame, dict[str, _Prior]]:
+    """The lines with the norms, and any further columns, of their members; and the prior of each measure."""
 
-def _norms(lines: DataFrame, key: str, members: DataFrame) -> DataFrame:
-    """Per key in use, the count, sum and sum of squares of each of its measures, and the member's own columns."""
+    def learn(key: str) -> DataFrame:
+        norms = _norms(lines, key)
+        return store(norms.join(members[key], key, "left") if key in members else norms)
 
-    def moments(value: Column) -> Column:
+    norms = dict(zip(MEASURES, concurrently(lines.sparkSession, (partial(learn, key) for key in MEASURES))))
+    priors = {name: prior for key in norms for name, prior in _priors(norms[key], MEASURES[key]).items()}
+    return lookup(lines, norms, spread_by=["order_id"]), priors
+
+
+def _norms(lines: DataFrame, key: str) -> DataFrame:
+    """Per key in use, the count, sum and sum of squares of the typical values of each of its measures."""
+
+    def moments(name: str) -> Column:
+        value = F.when(F.col(f"{name}_is_typical"), F.col(f"log_{name}"))
         return F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
 
-    sums = (moments(F.col(f"log_{name}")).alias(f"{name}_norm") for name in MEASURES[key])
-    return materialize(lines.dropna(subset=key).groupBy(key).agg(*sums).join(members, key, "left"))
+    return lines.dropna(subset=key).groupBy(key).agg(*(moments(name).alias(f"{name}_norm") for name in MEASURES[key]))
 
 
 def _priors(norms: DataFrame, measures: Sequence[str]) -> dict[str, _Prior]:
@@ -105,9 +134,9 @@ def _prior(mean: float | None, within: float | None, overall: float | None) -> _
 def _z_score(measure: str, prior: _Prior) -> Column:
     """How far a line lies from what its member's other lines and the prior predict."""
     value, norm = F.col(f"log_{measure}").cast("double"), F.col(f"{measure}_norm")
-    n, total, squares = (
-        F.coalesce(norm[part] - own, F.lit(0.0)) for part, own in (("n", 1), ("sum", value), ("squares", value * value))
-    )
+    counted = F.col(f"{measure}_is_typical").cast("int")
+    own = {"n": counted, "sum": counted * value, "squares": counted * value * value}
+    n, total, squares = (F.coalesce(norm[part] - share, F.lit(0.0)) for part, share in own.items())
     prior_weight = prior.within / prior.between
     mean = (total + prior_weight * prior.mean) / (n + prior_weight)
     scatter = F.greatest(squares - total * total / F.greatest(n, F.lit(1)), F.lit(0))
