@@ -39,23 +39,26 @@ def contact_clusters(customers: DataFrame, also_equal: Sequence[str] = ()) -> Da
     )
 
 
+def account_people(customers: DataFrame) -> DataFrame:
+    """Each ``customer_id`` with its ``person_id``. Housemates share contacts too, so birthdates must also agree."""
+    return contact_clusters(customers, also_equal=["birthdate"]).selectExpr("customer_id", "cluster_id AS person_id")
+
+
+def merged_details() -> list[Column]:
+    """Aggregates: each detail's value in the account with the greatest id that has one."""
+    account = F.col("customer_id")
+    return [F.max_by(detail, F.when(F.col(detail).isNotNull(), account)).alias(detail) for detail in MERGED_DETAILS]
+
+
 def merge_customers(warehouse: Warehouse, location: str) -> Snapshot:
     """Publish ``people``, one record per person with their combined spend, and ``account_people``, the map to it.
 
-    Housemates share contacts too, so accounts must also have the same birthdate. Each detail comes
-    from the newest account that has it.
+    Each detail comes from the newest account that has it.
     """
-    clusters = contact_clusters(warehouse.customers, also_equal=["birthdate"])
     with publish(warehouse.spark, location) as publication:
-        publication.replace_table(ACCOUNT_PEOPLE, clusters.selectExpr("customer_id", "cluster_id AS person_id"))
+        publication.replace_table(ACCOUNT_PEOPLE, account_people(warehouse.customers))
         accounts = with_spend(warehouse.customers, warehouse.lines())
-        newest = (_newest(detail) for detail in MERGED_DETAILS)
         totals = (F.sum(name).alias(name) for name in ("orders", "total_spent"))
         people = accounts.join(publication.current.read(ACCOUNT_PEOPLE), "customer_id").groupBy("person_id")
-        publication.replace_table(PEOPLE, people.agg(F.count("*").alias("accounts"), *newest, *totals))
+        publication.replace_table(PEOPLE, people.agg(F.count("*").alias("accounts"), *merged_details(), *totals))
     return publication.current
-
-
-def _newest(detail: str) -> Column:
-    """Aggregate: the detail's value in the account with the greatest id that has one."""
-    return F.max_by(detail, F.when(F.col(detail).isNotNull(), F.col("customer_id"))).alias(detail)

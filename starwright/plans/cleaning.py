@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.cleaning import anomalies, categories, duplicates, emails, identity, matching, prices
+from starwright.cleaning import anomalies, categories, clean_load, duplicates, emails, identity, matching, prices
 from starwright.plans.settings import AS_OF
 from starwright.sources.scratch import materialize, scratch_location
 from starwright.sources.tables import read_source, read_table
@@ -39,6 +39,11 @@ def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return identity.merge_customers(SourceWarehouse.at(spark, folder), scratch_location(spark)).read(identity.PEOPLE)
 
 
+def clean_and_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a star of merged people and sound lines, and tell what became of every source line."""
+    return clean_load.line_fates(clean_load.clean_and_load(spark, folder, scratch_location(spark), AS_OF))
+
+
 def clip_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's normal range of list prices."""
     return prices.normal_price_ranges(read_table(spark, folder, "src_products"))

@@ -7,15 +7,16 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from starwright.cleaning import anomalies, categories, duplicates, emails, matching
+from starwright.cleaning import anomalies, categories, clean_load, duplicates, emails, matching
 from starwright.functions.text import EMAIL_PATTERN
-from starwright.plans import cleaning
-from starwright.sources.tables import read_source, read_table
+from starwright.plans import cleaning, cleaning_sql, quality_sql, warehouse_sql
+from starwright.sources.tables import Source, read_source, read_table
 from tests.brute_force import components
 from tests.small_shop import AS_OF, customer, small_source
-from tests.support import ordered, plan_of, rows_of
+from tests.support import duck, ordered, plan_of, rows_of
 
 
 def clusters(customers, same_birthdate):
@@ -55,6 +56,31 @@ def test_merged_customers(spark, extract):
     assert rows_of(cleaning.merge_duplicate_customers(spark, extract)) == ordered(expected)
 
 
+def test_a_cleaned_load_accounts_for_every_line_and_passes_the_error_checks(spark, extract, location):
+    def sql(query):
+        return duck(extract).sql(query).fetchall()
+
+    repaired = f"SELECT id, clean_email, phone, birthdate FROM src_customers JOIN ({cleaning_sql.REPAIRED_EMAILS})"
+    accounts = [Row("id", "email", "phone", "birthdate")(*row) for row in sql(f"{repaired} USING (id) ORDER BY id")]
+    owner = {account: person for account, person, _ in clusters(accounts, same_birthdate=True)}
+    keys = {person: key for key, person in enumerate(sorted(set(owner.values())), 1)}
+    newest_email = {owner[row.id]: row.email for row in accounts if row.email}
+    set_aside = dict(sql(f"SELECT order_id, disposition FROM ({quality_sql.LINE_DISPOSITIONS}) WHERE errors > 0"))
+    set_aside |= dict(sql(f"SELECT order_id, 'repeat' FROM ({cleaning_sql.DOUBLE_SUBMITTED_ORDERS})"))
+    facts = f"SELECT id, customer_id, product_sk, date_sk, line_total FROM ({warehouse_sql.FACT_ORDERS})"
+    loaded = [row for row in sql(f"{facts} JOIN src_orders ON id = order_id ORDER BY id") if row[0] not in set_aside]
+    expected = [(*fate, *[None] * 7) for fate in set_aside.items()]
+    for number, (order_id, account, *rest) in enumerate(loaded, 1):
+        person = owner[account]
+        expected.append((order_id, "loaded", number, keys[person], person, newest_email.get(person), *rest))
+
+    cleaned = clean_load.clean_and_load(spark, extract, location, AS_OF)
+    assert rows_of(clean_load.line_fates(cleaned)) == ordered(expected)
+    assert rows_of(cleaned.read(clean_load.FINDINGS_BEFORE)) == ordered(sql(quality_sql.WAREHOUSE_FINDINGS))
+    errors = cleaned.read(clean_load.FINDINGS_AFTER).where("table_name = 'fact_orders' AND severity = 'ERROR'")
+    assert rows_of(errors, "affected") == [(0,)] * 6
+
+
 def test_very_many_namesakes_are_paired_by_several_tasks(spark, as_if_large):
     last_name = "if(id < 1200, 'Ng', 'Ngo') AS last_name"
     accounts = spark.range(1203).selectExpr("id", "'Ada' AS first_name", last_name, "DATE '1990-01-01' AS birthdate")
@@ -96,6 +122,17 @@ def test_category_accuracy_on_held_out_products(spark, data_dir, scale, accuracy
     assert categories.held_out_accuracy(predictions).first().accuracy >= accuracy
 
 
+def test_very_many_stray_labels_spoil_neither_accuracy_nor_confidence(spark, data_dir):
+    products = read_table(spark, f"{data_dir}/sf0.1", "src_products")
+    twins = products.orderBy("id").limit(10_000).withColumn("id", F.explode(F.expr("array(-5 * id - 1, -5 * id - 2)")))
+    predictions = categories.predict_categories(products.union(twins.withColumn("category", F.expr("'stray' || id"))))
+    trained = predictions.where("role = 'train'").selectExpr("label AS predicted")
+    assert predictions.join(trained, "predicted", "left_anti").isEmpty()
+    accuracy = categories.held_out_accuracy(predictions).first().accuracy
+    assert accuracy >= 0.8
+    assert predictions.where("role = 'test'").agg(F.avg("confidence")).first()[0] == pytest.approx(accuracy, abs=0.03)
+
+
 def test_held_out_labels_and_partitioning_do_not_change_predictions(spark, shop):
     products = read_table(spark, shop, "src_products")
     relabelled = products.withColumn("category", F.expr("if(id % 5 = 0, 'Other', category)")).repartition(5)
@@ -137,6 +174,20 @@ def test_every_line_gets_a_finite_anomaly_score(spark, extract):
     assert rows_of(scores, "order_id") == rows_of(read_source(spark, extract).orders, "id")
 
 
+def test_gross_outliers_do_not_hide_lesser_ones(spark, shop):
+    source = read_source(spark, shop)
+    is_planted = F.col("id") % 200 == 0
+    orders = source.orders.withColumn("quantity", F.when(is_planted, 200).otherwise(F.col("quantity")))
+    scores = anomalies.score_orders(Source.of(source.customers, source.products, orders), AS_OF)
+    prices = source.products.selectExpr("id AS product_id", "price")
+    lines = orders.join(scores, F.col("id") == F.col("order_id")).join(prices, "product_id", "left")
+    is_clean = F.expr("defects = '' AND quantity <= 20 AND price BETWEEN 1 AND 2000")
+    is_inflated = F.expr("price > 0 AND unit_price BETWEEN 5 * price AND 20 * price")
+    shares = (F.avg(F.when(kind, F.col("is_anomaly").cast("int"))) for kind in (is_planted, is_inflated, is_clean))
+    planted, inflated, clean = lines.agg(*shares).first()
+    assert planted >= 0.9 and inflated >= 0.9 and clean < 0.01
+
+
 def test_a_line_is_odd_for_its_product_though_ordinary_for_the_shop(spark):
     def order(key, product_id, quantity):
         return key, key % 20, product_id, quantity, Decimal(10), datetime(2024, 1, 1)
