@@ -4,10 +4,13 @@ Spark's own readers are too forgiving for this: they trim, coerce and ignore tra
 field is tested as text and converted only if it passes.
 """
 
-from collections.abc import Mapping
+import json
+import re
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,9 @@ from starwright.sources.store import Snapshot, publish
 LOADED = "loaded"
 QUARANTINE = "quarantine"
 
+# Spark's JSON parser gives up on very long numbers and keys and on very deep nesting. No shorter line has any.
+_SHORT_LINE = 1_000
+
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -52,7 +58,10 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, widths: Mapping[str
     applies of malformed, bad_value, no_id, too_long and loaded.
     """
     members = F.col("_members")
-    typed = _with_json_members(for_heavy_work(lines)).withColumns(
+    is_refused = F.when(F.octet_length("raw_line") > _SHORT_LINE, F.isnull(_sealed("raw_line"))).otherwise(False)
+    abridged = _abridger(schema.names, longest=max([_SHORT_LINE, *widths.values()]))("raw_line")
+    ordinary = for_heavy_work(lines.where(~is_refused)).withColumn("_json", F.col("raw_line"))
+    typed = _with_json_members(ordinary.union(lines.where(is_refused).withColumn("_json", abridged))).withColumns(
         {field.name: _read_json(members[field.name], field.dataType) for field in schema}
     )
     unreadable = ((members[name]["kind"] != "VOID") & F.col(name).isNull() for name in schema.names)
@@ -102,19 +111,57 @@ def line_outcomes(snapshot: Snapshot) -> DataFrame:
 
 
 def _with_json_members(lines: DataFrame) -> DataFrame:
-    """Add ``_members``, the ``kind`` and ``text`` of each value by key; null unless the line is one JSON object.
-
-    The parser stops after the first value. To see that nothing follows, the line is parsed inside
-    an array that ends in the line's own hash, which the line cannot contain.
-    """
-    seal = F.xxhash64("raw_line")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get("_wrapped", "$[1]", "long") == seal
+    """Add ``_members``, the ``kind`` and ``text`` of each value by key; null unless ``_json`` is one JSON object."""
+    is_whole = F.try_variant_get("_wrapped", "$[1]", "long") == F.xxhash64("_json")
     members = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", "map<string, variant>"))
     described = F.transform_values(
         members, lambda _, value: F.struct(F.schema_of_variant(value).alias("kind"), value.cast("string").alias("text"))
     )
-    return lines.withColumn("_wrapped", wrapped).withColumn("_members", described).drop("_wrapped")
+    return lines.withColumn("_wrapped", _sealed("_json")).withColumn("_members", described).drop("_wrapped", "_json")
+
+
+def _sealed(text: str) -> Column:
+    """The text parsed inside an array that ends in the text's own hash, which the text cannot contain.
+
+    The parser stops after the first value, and this shows whether anything follows it.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _abridger(keys: Sequence[str], longest: int) -> Callable[[str], Column]:
+    """Rewrites a JSON object of any size as a short one that gets the same status, and anything else as null.
+
+    As a closure it travels by value, so workers need not import this package.
+    """
+    parts = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]|[^][{}"]+', re.DOTALL)
+
+    def parse(pieces: list[str]) -> object:
+        """Twenty-one characters of an integer tell whether it fits 64 bits. NaN and the infinities are refused."""
+        return json.loads("".join(pieces), parse_int=lambda n: int(n[:21]), parse_float=bool, parse_constant=int)
+
+    def abridge(line: str) -> str | None:
+        open_values = [[]]
+        try:
+            for part in parts.findall(line):
+                if part in ("[", "{"):
+                    open_values.append([])
+                open_values[-1].append(part)
+                if part in ("]", "}") and len(open_values) > 2:
+                    parse(open_values.pop())
+                    open_values[-1].append("[]")
+            record = parse(open_values[0] + open_values[1]) if len(open_values) == 2 else None
+        except ValueError:
+            return None
+        if not isinstance(record, dict):
+            return None
+        values = ((key, record.get(key)) for key in keys)
+        return json.dumps({key: value[: longest + 1] if isinstance(value, str) else value for key, value in values})
+
+    @F.arrow_udf("string")
+    def abridge_all(lines: pa.Array) -> pa.Array:
+        return pa.array(map(abridge, lines.to_pylist()), pa.string())
+
+    return abridge_all
 
 
 def _read_json(value: Column, data_type: T.DataType) -> Column:

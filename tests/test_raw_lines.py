@@ -5,8 +5,9 @@ import re
 from datetime import date
 
 from starwright import schemas
+from starwright.operators.sizing import local_table
 from starwright.plans.exchange import ingest_customer_json
-from starwright.sources.raw_lines import LOADED, QUARANTINE, load_lines, parse_csv_lines
+from starwright.sources.raw_lines import LOADED, QUARANTINE, load_lines, parse_csv_lines, parse_json_lines
 from starwright.sources.tables import read_table
 from tests.support import rows_of
 
@@ -59,6 +60,28 @@ def test_json_lines_are_judged_as_a_strict_parser_would(spark, extract):
     assert rows_of(outcomes) == expected
 
 
+def test_long_numbers_long_keys_and_deep_nesting_are_still_json(spark):
+    digits, deep = "7" * 5_000, "[" * 50_000 + '{"a": "]"}' + "]" * 50_000
+    statuses = {
+        f'{{"id": 1, "x": {digits}, "email": "\\u00e9\\"["}}': "loaded",
+        f'{{"id": 1, "x": {deep}}}': "loaded",
+        f'{{"id": 1, "{"k" * 60_000}": 0.{digits}}}': "loaded",
+        f'{{"id": {digits}}}': "bad_value",
+        f'{{"id": 1.{digits}}}': "bad_value",
+        f'{{"id": 1, "email": {deep}}}': "bad_value",
+        f'{{"x": {digits}}}': "no_id",
+        f'{{"id": 1, "x": {digits}, "email": "{digits}"}}': "too_long",
+        f'{{"id": 1, "x": {deep[:-1]}}}': "malformed",
+        f'{{"id": 1, "x": {digits}, "y": [NaN]}}': "malformed",
+        f'{{"id": 1, "x": {digits}}} {{}}': "malformed",
+        deep: "malformed",
+    }
+    lines = local_table(spark, [(n, "made-up.json", text) for n, text in enumerate(statuses)], schemas.RAW_LINES)
+    parsed = rows_of(parse_json_lines(lines, schemas.CUSTOMERS, schemas.CUSTOMER_WIDTHS), "line_id", "status", "email")
+    assert [status for _, status, _ in parsed] == list(statuses.values())
+    assert parsed[0][2] == 'é"['
+
+
 def test_rejected_lines_keep_their_file_and_text_and_a_rerun_replaces_both_tables(spark, extracts, location):
     lines = read_table(spark, extracts["odd"], "order_csv")
     for _ in range(2):
