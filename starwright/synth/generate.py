@@ -188,14 +188,17 @@ def _with_key_column(
     """Add a column that should be unique, but in which some rows repeat a clean row with a smaller id.
 
     Whether a row is clean, and its value, follow from its id. So a duplicate tries smaller ids until
-    one is clean and computes that row's value, with no join. Without a clean one it keeps its own.
+    one is clean and computes that row's value, with no join. If its tries fail it takes the first
+    clean row, and keeps its own value only if it precedes that.
     """
     duplicate = Defect("duplicate", duplicate_rate, lambda copy, _: copy)
     kinds = [defects.missing(defects.NULL_RATES[column]), duplicate, *others]
     fate, row = draw[column]["defect"], F.col("id")
     tries = (fate[f"donor {number}"].integer(1, F.greatest(row - 1, F.lit(1))) for number in range(_DONOR_TRIES))
     dirty_rate = sum(kind.rate for kind in kinds)
-    donor = F.coalesce(*(F.when(~fate.for_key(other).chance(dirty_rate), other) for other in tries), row)
+    first_clean = ids.where(~fate.chance(dirty_rate)).first()
+    fallback = F.least(row, F.lit(first_clean.id)) if first_clean else row
+    donor = F.coalesce(*(F.when(~fate.for_key(other).chance(dirty_rate), other) for other in tries), fallback)
     owned = ids.withColumn("owner", F.when(chosen_defect(kinds, fate) == duplicate.name, donor).otherwise(row))
     valued = with_computed(owned, {column: clean(draw.for_key(F.col("owner")))})
     return valued.select("id", spoiled(F.col(column), kinds, fate).alias(column))

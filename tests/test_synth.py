@@ -174,6 +174,15 @@ def test_injected_nulls(spark, extract):
         assert all(row[f"dirty_{column}"] in (None, row[column]) for row in rows)
         hits = [row[f"dirty_{column}"] is None for row in rows if row[column] is not None]
         assert_about(sum(hits), rate * len(hits))
+    both = [(row.dirty_email, row.dirty_phone) for row in rows if None not in (row.email, row.phone)]
+    assert_about(both.count((None, None)), 0.08 * 0.02 * len(both))
+
+
+def test_a_duplicate_whose_tries_all_fail_copies_the_first_clean_row(spark, monkeypatch):
+    monkeypatch.setattr(generate, "_DONOR_TRIES", 0)
+    emails = Counter(filter(None, column_of(generate.generate_customers(spark, 5000, 42, AS_OF), "email")))
+    [copies] = [count for count in emails.values() if count > 1]
+    assert_about(copies, 0.04 * 5000)
 
 
 def test_injected_bad_emails(spark, extract):
