@@ -37,6 +37,8 @@ KEY_DISTINCT_SHARE = 0.85
 KEY_MATCH_SHARE = 0.85
 LISTED_VALUE_SHARE = 0.002
 MAX_LISTED_VALUES = 100
+MIN_REFERRING_VALUES = 100
+FREE_TEXT_SHARE = 0.5
 SHAPE_SHARE = 0.02
 TYPICAL_RANGE = (Decimal("0.05"), Decimal("0.95"))
 
@@ -44,17 +46,27 @@ _RULE_SCHEMA = (
     "rule_id long, table_name string, column_name string, kind string, bound decimal(38,2), allowed array<string>, "
     "pattern string, day date, parent_table string, parent_column string"
 )
-_SHAPE_RUNS = {"A": "[A-Z]+", "a": "[a-z]+", "9": "[0-9]+"}
+_SHAPE_RUNS = {"A": r"\p{Lu}+", "a": r"[\p{Ll}\p{Lo}\p{M}]+", "9": "[0-9]+"}
 _EPOCH = date(1970, 1, 1)
 
 
-def suggest_rules(tables: Tables, as_of: date) -> DataFrame:
-    """Rules for keys, bounds, lists and patterns, graded by the share of rows that break them today."""
-    spark = session_of(tables)
-    studies = [partial(_key_rules, tables), partial(_relationship_rules, tables)]
+def suggest_rules(
+    tables: Tables,
+    as_of: date,
+    max_listed_values: int = MAX_LISTED_VALUES,
+    min_referring_values: int = MIN_REFERRING_VALUES,
+) -> DataFrame:
+    """Rules for keys, bounds, lists and patterns, graded by the share of rows that break them today.
+
+    A list of allowed values is proposed only if it has at most ``max_listed_values``, since someone has to
+    review it. Small numbers lie within any serial key, so a column whose name does not point at a parent
+    needs ``min_referring_values`` different values to be taken for a reference.
+    """
+    spark, shapes = session_of(tables), _common_shapes(tables)
+    studies = [partial(_key_rules, tables, shapes), partial(_relationship_rules, tables, min_referring_values)]
     if with_columns_of(tables, T.StringType):
-        studies += [partial(_list_rules, tables), partial(_pattern_rules, tables)]
-    candidates = [rule for rules in concurrently(spark, studies) for rule in rules]
+        studies.append(partial(_list_rules, tables, max_listed_values))
+    candidates = [rule for rules in concurrently(spark, studies) for rule in rules] + _pattern_rules(shapes)
 
     keys = {(rule.table_name, rule.column_name) for rule in candidates if rule.kind in ("unique", "refers_to")}
     studies = [partial(_bound_rules, name, df, keys, as_of) for name, df in tables.items()]
@@ -77,17 +89,23 @@ def describe_rule() -> Column:
     return F.coalesce(bound, F.to_json("allowed"), "pattern", day, parent)
 
 
-def _key_rules(tables: Tables) -> list[Rule]:
-    """Integer and text columns whose values hardly repeat should not repeat at all."""
+def _key_rules(tables: Tables, shapes: dict[tuple, list[Row]]) -> list[Rule]:
+    """Integer and text columns whose values hardly repeat should not repeat at all, unless they are free text."""
+
+    def is_free_text(*column: str) -> bool:
+        common = shapes.get(column, [])
+        wordy = sum(row.share for row in common if re.search("a [Aa]", row.shape))
+        return wordy > FREE_TEXT_SHARE * sum(row.share for row in common)
+
     keyable = with_columns_of(tables, (T.IntegralType, T.StringType))
     return [
         Rule(row.table_name, row.column_name, "unique")
         for row in (distinct_counts(keyable).collect() if keyable else [])
-        if row.approx_distinct > KEY_DISTINCT_SHARE * row.non_null
+        if row.approx_distinct > KEY_DISTINCT_SHARE * row.non_null and not is_free_text(row.table_name, row.column_name)
     ]
 
 
-def _relationship_rules(tables: Tables) -> list[Rule]:
+def _relationship_rules(tables: Tables, min_values: int) -> list[Rule]:
     """A column mostly inside another table's key refers to it.
 
     Serial ids of unrelated tables overlap too, so a name that points at the parent decides between
@@ -102,33 +120,46 @@ def _relationship_rules(tables: Tables) -> list[Rule]:
     rules = []
     for column, rows in _by_column(contained, "child_table", "child_column").items():
         best = max(rows, key=lambda row: (names_parent(row), row.coverage, row.parent_table, row.parent_column))
-        if names_parent(best) or best.child_values < best.child_rows and best.child_values > MAX_LISTED_VALUES:
+        if names_parent(best) or best.child_values < best.child_rows and best.child_values >= min_values:
             rules.append(Rule(*column, "refers_to", parent_table=best.parent_table, parent_column=best.parent_column))
     return rules
 
 
-def _list_rules(tables: Tables) -> list[Rule]:
+def _list_rules(tables: Tables, max_values: int) -> list[Rule]:
     """A text column that a short list of values nearly fills should hold only those, in their usual spelling."""
     common = frequent_values(with_columns_of(tables, T.StringType), LISTED_VALUE_SHARE).where("approx_count > 1")
     rules = []
     for column, rows in _by_column(common.collect()).items():
         rarest_first = sorted(rows, key=lambda row: (row.approx_count, row.value))
         spellings = {row.value.strip().casefold(): row.value for row in rarest_first if row.value.strip()}
-        if len(spellings) <= MAX_LISTED_VALUES:
+        if len(spellings) <= max_values:
             rules.append(Rule(*column, "one_of", allowed=tuple(sorted(spellings.values()))))
     return rules
 
 
-def _pattern_rules(tables: Tables) -> list[Rule]:
+def _common_shapes(tables: Tables) -> dict[tuple, list[Row]]:
+    """The common shapes of each text column, in which the letters of every script count as letters."""
+
+    def in_ascii(text: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(text, _SHAPE_RUNS["A"], "A"), _SHAPE_RUNS["a"], "a")
+
+    texts = {
+        name: df.select(*(in_ascii(named(column)).alias(column) for column in df.columns))
+        for name, df in with_columns_of(tables, T.StringType).items()
+    }
+    is_common = (F.col("share") >= SHAPE_SHARE) & (F.col("shape") != "")
+    return _by_column(text_shapes(texts).where(is_common).collect() if texts else [])
+
+
+def _pattern_rules(shapes: dict[tuple, list[Row]]) -> list[Rule]:
     """Text should have one of its column's common shapes."""
 
     def pattern(shape: str) -> str:
         return "".join(_SHAPE_RUNS.get(symbol) or re.escape(symbol) for symbol in shape)
 
-    common = text_shapes(tables).where((F.col("share") >= SHAPE_SHARE) & (F.col("shape") != ""))
     return [
         Rule(*column, "matches", pattern="|".join(sorted(pattern(row.shape) for row in rows)))
-        for column, rows in _by_column(common.collect()).items()
+        for column, rows in shapes.items()
     ]
 
 

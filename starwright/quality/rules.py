@@ -15,9 +15,11 @@ Rules that make no sense for the tables are reported as INVALID and do not stop
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from datetime import date
 from decimal import Decimal
+from itertools import islice
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
@@ -30,11 +32,12 @@ from starwright.functions.text import matches_whole
 from starwright.functions.values import SCALAR_TYPES, TEMPORAL_TYPES, named, usable
 from starwright.operators.keys import count_orphans, find_duplicates
 from starwright.operators.reshape import measure, union_all
-from starwright.operators.sizing import collect_if_at_most, local_table
-from starwright.sources.tables import Tables
+from starwright.operators.sizing import local_table
+from starwright.sources.scratch import materialize
+from starwright.sources.tables import Tables, session_of
 
-# Rules become expressions of a query plan, which limits how many one run and one pass can take.
-MAX_RULES = 100_000
+# Rules become expressions of a query plan, so a long list is run in several plans and passes.
+RULES_PER_PLAN = 1_000
 RULES_PER_PASS = 100
 
 _KEY_TYPES = (T.NumericType, T.StringType)
@@ -61,37 +64,43 @@ def run_rules(rules: DataFrame, tables: Tables) -> DataFrame:
     A unique rule counts repeated values rather than rows. Null offends only not_null. Rules that
     look at single rows share their passes over a table.
     """
-    listed = _read_rules(rules)
-    numbers = {rule: number for number, rule in enumerate(dict.fromkeys(listed.values()))}
-    counts = [local_table(rules.sparkSession, [], "number int, affected long")]
-    on_rows = defaultdict(list)
-    for rule, number in numbers.items():
+    given = [field.name for field in fields(Rule) if field.name in rules.columns]
+    named_rules = rules.withColumn("_test", F.md5(F.to_json(F.struct(*given))))
+    chunks = _distinct_rules(named_rules.select("_test", *given).distinct())
+    counts = [materialize(_count_offenders(chunk, tables)) for chunk in chunks]
+    counted = named_rules.join(union_all([_no_counts(tables), *counts]), "_test", "left").drop("_test")
+    return counted.withColumn("status", F.coalesce(pass_or_fail(F.col("affected")), F.lit("INVALID")))
+
+
+def _distinct_rules(tests: DataFrame) -> Iterator[dict[str, Rule]]:
+    """The rules by the digest of what they test, as many at a time as one plan takes."""
+
+    def hashable(value):
+        return tuple(value) if isinstance(value, list) else value
+
+    rows = tests.toLocalIterator()
+    while chunk := list(islice(rows, RULES_PER_PLAN)):
+        yield {test: Rule(**dict(zip(tests.columns[1:], map(hashable, values)))) for test, *values in chunk}
+
+
+def _count_offenders(rules: dict[str, Rule], tables: Tables) -> DataFrame:
+    """The ``affected`` count of each valid rule."""
+    counts, on_rows = [_no_counts(tables)], defaultdict(list)
+    for test, rule in rules.items():
         if _column_type(tables, rule.table_name, rule.column_name) is None:
             continue
         if (offends := _row_test(tables[rule.table_name], rule)) is not None:
-            on_rows[rule.table_name].append({"number": number, "affected": F.count_if(offends)})
+            on_rows[rule.table_name].append({"_test": test, "affected": F.count_if(offends)})
         elif (offenders := _offending_values(tables, rule)) is not None:
-            counts.append(measure(offenders, [{"number": number, "affected": F.coalesce(F.sum("affected"), F.lit(0))}]))
+            counts.append(measure(offenders, [{"_test": test, "affected": F.coalesce(F.sum("affected"), F.lit(0))}]))
     for name, tests in on_rows.items():
         starts = range(0, len(tests), RULES_PER_PASS)
         counts += [measure(tables[name], tests[start : start + RULES_PER_PASS]) for start in starts]
+    return union_all(counts)
 
-    numbered = ((rule_id, numbers[rule]) for rule_id, rule in listed.items())
-    rule_numbers = local_table(rules.sparkSession, numbered, "rule_id long, number int")
-    counted = rules.join(F.broadcast(rule_numbers), "rule_id").join(F.broadcast(union_all(counts)), "number", "left")
-    return counted.drop("number").withColumn("status", F.coalesce(pass_or_fail(F.col("affected")), F.lit("INVALID")))
-
-
-def _read_rules(rules: DataFrame) -> dict[int, Rule]:
-    given = [field.name for field in fields(Rule) if field.name in rules.columns]
-    rows = collect_if_at_most(rules.select("rule_id", *given), MAX_RULES)
-    if rows is None:
-        raise ValueError(f"One run takes at most {MAX_RULES} rules; split the list")
-
-    def hashable(value):
-        return tuple(value) if isinstance(value, list) else value
 
-    return {row.rule_id: Rule(**{name: hashable(row[name]) for name in given}) for row in rows}
+def _no_counts(tables: Tables) -> DataFrame:
+    return local_table(session_of(tables), [], "_test string, affected long")
 
 
 def _column_type(tables: Tables, table: str | None, column: str | None) -> T.DataType | None:
