@@ -13,22 +13,24 @@ from pyspark.sql import functions as F
 from starwright.analytics import search
 from starwright.analytics.dashboard import publish_dashboard
 from starwright.analytics.export import export_order_lines
-from starwright.audit.relations import Relationship
-from starwright.audit.run import MARKDOWN_REPORT, publish_audit
+from starwright.audit.relations import Comparison, Relationship
+from starwright.audit.run import MARKDOWN_REPORT, audit_database, publish_audit
 from starwright.audit.spec import infer_spec, shop_spec
+from starwright.cleaning.clean_load import clean_and_load
 from starwright.functions.flags import ERROR
 from starwright.operators.reshape import row_counts
 from starwright.plans.listing import all_jobs
 from starwright.quality.checks import publish_quality_report
 from starwright.session import build_session
-from starwright.sources.database import Database, fetch_source
+from starwright.sources.database import DEFAULT_CONNECTIONS, Database, fetch_source
 from starwright.sources.files import read_text
 from starwright.sources.scratch import Scratch
-from starwright.sources.store import JSON_RECORDS, NotPublishedError, Snapshot, open_snapshot, publish
+from starwright.sources.store import JSON_RECORDS, NotPublishedError, Snapshot, compact, open_snapshot, publish
 from starwright.sources.tables import catalog_tables, discover_tables, read_source, read_table
 from starwright.synth.generate import DEFAULT_CUSTOMERS, DEFAULT_SEED, generate_source, seed_warehouse
 from starwright.warehouse import merges
 from starwright.warehouse.load import refresh_from_database, refresh_warehouse
+from starwright.warehouse.reconciliation import DIFFERENCE_COUNTS, reconcile
 from starwright.warehouse.star import read_star
 from starwright.warehouse.views import StoredWarehouse
 
@@ -65,7 +67,8 @@ def _seed(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.source.startswith(JDBC):
-        star = refresh_from_database(spark, Database(arguments.source), arguments.warehouse)
+        database = Database(arguments.source, connections=arguments.connections)
+        star = refresh_from_database(spark, database, arguments.warehouse)
     else:
         star = refresh_warehouse(spark, arguments.source, arguments.warehouse)
     _print_rows(row_counts(star.tables()))
@@ -77,6 +80,20 @@ def _merge(spark: SparkSession, arguments: Arguments) -> None:
     _print_rows(row_counts(read_star(spark, arguments.warehouse).tables()))
 
 
+def _clean(spark: SparkSession, arguments: Arguments) -> None:
+    _print_paths(clean_and_load(spark, arguments.source, arguments.warehouse, arguments.as_of))
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    _print_paths(compact(spark, arguments.location))
+
+
+def _reconcile(spark: SparkSession, arguments: Arguments) -> int:
+    counts = reconcile(spark, arguments.source, arguments.warehouse, arguments.output).read(DIFFERENCE_COUNTS)
+    _print_rows(counts.orderBy("table_name", "status"))
+    return 0 if counts.isEmpty() else FAILED_CHECKS
+
+
 def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
     _print_paths(publish_dashboard(StoredWarehouse.at(spark, arguments.warehouse), arguments.as_of, arguments.output))
 
@@ -94,15 +111,17 @@ def _check(spark: SparkSession, arguments: Arguments) -> int:
 
 
 def _audit(spark: SparkSession, arguments: Arguments) -> None:
-    database = arguments.database
-    if database.startswith(JDBC):
-        tables = fetch_source(Database(database), Scratch(spark)).tables()
-    elif arguments.shop:
-        tables = read_source(spark, database).tables()
+    where, as_of, output = arguments.database, arguments.as_of, arguments.output
+    comparisons = _comparisons(arguments.compare, arguments.key)
+    database = Database(where, connections=arguments.connections) if where.startswith(JDBC) else None
+    if arguments.shop:
+        source = fetch_source(database, Scratch(spark)) if database else read_source(spark, where)
+        report = publish_audit(source.tables(), shop_spec(as_of), output, arguments.html)
+    elif database:
+        report = audit_database(spark, database, output, as_of, arguments.key, comparisons, arguments.html)
     else:
-        tables = (catalog_tables if arguments.catalog else discover_tables)(spark, database)
-    spec = shop_spec(arguments.as_of) if arguments.shop else infer_spec(tables, arguments.as_of, arguments.key)
-    report = publish_audit(tables, spec, arguments.output, arguments.html)
+        tables = (catalog_tables if arguments.catalog else discover_tables)(spark, where)
+        report = publish_audit(tables, infer_spec(tables, as_of, arguments.key, comparisons), output, arguments.html)
     print(read_text(spark, report.document_path(MARKDOWN_REPORT)))
     _print_paths(report)
 
@@ -155,6 +174,17 @@ def _relationship(text: str) -> Relationship:
     return Relationship(*names)
 
 
+def _comparisons(pairs: Sequence[Relationship], keys: Sequence[Relationship]) -> list[Comparison]:
+    """Each pair of columns is compared along the one key that joins their tables."""
+    comparisons = []
+    for pair in pairs:
+        links = [key for key in keys if (key.table, key.parent_table) == (pair.table, pair.parent_table)]
+        if len(links) != 1:
+            raise ValueError(f"--compare needs exactly one --key from {pair.table} to {pair.parent_table}")
+        comparisons.append(Comparison(links[0], pair.column, pair.parent_column))
+    return comparisons
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -175,7 +205,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--rows", type=int, default=DEFAULT_CUSTOMERS, help="the number of customers")
         sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    command("load", _load, "replace the warehouse from a folder or a jdbc: URL", "source", "warehouse")
+    connections = {"type": int, "default": DEFAULT_CONNECTIONS, "help": "how many JDBC connections read a table"}
+    sub = command("load", _load, "replace the warehouse from a folder or a jdbc: URL", "source", "warehouse")
+    sub.add_argument("--connections", **connections)
+    command("clean", _clean, "load a warehouse of merged people and sound lines", "source", "warehouse", dated=True)
+    command("reconcile", _reconcile, "compare a warehouse with its source row by row", "source", "warehouse", "output")
+    command("compact", _compact, "fold merged and streamed changes into a location's tables", "location")
     command("merge", _merge, "apply the three change feeds in a folder", "feeds", "warehouse")
     command("dashboard", _dashboard, "publish the dashboard's panels as JSON", "warehouse", "output", dated=True)
     command("export", _export, "publish every order line as JSON", "warehouse", "output")
@@ -186,9 +221,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("audit", _audit, "run the seven-step audit on any tables", "database", "output", dated=True)
     sub.add_argument("--html", action="store_true", help="write an HTML report as well")
     sub.add_argument("--catalog", action="store_true", help="the database is one in Spark's catalog, not a folder")
+    sub.add_argument("--connections", **connections)
+    pairs = {"type": _relationship, "action": "append", "default": [], "metavar": "TABLE.COLUMN=PARENT.COLUMN"}
+    sub.add_argument("--compare", **pairs, help="a value that should be within 1 of its parent's; needs their --key")
     checks = sub.add_mutually_exclusive_group()
     checks.add_argument("--shop", action="store_true", help="use the checks written for the shop's source tables")
-    checks.add_argument("--key", type=_relationship, action="append", default=[], metavar="TABLE.COLUMN=PARENT.COLUMN")
+    checks.add_argument("--key", **pairs, help="a column that refers to another table")
 
     for name, run, filters, limit in (
         ("customers", _customers, ["--country"], search.DEFAULT_MEMBER_RESULTS),

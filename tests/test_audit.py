@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.audit import estimates, outliers, profile
 from starwright.audit.relations import Comparison, Relationship, find_mismatches, key_containment
-from starwright.audit.run import FINDINGS, HTML_REPORT, MARKDOWN_REPORT, audit, publish_audit
+from starwright.audit.run import FINDINGS, HTML_REPORT, MARKDOWN_REPORT, audit, audit_database, publish_audit
 from starwright.audit.spec import ORDER_PRODUCT, infer_spec
 from starwright.audit.suggest import suggest_rules
 from starwright.operators.sizing import local_table
@@ -88,6 +88,18 @@ def test_a_relational_database_can_be_audited_through_a_catalog(spark):
             assert rows_of(failing, "column_name", "check_name") == expected
 
 
+def test_every_table_behind_a_url_is_audited_whatever_its_keys(spark, location):
+    tables = {
+        "readings": spark.range(40).selectExpr("nullif(id % 9, 0) AS sensor", "double(id) AS level"),
+        '"Odd Name"': local_table(spark, [("a",), ("a",)], "word string"),
+        "archive.readings": spark.range(0),
+    }
+    with embedded_database(spark, tables) as database:
+        findings = audit_database(spark, database, location, AS_OF).read(FINDINGS)
+    sizes = rows_of(findings.where("check_name = 'row_count'"), "table_name", "affected")
+    assert sizes == [("app.readings", 40), ("archive.readings", 0), ("odd name", 2)]
+
+
 def test_tables_are_discovered_in_a_folder(spark, extracts, tmp_path):
     assert {"src_orders", "events"} <= set(discover_tables(spark, extracts["empty"]))
     with pytest.raises(FileNotFoundError):
@@ -101,6 +113,12 @@ def test_a_value_exactly_three_deviations_out_is_no_outlier(spark):
     assert column_of(outliers.find_outliers(df, ["value", "flat"]), "id") == [0, 1]
 
 
+@pytest.mark.parametrize(("unit", "extreme"), [(1.0, 1e200), (1.0, -1.7e308), (1e-200, 1e-190)])
+def test_z_scores_survive_huge_and_tiny_values(spark, unit, extreme):
+    df = local_table(spark, [*((n, n % 7 * unit) for n in range(999)), (999, extreme)], "id long, value double")
+    assert column_of(outliers.find_outliers(df, ["value"], outliers.z_score_limits), "id") == [999]
+
+
 def test_a_relative_tolerance_forgives_small_shares(spark):
     lenient = Comparison(ORDER_PRODUCT, "unit_price", "price", relative_tolerance=0.2)
     assert column_of(find_mismatches(small_source(spark).tables(), lenient), "id") == [106]
@@ -171,11 +189,21 @@ def test_rules_on_patterns_days_and_parents(spark):
     assert rows_of(results, "rule_id", "affected") == list(enumerate([1, None, 1, 1, 1, None, None], 1))
 
 
-def test_a_long_rule_list_with_repeats(spark):
-    rules = [(n, "t", "id", "max", Decimal(n % 250)) for n in range(5000)]
+def test_a_long_rule_list_with_repeats(spark, monkeypatch):
+    monkeypatch.setattr("starwright.quality.rules.RULES_PER_PLAN", 150)
+    rules = [(n, "t", "id", "max", Decimal(n % 250)) for n in range(120_000)]
     columns = "rule_id long, table_name string, column_name string, kind string, bound decimal"
     results = run_rules(local_table(spark, rules, columns), {"t": spark.range(250)})
-    assert rows_of(results, "rule_id", "affected") == [(n, 249 - n % 250) for n in range(5000)]
+    assert rows_of(results, "rule_id", "affected") == [(n, 249 - n % 250) for n in range(120_000)]
+
+
+def test_the_limits_on_lists_and_unnamed_references_are_parameters(spark):
+    tables = {"t": spark.range(3000).selectExpr("id % 50 AS x", "'v' || id % 150 AS code"), "u": spark.range(50)}
+
+    def kinds(**limits):
+        return {"one_of", "refers_to"} & set(column_of(suggest_rules(tables, AS_OF, **limits), "kind"))
+
+    assert (kinds(), kinds(max_listed_values=150, min_referring_values=50)) == (set(), {"one_of", "refers_to"})
 
 
 def test_suggested_rules_rediscover_the_shop_and_can_be_run(spark, shop):
@@ -188,7 +216,9 @@ def test_suggested_rules_rediscover_the_shop_and_can_be_run(spark, shop):
     assert rules["price", "min"].bound == 0 and 20 <= rules["quantity", "max"].bound < 10_000
     assert "Audio" in rules["category", "one_of"].allowed
     assert {("email", "unique"), ("sku", "matches"), ("ordered_at", "not_after")} <= set(rules)
-    assert not {("quantity", "unique"), ("email", "one_of"), ("id", "max")} & set(rules)
+    assert not {("quantity", "unique"), ("email", "one_of"), ("id", "max"), ("name", "unique")} & set(rules)
+    names = local_table(spark, [("Zoë",), ("Иван",)], "name string")
+    assert names.where(F.col("name").rlike(f"^(?:{rules['first_name', 'matches'].pattern})$")).count() == 2
 
     rerun = run_rules(suggested.drop("affected"), tables)
     assert rows_of(rerun, "rule_id", "affected") == rows_of(suggested, "rule_id", "affected")

@@ -43,16 +43,24 @@ def test_from_seeding_to_reports(run, tmp_path):
 
 
 def test_loading_and_merging_an_extract(run, data_dir, tmp_path):
-    loaded = run("load", f"{data_dir}/sf0.001", tmp_path)
-    merged = run("merge", f"{data_dir}/sf0.001", tmp_path)
+    source, warehouse = f"{data_dir}/sf0.001", tmp_path / "warehouse"
+    loaded = run("load", source, warehouse)
+    assert run("reconcile", source, warehouse, tmp_path / "differences") == []
+    merged = run("merge", source, warehouse)
     assert json.loads(merged[-1])["row_count"] > json.loads(loaded[-1])["row_count"]
+    assert len(run("paths", warehouse)) > len(run("compact", warehouse)) == 7
+    assert run("reconcile", source, warehouse, tmp_path / "differences", exit_code=FAILED_CHECKS)
 
 
 def test_loading_and_auditing_over_jdbc(spark, run, tmp_path):
     with embedded_database(spark, small_source(spark).tables(prefix="")) as database:
         assert '{"table_name":"fact_orders","row_count":9}' in run("load", database.url, tmp_path / "warehouse")
         report = run("audit", database.url, tmp_path / "audit", "--shop", TODAY)
+        compare, key = "--compare=orders.unit_price=products.price", "--key=orders.product_id=products.id"
+        discovered = run("audit", database.url, tmp_path / "audit", key, compare, "--connections=2", TODAY)
+        assert run("audit", database.url, tmp_path / "audit", compare, exit_code=REFUSED) == []
     assert "| src_orders | unit_price | mismatch | ERROR | 2 | 22.22% |" in report
+    assert "| orders | unit_price | mismatch | ERROR | 2 | 22.22% |" in discovered
 
 
 def test_ready_made_jobs_are_listed_and_published(spark, run, shop, tmp_path, capsys):
