@@ -35,9 +35,8 @@ FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
         [-(2**63), -65537, -65536, -4097, -4096, -1, 0, 4095, 4096, 65535, 65536, 2**63 - 1],
         random.Random(1).sample(range(300_000), 2000),
         random.Random(2).sample(range(-(2**61), 2**61), 2 * MAX_LITERAL_BLOCKS),
-        random.Random(3).sample(range(-(2**61), 2**61), MAX_SPARSE_BLOCKS + 1),
     ],
-    ids=["none", "edges", "dense", "scattered", "hashed"],
+    ids=["none", "edges", "dense", "scattered"],
 )
 def test_numbering_follows_the_key(spark, keys):
     rows = local_table(spark, [(key, key % 3) for key in keys], "key long, weight long").repartition(5)
@@ -48,6 +47,13 @@ def test_numbering_follows_the_key(spark, keys):
     assert "SinglePartition" not in plan_of(numbered)
 
 
+def test_hashed_keys_are_numbered_in_slices(spark):
+    keys = random.Random(3).sample(range(-(2**61), 2**61), MAX_SPARSE_BLOCKS + 1)
+    numbered = number_rows(local_table(spark, zip(keys), "key long"), "key", "number", start=10)
+    assert rows_of(numbered, "number", "key") == list(enumerate(sorted(keys), 10))
+    assert "hashpartitioning(_slice" in plan_of(numbered)
+
+
 def test_numbering_refuses_null_keys(spark):
     with pytest.raises(ValueError, match="null"):
         number_rows(local_table(spark, [(1,), (None,)], "key long"), "key", "number")
