@@ -124,7 +124,7 @@ def quality_measures(docs):
         lines = [line for line in (text or "").split("\n") if spaced_words(line)]
         windows = list(zip(words, words[1:], words[2:]))
         counts = Counter(windows)
-        repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
+        repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
         symbols = len(re.findall("[#*$%&|<>]", text or ""))
         failed = len(words) < 50 or 100 * repeated > 50 * len(words)
         yield doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
