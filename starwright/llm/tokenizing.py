@@ -7,6 +7,7 @@ and a task encodes each distinct piece once.
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cache, partial
 from itertools import pairwise
@@ -15,10 +16,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer, models
 
-from starwright.llm.batches import bounds_of, cut, lists, utf8_bytes
+from starwright.llm.batches import cut, lists, utf8_bytes
 
 MAX_CACHED_PIECES = 1_000_000
 
@@ -27,13 +27,13 @@ _INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() o
 BYTE_TO_SYMBOL = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 SYMBOL_TO_BYTE = {symbol: byte for byte, symbol in BYTE_TO_SYMBOL.items()}
 
-# The word patterns of the two supported families: one keeps white space, and one drops it.
-_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_PATTERN_BY_STEPS = {("ByteLevel",): _SPACED_WORDS, ("NFC", "Replace", "Lowercase", "Split", "ByteLevel"): _BARE_WORDS}
+# The steps and patterns of the two supported families: one keeps white space and case, and one drops them.
+_FAMILIES = (["ByteLevel"], ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"])
+_PATTERNS = (r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
-# Characters outside these Latin ranges may normalise or classify differently from one Unicode version to the next.
-_NOT_LATIN = r"[^\t\n\r\x20-\x7e\xa1-\u017f]"
+# Most pieces are like this, and are one word in both families without asking the library.
+_PLAIN_WORD = r"^ ?[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]+$"
+_GAPS, _MARKS = b" \n", b".,:;!?)\"#$%&*"
 
 WordEncoder = Callable[[pa.Array], pa.ListArray]
 
@@ -47,7 +47,8 @@ class TokenizerFile:
         self.library = Tokenizer.from_str(content)
         self.spec = json.loads(content)
         self.added_tokens = {token["content"]: token["id"] for token in self.spec["added_tokens"]}
-        self.word_pattern = _word_pattern(self.spec)
+        if not _is_supported(self.spec):
+            raise ValueError("Only byte-level BPE tokenizers with the usual word patterns are supported")
 
 
 @cache
@@ -62,10 +63,8 @@ class TextEncoder:
     def __init__(self, tokenizer: TokenizerFile, encode_words: WordEncoder):
         self._encode_words = encode_words
         self._normalizer, self._pre_tokenizer = tokenizer.library.normalizer, tokenizer.library.pre_tokenizer
-        self._word = regex.compile(tokenizer.word_pattern)
-        added = "|".join(map(regex.escape, sorted(tokenizer.added_tokens, key=len, reverse=True))) or "(?!)"
-        self._added = regex.compile(f"({added})")
-        self._unusual = regex.compile(f"{_NOT_LATIN}|{added}")
+        added = "|".join(map(re.escape, sorted(tokenizer.added_tokens, key=len, reverse=True))) or "(?!)"
+        self._added = re.compile(f"({added})")
         self._added_tokens = pa.array(list(tokenizer.added_tokens), pa.string())
         self._added_ids = pa.array([[token] for token in tokenizer.added_tokens.values()], pa.list_(pa.int32()))
         self._pieces, self._piece_ids = self._added_tokens, self._added_ids
@@ -85,18 +84,18 @@ class TextEncoder:
         return ids
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        words, counts = [], []
-        for piece in pieces.to_numpy(zero_copy_only=False):
-            found = self._words(piece)
-            words += found
-            counts.append(len(found))
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = pieces.filter(is_plain)
+        if self._normalizer:
+            plain = pc.utf8_lower(pc.utf8_ltrim(plain, " "))
+        plain = lists(np.arange(len(plain) + 1), plain)
+        words = pa.concat_arrays([plain, pa.array(map(self._words, pieces.filter(~is_plain).to_pylist()), plain.type)])
         # No word is spelled like an added token, since the word patterns would split it.
-        *_, ids = _extend(self._added_tokens, self._added_ids, pa.array(words, pa.string()), self._encode_words)
-        return _joined(ids, bounds_of(counts))
+        *_, ids = _extend(self._added_tokens, self._added_ids, words.values, self._encode_words)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return _joined(ids, words.offsets.to_numpy()).take(places)
 
     def _words(self, piece: str) -> list[str]:
-        if not self._unusual.search(piece):
-            return self._word.findall(piece.lower() if self._normalizer else piece)
         words = []
         for place, part in enumerate(self._added.split(piece)):
             if place % 2:
@@ -141,32 +140,32 @@ def _joined(ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
 
 
 def _piece_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Pieces start with each text, and at a space or newline after a visible one- or two-byte character."""
-    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last, lead = data[gaps - 1], data[gaps - 2]
+    """Each text's start, each gap after a visible one- or two-byte character, and each mark after an ASCII letter."""
+    is_break = bytes(byte in _GAPS + _MARKS for byte in range(256))
+    breaks = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(is_break), bool))
+    lead, last, own = data[breaks], data[1:][breaks], data[2:][breaks]
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead < 0xE0))
+    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
     starts = np.zeros(len(data) + 1, bool)
-    starts[gaps[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead < 0xE0))]] = True
+    starts[2:][breaks] = after_letter | (after_visible & (own <= ord(" ")))
     starts[text_bounds] = True
     return np.flatnonzero(starts[:-1])
 
 
-def _word_pattern(spec: dict) -> str:
-    """The pattern that finds the file's words, if its settings are ones under which pieces are independent."""
+def _is_supported(spec: dict) -> bool:
+    """Whether a file's settings are ones under which pieces tokenize independently."""
     steps = [
         step
         for part in filter(None, (spec["normalizer"], spec["pre_tokenizer"]))
         for step in part.get("normalizers") or part.get("pretokenizers") or [part]
     ]
-    pattern = _PATTERN_BY_STEPS.get(tuple(step["type"] for step in steps))
-    model = spec["model"]
-    unsupported = [
-        pattern is None or model["type"] != "BPE",
-        *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")),
-        *(step.get("add_prefix_space") for step in steps),
-        *(step["pattern"].get("Regex") not in (pattern, r"\s+") for step in steps if "pattern" in step),
-        *(token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
-        *(not regex.fullmatch(r"<\S*\p{L}\S*>", token["content"]) for token in spec["added_tokens"]),
-    ]
-    if any(unsupported):
-        raise ValueError("Only byte-level BPE tokenizers with the usual word patterns are supported")
-    return pattern
+    model, added = spec["model"], spec["added_tokens"]
+    return (
+        model["type"] == "BPE"
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        and [step["type"] for step in steps] in _FAMILIES
+        and (steps[-1]["add_prefix_space"], steps[-1].get("use_regex", True)) == (False, len(steps) == 1)
+        and all(step["pattern"].get("Regex") in _PATTERNS for step in steps if "pattern" in step)
+        and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+        and all(re.fullmatch(r"<[|/]?\w+\|?>", token["content"]) for token in added)
+    )
