@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import bpe
-from starwright.llm.batches import Columns, derive
+from starwright.llm.batches import Columns
 from starwright.llm.corpus import read_corpus_table
 from starwright.llm.decontamination import find_contamination
 from starwright.llm.html_extraction import extract_main_text
@@ -108,7 +108,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token shards, and read back each one's place, length and checksum."""
     shards = write_token_shards(_documents(spark, folder), scratch_location(spark), open_tokenizer(TOKENIZER), END_ID)
-    return derive(shards.documents(), "ids", _lengths_and_checksums, "n_tokens long, ids_crc32 long")
+    return shards.describe_documents(_lengths_and_checksums, "n_tokens long, ids_crc32 long")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,15 +88,19 @@ class TokenShards:
 
     def documents(self) -> DataFrame:
         """Every document's ``doc_id``, the position at which it ``start``s, and its ``ids`` with the end id."""
+        return self.describe_documents(lambda ids: [ids], "ids array<int>")
+
+    def describe_documents(self, describe: Callable[[pa.ListArray], Columns], schema: str) -> DataFrame:
+        """Like ``documents``, with columns computed from the ids in their place. The ids never leave the reader."""
 
         def unpack(shard: _Shard) -> Iterator[Columns]:
             tokens = shard.matrix.values()
             for first, end in portions(np.diff(shard.bounds), SLICE_SIZE):
                 bounds = shard.bounds[first : end + 1]
                 ids = lists(bounds - bounds[0], tokens[bounds[0] : bounds[-1]].astype(np.int32))
-                yield shard.doc_ids[first:end], shard.start + bounds[:-1], ids
+                yield shard.doc_ids[first:end], shard.start + bounds[:-1], *describe(ids)
 
-        return self._map_shards(unpack, "doc_id long, start long, ids array<int>")
+        return self._map_shards(unpack, f"doc_id long, start long, {schema}")
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
         """The ``token`` at each ``position`` from ``start`` up to ``end``. Other shards are not unpacked."""
