@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.operators.concurrency import concurrently
+from starwright.operators.sizing import fits_broadcast, is_small
 from starwright.sources.files import create_text, list_names, read_text
 
 _MARKERS = "_ready"
@@ -36,6 +37,7 @@ _RUN_FOLDER = re.compile(rf"{_RUN}=(?P<version>[0-9]+)-[0-9a-f]{{10}}")
 _ROUTE = "routed_to"
 _REVISION = "_revision"
 _WITHDRAWN = "_withdrawn"
+_MAX_BROADCAST_KEYS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,8 @@ class Snapshot:
         layout, schema = self.layout(name), self.schema(name)
         if name + _WITHDRAWN in self.tables:
             withdrawn = self.read(name + _WITHDRAWN)
+            if not is_small(withdrawn) and fits_broadcast(withdrawn, _MAX_BROADCAST_KEYS):
+                withdrawn = F.broadcast(withdrawn)
             is_earlier = F.coalesce(_REVISION, F.lit(0)) < F.col("_withdrawn_in")
             is_outdated = (F.col(withdrawn.columns[0]) == F.col("_key")) & is_earlier
             rows = self._load(name, layout, schema.add(_REVISION, "integer"))
