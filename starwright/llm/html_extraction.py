@@ -47,10 +47,11 @@ _IMPLIED_ENDS = {
 
 # Words in an element's class, id or role that mark it as page furniture, or as the article.
 _FURNITURE_NAMES = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adslot advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr header login
+    masthead menu modal nav navbar navigation newsletter notice notices pager pagination paywall popup promo
+    recommended related replies reply respond share sharing sidebar sidenav signup social sponsor sponsored subnav
+    subscribe toolbar topbar topnav trending widget""".split()
 )
 _CONTENT_NAMES = set("article content entry main post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
