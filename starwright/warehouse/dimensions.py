@@ -78,6 +78,11 @@ def product_members(products: DataFrame, extra: Sequence[str] = ()) -> DataFrame
     return products.selectExpr("id AS product_id", "sku", "name", "category", "price AS list_price", "stock", *extra)
 
 
+def live_members(members: DataFrame) -> DataFrame:
+    """The members that no merge has marked as deleted."""
+    return members.where("NOT is_deleted") if "is_deleted" in members.columns else members
+
+
 def customer_dimension(customers: DataFrame, strip_names: bool = True) -> DataFrame:
     """One member per source customer, keyed 1 to N by ascending id, and the Unknown member.
 

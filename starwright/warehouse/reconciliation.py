@@ -1,5 +1,7 @@
 """Checking row by row that a stored warehouse still preserves its source."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from starwright.operators.reshape import labelled_union
 from starwright.operators.skew import lookup
 from starwright.sources.store import Snapshot, publish
 from starwright.sources.tables import Source, read_source
-from starwright.warehouse.dimensions import UNKNOWN_KEY
+from starwright.warehouse.dimensions import UNKNOWN_KEY, live_members
 from starwright.warehouse.star import Star, read_star
 
 DIFFERENCES = "differences"
@@ -30,7 +32,9 @@ def differences(source: Source, star: Star) -> DataFrame:
     """One row per ``table_name`` and ``id`` that is missing from the star, extra in it, or changed.
 
     Only what a load keeps is compared: a line's day but not its time, and its references only if they match.
+    A member that a merge has marked as deleted counts as absent.
     """
+    star = replace(star, dim_customer=live_members(star.dim_customer), dim_product=live_members(star.dim_product))
     customers = star.dim_customer.where(F.col("customer_sk") != UNKNOWN_KEY).withColumnRenamed("customer_id", "id")
     products = star.dim_product.where(F.col("product_sk") != UNKNOWN_KEY)
     products = products.withColumnsRenamed({"product_id": "id", "list_price": "price"})

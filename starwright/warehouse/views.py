@@ -23,6 +23,7 @@ from starwright.warehouse.dimensions import (
     UNKNOWN_PRODUCT,
     covering_calendar,
     customer_members,
+    live_members,
     product_members,
 )
 from starwright.warehouse.star import ORDER_YEAR, Star, read_star
@@ -43,12 +44,12 @@ class Warehouse(ABC):
     @property
     def live_customers(self) -> DataFrame:
         """The customers that no merge has marked as deleted."""
-        return _live(self.customers)
+        return live_members(self.customers)
 
     @property
     def live_products(self) -> DataFrame:
         """The products that no merge has marked as deleted."""
-        return _live(self.products)
+        return live_members(self.products)
 
     @abstractmethod
     def calendar(self) -> DataFrame:
@@ -167,10 +168,6 @@ def _members(dimension: DataFrame, surrogate_key: str, key: str) -> DataFrame:
     return dimension.where(F.col(surrogate_key) != UNKNOWN_KEY).withColumnRenamed(surrogate_key, key)
 
 
-def _live(members: DataFrame) -> DataFrame:
-    return members.where("NOT is_deleted") if "is_deleted" in members.columns else members
-
-
 def _fallbacks(known: str, unknown: Mapping[str, str]) -> dict[str, Column]:
     unmatched = F.col(known).isNull()
     labels = {name: F.when(unmatched, text).otherwise(F.col(name)) for name, text in unknown.items()}

@@ -23,7 +23,7 @@ from starwright.warehouse.load import LoadRules, load_star, refresh_from_databas
 from starwright.warehouse.reconciliation import differences
 from starwright.warehouse.star import read_star, write_star
 from starwright.warehouse.views import StoredWarehouse
-from tests.small_shop import CUSTOMERS, ORDERS, customer, feed, line, small_source
+from tests.small_shop import CUSTOMERS, ORDERS, PRODUCTS, customer, feed, line, small_source
 from tests.support import column_of, plan_of, rows_of, scratch_folders, settings, stored_rows
 
 
@@ -161,6 +161,8 @@ def test_deleted_members_leave_counts_and_lists_but_not_their_lines(spark, loade
     assert not {"NZ", "Kitchen"} & set(column_of(search.filter_options(warehouse), "value"))
     assert column_of(search.search_orders(warehouse, "kettle"), "product") == ["Kettle"] * 4
     assert column_of(search.search_orders(warehouse, "lee"), "customer") == ["Lee"]
+    without_them = small_source(spark, customers=CUSTOMERS[:1] + CUSTOMERS[2:], products=PRODUCTS[1:])
+    assert differences(without_them, read_star(spark, loaded)).isEmpty()
 
 
 def test_single_table_merges_ignore_entries_that_come_too_late(spark, loaded):
