@@ -52,10 +52,12 @@ def run_with_a_stop(request, monkeypatch):
     """Runs a stream that is stopped in its first batch, and then runs it again."""
     create_text = store.create_text
 
-    def stop(*arguments):
-        if request.param == "after publishing":
-            create_text(*arguments)
-        raise InterruptedError
+    def stop(spark, file, marker):
+        is_batch = "_batch" in marker
+        if request.param == "after publishing" or not is_batch:
+            create_text(spark, file, marker)
+        if is_batch:
+            raise InterruptedError
 
     def run(start):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
