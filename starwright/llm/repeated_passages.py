@@ -23,19 +23,20 @@ from starwright.sources.scratch import Scratch, materialize
 
 PASSAGE_BYTES = 50
 SEED_BYTES = 8
-MAX_FRAGMENTS_IN_ONE_TASK = 1_000
+MIN_TASK_FRAGMENTS = 1_000
+MAX_TASK_FRAGMENTS = 25_000
 
 _TEXT = ["doc_id", "text_hash"]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = PASSAGE_BYTES, max_local_fragments: int = MAX_FRAGMENTS_IN_ONE_TASK
+    docs: DataFrame, length: int = PASSAGE_BYTES, task_fragments: int = MAX_TASK_FRAGMENTS
 ) -> DataFrame:
     """Cut from each text every UTF-8 byte of a string of ``length`` bytes that a smaller ``doc_id`` also holds.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans of bytes, their size ``n_removed``,
     and the bytes ``kept``, in which a cut can have split a character. Strings are judged on the input and
-    never cross documents. Anchors with over ``max_local_fragments`` fragments are ranked across tasks.
+    never cross documents. ``task_fragments`` bounds the work of one task, and changes no result.
 
     A null text is empty. Rows that share an id take nothing from each other. A row without an id has no
     place in the order, so it neither loses bytes nor makes another row lose any.
@@ -53,7 +54,7 @@ def remove_repeated_passages(
     with workspace(docs.sparkSession) as scratch:
         fragments = scratch.materialize(shared_fragments(texts.where("doc_id IS NOT NULL"), length, total_bytes))
         contested = fragments.where(F.col("state") == CONTESTED)
-        repeats = _repeated_windows(contested, texts, length, max_local_fragments, scratch)
+        repeats = _repeated_windows(contested, texts, length, task_fragments, scratch)
         copies = fragments.where(F.col("state") == COPY).select(*_TEXT, "start", "windows")
         span = F.struct("start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
         spans = copies.unionByName(repeats).repartition(*_TEXT).groupBy(*_TEXT).agg(F.collect_list(span).alias("spans"))
@@ -80,14 +81,18 @@ def _repeated_windows(contested: DataFrame, texts: DataFrame, length: int, limit
     """The windows of contested fragments that an earlier document holds.
 
     Equal windows have equal anchors, so one shuffle by anchor serves all sorts of all steps. The suffixes
-    around a very common anchor are instead shuffled by their pairs in each step.
+    around an anchor that would fill a task by itself are instead shuffled by their pairs in each step.
     """
-    common = scratch.materialize(contested.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"))
+    count, partitions = contested.count(), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = min(max(count // partitions, MIN_TASK_FRAGMENTS), limit)
+    common = scratch.materialize(contested.groupBy("anchor").count().where(F.col("count") > per_task).select("anchor"))
     passage = F.substring("text", F.col("start") + 1, F.col("windows") + (length - 1))
     fragments = scratch.materialize(
         contested.join(texts, _TEXT).select("anchor", *_TEXT, "start", "windows", passage.alias("bytes"))
     )
-    repeats = _double(fragments.join(common, "anchor", "left_anti").repartition("anchor"), length, _rank_in_place)
+    # A fragment becomes dozens of rows, so the size of the shuffle is no guide to the number of tasks.
+    local = fragments.join(common, "anchor", "left_anti").repartition(count // per_task + 1, "anchor")
+    repeats = _double(local, length, _rank_in_place)
     if not common.isEmpty():
         spread = fragments.join(common, "anchor", "left_semi")
         repeats = repeats.unionByName(_double(spread, length, partial(_rank_across_tasks, scratch)))

@@ -18,10 +18,10 @@ def patchwork(seed):
     return "".join(common[start : start + draw.randint(20, 70)] + draw.choice(["", "é", "xy"]) for start in starts)
 
 
-@pytest.mark.parametrize(("length", "max_local_fragments"), [(50, 1000), (50, 4), (16, 1000), (67, 1000)])
-def test_overlapping_pieces_equal_brute_force(spark, as_if_large, length, max_local_fragments):
+@pytest.mark.parametrize(("length", "task_fragments"), [(50, 1000), (50, 20), (16, 1000), (67, 1000)])
+def test_overlapping_pieces_equal_brute_force(spark, as_if_large, length, task_fragments):
     rows = [(key * 37 % 150, patchwork(key)) for key in range(150)]
-    result = remove_repeated_passages(documents(spark, rows), length, max_local_fragments)
+    result = remove_repeated_passages(documents(spark, rows), length, task_fragments)
     report = result.select("doc_id", "n_bytes", "n_removed", F.size("removed"), F.sha2("kept", 256))
     assert_starts_like(report, brute_force.repeated_passages(rows, length))
 
