@@ -102,7 +102,8 @@ def _repeated_windows(contested: DataFrame, texts: DataFrame, length: int, limit
 def _double(fragments: DataFrame, length: int, rerank: Callable[[DataFrame], DataFrame]) -> DataFrame:
     first_offset, *later_offsets = doubling_offsets(length)
     suffixes = fragments.withColumn("at", F.explode(_needed_suffixes(later_offsets)))
-    left, right = (F.substring("bytes", F.col("at") + offset + 1, SEED_BYTES) for offset in (0, first_offset))
+    # Spark compares strings byte by byte where they lie, but copies binary values first.
+    left, right = (F.substring("bytes", F.col("at") + 1 + by, SEED_BYTES).cast("string") for by in (0, first_offset))
     position = (F.col("start") + F.col("at")).alias("start")
     ranked = rerank(suffixes.select("anchor", *_TEXT, position, left.alias("left"), right.alias("right")))
     for offset in later_offsets:
