@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,7 +35,9 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Iterable[Columns]],
     return df.mapInArrow(typed, schema)
 
 
-def derive(df: DataFrame, source: str, function: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+def derive(
+    df: DataFrame, source: str, function: Callable[[pa.Array], Columns], schema: str, slice_size: int = SLICE_SIZE
+) -> DataFrame:
     """Replace a text or array column by those that ``function`` computes from it, slice by slice.
 
     The other columns pass through, unless ``schema`` has one of the same name. Each task works with
@@ -44,12 +47,25 @@ def derive(df: DataFrame, source: str, function: Callable[[pa.Array], Columns],
     kept = df.drop(source, *added.names).schema
 
     def extend(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, source):
+        for batch in slices(batches, source, slice_size):
             yield [*batch.columns[:-1], *function(batch.columns[-1])]
 
     return map_batches(df.select(*map(named, [*kept.names, source])), extend, StructType([*kept, *added]))
 
 
+def kept_by_workers(spark: SparkSession, function: Callable) -> Callable:
+    """A callable of fixed size that each Python worker unpacks once, so that its cache outlives a task."""
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(function)})
+
+    def call(*arguments):
+        held = shared.value
+        if "function" not in held:
+            held["function"] = cloudpickle.loads(held["pickled"])
+        return held["function"](*arguments)
+
+    return call
+
+
 def slices(batches: Batches, column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes or elements of one column. No row is cut."""
     for batch in batches:

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.batches import Columns, derive, lists
-from starwright.llm.tokenizing import TokenizerFile, library_encoder
+from starwright.llm.batches import Columns, derive, kept_by_workers, lists
+from starwright.llm.tokenizing import CACHED_SLICE_SIZE, TokenizerFile, library_encoder
 from starwright.operators.sizing import local_table, narrowed
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import open_snapshot, publish
@@ -68,7 +68,7 @@ class TokenRollup:
 
 def _count(changes: DataFrame, tokenizers: Sequence[TokenizerFile]) -> DataFrame:
     """One row per document, with its token ``counts`` under each tokenizer. Texts are counted before the shuffle."""
-    encoders = [library_encoder(tokenizer) for tokenizer in tokenizers]
+    encoders = [kept_by_workers(changes.sparkSession, library_encoder(tokenizer)) for tokenizer in tokenizers]
 
     def count_tokens(texts: pa.Array) -> Columns:
         counts = np.stack([np.diff(encoder(texts).offsets.to_numpy()) for encoder in encoders], axis=1)
@@ -79,7 +79,7 @@ def _count(changes: DataFrame, tokenizers: Sequence[TokenizerFile]) -> DataFrame
     rows = changes.where(F.col("doc_id").isNotNull()).select(
         "doc_id", deleted.alias("deleted"), F.octet_length(text).alias("n_bytes"), "source", "lang", text.alias("text")
     )
-    counted = derive(rows, "text", count_tokens, "counts array<long>")
+    counted = derive(rows, "text", count_tokens, "counts array<long>", CACHED_SLICE_SIZE)
     winner = F.max(F.struct("deleted", "n_bytes", "counts", "source", "lang"))
     return counted.groupBy("doc_id").agg(winner.alias("row")).select("doc_id", "row.*")
 

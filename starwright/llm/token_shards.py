@@ -14,9 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.batches import SLICE_SIZE, Batches, Columns, bounds_of, lists, map_batches, portions, slices
+from starwright.llm.batches import (
+    SLICE_SIZE,
+    Batches,
+    Columns,
+    bounds_of,
+    kept_by_workers,
+    lists,
+    map_batches,
+    portions,
+    slices,
+)
 from starwright.llm.corpus import MAX_BROADCAST_KEYS
-from starwright.llm.tokenizing import TokenizerFile, library_encoder
+from starwright.llm.tokenizing import CACHED_SLICE_SIZE, TokenizerFile, library_encoder
 from starwright.llm.wavelet import WaveletMatrix
 from starwright.operators.numbering import running_total
 from starwright.operators.sizing import fits_broadcast
@@ -39,11 +49,11 @@ def write_token_shards(
     alone. Null ids come first, and rows that share an id are all written, in an order fixed by their texts.
     Readers see the earlier shards at the location until all new ones are written.
     """
-    encoder = library_encoder(tokenizer)
+    encoder = kept_by_workers(docs.sparkSession, library_encoder(tokenizer))
 
     def build(batches: Batches) -> Iterator[Columns]:
         parts, room = [], shard_tokens
-        for batch in slices(batches, "text", 4 * SLICE_SIZE):
+        for batch in slices(batches, "text", CACHED_SLICE_SIZE):
             ids = encoder(batch["text"])
             doc_ids, bounds = batch["doc_id"].to_pylist(), ids.offsets.to_numpy()
             tokens, lengths = np.insert(ids.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1

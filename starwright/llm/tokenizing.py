@@ -20,7 +20,10 @@ from tokenizers import Tokenizer, models
 
 from starwright.llm.batches import cut, lists, utf8_bytes
 
-MAX_CACHED_PIECES = 1_000_000
+MAX_CACHED_PIECES = 800_000
+
+# Each slice of texts is matched with the whole cache, so a full cache calls for larger slices.
+CACHED_SLICE_SIZE = 2**22
 
 # Byte-level vocabularies write a visible byte as itself, and the other bytes as the characters from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
@@ -73,13 +76,13 @@ class TextEncoder:
         """The ids of each text; none for a null."""
         data, text_bounds = utf8_bytes(texts)
         starts = _piece_starts(data, text_bounds)
-        pieces = cut(data, starts).dictionary_encode()
-        ids = self._cached_ids(pieces.dictionary).take(pieces.indices)
-        return _joined(ids, np.searchsorted(starts, text_bounds))
+        return _joined(self._cached_ids(cut(data, starts)), np.searchsorted(starts, text_bounds))
 
     def _cached_ids(self, pieces: pa.Array) -> pa.ListArray:
         if len(self._pieces) > MAX_CACHED_PIECES:
-            self._pieces, self._piece_ids = self._added_tokens, self._added_ids
+            # The pieces that were met first tend to be the frequent ones.
+            kept = MAX_CACHED_PIECES * 3 // 4
+            self._pieces, self._piece_ids = self._pieces[:kept], self._piece_ids[:kept]
         self._pieces, self._piece_ids, ids = _extend(self._pieces, self._piece_ids, pieces, self._encode_pieces)
         return ids
 
@@ -129,9 +132,14 @@ def _tokenize_with(model: models.Model, words: pa.Array) -> pa.ListArray:
 
 def _extend(known: pa.Array, ids: pa.ListArray, wanted: pa.Array, encode: WordEncoder) -> tuple[pa.Array, ...]:
     """Encode what is ``wanted`` but not ``known``. Returns the longer ``known`` and ``ids``, and the wanted ids."""
-    coded = pc.dictionary_encode(pa.concat_arrays([known, wanted]))
-    ids = pa.concat_arrays([ids, encode(coded.dictionary[len(known) :])])
-    return coded.dictionary, ids, ids.take(coded.indices[len(known) :])
+    coded = wanted.dictionary_encode()
+    hits = pc.index_in(known, coded.dictionary)
+    slots = np.full(len(coded.dictionary), -1)
+    slots[hits.drop_null().to_numpy()] = np.flatnonzero(hits.is_valid())
+    new = coded.dictionary.filter(slots < 0)
+    slots[slots < 0] = len(known) + np.arange(len(new))
+    ids = pa.concat_arrays([ids, encode(new)])
+    return pa.concat_arrays([known, new]), ids, ids.take(slots).take(coded.indices)
 
 
 def _joined(ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

@@ -11,10 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starwright.llm import bpe
+from starwright.llm import bpe, tokenizing
 from starwright.llm.tokenizing import BYTE_TO_SYMBOL, TokenizerFile, library_encoder, open_tokenizer
 from tests.llm.brute_force import library_tokenizer, token_ids
-from tests.llm.support import ODD_ROWS, ODD_TEXTS, documents
+from tests.llm.support import ODD_ROWS, ODD_TEXTS, documents, prose
 from tests.support import ordered, rows_of
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -37,6 +37,13 @@ def test_any_texts(name, texts):
     assert encoded.to_pylist() == [token_ids(text, name) for text in texts]
 
 
+def test_an_overflowing_cache_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_CACHED_PIECES", 50)
+    encoder = library_encoder(open_tokenizer(FILES[0]))
+    for text in map(prose, [1, 2, 1, 3, 2]):
+        assert encoder(pa.array([text])).to_pylist() == [token_ids(text)]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_verification_fails_exactly_the_words_that_greedy_matching_gets_wrong(seed):
     draw, tokens, merges = random.Random(seed), ["a", "b"], []
