@@ -7,12 +7,14 @@ the planes alone give any value, count a value, and find its occurrences.
 
 import struct
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 import zstandard
 
 _HEADER = "<4sQB"
 _MAGIC = b"WVM1"
+_CACHE_FRIENDLY_VALUES = 2**15
 
 
 class BitPlane:
@@ -84,7 +86,8 @@ class WaveletMatrix:
         for level in reversed(range(greatest.bit_length())):
             bits = values & (1 << level) != 0
             planes.append(BitPlane.of(bits))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+            parts = (values[part].compress(side[part]) for side in (~bits, bits) for part in _stretches(len(bits)))
+            values = np.concatenate(list(parts))
         return cls(planes)
 
     @classmethod
@@ -127,9 +130,11 @@ class WaveletMatrix:
         """The whole sequence, by undoing the partings from the last to the first."""
         values = np.zeros(len(self), np.min_scalar_type(2 ** len(self._planes) - 1))
         for level, plane in enumerate(reversed(self._planes)):
-            bits, parted = plane.bits(), values.copy()
-            values[np.flatnonzero(~bits)] = parted[: plane.zeros]
-            values[np.flatnonzero(bits)] = parted[plane.zeros :] | (1 << level)
+            values[plane.zeros :] |= 1 << level
+            bits, parted, values = plane.bits(), values, np.empty_like(values)
+            for side, part in product((~bits, bits), _stretches(len(bits))):
+                places = np.flatnonzero(side[part])
+                values[part][places], parted = parted[: len(places)], parted[len(places) :]
         return values
 
     def _final_range(self, value: int) -> np.ndarray:
@@ -142,3 +147,7 @@ class WaveletMatrix:
 
 def _ones_below(words: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.bitwise_count(words & ((np.uint64(1) << places) - np.uint64(1)))
+
+
+def _stretches(length: int) -> list[slice]:
+    return [slice(start, start + _CACHE_FRIENDLY_VALUES) for start in range(0, length + 1, _CACHE_FRIENDLY_VALUES)]

@@ -15,7 +15,7 @@ from tests.llm.support import ODD_ROWS, documents
 from tests.support import ordered, rows_of
 
 
-@pytest.mark.parametrize("length", [0, 1, 63, 64, 65, 1000])
+@pytest.mark.parametrize("length", [0, 1, 63, 64, 65, 70_000])
 @pytest.mark.parametrize("limit", [1, 7, 256, 2**17])
 def test_a_matrix_equals_its_sequence(length, limit):
     values = np.random.default_rng(length).integers(0, limit, length)
