@@ -17,11 +17,13 @@ ones go into a side table that reads leave out. ``compact`` folds these and othe
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,13 +99,7 @@ class Snapshot:
         """A table's rows."""
         layout, schema = self.layout(name), self.schema(name)
         if name + _WITHDRAWN in self.tables:
-            withdrawn = self.read(name + _WITHDRAWN)
-            if not is_small(withdrawn) and fits_broadcast(withdrawn, _MAX_BROADCAST_KEYS):
-                withdrawn = F.broadcast(withdrawn)
-            is_earlier = F.coalesce(_REVISION, F.lit(0)) < F.col("_withdrawn_in")
-            is_outdated = (F.col(withdrawn.columns[0]) == F.col("_key")) & is_earlier
-            rows = self._load(name, layout, schema.add(_REVISION, "integer"))
-            rows = rows.join(withdrawn.toDF("_key", "_withdrawn_in"), is_outdated, "left_anti").drop(_REVISION)
+            rows = self._join_withdrawn(name, self._load_with_revision(name), "left_anti").drop(_REVISION)
         else:
             rows = self._load(name, layout, schema)
         defaults = {column: value for column, value in layout.defaults.items() if column in schema.names}
@@ -137,6 +133,50 @@ class Snapshot:
             for path in unused(f"{name}/{run}")
         ]
 
+    def split_by_change(self, name: str) -> tuple[list[str], DataFrame | None]:
+        """A partitioned table as the paths that need no compaction, and the rows of the others if there are any.
+
+        A partition needs it if it lies in several folders, or holds rows that were withdrawn or came in a revision.
+        """
+        depth = len(self.layout(name).partition_by)
+
+        def leaves(path: str) -> Iterator[str]:
+            if path.removeprefix(f"{name}/").count("/") == depth:
+                yield path
+            else:
+                for child in list_names(self.spark, f"{self.location}/{path}"):
+                    yield from leaves(f"{path}/{child}")
+
+        folders = defaultdict(list)
+        for path in self.tables[name]["paths"]:
+            for leaf in leaves(path):
+                folders["/".join(leaf.split("/")[-depth:])].append(leaf)
+        revised, settled, changed = self._revised_partitions(name, depth), [], []
+        for partition, paths in folders.items():
+            (changed if len(paths) > 1 or partition in revised else settled).extend(paths)
+        part = replace(self, tables={**self.tables, name: {**self.tables[name], "paths": changed}})
+        return settled, part.read(name) if changed else None
+
+    def _revised_partitions(self, name: str, depth: int) -> set[str]:
+        """Reads only the table's key and revision, and fetches one name per partition."""
+        if name + _WITHDRAWN not in self.tables or not self.paths(name):
+            return set()
+        partition = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
+        rows = self._load_with_revision(name).withColumn("_partition", partition)
+        revised = self._join_withdrawn(name, rows, "left_semi").union(rows.where(F.col(_REVISION) > 0))
+        return {unquote(row[0]) for row in revised.select("_partition").distinct().collect()}
+
+    def _join_withdrawn(self, name: str, rows: DataFrame, how: str) -> DataFrame:
+        withdrawn = self.read(name + _WITHDRAWN)
+        if not is_small(withdrawn) and fits_broadcast(withdrawn, _MAX_BROADCAST_KEYS):
+            withdrawn = F.broadcast(withdrawn)
+        is_earlier = F.coalesce(_REVISION, F.lit(0)) < F.col("_withdrawn_in")
+        is_outdated = (F.col(withdrawn.columns[0]) == F.col("_key")) & is_earlier
+        return rows.join(withdrawn.toDF("_key", "_withdrawn_in"), is_outdated, how)
+
+    def _load_with_revision(self, name: str) -> DataFrame:
+        return self._load(name, self.layout(name), self.schema(name).add(_REVISION, "integer"))
+
     def _load(self, name: str, layout: Layout, schema: StructType) -> DataFrame:
         reader, paths = self.spark.read.format(layout.format).schema(schema), self.paths(name)
         if layout.partition_by and paths:
@@ -191,11 +231,16 @@ class Publication:
             self.append_rows(name, df, layout)
 
     def compact_tables(self) -> None:
-        """Rewrite each table that has been appended to or revised as one folder, in its own layout."""
+        """Rewrite what has been appended to or revised. A partitioned table keeps the files of its other partitions."""
         stored = self.current
         for name in stored.tables:
-            if not name.endswith(_WITHDRAWN) and len(self._paths(name) + self._paths(name + _WITHDRAWN)) > 1:
-                self.replace_table(name, stored.read(name), stored.layout(name))
+            if name.endswith(_WITHDRAWN) or (len(self._paths(name)) < 2 and name + _WITHDRAWN not in stored.tables):
+                continue
+            layout = stored.layout(name)
+            settled, changed = stored.split_by_change(name) if layout.partition_by else ([], stored.read(name))
+            if changed is not None:
+                self._record(name, changed, layout, [*settled, self._write(name, changed, layout)])
+            self.withdraw(name + _WITHDRAWN)
 
     def split_into_tables(self, df: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass. ``route`` names a row's table; ``tables`` gives their columns."""

@@ -48,7 +48,9 @@ def test_loading_and_merging_an_extract(run, data_dir, tmp_path):
     assert run("reconcile", source, warehouse, tmp_path / "differences") == []
     merged = run("merge", source, warehouse)
     assert json.loads(merged[-1])["row_count"] > json.loads(loaded[-1])["row_count"]
-    assert len(run("paths", warehouse)) > len(run("compact", warehouse)) == 7
+    revised, compacted = run("paths", warehouse), run("compact", warehouse)
+    untouched = [line for line in compacted if "/fact_orders/run=1-" in line]
+    assert untouched and len(revised) > len(compacted) - len(untouched) == 7
     assert run("reconcile", source, warehouse, tmp_path / "differences", exit_code=FAILED_CHECKS)
 
 

@@ -82,7 +82,32 @@ def test_revised_rows_replace_earlier_ones_until_compaction_folds_them_in(spark,
     assert files <= set(revised.read("a").inputFiles())
     compacted = compact(spark, location)
     assert rows_of(compacted.read("a")) == rows_of(revised.read("a"))
-    assert (list(compacted.tables), len(compacted.paths("a")), len(compacted.unused_paths())) == (["a"], 1, 6)
+    assert (list(compacted.tables), len(compacted.paths("a")), len(compacted.unused_paths())) == (["a"], 2, 6)
+    assert files & set(compacted.read("a").inputFiles()) == {file for file in files if "/part=1/" in file}
+
+
+def test_compaction_rewrites_only_the_partitions_that_changed(spark, location):
+    layout, odd = Layout(partition_by=["part", "side"]), "a/b %41+:"
+
+    def rows(*values):
+        return local_table(spark, values, "id long, part string").withColumn("side", F.lit(0))
+
+    def compacted_after(outdated, *values):
+        with publish(spark, location) as publication:
+            publication.revise_rows("a", local_table(spark, zip(outdated), "id long"), rows(*values), layout)
+        return compact(spark, location)
+
+    with publish(spark, location) as publication:
+        publication.replace_table("a", rows((1, "quiet"), (2, odd), (3, odd), (4, None), (5, "grows")), layout)
+    before = set(publication.current.read("a").inputFiles())
+    first = compacted_after([2, 4], (6, "grows"), (7, "new"))
+    assert rows_of(first.read("a"), "id", "part") == [(1, "quiet"), (3, odd), (5, "grows"), (6, "grows"), (7, "new")]
+    assert before & set(first.read("a").inputFiles()) == {file for file in before if "part=quiet" in file}
+    assert not any(f"{path}/".startswith(f"{unused}/") for path in first.paths("a") for unused in first.unused_paths())
+    assert compact(spark, location).paths("a") == compacted_after([99]).paths("a") == first.paths("a")
+
+    assert rows_of(compacted_after([1, 7]).read("a"), "id") == [(3,), (5,), (6,)]
+    assert compacted_after([3, 5, 6]).read("a").isEmpty()
 
 
 def test_splitting_gives_an_unused_route_an_empty_table(spark, location):
