@@ -5,7 +5,9 @@ import re
 import pytest
 
 from starwright.analytics.search import matching_members
+from starwright.audit.relations import Relationship, orphans_per_relationship
 from starwright.plans import analytics, audit, cleaning, quality, synth, warehouse
+from starwright.sources.tables import read_source
 from starwright.warehouse.views import SourceWarehouse
 from tests.support import plan_of, scratch_folders, settings
 
@@ -62,5 +64,11 @@ def test_searches_number_no_dimension_and_leave_no_scratch_table(spark, shop, as
     assert scratch_folders(spark) == before
 
 
+def test_all_relationships_of_a_table_share_one_scan(spark, shop):
+    links = [Relationship("orders", f"{name}_id", f"{name}s", "id") for name in ("customer", "product")]
+    plan = plan_of(orphans_per_relationship(read_source(spark, shop).tables(prefix=""), links))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 1)
+
+
 def test_the_order_checks_share_one_scan(spark, shop):
     assert plan_of(quality.order_quality_checks(spark, shop)).count("src_orders.parquet") == 1
