@@ -2,7 +2,8 @@
 
 Every paragraph earns points for its length and its commas, and passes them up to its ancestors in
 falling shares. An element's score is discounted by the share of its text that is link text. The best
-container is kept, together with those of its siblings that score well or read like prose.
+container is kept, together with those of its siblings that score well or read like prose. Where the
+page itself marks its main part, and that holds prose, the best container is sought there.
 """
 
 import re
@@ -21,11 +22,13 @@ MAX_LENGTH_POINTS = 3
 CONTENT_BONUS = 25
 SIBLING_SHARE = 0.2
 MIN_SIBLING_POINTS = 5
+MIN_LANDMARK_POINTS = 10
 MAX_LINK_DENSITY = 0.5
 
 # HTML elements by their role in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = _HEADINGS - {"h1"}
 _PARAGRAPHS = _HEADINGS | set("address caption dd dt figcaption li p pre summary".split())
 _PROSE_GROUPS = set("blockquote dl figure hgroup ol ul".split())
 _TABLE_PARTS = set("table tbody tfoot thead tr".split())
@@ -47,16 +50,33 @@ _IMPLIED_ENDS = {
 
 # Words in an element's class, id or role that mark it as page furniture, or as the article.
 _FURNITURE_NAMES = set(
-    """ad ads adslot advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice notices pager pagination paywall popup promo
-    recommended related replies reply respond share sharing sidebar sidenav signup social sponsor sponsored subnav
-    subscribe toolbar topbar topnav trending widget""".split()
+    """ad ads adslot advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookiebar cookies copyright dialog
+    disclaimer disqus foot footer gdpr header login mainmenu masthead menu modal nav navbar navigation newsletter
+    notice notices pager pagination paywall popup promo recommended related replies reply respond share sharing
+    sidebar sidenav signup social sponsor sponsored subnav subscribe toolbar topbar topnav trending widget""".split()
 )
 _CONTENT_NAMES = set("article content entry main post story".split())
+_WRAPPER_NAMES = set("container layout wrap wrapper".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Parts of labels that tell what an element has or is about, and not what it is: "has-sidebar", "tag-cookies".
+_QUALIFIER = re.compile(
+    r"(?<![^\s_-])(?:has|no|with|without)[_A-Z-]\S*|(?<!\S)(?:(?:category|tag|topic)-\S*|comments-(?:open|closed))"
+)
+
+# Titles of comment sections in English, German, French and Spanish. A bare one may also head a part of an article.
+_COMMENTS = "(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)"
+_COMMENTS_TITLE = re.compile(
+    rf"(?P<bare>{_COMMENTS}):?|(?:[0-9]+|readers?'?|user) {_COMMENTS}(?: \([0-9]+\))?:?|{_COMMENTS} \([0-9]+\):?"
+    "|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Replace the ``html`` column by ``text``: the page's article, without furniture, comments or markup.
@@ -75,7 +95,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(source: str) -> str:
     """The article of one page."""
     page = _Page()
-    page.feed(source)
+    page.feed(_LONG_REFERENCE.sub(r"&#\1", source))
     page.close()
     _mark_furniture(page)
     blocks = [block for block in page.blocks if not block.element.furniture]
@@ -177,7 +197,8 @@ class _Page(HTMLParser):
         outer = self._open[-1]
         labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         # The id of a heading repeats its text, which says nothing about its role.
-        names = set() if tag in _HEADINGS else {word.lower() for word in _NAME_WORD.findall(labels)}
+        words = _NAME_WORD.findall(_QUALIFIER.sub("", labels)) if attributes and tag not in _HEADINGS else ()
+        names = {word.lower() for word in words}
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         unseen, block = bool(outer.unseen or hidden or tag in _UNSEEN), outer.block
         if tag in _BLOCKS and not unseen:
@@ -203,19 +224,24 @@ class _Page(HTMLParser):
 
 def _mark_furniture(page: _Page) -> None:
     """Mark menus, adverts and the like with all that is in them, sparing page wrappers and the article's title."""
-    size, holds_article = Counter(), set()
+    size, holds_main, holds_article = Counter(), set(), set()
     for block in page.blocks:
         size[block.element] += len(block.text)
     for element in reversed(page.elements):
         size[element.parent] += size[element]
-        if element.tag in ("main", "h1") or element in holds_article:
+        if element.tag in ("main", "h1") or element in holds_main:
+            holds_main.add(element.parent)
+        if element.tag == "article" or element in holds_article:
             holds_article.add(element.parent)
 
-    in_article, title_bars = set(), set()
+    in_article, title_bars, comment_titles = set(), set(), _comment_titles(page.blocks)
     for element in page.elements[1:]:
         parent = element.parent
         signs = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE)
-        is_wrapper = element in holds_article and "header" not in signs and 2 * size[element] > size[None]
+        if (title := comment_titles.get(element)) and not (title["bare"] and parent in in_article):
+            signs.add("comments")
+        wraps = element in holds_main or (element in holds_article and _is_layout(element, signs))
+        is_wrapper = wraps and "header" not in signs and 2 * size[element] > size[None]
         if element.tag == "article" or parent in in_article:
             in_article.add(element)
         if parent in title_bars or (signs == {"header"} and parent in in_article and not parent.furniture):
@@ -225,6 +251,26 @@ def _mark_furniture(page: _Page) -> None:
             element.furniture = parent.furniture or bool(signs and not is_wrapper)
 
 
+def _comment_titles(blocks: list[_Block]) -> dict[_Element, re.Match]:
+    """The containers that open with a subheading such as "12 comments", and those headings."""
+    titles, begun = {}, set()
+    for block in blocks:
+        element, container = block.element, block.element.parent
+        if element.tag in _SUBHEADINGS and container not in begun and container.tag in ("div", "section"):
+            if begun and (title := _COMMENTS_TITLE.fullmatch(block.text)):
+                titles[container] = title
+        while element and element not in begun:
+            begun.add(element)
+            element = element.parent
+    return titles
+
+
+def _is_layout(element: _Element, signs: set[str]) -> bool:
+    """Whether an element may be a form around the whole page, or a frame such as "content-sidebar-wrap"."""
+    is_frame = signs == {"sidebar"} and element.names & _CONTENT_NAMES and element.names & _WRAPPER_NAMES
+    return signs == {"form"} or bool(is_frame)
+
+
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         block.element.characters += len(block.text)
@@ -243,7 +289,7 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
 
 def _article(elements: list[_Element]) -> set[_Element]:
     """The best container, its worthy siblings, and everything in them but lists of links."""
-    top = max(elements, key=lambda element: element.score)
+    top = max(_in_landmarks(elements) or elements, key=lambda element: element.score)
     if not top.score:
         return set()
     best = _whole_container(top)
@@ -265,6 +311,20 @@ def _article(elements: list[_Element]) -> set[_Element]:
     return kept
 
 
+def _in_landmarks(elements: list[_Element]) -> list[_Element]:
+    """The elements of each ``main``, and of each ``article`` with a main title, that holds some prose."""
+    titled, inside = set(), {}
+    for element in reversed(elements):
+        if element.tag == "h1" or element in titled:
+            titled.add(element.parent)
+    for element in elements:
+        is_landmark = element.tag == "main" or (element.tag == "article" and element in titled)
+        has_prose = is_landmark and element.points >= MIN_LANDMARK_POINTS and element.link_density <= MAX_LINK_DENSITY
+        if has_prose or element.parent in inside:
+            inside[element] = None
+    return list(inside)
+
+
 def _whole_container(best: _Element) -> _Element:
     """Climb from a part of an article, such as a long list or one section, to all of it."""
     ancestor = best

@@ -38,6 +38,36 @@ def test_layouts(page):
     assert main_text(page) == f"{FIRST}\n\nYes.\n\n{SECOND}"
 
 
+MISLEADING_PAGES = {
+    "topics": f"<nav>{LINKS}</nav><article class='post category-social tag-cookies comments-open'>{BODY}</article>",
+    "has": f"<div class='page hasSidebar'><div class=content>{BODY}</div><div class=sidebar>{CHATTER}</div></div>",
+    "with": f"<div id=content-with-sidebar><div>{BODY}</div><div class=sidebar-with-links>{CHATTER}</div></div>",
+    "frame": f"<div class=content-sidebar-wrap><article>{BODY}</article><aside>{CHATTER}</aside></div>",
+    "teasers": f"<div>{BODY}</div><div class=sidebar-wrap><article>{CHATTER}</article></div>",
+    "page form": f"<form><div>{LINKS}</div><article>{BODY}</article></form>",
+    "comment list": f"<div>{BODY}</div><ol class=commentlist><li>{CHATTER}</ol>",
+    "comments after": f"<article>{BODY}</article><section><h2>Kommentare</h2>{CHATTER}</section>",
+    "comments within": f"<article>{BODY}<div><h3>Reader comments (9)</h3>{CHATTER}</div></article>",
+    "outside main": f"<main>{BODY}</main><div>{CHATTER}</div>",
+    "empty main": f"<main></main><div>{BODY}</div>",
+    "dialog": f"<div role=dialog>{CHATTER}</div><div>{BODY}</div>",
+}
+
+
+@pytest.mark.parametrize("name", MISLEADING_PAGES)
+def test_misleading_names_and_long_distractions(name):
+    assert main_text(MISLEADING_PAGES[name]) == f"{FIRST}\n\nYes.\n\n{SECOND}"
+
+
+def test_an_article_may_have_a_section_on_comments():
+    page = f"<article><p>{FIRST}</p><section><h2>Comments</h2><p>{SECOND}</p></section></article>"
+    assert main_text(page) == f"{FIRST}\n\nComments\n\n{SECOND}"
+
+
+def test_character_references_of_any_length():
+    assert main_text(f"<p>&#{'9' * 5000}; &#{'0' * 5000}233; &#{'0' * 5000};") == "\ufffd é \ufffd"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
