@@ -4,6 +4,10 @@ The model is naive Bayes over exact counts, kept as a table and applied by a joi
 labels and words can be learned. Each label's counts are smoothed towards those of the whole table, so
 that a stray label with a row or two cannot outbid a real category. A product never counts in its own
 favour, which lets the training rows show how often a given lead over the runner-up is right.
+
+A label's score is a prior, which follows from its size, plus the support of each of the product's terms.
+The result is that of scoring every label for every product. To spare most of that work, labels are put
+in tiers of like size, and are passed over where a bound shows that two others must rank before them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,21 +20,21 @@ from starwright.operators.skew import lookup
 from starwright.sources.scratch import Scratch, materialize
 
 SMOOTHING_ROWS = 50
-LABELS_PER_TERM = 24
 
 # A term that every product has. Its counts are the sizes of the labels.
 _ANY = ""
 # Logarithms are kept as whole thousandths, so that sums of them are exact in any order.
 _STEPS = 1_000
 _LEAD_BANDS = 12
+# Of any three labels, at least two are not the product's own and can stand for the winner and the runner-up.
+_RIVALS = 3
+_PRODUCT = ("product_id", "label", "role")
 
 
-def predict_categories(products: DataFrame, labels_per_term: int = LABELS_PER_TERM) -> DataFrame:
+def predict_categories(products: DataFrame) -> DataFrame:
     """Each product's own ``label``, its ``role``, and the ``predicted`` label with its ``confidence``.
 
-    A term speaks for the ``labels_per_term`` labels in which it is most frequent; for the others it is
-    taken to be as frequent as anywhere. Products without a label have the role fill. With nothing to
-    learn from, predictions are null.
+    Products without a label have the role fill. With nothing to learn from, predictions are null.
     """
     label = empty_as_null(F.lower(strip(F.col("category"))))
     rows = for_heavy_work(products).select(
@@ -46,8 +50,12 @@ def predict_categories(products: DataFrame, labels_per_term: int = LABELS_PER_TE
         commonest = sizes.orderBy(F.desc("size"), "label").first()
         if commonest is None:
             return rows.drop("terms").selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-        model = scratch.materialize(_term_model(counts, sizes, labels_per_term))
-        ranked = _rank_labels(lookup(terms, {"term": model}, spread_by=["product_id"]))
+        totals = scratch.materialize(counts.groupBy("term").agg(F.sum("count").alias("term_rows")))
+        model = scratch.materialize(_term_model(counts, sizes, totals))
+        tiers = scratch.materialize(_tier_summaries(model))
+        searches = scratch.materialize(_plan_searches(lookup(terms, {"term": tiers}, spread_by=["product_id"])))
+        contenders = scratch.materialize(_contenders(searches, model))
+        ranked = _rank_labels(contenders, model)
         scored = materialize(ranked.fillna({"predicted": commonest.label}))
         bands = F.broadcast(materialize(_record_by_band(scored, sizes)))
     hits, tries = (F.coalesce(name, F.lit(0)) for name in ("hits", "tries"))
@@ -69,49 +77,93 @@ def _terms() -> Column:
     return F.array_union(words, F.array(band, F.lit(_ANY)))
 
 
-def _term_model(counts: DataFrame, sizes: DataFrame, labels_per_term: int) -> DataFrame:
-    """Per term: its ``term_rows``, their ``share`` of all, and its count in each of its labels beside their sizes."""
-    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("count"), "label"))
-    strongest = materialize(counts.withColumn("place", place).where(F.col("place") <= labels_per_term))
-    candidate = F.struct(F.col("label").alias("candidate"), "count", "size", "place")
-    sized = lookup(strongest, {"label": sizes}, spread_by=["term"])
-    listed = sized.groupBy("term").agg(F.collect_list(candidate).alias("candidates"))
-    totals = counts.groupBy("term").agg(F.sum("count").alias("term_rows"))
-    return listed.join(totals, "term").withColumn("share", F.col("term_rows") / sizes.agg(F.sum("size")).first()[0])
+def _term_model(counts: DataFrame, sizes: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per term and ``candidate`` label: the term's ``support``, and the ``own_support`` with one row left out."""
+    share = F.col("term_rows") / sizes.agg(F.sum("size")).first()[0]
 
+    def support(count: Column) -> Column:
+        return F.when(F.col("term") != _ANY, _steps(F.log1p(count / (SMOOTHING_ROWS * share)))).otherwise(0)
 
-def _rank_labels(terms: DataFrame) -> DataFrame:
-    """Per product the ``predicted`` label, its ``lead`` in log-odds over the next, and that lead's ``band``."""
-    product = ["product_id", "label", "role"]
-    trains = F.col("role") == TRAIN
-    own = (trains & (F.col("candidate") == F.col("label"))).cast("int")
-    support = _steps(F.log1p((F.col("count") - own) / (SMOOTHING_ROWS * F.col("share"))))
-    is_known_term = (F.col("place") == 1) & (F.col("term_rows") > trains.cast("int"))
-    candidates = (
-        terms.repartition("product_id")
-        .select(*product, "term", "term_rows", "share", F.inline("candidates"))
-        .groupBy(*product, "candidate", (F.col("size") - own).alias("others"))
-        .agg(
-            F.sum(F.when(F.col("term") != _ANY, support).otherwise(0)).alias("support"),
-            F.count_if(is_known_term & (F.col("term") != _ANY)).alias("known"),
-        )
-        .groupBy(*product)
-        .agg(
-            F.collect_list(F.when(F.col("others") > 0, F.struct("candidate", "others", "support"))).alias("candidates"),
-            F.sum("known").alias("known"),
-        )
+    return lookup(counts, {"label": sizes, "term": totals}, spread_by=["term", "label"]).select(
+        "term",
+        "term_rows",
+        F.col("label").alias("candidate"),
+        "size",
+        F.floor(F.log2("size")).alias("tier"),
+        support(F.col("count")).alias("support"),
+        support(F.col("count") - 1).alias("own_support"),
     )
 
-    def cost(entry: Column) -> Column:
-        dilution = F.col("known") * _steps(F.log1p(entry["others"] / SMOOTHING_ROWS))
-        total = dilution - _steps(F.log(entry["others"])) - entry["support"]
-        return F.struct(total.alias("cost"), entry["candidate"].alias("label"))
 
-    ranking = F.sort_array(F.transform("candidates", cost))
-    best, second = F.get(ranking, 0), F.get(ranking, 1)
-    lead = (second["cost"] - best["cost"]) / _STEPS
-    ranked = candidates.select(*product, best["label"].alias("predicted"), lead.alias("lead"))
-    return ranked.withColumn("band", F.least(F.floor(2 * F.col("lead")), F.lit(_LEAD_BANDS)))
+def _tier_summaries(model: DataFrame) -> DataFrame:
+    """Per term and tier: how many ``labels`` have the term, the limits of their sizes and support, and the leaders."""
+    place = F.row_number().over(Window.partitionBy("term", "tier").orderBy(F.desc("support"), "candidate"))
+    leading = model.withColumn("place", place).where(F.col("place") <= _RIVALS)
+    leader = F.struct("candidate", "size", "support", "own_support")
+    leaders = leading.groupBy("term", "tier").agg(F.collect_list(leader).alias("leaders"))
+    limits = model.groupBy("term", "tier").agg(
+        F.max("term_rows").alias("term_rows"),
+        F.count("*").alias("labels"),
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
+        F.max("support").alias("top_support"),
+    )
+    return limits.join(leaders, ["term", "tier"])
+
+
+def _plan_searches(tiers: DataFrame) -> DataFrame:
+    """Per product, tier and term: whether the labels with that term must be ``searched`` for the best two.
+
+    Support is never negative, so the leaders' partial scores give a ``bar`` that the runner-up is sure to reach.
+    The terms are taken from the most widespread to the rarest. A term needs no search if a label stays under the
+    bar even with the top support of that term and of all before it. ``slack`` is the most that such terms can add.
+    """
+    is_known = (F.col("term") != _ANY) & (F.col("term_rows") > (F.col("role") == TRAIN).cast("int"))
+    known = F.size(F.collect_set(F.when(is_known, F.col("term"))).over(Window.partitionBy("product_id")))
+    tiers = tiers.withColumn("known", known)
+    partial = _scores(tiers.select(*_PRODUCT, "known", F.inline("leaders")))
+    bars = partial.groupBy("product_id").agg(F.get(F.sort_array(F.collect_list("score"), asc=False), 1).alias("bar"))
+
+    tier = Window.partitionBy("product_id", "tier")
+    so_far = tier.orderBy(F.col("term") != _ANY, F.desc("labels"), "term")
+    at_best = _prior(F.col("smallest") - 1, F.col("largest")) + F.sum("top_support").over(so_far)
+    return (
+        tiers.join(bars, "product_id")
+        .withColumn("searched", _reaches_bar(at_best))
+        .withColumn("slack", F.sum(F.when(F.col("searched"), 0).otherwise(F.col("top_support"))).over(tier))
+        .select(*_PRODUCT, "known", "bar", "tier", "slack", "term", "searched")
+    )
+
+
+def _contenders(searches: DataFrame, model: DataFrame) -> DataFrame:
+    """The labels that can reach a product's bar, with their ``score`` so far, once for each ``term`` yet to add."""
+    # Labels of one size tie unless a term supports them, and a tie goes to the first by name.
+    place = F.row_number().over(Window.partitionBy("size").orderBy("candidate"))
+    by_size = model.where(F.col("term") == _ANY).withColumn("place", place).where(F.col("place") <= _RIVALS)
+    findable = model.where(F.col("term") != _ANY).unionByName(by_size.drop("place"))
+    listed = findable.select(_term_key("tier"), "candidate", "size", "support", "own_support")
+    wanted = searches.where("searched").select("*", _term_key("tier"))
+    found = _scores(lookup(wanted, {"key": listed}, spread_by=["product_id"]), "bar", "tier", "slack")
+    hopeful = found.where(_reaches_bar(F.col("score") + F.col("slack")))
+    remaining = searches.where(~F.col("searched") & (F.col("term") != _ANY)).select("product_id", "tier", "term")
+    return hopeful.join(remaining, ["product_id", "tier"], "left").select(*_PRODUCT, "candidate", "score", "term")
+
+
+def _rank_labels(contenders: DataFrame, model: DataFrame) -> DataFrame:
+    """Per product the ``predicted`` label, its ``lead`` in log-odds over the next, and that lead's ``band``."""
+    supports = model.select(_term_key("candidate"), "support", "own_support")
+    supported = lookup(contenders.select("*", _term_key("candidate")), {"key": supports}, spread_by=["product_id"])
+    total = F.max("score") + F.coalesce(F.sum(_support()), F.lit(0))
+    scores = supported.groupBy(*_PRODUCT, "candidate").agg(total.alias("score"))
+    ranking = Window.partitionBy("product_id").orderBy(F.desc_nulls_last("score"), "candidate")
+    ranked = scores.select(
+        *_PRODUCT,
+        F.when(F.col("score").isNotNull(), F.col("candidate")).alias("predicted"),
+        ((F.col("score") - F.lead("score").over(ranking)) / _STEPS).alias("lead"),
+        F.row_number().over(ranking).alias("place"),
+    )
+    best = ranked.where(F.col("place") == 1).drop("place")
+    return best.withColumn("band", F.least(F.floor(2 * F.col("lead")), F.lit(_LEAD_BANDS)))
 
 
 def _record_by_band(scored: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -121,5 +173,34 @@ def _record_by_band(scored: DataFrame, sizes: DataFrame) -> DataFrame:
     return learnable.where("size > 1").groupBy("band").agg(hits.alias("hits"), F.count("*").alias("tries"))
 
 
+def _scores(supported: DataFrame, *kept: str) -> DataFrame:
+    """Per product and candidate, the ``score`` from the given terms. It is null if no other row has that label."""
+    others = F.col("size") - _is_own().cast("int")
+    summed = supported.groupBy(*_PRODUCT, "known", *kept, "candidate", "size").agg(F.sum(_support()).alias("support"))
+    return summed.withColumn("score", _prior(others, others) + F.col("support"))
+
+
+def _prior(fewest: Column, most: Column) -> Column:
+    """An upper bound on the prior of a label with ``fewest`` to ``most`` rows. It is exact if the two are equal."""
+    return _steps(F.log(most)) - F.col("known") * _steps(F.log1p(fewest / SMOOTHING_ROWS))
+
+
+def _support() -> Column:
+    return F.when(_is_own(), F.col("own_support")).otherwise(F.col("support"))
+
+
+def _is_own() -> Column:
+    return (F.col("role") == TRAIN) & (F.col("candidate") == F.col("label"))
+
+
+def _reaches_bar(score: Column) -> Column:
+    return F.coalesce(score >= F.col("bar"), F.lit(True))
+
+
+def _term_key(beside: str) -> Column:
+    """One join ``key`` for the term and another column. No term holds a space."""
+    return F.concat("term", F.lit(" "), F.col(beside).cast("string")).alias("key")
+
+
 def _steps(logarithm: Column) -> Column:
     return F.round(logarithm * _STEPS).cast("long")

@@ -1,8 +1,10 @@
 """Identity resolution against brute force, and the learned models against held-out rows."""
 
+import math
+import random
 import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
 
@@ -16,7 +18,7 @@ from starwright.plans import cleaning, cleaning_sql, quality_sql, warehouse_sql
 from starwright.sources.tables import Source, read_source, read_table
 from tests.brute_force import components
 from tests.small_shop import AS_OF, customer, small_source
-from tests.support import duck, ordered, plan_of, rows_of
+from tests.support import AS_IF_LARGE, duck, ordered, plan_of, rows_of, settings
 
 
 def clusters(customers, same_birthdate):
@@ -133,6 +135,56 @@ def test_very_many_stray_labels_spoil_neither_accuracy_nor_confidence(spark, dat
     assert predictions.where("role = 'test'").agg(F.avg("confidence")).first()[0] == pytest.approx(accuracy, abs=0.03)
 
 
+def uneven_catalogue():
+    """Made-up (id, name, category, price) rows: 300 categories of 1 to 120 products that share most of their words."""
+    rng = random.Random(0)
+    words = [first + second for first in "abcdefghijkl" for second in "mnopqrstuv"]
+    rows = [(None, None, None), ("unheard of", None, 1e9), (" ".join(words), None, 3.0)]
+    for number in range(300):
+        item, styles, price = rng.choice(words[12:]), rng.sample(words[:12], 3), 3.0 * 2 ** rng.randrange(4)
+        for _ in range(max(120 // (number + 1), 1 + number % 8)):
+            name = " ".join(rng.sample([item, *styles, rng.choice(words)], rng.randrange(5)))
+            rows.append((name, f"kind {number}", price * rng.choice([1, 1, 2])))
+    return [(key, *row) for key, row in enumerate(rows)]
+
+
+def scoring_every_label(rows):
+    """Each product's predicted label and its confidence, by id."""
+    terms = {key: {*(name or "").split(), price and math.floor(math.log2(price))} for key, name, _, price in rows}
+    trained = {key: label for key, _, label, _ in rows if label and key % 5}
+    sizes, totals = Counter(trained.values()), Counter(term for key in trained for term in terms[key])
+    counts = Counter((term, label) for key, label in trained.items() for term in terms[key])
+
+    def cost(key, label):
+        own = trained.get(key) == label
+        total = -round(1000 * math.log(sizes[label] - own))
+        for term in (term for term in terms[key] if totals[term] > (key in trained)):
+            smoothing = categories.SMOOTHING_ROWS * totals[term] / len(trained)
+            total += round(1000 * math.log1p((sizes[label] - own) / categories.SMOOTHING_ROWS))
+            total -= round(1000 * math.log1p((counts[term, label] - own) / smoothing))
+        return total
+
+    ranked, hits = {}, defaultdict(list)
+    for key in terms:
+        costs = sorted((cost(key, label), label) for label in sizes if sizes[label] > (trained.get(key) == label))
+        best, lead = costs[0][1], (costs[1][0] - costs[0][0]) / 1000
+        ranked[key] = best, 1 / (1 + math.exp(-lead)), (band := hits[min(int(2 * lead), 12)])
+        if sizes[trained.get(key)] > 1:
+            band.append(best == trained[key])
+    return {key: (best, (sum(band) + odds) / (len(band) + 1)) for key, (best, odds, band) in ranked.items()}
+
+
+@pytest.mark.parametrize("plan", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def test_hundreds_of_uneven_categories_equal_scoring_every_label(spark, plan):
+    rows = uneven_catalogue()
+    products = spark.createDataFrame(rows, "id long, name string, category string, price double")
+    with settings(spark, plan):
+        found = categories.predict_categories(products).orderBy("product_id").collect()
+    labels, confidences = zip(*scoring_every_label(rows).values(), strict=True)
+    assert tuple(row.predicted for row in found) == labels
+    assert tuple(row.confidence for row in found) == pytest.approx(confidences)
+
+
 def test_held_out_labels_and_partitioning_do_not_change_predictions(spark, shop):
     products = read_table(spark, shop, "src_products")
     relabelled = products.withColumn("category", F.expr("if(id % 5 = 0, 'Other', category)")).repartition(5)
