@@ -3,12 +3,15 @@
 Patterns find secrets of known forms. For all others, a window slides along every long run of one
 character class. Each step counts one character in and one out, which updates the window's Shannon
 entropy. A run is reported if any window is as random as a key, unless the allow list explains it.
+What is left gets a second look, with a shorter window and smaller alphabets, for short and single-case keys.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from string import ascii_letters, digits, hexdigits
+from itertools import accumulate
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +22,48 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 MIN_ASSIGNED_CHARACTERS = 8
 PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,}"}
 
+# Neighbours that no word has: a small letter before a capital, or a letter beside a digit.
+_BREAK = "[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
+
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` are secrets if some ``window`` characters have at least ``min_bits`` of entropy each."""
+    """Runs of ``alphabet`` are secrets if some ``window`` characters have at least ``min_bits`` of entropy each.
+
+    A run must also have ``min_breaks`` places where a word would end, since a short name can be as varied as a key.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    min_breaks: int = 0
 
     @property
     def pattern(self) -> str:
         """Matches the runs that are long enough."""
-        return "[" + "".join(f"\\x{{{ord(letter):x}}}" for letter in self.alphabet) + f"]{{{self.window},}}"
+        return _run_pattern(self.alphabet, self.window)
+
+
+def key_entropy(letters: int, window: int, missed: float = 0.01) -> float:
+    """The entropy that all but a ``missed`` share of random keys reach, given their length and number of letters."""
+
+    def splits(total: int, most: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        for first in range(1, min(total, most) + 1):
+            yield from ((first, *rest) for rest in splits(total - first, first))
+
+    def entropy(counts: tuple[int, ...]) -> float:
+        return math.log2(window) - sum(count * math.log2(count) for count in counts) / window
+
+    def chance(counts: tuple[int, ...]) -> float:
+        layouts = math.factorial(window) // math.prod(map(math.factorial, (*counts, *Counter(counts).values())))
+        return layouts * math.perm(letters, len(counts)) / letters**window
+
+    rising = sorted(splits(window, window), key=entropy)
+    shares = accumulate(map(chance, rising))
+    return next(entropy(counts) for counts, share in zip(rising, shares, strict=True) if share > missed)
 
 
 CLASSES = (
@@ -40,10 +71,18 @@ CLASSES = (
     CharacterClass("entropy_base64", ascii_letters + digits + "+/_-", window=24, min_bits=4.0),
 )
 
+# Each threshold is that of the smallest usual alphabet within the class: hex in one case, base32, and base62.
+FALLBACKS = (
+    CharacterClass("entropy_hex", hexdigits, 16, key_entropy(letters=16, window=16)),
+    CharacterClass("entropy_lower", ascii_lowercase + digits, 16, key_entropy(letters=32, window=16)),
+    CharacterClass("entropy_upper", ascii_uppercase + digits, 16, key_entropy(letters=32, window=16)),
+    CharacterClass("entropy_base64", CLASSES[1].alphabet, 16, key_entropy(letters=62, window=16), min_breaks=3),
+)
+
 # Strings that can look random but are no secrets, in this order: plain numbers; words, paths and
 # identifiers; UUIDs; integrity digests; placeholders; runs of the alphabet.
 ALLOW_LIST = (
-    r"^[0-9_/+-]+$",
+    r"^[0-9_/+-]+(?:[eE][+-]?[0-9]{1,3})?$",
     r"^(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{3,}(?![a-z])|[a-zA-Z]?[0-9]{1,4}+(?![a-zA-Z0-9]))[_/+-]*+|[_/+-])++$",
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"^sha(1|256|384|512)-",
@@ -53,28 +92,56 @@ ALLOW_LIST = (
 
 
 def find_secrets(
-    docs: DataFrame, classes: Sequence[CharacterClass] = CLASSES, allow_list: Sequence[str] = ALLOW_LIST
+    docs: DataFrame,
+    classes: Sequence[CharacterClass] = CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    fallbacks: Sequence[CharacterClass] = FALLBACKS,
 ) -> DataFrame:
     """Add ``secrets``, replacing any column of that name: the (``kind``, ``start``, ``end``) spans in ``text``.
 
     Spans count code points, exclude their end, and are ordered by start and then by kind: ``PATTERNS`` first,
     then ``classes``. An assignment's span includes the name that is assigned to. A run in which a regular
     expression of ``allow_list`` finds a match is not judged by entropy; the patterns' matches always stay.
+    A run of the ``fallbacks``' characters is reported once, whole, under the first of them that finds a key in
+    the part of it that the patterns and ``classes`` leave.
     A null or empty text has no spans, and each row is scanned on its own.
     """
     text = F.coalesce("text", F.lit(""))
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
     def is_random(of: CharacterClass) -> Callable[[Column], Column]:
-        return lambda run: ~run.rlike(allowed) & (peak_entropy(run, of) >= of.min_bits - 1e-9)
+        def passes(run: Column) -> Column:
+            broken = F.regexp_count(run, F.lit(_BREAK)) >= of.min_breaks if of.min_breaks else F.lit(True)
+            return ~run.rlike(allowed) & broken & (peak_entropy(run, of) >= of.min_bits - 1e-9)
+
+        return passes
 
     tests = {"assign": lambda match: F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARACTERS}
     tests |= {of.kind: is_random(of) for of in classes}
     patterns = PATTERNS | {of.kind: of.pattern for of in classes}
-    found = F.concat(*(_spans(text, patterns[kind], rank, tests.get(kind)) for rank, kind in enumerate(patterns)))
+    rules = [(pattern, tests.get(kind, lambda _: F.lit(True))) for kind, pattern in patterns.items()]
+
+    def ranked(rank: int, passes: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        return lambda match: F.when(passes(match), rank)
+
+    def first_fallback(rest: Column) -> Column:
+        hits = (F.exists(F.regexp_extract_all(rest, F.lit(of.pattern), 0), is_random(of)) for of in fallbacks)
+        return F.coalesce(*(F.when(hit, rank) for rank, hit in enumerate(hits, len(rules))))
+
+    def second_look(run: Column) -> Column:
+        rest = run
+        for pattern, passes in reversed(rules):
+            rest = _without(rest, pattern, passes)
+        return F.when(~run.rlike(allowed), let(rest, first_fallback))
+
+    spans = [_spans(text, pattern, ranked(rank, passes)) for rank, (pattern, passes) in enumerate(rules)]
+    if fallbacks:
+        runs = _run_pattern("".join(of.alphabet for of in fallbacks), min(of.window for of in fallbacks))
+        spans.append(_spans(text, runs, second_look))
+    found = F.concat(*spans)
 
     def labelled(span: Column) -> Column:
-        kind = F.lit(list(patterns))[span["rank"]]
+        kind = F.lit([*patterns, *(of.kind for of in fallbacks)])[span["rank"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     # A generator keeps the optimizer from repeating the scan for every use of the column.
@@ -108,17 +175,32 @@ def peak_entropy(run: Column, of: CharacterClass) -> Column:
     return let(F.transform(F.split(run, ""), lambda letter: F.position(letter, F.lit(of.alphabet)) - 1), slide)
 
 
-def _spans(text: Column, pattern: str, rank: int, passes: Callable[[Column], Column] | None) -> Column:
-    """The leftmost matches that pass a test. Their places follow from their lengths and those of the gaps."""
+def _run_pattern(alphabet: str, shortest: int) -> str:
+    return "[" + "".join(f"\\x{{{ord(letter):x}}}" for letter in dict.fromkeys(alphabet)) + f"]{{{shortest},}}"
+
+
+def _without(text: Column, pattern: str, passes: Callable[[Column], Column]) -> Column:
+    """The text with a space in place of each match that passes a test."""
+
+    def blank(whole: Column) -> Column:
+        matches = F.regexp_extract_all(whole, F.lit(pattern), 0)
+        kept = F.transform(matches, lambda match: F.when(passes(match), " ").otherwise(match))
+        return F.array_join(F.zip_with(F.split(whole, pattern), kept, lambda gap, it: F.concat_ws("", gap, it)), "")
+
+    return let(text, blank)
+
+
+def _spans(text: Column, pattern: str, rank_of: Callable[[Column], Column]) -> Column:
+    """The leftmost matches that are given a rank. Their places follow from their lengths and those of the gaps."""
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
 
         def span(match: Column, end: Column) -> Column:
-            found = F.struct((end - F.length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-            return F.when(passes(match), found) if passes else found
+            return F.struct((end - F.length(match)).alias("start"), rank_of(match).alias("rank"), end.alias("end"))
 
-        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(matches, ends, span))).otherwise(F.array())
+        found = F.filter(F.zip_with(matches, ends, span), lambda each: each["rank"].isNotNull())
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
