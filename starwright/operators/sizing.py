@@ -14,11 +14,14 @@ from starwright.sources.scratch import materialize
 MAX_SKETCHING_TASKS = 10_000
 
 # The session's threshold is low because it is applied to guesses from compressed files. A measured
-# size may be this many times greater, up to the maximum.
+# size may be this many times greater.
 MEASURED_SIZE_ALLOWANCE = 20
-MAX_BROADCAST_BYTES = 200 * 2**20
+# For the finished hash table. One process builds all the broadcasts of a job, and holds them together.
+MAX_BROADCAST_BYTES = 40 * 2**20
 _BYTES_PER_ROW = 16
 _BYTES_PER_FIELD = 8
+# A hash table has two to four slots of 16 bytes for each key.
+_INDEX_BYTES_PER_ROW = 48
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -33,10 +36,11 @@ def is_small(df: DataFrame) -> bool:
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df``, by exact count of its rows and of their bytes, is safe to send to every executor."""
-    limit = min(MEASURED_SIZE_ALLOWANCE * _broadcast_threshold(df), MAX_BROADCAST_BYTES)
-    if limit < 0:
+    allowance = MEASURED_SIZE_ALLOWANCE * _broadcast_threshold(df)
+    if allowance < 0:
         return False
     rows = df.count()
+    limit = min(allowance, MAX_BROADCAST_BYTES - rows * _INDEX_BYTES_PER_ROW)
     size = rows * (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns))
     if rows > max_rows or size > limit:
         return False
