@@ -1,5 +1,6 @@
 """Size checks, and the choices of plan that depend on them."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -13,6 +14,9 @@ from starwright.sources.scratch import materialize
 
 MAX_SKETCHING_TASKS = 10_000
 
+TASK_ROWS_SETTING = "spark.starwright.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # The session's threshold is low because it is applied to guesses from compressed files. A measured
 # size may be this many times greater.
 MEASURED_SIZE_ALLOWANCE = 20
@@ -65,6 +69,23 @@ def for_heavy_work(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
 
 
+def sorting_tasks(spark: SparkSession, rows: float) -> int | None:
+    """How many tasks can sort ``rows`` rows with a bounded share each, or None if Spark's own choice will do.
+
+    Spark sizes tasks by compressed bytes, of which narrow rows take a fraction of what they need in memory,
+    and never makes more than the session's shuffle partitions.
+    """
+    tasks = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    at_least = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks if tasks > at_least else None
+
+
+def for_sorting(df: DataFrame, keys: Sequence[str], rows: float) -> DataFrame:
+    """``df`` ahead of a join or a window on ``keys`` over about ``rows`` rows, whose own shuffle this replaces."""
+    tasks = sorting_tasks(df.sparkSession, rows)
+    return df.repartition(tasks, *map(named, keys)) if tasks else df
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """The same rows in a bounded number of partitions, because one task merges the sketches of them all."""
     return df.coalesce(MAX_SKETCHING_TASKS)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.reshape import records
-from starwright.operators.sizing import estimated_bytes, fits_broadcast, is_small, narrowed
+from starwright.operators.sizing import estimated_bytes, fits_broadcast, for_sorting, is_small, narrowed
 
 MIN_SLICE_ROWS_SETTING = "spark.starwright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1_000
@@ -85,21 +85,27 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence
         elif fits_broadcast(table, max_rows=census().rows // MIN_ROWS_PER_BROADCAST_ROW):
             joined = joined.join(F.broadcast(table), key, "left")
         else:
-            joined = salted_join(joined, table, census().salts(key), spread_by)
+            joined = salted_join(joined, table, census().salts(key), spread_by, census().rows)
     return joined
 
 
-def salted_join(rows: DataFrame, table: DataFrame, salts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, salts: DataFrame, spread_by: Sequence[str], row_count: float = 0
+) -> DataFrame:
     """A left join on the first column of ``salts``, whose second says over how many tasks to spread each key.
 
     The hottest keys are fetched now, which bounds their list and lets both sides see the same one.
-    Any others are joined as they are.
+    Any others are joined as they are. A rough ``row_count`` of ``rows`` bounds the share of each task.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return for_sorting(left, keys, row_count).join(for_sorting(right, keys, row_count), keys, "left")
+
     key = salts.columns[0]
     hottest = salts.toDF("_hot_key", "_salts").where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SLICES)
     fetched = hottest.toArrow()
     if not fetched.num_rows:
-        return rows.join(table, key, "left")
+        return join(rows, table, [key])
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(fetched, hottest.schema))
 
     def with_salt(df: DataFrame, salt: Column) -> DataFrame:
@@ -109,7 +115,7 @@ def salted_join(rows: DataFrame, table: DataFrame, salts: DataFrame, spread_by:
     count = F.coalesce("_salts", F.lit(1))
     spread = with_salt(rows, F.pmod(F.xxhash64(*spread_by), count))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return join(spread, repeated, [key, "_salt"]).drop("_salt")
 
 
 def _slices(df: DataFrame) -> int:

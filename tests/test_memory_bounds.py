@@ -1,11 +1,31 @@
 """What is broadcast, and what one task sorts, stays bounded as the tables grow."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from starwright.operators.sizing import fits_broadcast
+from starwright.operators.sizing import TASK_ROWS_SETTING, fits_broadcast
+from starwright.operators.skew import lookup
+from tests.support import plan_of, rows_of, settings
 
 
 @pytest.mark.parametrize(("members", "fits"), [(100_000, True), (1_000_000, False)])
 def test_a_broadcast_is_limited_by_the_size_of_its_hash_table(spark, members, fits):
     owners = spark.range(members).selectExpr("id AS customer_id", "id AS person_id")
     assert fits_broadcast(owners, max_rows=members) == fits
+
+
+def largest_task(df):
+    """The most rows that one task of the last stage holds, with every column computed."""
+    tasks = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.xxhash64(*df.columns)))
+    return max(task.rows for task in tasks.collect())
+
+
+@pytest.mark.parametrize("key", ["id", "if(id % 3 = 0, 7, nullif(id % 5000, 0))"], ids=["even", "hot"])
+def test_a_shuffled_lookup_gives_each_task_a_bounded_share(spark, as_if_large, key):
+    rows = spark.range(20_000).selectExpr("id", f"{key} AS key")
+    table = spark.range(4000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        joined = lookup(rows, {"key": table}, spread_by=["id"])
+        assert largest_task(joined) < 2000
+        assert plan_of(joined).count("Exchange hashpartitioning") == 2
+        assert rows_of(joined, "id", "value") == rows_of(rows.join(table, "key", "left"), "id", "value")
