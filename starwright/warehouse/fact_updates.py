@@ -39,7 +39,7 @@ def merge_facts(publication: Publication, feed: DataFrame) -> None:
     decided = materialize(last_entries(feed).join(rows_with_keys(placed, feed.select("id")), "id", "left"))
     surviving, is_stored = without_deletions(decided), F.col("order_sk").isNotNull()
     lines = surviving.where(is_stored).unionByName(number_lines(surviving.where(~is_stored), last_key + 1))
-    written = materialize(resolve_lines(lines, _members_for(surviving, stored, DIMENSIONS)))
+    written = materialize(resolve_lines(lines, _members_for(surviving, stored, DIMENSIONS), surviving))
 
     publication.revise_rows(FACT, decided.where(is_stored).select("order_sk"), arrange_facts(written), FACT_LAYOUT)
     publication.notes[LAST_ORDER_KEY] = max(last_key, last_number(written, "order_sk"))

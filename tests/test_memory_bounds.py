@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.operators.numbering import number_rows
 from starwright.operators.sizing import TASK_ROWS_SETTING, fits_broadcast
 from starwright.operators.skew import lookup
 from tests.support import plan_of, rows_of, settings
@@ -29,3 +30,10 @@ def test_a_shuffled_lookup_gives_each_task_a_bounded_share(spark, as_if_large, k
         assert largest_task(joined) < 2000
         assert plan_of(joined).count("Exchange hashpartitioning") == 2
         assert rows_of(joined, "id", "value") == rows_of(rows.join(table, "key", "left"), "id", "value")
+
+
+def test_numbering_gives_each_task_a_bounded_share(spark):
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        numbered = number_rows(spark.range(0, 4_000_000, 200), "id", "number")
+        assert largest_task(numbered) < 2000
+        assert rows_of(numbered, "number", "id") == list(enumerate(range(0, 4_000_000, 200), 1))
