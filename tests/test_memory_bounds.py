@@ -3,9 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starwright import schemas
 from starwright.operators.numbering import number_rows
 from starwright.operators.sizing import TASK_ROWS_SETTING, fits_broadcast
 from starwright.operators.skew import lookup
+from starwright.sources.tables import Source
+from starwright.warehouse.dimensions import customer_members, fixed_calendar, product_members
+from starwright.warehouse.reconciliation import differences
+from starwright.warehouse.star import Star
 from tests.support import plan_of, rows_of, settings
 
 
@@ -15,6 +20,24 @@ def test_a_broadcast_is_limited_by_the_size_of_its_hash_table(spark, members, fi
     assert fits_broadcast(owners, max_rows=members) == fits
 
 
+def test_reconciliation_broadcasts_no_dimension_of_millions(spark):
+    def table(schema, rows, *keys):
+        return spark.range(rows).select(
+            *((F.col("id") if f.name in keys else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
+        )
+
+    customers, products = (table(schema, 2_000_000, "id") for schema in (schemas.CUSTOMERS, schemas.PRODUCTS))
+    orders = table(schemas.ORDERS, 8_000_000, "id", "customer_id", "product_id")
+    facts = orders.toDF("order_id", "customer_sk", "product_sk", "quantity", "unit_price", "date_sk")
+    star = Star(
+        fixed_calendar(spark),
+        customer_members(customers).withColumn("customer_sk", F.col("customer_id")),
+        product_members(products).withColumn("product_sk", F.col("product_id")),
+        facts.withColumn("date_sk", F.lit(-1)),
+    )
+    assert "BroadcastExchange" not in plan_of(differences(Source.of(customers, products, orders), star))
+
+
 def largest_task(df):
     """The most rows that one task of the last stage holds, with every column computed."""
     tasks = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.xxhash64(*df.columns)))
