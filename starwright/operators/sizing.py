@@ -1,15 +1,15 @@
 """Size checks, and the choices of plan that depend on them."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, NumericType, StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
-from starwright.functions.values import TEMPORAL_TYPES, columns_of_type, named
+from starwright.functions.values import TEMPORAL_TYPES, named
 from starwright.sources.scratch import materialize
 
 MAX_SKETCHING_TASKS = 10_000
@@ -45,11 +45,12 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
         return False
     rows = df.count()
     limit = min(allowance, MAX_BROADCAST_BYTES - rows * _INDEX_BYTES_PER_ROW)
-    size = rows * (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns))
+    fields = [part for field in df.schema for part in _with_nested(named(field.name), field.dataType)]
+    size = rows * (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(fields))
     if rows > max_rows or size > limit:
         return False
-    fixed_width = columns_of_type(df, (NumericType, BooleanType, *TEMPORAL_TYPES))
-    lengths = [F.sum(F.octet_length(named(name).cast("string"))) for name in df.columns if name not in fixed_width]
+    counted = (NumericType, BooleanType, StructType, *TEMPORAL_TYPES)
+    lengths = [F.sum(F.octet_length(value.cast("string"))) for value, kind in fields if not isinstance(kind, counted)]
     return not lengths or size + sum(length or 0 for length in df.agg(*lengths).first()) <= limit
 
 
@@ -109,6 +110,14 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _with_nested(value: Column, kind: DataType) -> Iterator[tuple[Column, DataType]]:
+    """A column and, if it is a struct, every field within it."""
+    yield value, kind
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _with_nested(value[field.name], field.dataType)
+
+
 def _broadcast_threshold(df: DataFrame) -> int:
     """In bytes; negative if the session allows no broadcasts."""
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -38,6 +38,13 @@ def test_reconciliation_broadcasts_no_dimension_of_millions(spark):
     assert "BroadcastExchange" not in plan_of(differences(Source.of(customers, products, orders), star))
 
 
+def test_nested_numbers_count_at_their_full_width_in_a_broadcast(spark):
+    norms = spark.range(250).selectExpr("id", "struct(1L, 2L, 4L) AS quantity", "struct(1L, 3L, 9L) AS price")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert not fits_broadcast(norms, max_rows=250)
+        assert fits_broadcast(norms.limit(200), max_rows=250)
+
+
 def largest_task(df):
     """The most rows that one task of the last stage holds, with every column computed."""
     tasks = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.xxhash64(*df.columns)))
