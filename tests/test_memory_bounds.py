@@ -1,5 +1,8 @@
 """What is broadcast, and what one task sorts, stays bounded as the tables grow."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,10 +10,13 @@ from starwright import schemas
 from starwright.operators.numbering import number_rows
 from starwright.operators.sizing import TASK_ROWS_SETTING, fits_broadcast
 from starwright.operators.skew import lookup
-from starwright.sources.tables import Source
+from starwright.sources.store import open_snapshot
+from starwright.sources.tables import Source, conform
 from starwright.warehouse.dimensions import customer_members, fixed_calendar, product_members
+from starwright.warehouse.load import load_star
 from starwright.warehouse.reconciliation import differences
 from starwright.warehouse.star import Star
+from tests.small_shop import small_source
 from tests.support import plan_of, rows_of, settings
 
 
@@ -67,3 +73,22 @@ def test_numbering_gives_each_task_a_bounded_share(spark):
         numbered = number_rows(spark.range(0, 4_000_000, 200), "id", "number")
         assert largest_task(numbered) < 2000
         assert rows_of(numbered, "number", "id") == list(enumerate(range(0, 4_000_000, 200), 1))
+
+
+def lines_of_one_day(spark):
+    lines = spark.range(10_000, 30_000).selectExpr(
+        "id", "NULL AS customer_id", "NULL AS product_id", "1 AS quantity", "2 AS unit_price"
+    )
+    return conform(lines.withColumn("ordered_at", F.lit("2024-05-01")), schemas.ORDERS)
+
+
+def largest_fact_file(location):
+    return max(pq.read_metadata(file).num_rows for file in Path(location, "fact_orders").rglob("*.parquet"))
+
+
+def test_a_load_sorts_a_bounded_share_of_the_fact_in_each_task(spark, location):
+    shop = small_source(spark)
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        load_star(Source.of(shop.customers, shop.products, lines_of_one_day(spark)), location)
+    assert largest_fact_file(location) < 2000
+    assert open_snapshot(spark, location).read("fact_orders").count() == 20_000
