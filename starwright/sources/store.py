@@ -216,13 +216,15 @@ class Publication:
         """Replace several tables, writing them side by side."""
         concurrently(self._spark, (partial(self.replace_table, name, df, layout) for name, df in tables.items()))
 
-    def append_rows(self, name: str, df: DataFrame, layout: Layout = PARQUET) -> None:
+    def append_rows(self, name: str, df: DataFrame, layout: Layout = PARQUET, row_count: int = 0) -> None:
         """Add rows without touching the earlier files, in which any new column reads as null."""
         revision = len(self._paths(name + _WITHDRAWN))
         stamped = df.withColumn(_REVISION, F.lit(revision)) if revision else df
-        self._record(name, df, layout, [*self._paths(name), self._write(name, stamped, layout)])
+        self._record(name, df, layout, [*self._paths(name), self._write(name, stamped, layout, row_count)])
 
-    def revise_rows(self, name: str, outdated: DataFrame, df: DataFrame, layout: Layout = PARQUET) -> None:
+    def revise_rows(
+        self, name: str, outdated: DataFrame, df: DataFrame, layout: Layout = PARQUET, row_count: int = 0
+    ) -> None:
         """Withdraw the rows whose key is in the one column of ``outdated``, and add ``df``. Both are read twice."""
         if name in self._tables and not outdated.isEmpty():
             earlier = self._paths(name + _WITHDRAWN)
@@ -231,7 +233,7 @@ class Publication:
         if df.isEmpty():
             self._record(name, df, layout, self._paths(name))
         else:
-            self.append_rows(name, df, layout)
+            self.append_rows(name, df, layout, row_count)
 
     def compact_tables(self) -> None:
         """Rewrite what has been appended to or revised. A partitioned table keeps the files of its other partitions."""

@@ -41,7 +41,8 @@ def merge_facts(publication: Publication, feed: DataFrame) -> None:
     lines = surviving.where(is_stored).unionByName(number_lines(surviving.where(~is_stored), last_key + 1))
     written = materialize(resolve_lines(lines, _members_for(surviving, stored, DIMENSIONS), surviving))
 
-    publication.revise_rows(FACT, decided.where(is_stored).select("order_sk"), arrange_facts(written), FACT_LAYOUT)
+    outdated = decided.where(is_stored).select("order_sk")
+    publication.revise_rows(FACT, outdated, arrange_facts(written), FACT_LAYOUT, written.count())
     publication.notes[LAST_ORDER_KEY] = max(last_key, last_number(written, "order_sk"))
     _cover_dates(publication, surviving)
 

@@ -14,6 +14,7 @@ from starwright.sources.store import open_snapshot
 from starwright.sources.tables import Source, conform
 from starwright.warehouse.dimensions import customer_members, fixed_calendar, product_members
 from starwright.warehouse.load import load_star
+from starwright.warehouse.merges import merge_orders
 from starwright.warehouse.reconciliation import differences
 from starwright.warehouse.star import Star
 from tests.small_shop import small_source
@@ -92,3 +93,12 @@ def test_a_load_sorts_a_bounded_share_of_the_fact_in_each_task(spark, location):
         load_star(Source.of(shop.customers, shop.products, lines_of_one_day(spark)), location)
     assert largest_fact_file(location) < 2000
     assert open_snapshot(spark, location).read("fact_orders").count() == 20_000
+
+
+def test_a_merge_sorts_a_bounded_share_of_the_feed_in_each_task(spark, loaded):
+    before = open_snapshot(spark, loaded).read("fact_orders").count()
+    feed = lines_of_one_day(spark).selectExpr("id AS change_id", "ordered_at AS changed_at", "false AS deleted", "*")
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        merge_orders(feed, loaded)
+    assert largest_fact_file(loaded) < 2000
+    assert open_snapshot(spark, loaded).read("fact_orders").count() == before + 20_000
