@@ -10,7 +10,7 @@ from starwright import schemas
 from starwright.operators.numbering import number_rows
 from starwright.operators.sizing import TASK_ROWS_SETTING, fits_broadcast
 from starwright.operators.skew import lookup
-from starwright.sources.store import open_snapshot
+from starwright.sources.store import open_snapshot, publish
 from starwright.sources.tables import Source, conform
 from starwright.warehouse.dimensions import customer_members, fixed_calendar, product_members
 from starwright.warehouse.load import load_star
@@ -102,3 +102,13 @@ def test_a_merge_sorts_a_bounded_share_of_the_feed_in_each_task(spark, loaded):
         merge_orders(feed, loaded)
     assert largest_fact_file(loaded) < 2000
     assert open_snapshot(spark, loaded).read("fact_orders").count() == before + 20_000
+
+
+def test_many_withdrawn_rows_are_left_out_by_tasks_of_bounded_size(spark, location, as_if_large):
+    with publish(spark, location) as publication:
+        publication.replace_table("t", spark.range(30_000))
+        publication.revise_rows("t", spark.range(10_000), spark.range(5))
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        rows = publication.current.read("t")
+        assert largest_task(rows) < 2000
+        assert rows_of(rows) == list(zip([*range(5), *range(10_000, 30_000)]))
