@@ -24,10 +24,10 @@ FACT = "fact_orders"
 def append_facts(publication: Publication, orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     """Add new source lines under the next surrogate keys."""
     stored = publication.current
-    last_key = _last_order_key(stored)
+    last_key, row_count = _last_order_key(stored), orders.count()
     facts = order_facts(orders, _members_for(orders, stored, dimensions), last_key + 1)
-    publication.append_rows(FACT, arrange_facts(facts), FACT_LAYOUT)
-    publication.notes[LAST_ORDER_KEY] = last_key + orders.count()
+    publication.append_rows(FACT, arrange_facts(facts), FACT_LAYOUT, row_count)
+    publication.notes[LAST_ORDER_KEY] = last_key + row_count
     _cover_dates(publication, orders)
 
 
@@ -60,7 +60,7 @@ def rekey_facts(publication: Publication, dimensions: Sequence[Dimension] = DIME
     waiting = stored.read(FACT).where(AWAITS_MEMBER)
     found = lookup(waiting, keys, spread_by=["order_id"]).where(moves)
     rekeyed = materialize(found.withColumns(updates).select(*waiting.columns))
-    publication.revise_rows(FACT, rekeyed.select("order_sk"), arrange_facts(rekeyed), FACT_LAYOUT)
+    publication.revise_rows(FACT, rekeyed.select("order_sk"), arrange_facts(rekeyed), FACT_LAYOUT, rekeyed.count())
 
 
 def _members_for(orders: DataFrame, stored: Snapshot, dimensions: Sequence[Dimension]) -> list[DataFrame]:

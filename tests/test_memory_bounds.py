@@ -13,6 +13,7 @@ from starwright.operators.skew import lookup
 from starwright.sources.store import open_snapshot, publish
 from starwright.sources.tables import Source, conform
 from starwright.warehouse.dimensions import customer_members, fixed_calendar, product_members
+from starwright.warehouse.fact_updates import append_facts
 from starwright.warehouse.load import load_star
 from starwright.warehouse.merges import merge_orders
 from starwright.warehouse.reconciliation import differences
@@ -112,3 +113,11 @@ def test_many_withdrawn_rows_are_left_out_by_tasks_of_bounded_size(spark, locati
         rows = publication.current.read("t")
         assert largest_task(rows) < 2000
         assert rows_of(rows) == list(zip([*range(5), *range(10_000, 30_000)]))
+
+
+def test_appended_facts_are_sorted_in_bounded_shares(spark, loaded):
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}), publish(spark, loaded) as publication:
+        before = publication.current.read("fact_orders").count()
+        append_facts(publication, lines_of_one_day(spark))
+    assert largest_fact_file(loaded) < 2000
+    assert publication.current.read("fact_orders").count() == before + 20_000
