@@ -38,7 +38,15 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _broadcast_threshold(df)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+def surely_fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is so small that Spark may broadcast it unmeasured. Runs no job.
+
+    The estimate is a share of compressed files, which puts the keys of millions of rows under a usual threshold.
+    """
+    return estimated_bytes(df) <= min(_broadcast_threshold(df), MAX_BROADCAST_BYTES // MEASURED_SIZE_ALLOWANCE)
+
+
+def fits_broadcast(df: DataFrame, max_rows: float = math.inf) -> bool:
     """Whether ``df``, by exact count of its rows and of their bytes, is safe to send to every executor."""
     allowance = MEASURED_SIZE_ALLOWANCE * _broadcast_threshold(df)
     if allowance < 0:
@@ -87,6 +95,19 @@ def for_sorting(df: DataFrame, keys: Sequence[str], rows: float) -> DataFrame:
     return df.repartition(tasks, *map(named, keys)) if tasks else df
 
 
+def for_joining(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables ahead of a join on ``keys``, none of which is hot.
+
+    ``table`` is broadcast if that is safe. Otherwise both are sorted in bounded shares, whatever Spark estimates.
+    """
+    if surely_fits_broadcast(table):
+        return rows, table
+    if fits_broadcast(table):
+        return rows, F.broadcast(table)
+    row_count = max(rows.count(), table.count())
+    return for_sorting(rows, keys, row_count), for_sorting(table, keys, row_count).hint("merge")
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """The same rows in a bounded number of partitions, because one task merges the sketches of them all."""
     return df.coalesce(MAX_SKETCHING_TASKS)

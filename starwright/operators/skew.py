@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.reshape import records
-from starwright.operators.sizing import estimated_bytes, fits_broadcast, for_sorting, is_small, narrowed
+from starwright.operators.sizing import estimated_bytes, fits_broadcast, for_sorting, narrowed, surely_fits_broadcast
 
 MIN_SLICE_ROWS_SETTING = "spark.starwright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1_000
@@ -78,12 +78,12 @@ def lookup(
     columns, which should tell them apart, and only that key's table rows are repeated.
     ``same_keys`` is sampled in place of ``rows``, where it gives their keys at less cost.
     """
-    large = [key for key, table in tables.items() if not is_small(table)]
+    large = [key for key, table in tables.items() if not surely_fits_broadcast(table)]
     joined, census = rows, cache(partial(KeyCensus.of, rows if same_keys is None else same_keys, large))
     for key, table in tables.items():
         if key not in large:
             joined = joined.join(table, key, "left")
-        elif is_small(rows.select(key)) or census().rows <= census().slice_rows:
+        elif surely_fits_broadcast(rows.select(key)) or census().rows <= census().slice_rows:
             joined = joined.join(narrowed(table, rows, key), key, "left")
         elif fits_broadcast(table, max_rows=census().rows // MIN_ROWS_PER_BROADCAST_ROW):
             joined = joined.join(F.broadcast(table), key, "left")
@@ -98,11 +98,13 @@ def salted_join(
     """A left join on the first column of ``salts``, whose second says over how many tasks to spread each key.
 
     The hottest keys are fetched now, which bounds their list and lets both sides see the same one.
-    Any others are joined as they are. A rough ``row_count`` of ``rows`` bounds the share of each task.
+    Any others are joined as they are. A rough ``row_count`` of ``rows`` bounds the share of each task,
+    and keeps Spark from broadcasting ``table`` on its own estimate.
     """
 
     def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        return for_sorting(left, keys, row_count).join(for_sorting(right, keys, row_count), keys, "left")
+        left, right = for_sorting(left, keys, row_count), for_sorting(right, keys, row_count)
+        return left.join(right.hint("merge") if row_count else right, keys, "left")
 
     key = salts.columns[0]
     hottest = salts.toDF("_hot_key", "_salts").where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SLICES)
@@ -110,12 +112,14 @@ def salted_join(
     if not fetched.num_rows:
         return join(rows, table, [key])
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(fetched, hottest.schema))
+    # Null is matched apart: a null-safe join would take a memory page of up to 64 MB for a handful of integers.
+    null_salts = max((hot["_salts"] for hot in fetched.to_pylist() if hot["_hot_key"] is None), default=1)
 
     def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        marked = df.join(hot_keys, F.col(key) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
-    count = F.coalesce("_salts", F.lit(1))
+    count = F.when(F.isnull(key), null_salts).otherwise(F.coalesce("_salts", F.lit(1)))
     spread = with_salt(rows, F.pmod(F.xxhash64(*spread_by), count))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return join(spread, repeated, [key, "_salt"]).drop("_salt")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.functions.dates import date_key
 from starwright.operators.reshape import labelled_union
+from starwright.operators.sizing import for_sorting
 from starwright.operators.skew import lookup
 from starwright.sources.store import Snapshot, publish
 from starwright.sources.tables import Source, read_source
@@ -38,16 +39,21 @@ def differences(source: Source, star: Star) -> DataFrame:
     customers = star.dim_customer.where(F.col("customer_sk") != UNKNOWN_KEY).withColumnRenamed("customer_id", "id")
     products = star.dim_product.where(F.col("product_sk") != UNKNOWN_KEY)
     products = products.withColumnsRenamed({"product_id": "id", "list_price": "price"})
+    line_count = _most_rows(source.orders, star.fact_orders)
     compared = {
-        "dim_customer": compare_rows(source.customers, customers),
-        "dim_product": compare_rows(source.products.drop("created_at"), products),
-        "fact_orders": compare_rows(_source_lines(source), _stored_lines(star)),
+        "dim_customer": compare_rows(source.customers, customers, _most_rows(source.customers, customers)),
+        "dim_product": compare_rows(source.products.drop("created_at"), products, _most_rows(source.products, products)),
+        "fact_orders": compare_rows(_source_lines(source), _stored_lines(star), line_count),
     }
     return labelled_union("table_name", compared)
 
 
-def compare_rows(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``id`` and ``status`` of each row that disagrees, and which columns of ``wanted`` are ``differing``."""
+def compare_rows(wanted: DataFrame, stored: DataFrame, row_count: int = 0) -> DataFrame:
+    """The ``id`` and ``status`` of each row that disagrees, and which columns of ``wanted`` are ``differing``.
+
+    A rough ``row_count`` of the larger side bounds the share of each task.
+    """
+    wanted, stored = for_sorting(wanted, ["id"], row_count), for_sorting(stored, ["id"], row_count)
     columns = wanted.drop("id").columns
     left, right = F.col("wanted"), F.col("stored")
     paired = wanted.select("id", F.struct(*columns).alias("wanted")).join(
@@ -60,6 +66,10 @@ def compare_rows(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _most_rows(*tables: DataFrame) -> int:
+    return max(table.count() for table in tables)
+
+
 def _source_lines(source: Source) -> DataFrame:
     parents = {"customer_id": source.customers, "product_id": source.products}
     known = {key: parent.selectExpr(f"id AS {key}", f"id AS known_{key}") for key, parent in parents.items()}

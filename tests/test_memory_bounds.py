@@ -1,5 +1,6 @@
 """What is broadcast, and what one task sorts, stays bounded as the tables grow."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.operators.numbering import number_rows
-from starwright.operators.sizing import TASK_ROWS_SETTING, fits_broadcast
-from starwright.operators.skew import lookup
+from starwright.operators.sizing import TASK_ROWS_SETTING, fits_broadcast, for_joining, is_small, local_table
+from starwright.operators.skew import lookup, salted_join
 from starwright.sources.store import open_snapshot, publish
 from starwright.sources.tables import Source, conform
 from starwright.warehouse.dimensions import customer_members, fixed_calendar, product_members
@@ -17,7 +18,7 @@ from starwright.warehouse.fact_updates import append_facts
 from starwright.warehouse.load import load_star
 from starwright.warehouse.merges import merge_orders
 from starwright.warehouse.reconciliation import differences
-from starwright.warehouse.star import Star
+from starwright.warehouse.star import Star, read_star
 from tests.small_shop import small_source
 from tests.support import plan_of, rows_of, settings
 
@@ -121,3 +122,47 @@ def test_appended_facts_are_sorted_in_bounded_shares(spark, loaded):
         append_facts(publication, lines_of_one_day(spark))
     assert largest_fact_file(loaded) < 2000
     assert publication.current.read("fact_orders").count() == before + 20_000
+
+
+@pytest.fixture(scope="module")
+def underestimated(spark, tmp_path_factory):
+    """A million keys in files so small that Spark would broadcast them."""
+    folder = str(tmp_path_factory.mktemp("keys") / "table")
+    spark.range(1_000_000).toDF("key").write.parquet(folder)
+    table = spark.read.parquet(folder)
+    assert is_small(table)
+    return table
+
+
+def test_a_lookup_measures_a_table_that_only_looks_small(spark, underestimated):
+    rows = spark.range(4_000_000).selectExpr("id", "id AS key")
+    joined = lookup(rows, {"key": underestimated.withColumn("found", F.lit(1))}, spread_by=["id"])
+    assert "BroadcastExchange" not in plan_of(joined)
+    assert tuple(joined.agg(F.count("*"), F.sum("found")).first()) == (4_000_000, 1_000_000)
+
+
+def test_a_join_measures_a_table_that_only_looks_small(spark, underestimated):
+    rows, table = for_joining(spark.range(999_990, 1_000_002).toDF("key"), underestimated, ["key"])
+    others = rows.join(table, "key", "left_anti")
+    assert rows_of(others) == [(1_000_000,), (1_000_001,)]
+    assert "BroadcastExchange" not in plan_of(others)
+
+
+def test_hot_keys_are_broadcast_as_plain_integers_and_null_is_still_spread(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7L, NULL) AS key")
+    table = local_table(spark, [(7, 1), (None, 2)], "key long, value int")
+    salts = local_table(spark, [(7, 400), (None, 400)], "key long, salts long")
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        joined = salted_join(rows, table, salts, ["id"], 20_000)
+        assert re.search(r"HashedRelationBroadcastMode\(List\(input\[0, bigint, \w+]\)", plan_of(joined))
+        assert largest_task(joined) < 2000
+        assert rows_of(joined, "id", "value") == rows_of(rows.join(table, "key", "left"), "id", "value")
+
+
+def test_reconciliation_compares_a_bounded_share_of_the_lines_in_each_task(spark, small_warehouse):
+    shop = small_source(spark)
+    source = Source.of(shop.customers, shop.products, shop.orders.union(lines_of_one_day(spark)))
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        found = differences(source, read_star(spark, small_warehouse))
+        assert largest_task(found) < 2000
+        assert rows_of(found) == [("fact_orders", line, "missing", None) for line in range(10_000, 30_000)]
