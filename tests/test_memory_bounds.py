@@ -166,3 +166,17 @@ def test_reconciliation_compares_a_bounded_share_of_the_lines_in_each_task(spark
         found = differences(source, read_star(spark, small_warehouse))
         assert largest_task(found) < 2000
         assert rows_of(found) == [("fact_orders", line, "missing", None) for line in range(10_000, 30_000)]
+
+
+def test_a_load_sorts_a_bounded_range_of_each_dimension_in_each_task(spark, location):
+    def members(schema):
+        return conform(spark.range(20_000).withColumns({name: F.lit(None) for name in schema.names[1:]}), schema)
+
+    source = Source.of(members(schemas.CUSTOMERS), members(schemas.PRODUCTS), small_source(spark).orders)
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        load_star(source, location)
+    for member in ("customer", "product"):
+        files = Path(location, f"dim_{member}").rglob("*.parquet")
+        shares = sorted(sorted(pq.ParquetFile(file).read()[f"{member}_sk"].to_pylist()) for file in files)
+        assert max(map(len, shares)) < 2000
+        assert [key for share in shares for key in share] == list(range(20_001))
