@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.operators.concurrency import concurrently
-from starwright.operators.sizing import fits_broadcast, for_sorting, is_small, sorting_tasks
+from starwright.operators.sizing import for_joining, sorting_tasks
 from starwright.sources.files import create_text, list_names, read_text
 
 _MARKERS = "_ready"
@@ -39,7 +39,6 @@ _RUN_FOLDER = re.compile(rf"{_RUN}=(?P<version>[0-9]+)-[0-9a-f]{{10}}")
 _ROUTE = "routed_to"
 _REVISION = "_revision"
 _WITHDRAWN = "_withdrawn"
-_MAX_BROADCAST_KEYS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -168,12 +167,7 @@ class Snapshot:
 
     def _join_withdrawn(self, name: str, rows: DataFrame, how: str) -> DataFrame:
         withdrawn = self.read(name + _WITHDRAWN)
-        if not is_small(withdrawn):
-            if fits_broadcast(withdrawn, _MAX_BROADCAST_KEYS):
-                withdrawn = F.broadcast(withdrawn)
-            else:
-                keys, row_count = withdrawn.columns[:1], rows.count()
-                rows, withdrawn = for_sorting(rows, keys, row_count), for_sorting(withdrawn, keys, row_count)
+        rows, withdrawn = for_joining(rows, withdrawn, withdrawn.columns[:1])
         is_earlier = F.coalesce(_REVISION, F.lit(0)) < F.col("_withdrawn_in")
         is_outdated = (F.col(withdrawn.columns[0]) == F.col("_key")) & is_earlier
         return rows.join(withdrawn.toDF("_key", "_withdrawn_in"), is_outdated, how)

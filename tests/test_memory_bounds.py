@@ -180,3 +180,13 @@ def test_a_load_sorts_a_bounded_range_of_each_dimension_in_each_task(spark, loca
         shares = sorted(sorted(pq.ParquetFile(file).read()[f"{member}_sk"].to_pylist()) for file in files)
         assert max(map(len, shares)) < 2000
         assert [key for share in shares for key in share] == list(range(20_001))
+
+
+def test_withdrawn_keys_that_only_look_small_are_not_held_by_every_task(spark, location):
+    with publish(spark, location) as publication:
+        publication.replace_table("t", spark.range(1_000_003))
+        publication.revise_rows("t", spark.range(1_000_000), spark.range(2))
+    assert is_small(publication.current.read("t_withdrawn"))
+    rows = publication.current.read("t")
+    assert rows_of(rows) == list(zip([0, 1, *range(1_000_000, 1_000_003)]))
+    assert "BroadcastExchange" not in plan_of(rows)
